@@ -5,6 +5,7 @@ that separate independent dashboards, so that thousands of uploaded reports are
 jobs. Missing, NaN and infinite metrics are skipped everywhere.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -168,11 +169,10 @@ def scatter_points(players: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def display_rows(players: DataFrame, *leading: str) -> DataFrame:
     """The display columns at hand, after the ``leading`` ones. Ratios become text; a missing one reads ``nan``."""
-
-    def cell(name: str) -> Column:
-        return shown(name, F.coalesce(name, F.lit(float("nan")))).alias(name) if name in TIER_METRICS else F.col(name)
-
-    return players.select(*leading, *map(cell, available(players, DISPLAY_COLUMNS)))
+    ratios = available(players, TIER_METRICS)
+    filled = players.withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in ratios})
+    formatted = filled.withColumns({name: shown(name) for name in ratios})
+    return formatted.select(*leading, *available(players, DISPLAY_COLUMNS))
 
 
 def player_table(players: DataFrame, position: str, keys: Sequence[str] = (), rows: int = TABLE_ROWS) -> DataFrame:
@@ -190,7 +190,7 @@ def leaderboard(
         "place",
         *available(players, ["player"]),
         metric,
-        shown(metric, F.col(metric)).alias("shown"),
+        shown(metric).alias("shown"),
         *available(players, BOARDS[metric]),
     )
 

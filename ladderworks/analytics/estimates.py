@@ -60,9 +60,8 @@ def returning_players(updates: DataFrame) -> DataFrame:
     )
     first, later = F.theta_sketch_estimate("first"), F.theta_sketch_estimate("later")
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("first", "later")), first, later)
-    return pairs.select(
-        "first_week", "later_week", first.alias("first_players"), later.alias("later_players"), both.alias("both_players")
-    )
+    estimates = {"first_players": first, "later_players": later, "both_players": both}
+    return pairs.withColumns(estimates).select("first_week", "later_week", *estimates)
 
 
 def _percentiles(value: str, percents: Sequence[int], rank_error: float) -> list[Column]:

@@ -8,11 +8,11 @@ a ``Timeline``.
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderworks.analytics.dashboard import BOARD_SIZE, POSITIVE_KD
-from ladderworks.functions.metrics import guarded
+from ladderworks.functions.metrics import guarded, with_metrics
 from ladderworks.functions.numbers import divide_floor_one, finite_or_null, is_finite
 from ladderworks.functions.times import shifted, utc_day, utc_week
 from ladderworks.ingest.updates import arrival_order, each_once, named
@@ -99,16 +99,16 @@ def recent_form(updates: DataFrame, period: timedelta = FORM_PERIOD) -> DataFram
 
 
 def _standing_values(updates: DataFrame, metric: str) -> DataFrame:
-    """Per player and ``day`` with news, the merged metric at the day's end and the last day ``until`` which it holds."""
-    log = named(updates).withColumns({"day": utc_day("received_at"), "value": guarded(metric)})
-    closing = merge_latest(log, ["player", "day"], arrival_order(), ["value"])
+    """Per player and ``day`` with news, the merged metric at the day's end and ``until`` which day it holds."""
+    log = with_metrics(named(updates), guarded, metric).withColumn("day", utc_day("received_at"))
+    closing = merge_latest(log, ["player", "day"], arrival_order(), [metric])
     by_day = Window.partitionBy("player").orderBy("day")
     standing = closing.select(
         "player",
         "day",
         F.date_sub(F.lead("day").over(by_day), 1).alias("until"),
         (F.row_number().over(by_day) == 1).alias("is_new"),
-        F.last("value", ignorenulls=True).over(by_day).alias("value"),
+        F.last(metric, ignorenulls=True).over(by_day).alias("value"),
     )
     last_day = named(updates).select(utc_day(F.max("received_at"))).scalar()
     return standing.withColumns({"until": F.coalesce("until", last_day), "value": finite_or_null(F.col("value"))})

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions import json_text
 from ladderworks.functions.times import utc_day
-from ladderworks.ingest.messages import POSITION, accepted, decode, each_once, has_key, readable_counter, typed_fields
-from ladderworks.operators.columns import stacked
+from ladderworks.ingest.messages import POSITION, accepted, decode, each_once, entries, per_counter, recovered_number
 from ladderworks.operators.timeline import Timeline, previous
 from ladderworks.schema import COUNTERS, MESSAGE_FIELDS
 
@@ -33,23 +32,25 @@ def partition_health(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level key and kind of value on the topic, how often it came and when it was first and last seen."""
-    entries = decode(each_once(messages)).select("broker_time", F.explode("members").alias("key", "token"))
-    seen = entries.groupBy("key", json_text.kind_of(F.col("token")).alias("kind")).agg(
-        F.count("*").alias("messages"),
-        F.min("broker_time").alias("first_seen"),
-        F.max("broker_time").alias("last_seen"),
+    return (
+        entries(decode(each_once(messages)), "broker_time")
+        .groupBy("field_name", json_text.kind_of(F.col("token")).alias("kind"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_time").alias("first_seen"),
+            F.max("broker_time").alias("last_seen"),
+        )
+        .withColumn("declared", F.col("field_name").isin(*MESSAGE_FIELDS))
     )
-    name = json_text.as_string(F.col("key"))
-    declared = name.isin(*MESSAGE_FIELDS).alias("declared")
-    return seen.select(name.alias("field_name"), "kind", "messages", "first_seen", "last_seen", declared)
 
 
-def _fate(counter: str) -> Column:
+def _fate(value: Column) -> Column:
     return (
-        F.when(~has_key(counter), _FATES.index("absent"))
-        .when(typed_fields()[counter].isNotNull(), _FATES.index("typed"))
-        .when(readable_counter(counter).isNotNull(), _FATES.index("recovered"))
+        F.when(value.isNull(), _FATES.index("absent"))
+        .when(json_text.as_double(value).isNotNull(), _FATES.index("typed"))
+        .when(recovered_number(value).isNotNull(), _FATES.index("recovered"))
         .otherwise(_FATES.index("zeroed"))
+        .cast("tinyint")
     )
 
 
@@ -58,13 +59,13 @@ def parser_losses(messages: DataFrame) -> DataFrame:
 
     Messages are reduced to eight small codes before redeliveries are dropped, so payloads are never shuffled.
     """
-    fates = accepted(decode(messages)).select(
-        *POSITION, utc_day("broker_time").alias("broker_day"), *(_fate(name).alias(name) for name in COUNTERS)
-    )
-    per_counter = stacked({"counter_name": F.lit(name), "fate": F.col(name)} for name in COUNTERS)
+    day = utc_day("broker_time").alias("broker_day")
     return (
-        fates.distinct()
-        .select("broker_day", per_counter)
-        .groupBy("broker_day", "counter_name")
+        accepted(decode(messages))
+        .select(*POSITION, day, per_counter(_fate).alias("fates"))
+        .distinct()
+        .select("broker_day", F.posexplode("fates").alias("index", "fate"))
+        .groupBy("broker_day", "index")
         .agg(*(F.count_if(F.col("fate") == code).alias(fate) for code, fate in enumerate(_FATES)))
+        .select("broker_day", F.lit(list(COUNTERS))[F.col("index")].alias("counter_name"), *_FATES)
     )

@@ -80,9 +80,11 @@ def definition_gap(updates: DataFrame) -> DataFrame:
     )
     per_metric = stacked({"metric": F.lit(metric), "outcome": F.col(metric)} for metric in ZERO_SAFE_METRICS)
     return (
-        outcomes.select("player", per_metric)
+        outcomes.groupBy("player", *ZERO_SAFE_METRICS)
+        .count()
+        .select("player", "count", per_metric)
         .groupBy("metric", "outcome")
-        .agg(F.count("*").alias("updates"), F.count_distinct("player").alias("players"))
+        .agg(F.sum("count").alias("updates"), F.count_distinct("player").alias("players"))
     )
 
 
@@ -122,13 +124,13 @@ def stale_metrics(updates: DataFrame) -> DataFrame:
     """The merged records' metrics that no longer follow from the merged counters beside them."""
     derived = with_metrics(named(updates), guarded, *METRICS)
     merged = merge_latest(derived, ["player"], F.col("seq"), [*COUNTERS, *METRICS])
-    recomputed = merged.withColumns({f"fresh_{metric}": guarded(metric) for metric in METRICS})
+    recomputed = with_metrics(merged.withColumn("stored", F.struct(*METRICS)), guarded, *METRICS)
     per_metric = stacked(
         {
             "metric": F.lit(metric),
-            "stored_value": F.col(metric),
+            "stored_value": F.col(f"stored.{metric}"),
             "stored_seq": F.col(f"{FIELD_ORDERS}.{metric}"),
-            "fresh_value": F.col(f"fresh_{metric}"),
+            "fresh_value": F.col(metric),
         }
         for metric in METRICS
     )

@@ -10,18 +10,28 @@ first object and keeps repeated keys twice. Two edits of the text before parsing
 ``parse_object`` returns the *members* of an object. The other functions read members and their tokens.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ladderworks.functions.binding import let
+
 _MARK = "~"
-_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"?'
-# The parser would also take +INF, -INF and +Infinity as numbers. Marking them like strings makes them errors.
-_TO_MARK = rf'(?s)"({_REST_OF_STRING})|\+I|-IN'
+_REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"?'
+_TO_MARK = rf'(?s)"({_REST_OF_STRING})'
 # Within a token, strings are marked and non-finite numbers have been put in quotes.
 _TO_UNMARK = rf'(?s)("){_MARK}({_REST_OF_STRING})|"(NaN|-?Infinity)"'
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
+def _marked(text: Column) -> Column:
+    # The parser would also take +INF, -INF and +Infinity as numbers. Marking them like strings makes them errors.
+    strictly = F.regexp_replace(text, _TO_MARK + r"|\+I|-IN", f'"{_MARK}$1')
+    quickly = F.regexp_replace(text, _TO_MARK, f'"{_MARK}$1')
+    return F.when(text.contains("INF") | text.contains("+Inf"), strictly).otherwise(quickly)
+
+
 def _last_of_repeated_keys(members: Column) -> Column:
     keys, size = F.map_keys(members), F.size(members)
     last_entries = F.filter(
@@ -40,12 +50,8 @@ def parse_object(payload: Column) -> Column:
 
     Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers. Of a repeated key the last value counts.
     """
-    marked = F.regexp_replace(decode_utf8(payload), _TO_MARK, f'"{_MARK}$1')
-    values = F.from_json(
-        F.concat(F.lit("["), marked, F.lit(',{"end":0}]')), "array<map<string,string>>", {"allowSingleQuotes": "false"}
-    )
-    # Passing the parsed values through a lambda lets it use them many times while the text is parsed once.
-    return F.transform(F.array(values), _sole_object)[0]
+    listed = F.concat(F.lit("["), let(decode_utf8(payload), _marked), F.lit(',{"end":0}]'))
+    return let(F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false"}), _sole_object)
 
 
 def decode_utf8(payload: Column) -> Column:
@@ -59,14 +65,24 @@ def encode_object(*fields: Column | str, keep_nulls: bool = False) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": str(not keep_nulls).lower()}).cast("binary")
 
 
-def has_member(members: Column, key: str) -> Column:
-    """True where the object has the key, even with a JSON null under it."""
-    return F.map_contains_key(members, _MARK + key)
+def _token(members: Column, marked_key: Column) -> Column:
+    return F.coalesce(members[marked_key], F.when(F.map_contains_key(members, marked_key), "null"))
 
 
 def member(members: Column, key: str) -> Column:
-    """The token under a key; null for an absent key and for a JSON null."""
-    return members[_MARK + key]
+    """The token under a key. A JSON null is a token too, so only an absent key gives null."""
+    return _token(members, F.lit(_MARK + key))
+
+
+def read_members(members: Column, keys: Sequence[str], read: Callable[[Column], Column]) -> Column:
+    """An array with ``read`` of the token under each key. The plan holds ``read`` once, not once per key."""
+    tokens = F.transform(F.lit([_MARK + key for key in keys]), lambda key: _token(members, key))
+    return F.transform(tokens, read)
+
+
+def entry_token(value: Column) -> Column:
+    """The token of a value that comes from exploding the members."""
+    return F.coalesce(value, F.lit("null"))
 
 
 def as_string(token: Column) -> Column:
@@ -93,8 +109,8 @@ def as_boolean(token: Column) -> Column:
 def kind_of(token: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
     return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_MARK), "string")
+        F.when(token.startswith(_MARK), "string")
+        .when(token == "null", "null")
         .when(token.startswith("["), "array")
         .when(token.startswith("{"), "object")
         .when(token.isin("true", "false"), "boolean")
@@ -105,8 +121,5 @@ def kind_of(token: Column) -> Column:
 def as_json(token: Column) -> Column:
     """JSON text that parses to the token's value."""
     listed = F.to_json(F.array(as_string(token)))
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_MARK), F.substr(listed, F.lit(2), F.length(listed) - 2))
-        .otherwise(F.regexp_replace(token, _TO_UNMARK, "$1$2$3"))
-    )
+    quoted = F.substr(listed, F.lit(2), F.length(listed) - 2)
+    return F.when(token.startswith(_MARK), quoted).otherwise(F.regexp_replace(token, _TO_UNMARK, "$1$2$3"))

@@ -14,6 +14,7 @@ Twelve kills and no deaths therefore give no guarded K/D, and a zero-safe K/D of
 
 from collections.abc import Callable
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,26 +59,54 @@ def _formula(metric: str, divide: Callable[[Column, Column], Column]) -> Column:
 
 
 @cache
-def guarded(metric: str) -> Column:
-    """The metric under the guarded policy."""
-    return F.when(is_nonzero(*_inputs(metric)), round_exact(_formula(metric, divide_floor_one)))
+def _if_nonzero(metric: str) -> Column:
+    return F.when(is_nonzero(*_inputs(metric)), _formula(metric, divide_floor_one))
 
 
 @cache
-def reportable(metric: str) -> Column:
-    """The guarded metric, where all its inputs are finite."""
-    return F.when(is_finite(*METRIC_INPUTS[metric]), guarded(metric))
+def _if_finite_and_nonzero(metric: str) -> Column:
+    return F.when(is_finite(*METRIC_INPUTS[metric]), _if_nonzero(metric))
 
 
 @cache
-def zero_safe(metric: str) -> Column:
-    """The metric under the zero-safe policy."""
-    return round_half_up(_formula(metric, divide_zero_safe))
+def _always(metric: str) -> Column:
+    return _formula(metric, divide_zero_safe)
 
 
-def with_metrics(records: DataFrame, policy: Callable[[str], Column], *metrics: str) -> DataFrame:
-    """Add a column for each named metric under one of the three policies."""
-    return records.withColumns({metric: policy(metric) for metric in metrics})
+class Policy(NamedTuple):
+    """When and how a metric is computed, and how it is rounded."""
+
+    unrounded: Callable[[str], Column]
+    rounding: Callable[[Column], Column]
+
+    def __call__(self, metric: str) -> Column:
+        """The metric as one expression. For several metrics, ``with_metrics`` makes a leaner plan."""
+        return self.rounding(self.unrounded(metric))
+
+
+guarded = Policy(_if_nonzero, round_exact)
+reportable = Policy(_if_finite_and_nonzero, round_exact)
+zero_safe = Policy(_always, round_half_up)
+
+
+@cache
+def _rounded(policy: Policy, column: str) -> Column:
+    return policy.rounding(F.col(column))
+
+
+def with_metrics(records: DataFrame, policy: Policy, *metrics: str) -> DataFrame:
+    """Add a column for each named metric.
+
+    Rounding uses its input many times. In a projection of its own it uses a column and not copies of the formula,
+    which keeps the generated code small enough for the JVM to compile.
+    """
+    unrounded = records.withColumns({metric: policy.unrounded(metric) for metric in metrics})
+    return unrounded.withColumns({metric: _rounded(policy, metric) for metric in metrics})
+
+
+def inputs_of(*metrics: str) -> list[str]:
+    """The counters that the metrics need."""
+    return sorted({name for metric in metrics for name in METRIC_INPUTS[metric]})
 
 
 def having_metrics(records: DataFrame, *metrics: str) -> DataFrame:
@@ -85,5 +114,5 @@ def having_metrics(records: DataFrame, *metrics: str) -> DataFrame:
 
     The filter is stated on the counters, so that it reaches the scan.
     """
-    counters = [F.col(name) for name in sorted({name for metric in metrics for name in METRIC_INPUTS[metric]})]
+    counters = [F.col(name) for name in inputs_of(*metrics)]
     return with_metrics(records.where(is_nonzero(*counters) & is_finite(*counters)), guarded, *metrics)

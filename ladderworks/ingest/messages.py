@@ -4,23 +4,26 @@ The *typed* reader takes a counter only if it is a JSON number. The *cleaning* r
 text and booleans, turns the rest into 0, and keeps an absent key apart as null.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderworks.functions import json_text
-from ladderworks.functions.numbers import read_number, sum_of
+from ladderworks.functions.numbers import read_number
 from ladderworks.operators.columns import with_costly_column
 from ladderworks.operators.latest import replace_latest
-from ladderworks.schema import COUNTERS, MESSAGE_FIELDS, METRICS
+from ladderworks.schema import COUNTERS, MESSAGE_FIELDS, METRICS, RECORD
 
 # A message is identified by its position; rows with the same position are copies.
 POSITION = ("partition_no", "log_offset")
 ARRIVAL = ("broker_time", *POSITION)
 ARRIVAL_TYPE = "struct<broker_time: timestamp, partition_no: bigint, log_offset: bigint>"
 
-EXTRA_VALUES = ("kind", "text_value", "number_value", "value_json")
+TYPED_FIELDS = (*RECORD, "sent_epoch")
+VALUES = ("kind", "text_value", "number_value", "value_json")
+VALUES_DDL = "kind string, text_value string, number_value double, value_json string"
 
 
 def each_once(messages: DataFrame) -> DataFrame:
@@ -30,16 +33,10 @@ def each_once(messages: DataFrame) -> DataFrame:
 
 @cache
 def token(key: str) -> Column:
-    """The token under a top-level key of a decoded message."""
+    """The token under a top-level key of a decoded message; null if the key is absent."""
     return json_text.member(F.col("members"), key)
 
 
-@cache
-def has_key(key: str) -> Column:
-    """True where a decoded message has a top-level key, whatever is under it."""
-    return json_text.has_member(F.col("members"), key)
-
-
 @cache
 def _members() -> Column:
     return json_text.parse_object(F.col("payload"))
@@ -62,59 +59,81 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("reason"))
 
 
+def recovered_number(value: Column) -> Column:
+    """The number that the cleaning reader finds in a token; null if it holds none."""
+    return F.coalesce(
+        json_text.as_boolean(value).cast("double"), json_text.as_number(value), read_number(json_text.as_string(value))
+    )
+
+
+def per_counter(read: Callable[[Column], Column]) -> Column:
+    """An array with ``read`` of each counter's token in a decoded message."""
+    return json_text.read_members(F.col("members"), COUNTERS, read)
+
+
 @cache
-def typed_fields() -> dict[str, Column]:
-    """Tier, counters and ``sent_epoch`` of a decoded message under the fixed schema. A bad field is null."""
+def _typed_fields() -> dict[str, Column]:
     return {
         "tier": json_text.as_string(token("tier")),
-        **{name: json_text.as_double(token(name)) for name in COUNTERS},
+        **{name: F.col("_counters")[index] for index, name in enumerate(COUNTERS)},
         "sent_epoch": json_text.as_double(token("timestamp")),
     }
 
 
-@cache
-def readable_counter(name: str) -> Column:
-    """The number that the cleaning reader finds under a key; null if the key is absent or holds none."""
-    value = token(name)
-    return F.coalesce(
-        json_text.as_boolean(value).cast("double"), json_text.as_number(value), read_number(json_text.as_string(value))
-    )
+def with_typed_fields(decoded: DataFrame) -> DataFrame:
+    """Add the ``TYPED_FIELDS`` as the fixed schema reads them. A bad field is null and affects no other."""
+    read = decoded.withColumn("_counters", per_counter(json_text.as_double))
+    return read.withColumns(_typed_fields()).drop("_counters")
 
 
 @cache
-def _zero_if_unreadable() -> dict[str, Column]:
-    unreadable = {name: F.isnull(name) & has_key(name) for name in COUNTERS}
-    return {
-        **{name: F.when(condition, 0.0).otherwise(F.col(name)) for name, condition in unreadable.items()},
-        "unreadable": sum_of(condition.cast("int") for condition in unreadable.values()),
+def _cleaned_fields() -> tuple[Column, dict[str, Column]]:
+    """A box per counter, missing if its key is and empty if its value is unreadable; and the unboxed columns."""
+    boxes = F.col("_counters")
+    unboxed = {
+        name: F.nvl2(boxes[index], F.coalesce(boxes[index]["number"], F.lit(0.0)), F.lit(None))
+        for index, name in enumerate(COUNTERS)
     }
+    unreadable = F.size(F.filter(boxes, lambda box: box.isNotNull() & box["number"].isNull()))
+    boxed = per_counter(lambda value: F.when(value.isNotNull(), F.struct(recovered_number(value).alias("number"))))
+    return boxed, unboxed | {"unreadable": unreadable}
 
 
 def with_clean_counters(decoded: DataFrame) -> DataFrame:
     """Add the eight cleaned counters, and how many of them were ``unreadable`` and became 0."""
-    return decoded.withColumns({name: readable_counter(name) for name in COUNTERS}).withColumns(_zero_if_unreadable())
+    boxed, unboxed = _cleaned_fields()
+    return decoded.withColumn("_counters", boxed).withColumns(unboxed).drop("_counters")
+
+
+def entries(decoded: DataFrame, *beside: str) -> DataFrame:
+    """One row per top-level key of each decoded message: the ``beside`` columns, ``field_name`` and ``token``."""
+    return decoded.select(*beside, F.explode("members")).select(
+        *beside,
+        json_text.as_string(F.col("key")).alias("field_name"),
+        json_text.entry_token(F.col("value")).alias("token"),
+    )
+
+
+def with_values(found: DataFrame) -> DataFrame:
+    """Replace the ``token`` of ``entries`` by its kind, its text or number if it is one, and its JSON text."""
+    value = F.col("token")
+    values = {
+        "text_value": json_text.as_string(value),
+        "number_value": F.when(F.col("kind") == "number", json_text.as_number(value)),
+        "value_json": json_text.as_json(value),
+    }
+    return found.withColumn("kind", json_text.kind_of(value)).withColumns(values).drop("token")
 
 
 def extra_fields(decoded: DataFrame) -> DataFrame:
     """One row per accepted message and key outside the known fields and metrics, with the value under it."""
-    known = (*MESSAGE_FIELDS, *METRICS)
-    entries = accepted(decoded).select("player", *ARRIVAL, F.explode("members").alias("key", "token"))
-    name, value = json_text.as_string(F.col("key")), F.col("token")
-    kind = json_text.kind_of(value)
-    return entries.where(~name.isin(*known)).select(
-        "player",
-        *ARRIVAL,
-        name.alias("field_name"),
-        kind.alias("kind"),
-        json_text.as_string(value).alias("text_value"),
-        F.when(kind == "number", json_text.as_number(value)).alias("number_value"),
-        json_text.as_json(value).alias("value_json"),
-    )
+    is_known = F.col("field_name").isin(*MESSAGE_FIELDS, *METRICS)
+    return with_values(entries(accepted(decoded), "player", *ARRIVAL).where(~is_known))
 
 
 def merge_extra_fields(messages: DataFrame) -> DataFrame:
     """Per player and extra key, the last value sent and the number of messages that had the key."""
     sent = extra_fields(decode(messages)).distinct().withColumn("times_sent", F.lit(1))
     keys = ["player", "field_name"]
-    merged = replace_latest(sent, keys, F.struct(*ARRIVAL), EXTRA_VALUES, summed=["times_sent"])
-    return merged.select(*keys, *EXTRA_VALUES, "times_sent")
+    merged = replace_latest(sent, keys, F.struct(*ARRIVAL), VALUES, summed=["times_sent"])
+    return merged.select(*keys, *VALUES, "times_sent")

@@ -24,8 +24,13 @@ def refresh_from_records(records: DataFrame, output: str, position: str = "doc_i
         return _publish({"kpis": dashboard.kpis(players), **dashboard.panels(players, position)}, output)
 
 
-def refresh_from_reports(lines: DataFrame, output: str) -> SnapshotStore:
-    """Write the KPI row of every uploaded report, and the panels that its columns allow. Nothing is derived."""
+def refresh_from_reports(lines: DataFrame, output: str, listed: DataFrame | None = None) -> SnapshotStore:
+    """Write the KPI row of every uploaded report, and the panels that its columns allow. Nothing is derived.
+
+    ``listed`` can say which file each ``report_id`` stands for; it is written beside the panels as ``reports``.
+    """
     with cached(reports.read_rows(lines)) as rows:
-        kpis = dashboard.report_kpis(reports.layouts(lines), rows)
-        return _publish({"kpis": kpis, **dashboard.panels(rows, "line_no", ["report_id"])}, output)
+        tables = {"kpis": dashboard.report_kpis(reports.layouts(lines), rows)}
+        if listed is not None:
+            tables["reports"] = listed
+        return _publish(tables | dashboard.panels(rows, "line_no", ["report_id"]), output)

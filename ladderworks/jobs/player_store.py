@@ -33,7 +33,7 @@ class PlayerStore:
         run_together(
             self._spark,
             lambda: self.players.upsert(named(updates), batch, F.col("seq")),
-            lambda: self.quarantine.upsert(updates.where(F.isnull("player")), batch),
+            lambda: self.quarantine.put(updates.where(F.isnull("player")).distinct(), batch),
         )
 
     def changes_since(self, stored: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ class PlayerStore:
         loaded = stored.select("player", F.struct(*STORED_FIELDS).alias("loaded"))
         wiped = (F.isnotnull(f"loaded.{name}") & F.isnull(name) for name in RECORD)
         return (
-            self.players.read_stamped()
+            self.players.read_with_orders()
             .join(loaded, "player", "left")
             .select(
                 "player",

@@ -30,12 +30,6 @@ class Unpublished:
     rows: DataFrame
 
 
-def as_messages(records: DataFrame, *beside: str, keep_nulls: bool = False) -> DataFrame:
-    """Records with the ten fields and ``timestamp`` as ``message_key`` and ``payload``, plus the ``beside`` columns."""
-    payload = encode_object(*MESSAGE_FIELDS, keep_nulls=keep_nulls)
-    return records.select(F.col("player").cast("binary").alias("message_key"), payload.alias("payload"), *beside)
-
-
 def with_send_times(rows: DataFrame) -> DataFrame:
     """Add ``timestamp`` to sound feed rows: the time of their file, plus a fixed step for each earlier row of it."""
     numbered = Timeline(rows, ["file_id"], ["line_no"]).scan(rows, row_no=sum_so_far(F.lit(1)))
@@ -58,7 +52,7 @@ def publish_files(files: DataFrame, lines: DataFrame, topic: Topic, report: str)
             files.sparkSession,
             lambda: write_table(refused, f"{report}/files"),
             lambda: write_table(bad_rows, f"{report}/rows"),
-            lambda: topic.publish(as_messages(records, *feeds.FEED_ORDER, keep_nulls=True), feeds.FEED_ORDER),
+            lambda: topic.publish(records, "player", encode_object(*MESSAGE_FIELDS, keep_nulls=True), feeds.FEED_ORDER),
         )
     log.info("files and rows that were not published are listed in %s", report)
     return Unpublished(*reported)
@@ -67,4 +61,5 @@ def publish_files(files: DataFrame, lines: DataFrame, topic: Topic, report: str)
 def publish_updates(updates: DataFrame, topic: Topic) -> None:
     """Publish each named update once, in ``seq`` order, with only the fields that it has."""
     records = each_once(named(updates), *FIELDS, epoch_seconds("sent_at").alias("timestamp"))
-    topic.publish(as_messages(records, "seq"), ["seq"])
+    with cached(records):
+        topic.publish(records, "player", encode_object(*MESSAGE_FIELDS), ["seq"])

@@ -91,7 +91,7 @@ def estimate_headshots(stored: DataFrame) -> DataFrame:
     players = stored.where(is_finite("kills") & (F.col("kills") > 0) & is_established()).withColumns(
         {**measures, "known_percentage": known, "held_out": known.isNotNull() & in_test_fold()}
     )
-    trains = F.isnotnull("target") & ~F.col("held_out")
+    trains = is_finite("known_percentage") & ~F.col("held_out")
 
     levels = [_CLIP_QUANTILES[0], 0.5, _CLIP_QUANTILES[1]]
     quantiles = players.where(trains).approxQuantile(list(measures), levels, 0.001)
@@ -108,8 +108,7 @@ def estimate_headshots(stored: DataFrame) -> DataFrame:
     relative = salted_join(clipped, tiers, ["tier"], "left", spread_by=["player"], sample_from=stored).withColumns(
         {name: F.coalesce(F.col(name) - value, F.lit(0.0)) for name, value in usual_in_tier.items()}
     )
-    fit = LinearFit.of(relative.where(F.isnotnull("known_percentage") & ~F.col("held_out")), list(ratios), "target", _WEIGHTS_PRIOR)
-    estimate = ranges["target"][1] + usual_in_tier["target"] + fit.prediction()
-    return relative.select(
-        "player", "known_percentage", "held_out", F.when(F.lit(fit.moments.count > 0), estimate).alias("estimated_percentage")
-    )
+    fit = LinearFit.of(relative.where(trains), list(ratios), "target", _WEIGHTS_PRIOR)
+    _, overall, _ = ranges["target"]
+    estimate = F.when(F.lit(fit.moments.count > 0), overall + usual_in_tier["target"] + fit.prediction())
+    return relative.select("player", "known_percentage", "held_out", estimate.alias("estimated_percentage"))

@@ -1,12 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.operators.columns import stacked
 from ladderworks.operators.skew import salted_join
 from ladderworks.session import materialize
 
+# A task joins up this many Arrow batches of edges at a time.
+_BATCHES_PER_CHUNK = 100
+
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, and no loops."""
@@ -16,11 +23,24 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For every node, the first of itself and its neighbours in a pseudo-random order."""
-    ends = [F.col("low"), F.col("high")]
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), end.alias("node")) for end in ends))
-    choices = edges.select(first_end.alias("choice"), stacked({"node": end} for end in ends))
-    return materialize(choices.groupBy("node").agg(F.min("choice")["node"].alias("leader")))
+    """For every node, the first in a pseudo-random order among the nodes that it reaches within a chunk of edges."""
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            numbers, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
+            lots = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
+            by_lot = np.argsort(lots)
+            ends, leader = np.argsort(by_lot)[numbers].reshape(-1, 2), np.arange(len(nodes))
+            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+                np.minimum.at(leader, ends.max(axis=1), ends.min(axis=1))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+                ends = leader[ends]
+            yield pd.DataFrame({"node": nodes[by_lot], "lot": lots[by_lot[leader]], "leader": nodes[by_lot[leader]]})
+
+    node_type = edges.dtypes[0][1]
+    choices = edges.mapInPandas(choose, f"node {node_type}, lot bigint, leader {node_type}")
+    return materialize(choices.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str, sample_from: DataFrame) -> DataFrame:
@@ -33,7 +53,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str, sa
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, leader`` for each node of a two-column edge list that has a neighbour. A component shares one leader.
 
-    Every step merges each node into a leader among its neighbours. That is expected to shrink any component by a
+    Every step merges each node into a leader near it. That is expected to shrink any component by at least a
     constant factor, so even a long chain takes a logarithmic number of steps, each on a smaller graph. The
     steps are then unwound from the last to the first.
     """

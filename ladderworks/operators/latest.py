@@ -10,7 +10,7 @@ can be folded in any pieces, in any order, and more than once. Both folds combin
 hot keys, and both work on streams. A null order ranks before all others.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,46 +25,46 @@ def stamp_rows(rows: DataFrame, order: Column) -> DataFrame:
     return rows.withColumns({FIRST_ORDER: order, LAST_ORDER: order})
 
 
-def stamp_fields(
-    rows: DataFrame, order: Column, fields: Sequence[str], present: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Prepare rows for ``fold_fields``. A field is present where it is not null, unless ``present`` says when."""
-    conditions = {name: F.isnotnull(name) for name in fields} | dict(present or {})
-    orders = F.struct(*(F.when(conditions[name], order).alias(name) for name in fields))
-    return rows.withColumns({FIRST_ORDER: order, LAST_ORDER: order, FIELD_ORDERS: orders})
+def stamp_fields(rows: DataFrame, order: Column, fields: Sequence[str]) -> DataFrame:
+    """Prepare rows for ``fold_fields``: each present field becomes a pair of ``order`` and ``value``.
+
+    A field is present where it is not null or, if there is such a column, where ``has_<field>`` is true.
+    """
+    columns, stamp = set(rows.columns), order.alias("order")
 
+    def entry(name: str) -> Column:
+        is_present = F.col(f"has_{name}") if f"has_{name}" in columns else F.isnotnull(name)
+        return F.when(is_present, F.struct(stamp, F.col(name).alias("value")))
 
-def _order_range() -> list[Column]:
-    return [F.min(FIRST_ORDER).alias(FIRST_ORDER), F.max(LAST_ORDER).alias(LAST_ORDER)]
+    return rows.withColumns({FIRST_ORDER: order, LAST_ORDER: order} | {name: entry(name) for name in fields})
 
 
 def fold_rows(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """One row per key, with the fields of its last row and the totals of the ``summed`` columns."""
     folded = stamped.groupBy(*keys).agg(
-        F.max_by(F.struct(*fields), F.struct(LAST_ORDER)).alias("_last"),
+        F.min(FIRST_ORDER).alias(FIRST_ORDER),
+        F.max(F.struct(LAST_ORDER, *fields)).alias("_last"),
         *(F.sum(name).alias(name) for name in summed),
-        *_order_range(),
     )
-    return folded.select(*keys, "_last.*", *summed, FIRST_ORDER, LAST_ORDER)
+    return folded.select(*keys, FIRST_ORDER, "_last.*", *summed)
 
 
 def fold_fields(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row per key, with the last present value of each field."""
-
-    def last_value(name: str) -> Column:
-        order = f"{FIELD_ORDERS}.{name}"
-        return F.nvl2(F.max(order), F.max_by(name, order), F.first(name, ignorenulls=True)).alias(name)
-
+    """One row per key, with the last present entry of each field."""
     return stamped.groupBy(*keys).agg(
-        *map(last_value, fields),
-        *_order_range(),
-        F.struct(*(F.max(f"{FIELD_ORDERS}.{name}").alias(name) for name in fields)).alias(FIELD_ORDERS),
+        F.min(FIRST_ORDER).alias(FIRST_ORDER), *(F.max(name).alias(name) for name in (LAST_ORDER, *fields))
     )
 
 
+def unstamp_fields(stamped: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Plain values again, and ``field_orders`` to tell where each came from."""
+    orders = F.struct(*(F.col(f"{name}.order").alias(name) for name in fields))
+    return stamped.withColumns({name: F.col(f"{name}.value") for name in fields} | {FIELD_ORDERS: orders})
+
+
 def merge_latest(rows: DataFrame, keys: Sequence[str], order: Column, fields: Sequence[str]) -> DataFrame:
-    """Per key, the last non-null value of each field. ``field_orders`` tells where each came from."""
-    return fold_fields(stamp_fields(rows, order, fields), keys, fields)
+    """Per key, the last present value of each field."""
+    return unstamp_fields(fold_fields(stamp_fields(rows, order, fields), keys, fields), fields)
 
 
 def replace_latest(

@@ -64,13 +64,13 @@ def _search_abroad(searched: DataFrame, axes: list[str], regions: Regions, tasks
             yield batch.iloc[rows[is_abroad]].assign(region=targets[is_abroad])
 
     def search(residents: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
-        distances, found = nearest(
-            residents[axes].to_numpy(), residents["id"].to_numpy(), guests[axes].to_numpy(), guests["radius"].to_numpy(), k
-        )
+        vectors, ids = residents[axes].to_numpy(), residents["id"].to_numpy()
+        distances, found = nearest(vectors, ids, guests[axes].to_numpy(), guests["radius"].to_numpy(), k)
         hits = {"id": np.repeat(guests["id"].to_numpy(), k), "found": found.ravel(), "distance": distances.ravel()}
         return pd.DataFrame(hits)[np.isfinite(distances.ravel())]
 
-    travellers = searched.where(F.col("copy_no") == 1).select("id", "region", *axes, F.array_max("distances").alias("radius"))
+    radius = F.array_max("distances").alias("radius")
+    travellers = searched.where(F.col("copy_no") == 1).select("id", "region", *axes, radius)
     visits = travellers.mapInPandas(travel, f"id bigint, region int, {doubles([*axes, 'radius'])}")
     homes, guests = (rows.repartitionById(tasks, "region") for rows in (searched.select("id", "region", *axes), visits))
     return homes.groupBy("region").cogroup(guests.groupBy("region")).applyInPandas(
@@ -91,7 +91,8 @@ def nearest_neighbours(
     eligible = materialize(top_rows(points, ["id"], with_self, axes, place="copy_no"))
     regions, tasks = _divide_space(eligible, axes, points_per_region)
     searched = materialize(_search_home(eligible, axes, regions, tasks, with_self))
-    abroad = top_rows(_search_abroad(searched, axes, regions, tasks, with_self), ["distance", "found"], with_self, ["id"])
+    hits = _search_abroad(searched, axes, regions, tasks, with_self)
+    abroad = top_rows(hits, ["distance", "found"], with_self, ["id"])
     # At most k + 1 entries.
     more = abroad.groupBy("id").agg(F.collect_list(F.struct("distance", "found")).alias("more"))
     at_home = F.arrays_zip(F.col("distances").alias("distance"), "found")

@@ -46,8 +46,7 @@ def csv_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "publish")
     topic = FolderTopic(spark, f"{folder}/topic")
     publish_files(*_feed(spark, data_dir), topic, f"{folder}/unpublished")
-    fields = messages.typed_fields()
-    return messages.decode(topic.read()).withColumns(fields).select("player", *fields)
+    return messages.with_typed_fields(messages.decode(topic.read())).select("player", *messages.TYPED_FIELDS)
 
 
 def csv_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +68,16 @@ def dashboard_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_from_reports(lines, work_folder(spark, "report-dashboards")).read("kpis")
 
 
+def csv_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every uploaded report, read by header name."""
+    return reports.read_rows(read_table(spark, data_dir, "report_lines")).drop("layout")
+
+
+def report_kd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each uploaded report in thirty equal-width bins of K/D."""
+    return dashboard.kd_histogram(reports.read_rows(read_table(spark, data_dir, "report_lines")), ["report_id"])
+
+
 def report_player_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows of each uploaded report, formatted for display."""
     rows = reports.read_first_rows(read_table(spark, data_dir, "report_lines"), dashboard.TABLE_ROWS)

@@ -1,10 +1,11 @@
 """What the queries in ``files`` return, in DuckDB SQL."""
 
-from ladderworks.plans.shared_sql import COUNTERS, GUARDED_COLUMNS, RECORD, each, read_number
+from ladderworks.plans.shared_sql import COUNTERS, DISPLAY_COLUMNS, GUARDED_COLUMNS, RECORD, each, read_number
 
-_FIELDS = ("player", "assists", "damage_received", "headshots", "tier", "traded", "kills", "matches", "deaths", "damage")
+_FIELDS = "player assists damage_received headshots tier traded kills matches deaths damage".split()
 _RATIOS = ("kd_ratio", "headshot_percentage", "damage_per_kill")
 _DISPLAYED = ("player", *_RATIOS, "impact_score", "tier", "kills", "deaths")
+_KNOWN = (*_DISPLAYED, "headshots", "assists")
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 
@@ -41,7 +42,7 @@ FEED_RECORDS = f"""{FEED_ROWS},
 REPORT_ROWS = f"""{_split_lines("report_lines")},
     headers AS (SELECT report_id, body, cells AS names FROM lines WHERE line_no = 0),
     cells AS (
-        SELECT report_id, line_no, cells, {each("nullif(cells[list_position(names, '@')], '') AS @", _DISPLAYED)}
+        SELECT report_id, line_no, cells, {each("nullif(cells[list_position(names, '@')], '') AS @", _KNOWN)}
         FROM lines JOIN headers USING (report_id) WHERE line_no > 0 AND line_text <> ''),
     report_rows AS (
         SELECT * REPLACE ({
@@ -124,13 +125,22 @@ DASHBOARD_CSV_JOB = f"""
            concat_ws(',', {each("if('@' IN names, '@', NULL)", _DISPLAYED)}) AS display_columns
     FROM headers LEFT JOIN report_rows USING (report_id) GROUP BY report_id, names"""
 
+CSV_REPORT_SCAN = f"WITH {REPORT_ROWS} SELECT * EXCLUDE (cells) FROM report_rows"
+
+REPORT_KD_HISTOGRAM = f"""
+    WITH {REPORT_ROWS},
+    scaled AS (SELECT report_id, round(kd_ratio * 1e6)::HUGEINT AS value FROM report_rows WHERE kd_ratio IS NOT NULL),
+    bins AS (
+        SELECT *, unnest(range(1, 31))::INT AS bin_no
+        FROM (SELECT report_id, min(value) AS low, max(value) - min(value) AS span FROM scaled GROUP BY report_id))
+    SELECT report_id, bin_no, round((low * 30 + span * (bin_no - 1)) / 3e7, 6) AS lower_edge,
+           round((low * 30 + span * bin_no) / 3e7, 6) AS upper_edge,
+           count(*) FILTER (if(span = 0, 1, least((value - low) * 30 // span + 1, 30)) = bin_no) AS players
+    FROM bins JOIN scaled USING (report_id) GROUP BY 1, 2, 3, 4"""
+
 REPORT_PLAYER_TABLE = f"""
     WITH {REPORT_ROWS}
-    SELECT report_id, row_number() OVER (PARTITION BY report_id ORDER BY line_no)::INT AS row_no, player,
-           coalesce(printf('%.2f', kd_ratio), 'nan') AS kd_ratio,
-           coalesce(printf('%.1f', headshot_percentage), 'nan') || '%' AS headshot_percentage,
-           coalesce(printf('%.0f', damage_per_kill), 'nan') AS damage_per_kill,
-           impact_score, tier, kills, deaths
+    SELECT report_id, row_number() OVER (PARTITION BY report_id ORDER BY line_no)::INT AS row_no, {DISPLAY_COLUMNS}
     FROM report_rows QUALIFY row_no <= 20"""
 
 REPORT_SCHEMA_INFERENCE = rf"""

@@ -41,7 +41,8 @@ PLAYER_VERSION_HISTORY = f"""
     marked AS (
         SELECT *, lag(seq) OVER own IS NULL OR {each("@ IS DISTINCT FROM lag(@) OVER own", RECORD, " OR ")} AS is_change
         FROM updates WINDOW own AS (PARTITION BY player ORDER BY seq)),
-    numbered AS (SELECT *, count(*) FILTER (is_change) OVER (PARTITION BY player ORDER BY seq) AS version_no FROM marked),
+    numbered AS (
+        SELECT *, count(*) FILTER (is_change) OVER (PARTITION BY player ORDER BY seq) AS version_no FROM marked),
     counted AS (SELECT *, count(*) OVER (PARTITION BY player, version_no) AS restated FROM numbered)
     SELECT player, version_no, seq AS first_seq, {each("@", RECORD)}, received_at AS valid_from,
            lead(received_at) OVER (PARTITION BY player ORDER BY seq) AS valid_to, restated AS updates
@@ -94,7 +95,8 @@ TIER_TRANSITIONS = f"""
 
 TIER_POPULATION_FORECAST = f"""
     WITH RECURSIVE {UPDATES},
-    kept AS (SELECT *, date_trunc('week', {day("received_at")})::DATE AS week FROM updates JOIN tier_ladder USING (tier)),
+    kept AS (
+        SELECT *, date_trunc('week', {day("received_at")})::DATE AS week FROM updates JOIN tier_ladder USING (tier)),
     closing AS (SELECT player, week, arg_max(tier, seq) AS tier FROM kept GROUP BY player, week),
     moves AS (
         SELECT earlier.tier AS origin, later.tier AS target, count(*) AS made

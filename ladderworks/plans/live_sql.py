@@ -42,7 +42,8 @@ STREAM_FLOODING_PLAYERS = f"""
 STREAM_PLAYER_SESSIONS = f"""
     WITH {UPDATES},
     marked AS (
-        SELECT *, sent_at > lag(sent_at) OVER (PARTITION BY player ORDER BY sent_at, seq) + INTERVAL 30 MINUTE AS is_break
+        SELECT *,
+               sent_at > lag(sent_at) OVER (PARTITION BY player ORDER BY sent_at, seq) + INTERVAL 30 MINUTE AS is_break
         FROM updates WHERE sent_at IS NOT NULL),
     numbered AS (
         SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY player ORDER BY sent_at, seq) AS session_no FROM marked)

@@ -33,6 +33,11 @@ def kd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kd_histogram(_players(spark, data_dir))
 
 
+def player_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty oldest records, formatted for display."""
+    return dashboard.player_table(_players(spark, data_dir), "doc_id")
+
+
 def top_kd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five players with the highest K/D."""
     return dashboard.leaderboard(_players(spark, data_dir), "kd_ratio", "doc_id")

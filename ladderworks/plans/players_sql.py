@@ -1,6 +1,6 @@
 """What the exact queries in ``players`` return, in DuckDB SQL."""
 
-from ladderworks.plans.shared_sql import COUNTERS, PLAYERS, RECORD, each
+from ladderworks.plans.shared_sql import COUNTERS, DISPLAY_COLUMNS, PLAYERS, RECORD, each
 
 _BOARDS = ("kd_ratio", "headshot_percentage", "impact_score")
 
@@ -33,6 +33,10 @@ DASHBOARD_STORE_JOB = f"""
 
 POSITIVE_KD_PLAYERS = f"WITH {PLAYERS} SELECT player, tier, kills, deaths, kd_ratio FROM players WHERE kd_ratio > 1"
 
+PLAYER_TABLE = f"""
+    WITH {PLAYERS}
+    SELECT row_number() OVER (ORDER BY doc_id)::INT AS row_no, {DISPLAY_COLUMNS} FROM players QUALIFY row_no <= 20"""
+
 KD_HISTOGRAM = f"""
     WITH {PLAYERS},
     scaled AS (SELECT round(kd_ratio * 100)::HUGEINT AS value FROM players WHERE kd_ratio IS NOT NULL),
@@ -50,7 +54,8 @@ SCATTER_POINTS = f"WITH {POINTS} SELECT * FROM points"
 SCATTER_DENSITY_GRID = f"""
     WITH {POINTS},
     cells AS (
-        SELECT floor(round(x * 100) / 200)::BIGINT AS headshot_cell, floor(round(kd_ratio * 100) / 10)::BIGINT AS kd_cell,
+        SELECT floor(round(x * 100) / 200)::BIGINT AS headshot_cell,
+               floor(round(kd_ratio * 100) / 10)::BIGINT AS kd_cell,
                tier, count(*) AS players, sum(kills) AS kills
         FROM points WHERE chart = 'accuracy' GROUP BY 1, 2, 3)
     SELECT headshot_cell, kd_cell, sum(players)::BIGINT AS players, sum(kills) AS kills,
@@ -124,7 +129,8 @@ HEADSHOT_OUTLIERS = f"""
     WITH {PLAYERS},
     centred AS (
         SELECT player, tier, headshot_percentage, median(headshot_percentage) OVER (PARTITION BY tier) AS tier_median
-        FROM players WHERE tier IS NOT NULL AND headshot_percentage IS NOT NULL AND isfinite(matches) AND matches >= 10),
+        FROM players
+        WHERE tier IS NOT NULL AND headshot_percentage IS NOT NULL AND isfinite(matches) AND matches >= 10),
     spread AS (
         SELECT *, median(abs(headshot_percentage - tier_median)) OVER (PARTITION BY tier) AS tier_spread FROM centred)
     SELECT *, 0.6745 * (headshot_percentage - tier_median) / nullif(tier_spread, 0) AS score

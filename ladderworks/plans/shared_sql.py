@@ -79,6 +79,10 @@ def period_start(instant: str, seconds: int) -> str:
 
 
 GUARDED_COLUMNS = ", ".join(f"{guarded(name)} AS {name}" for name in METRICS)
+DISPLAY_COLUMNS = """
+    player, coalesce(printf('%.2f', kd_ratio), 'nan') AS kd_ratio,
+    coalesce(printf('%.1f', headshot_percentage), 'nan') || '%' AS headshot_percentage,
+    coalesce(printf('%.0f', damage_per_kill), 'nan') AS damage_per_kill, impact_score, tier, kills, deaths"""
 
 # Common table expressions: every update once; those with a player; stored players with their metrics.
 DELIVERED = "delivered AS (SELECT DISTINCT * FROM stat_updates)"

@@ -26,9 +26,14 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_parse_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as flat columns under the fixed schema. Bad fields and bad messages give nulls."""
-    fields = messages.typed_fields()
     decoded = messages.decode(messages.each_once(_topic(spark, data_dir)))
-    return decoded.withColumns(fields).select(*POSITION, "player", *fields)
+    return messages.with_typed_fields(decoded).select(*POSITION, "player", *messages.TYPED_FIELDS)
+
+
+def parse_json_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top-level key of every readable message with its kind and value, without assuming a schema."""
+    entries = messages.entries(messages.decode(messages.each_once(_topic(spark, data_dir))), *POSITION)
+    return messages.with_values(entries).drop("value_json")
 
 
 def message_counters_clean(spark: SparkSession, data_dir: str) -> DataFrame:

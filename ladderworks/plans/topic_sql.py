@@ -52,6 +52,11 @@ MESSAGES = f"""
 
 MESSAGES_PARSE_TYPED = f"WITH {MESSAGES} SELECT * EXCLUDE (position, broker_time) FROM typed"
 
+PARSE_JSON_DYNAMIC = f"""
+    WITH {MESSAGES}
+    SELECT partition_no, log_offset, field_name, kind, text_value, number_value
+    FROM decoded JOIN entries USING (position)"""
+
 MESSAGE_COUNTERS_CLEAN = f"""
     WITH {MESSAGES} SELECT partition_no, log_offset, player, {each("@", COUNTERS)}, unreadable FROM cleaned"""
 

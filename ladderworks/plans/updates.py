@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ladderworks.analytics import dashboard, update_audits
 from ladderworks.functions.display import summary_line
-from ladderworks.functions.metrics import METRIC_INPUTS, ZERO_SAFE_METRICS, guarded, with_metrics, zero_safe
+from ladderworks.functions.metrics import ZERO_SAFE_METRICS, guarded, inputs_of, with_metrics, zero_safe
 from ladderworks.ingest.updates import each_once, named
 from ladderworks.jobs.player_store import STORED_FIELDS, PlayerStore, needed_updates
 from ladderworks.jobs.publishing import publish_updates
-from ladderworks.schema import METRICS
+from ladderworks.operators import latest
+from ladderworks.schema import METRICS, RECORD
 from ladderworks.session import work_folder
 from ladderworks.sources.replay import cut_in_pieces
 from ladderworks.sources.stores import MergeStore, ReplaceStore
@@ -22,7 +23,7 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs_once(updates: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
-    return each_once(updates, "player", *sorted({name for metric in metrics for name in METRIC_INPUTS[metric]}))
+    return each_once(updates, "player", *inputs_of(*metrics))
 
 
 def guarded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,18 @@ def tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.compare_tiers(dashboard.merged_players(_updates(spark, data_dir)))
 
 
+def merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's record and guarded metrics as a field-wise merge of the log leaves them, without a store."""
+    fields, derived = [*RECORD, *METRICS], with_metrics(named(_updates(spark, data_dir)), guarded, *METRICS)
+    return latest.merge_latest(derived, ["player"], F.col("seq"), fields).select("player", *fields)
+
+
+def replace_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's last whole update with its zero-safe metrics, without a store."""
+    records = latest.replace_latest(named(_updates(spark, data_dir)), ["player"], F.col("seq"), RECORD)
+    return with_metrics(records, zero_safe, *ZERO_SAFE_METRICS).select("player", *RECORD, *ZERO_SAFE_METRICS)
+
+
 def _upserted(spark: SparkSession, data_dir: str, kind: type[MergeStore | ReplaceStore]) -> DataFrame:
     stored = read_table(spark, data_dir, "player_stats")
     store = PlayerStore(spark, work_folder(spark, "player-store"), kind)

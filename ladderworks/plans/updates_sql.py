@@ -23,12 +23,12 @@ _RATIOS = {
     "headshot_percentage": ("headshots", "kills"),
 }
 _COMPARED = ("kd_ratio", "headshot_percentage", "damage_per_kill")
+_MEAN_HUNDREDTHS = "sum(round(@ * 100)) FILTER (isfinite(@)) / count_if(isfinite(@))"
+_ZERO_SAFE_COLUMNS = ", ".join(f"{zero_safe(name)} AS {name}" for name in _RATIOS)
 
 GUARDED_METRICS = f"WITH {DELIVERED} SELECT seq, player, {GUARDED_COLUMNS} FROM delivered"
 
-ZERO_SAFE_METRICS = f"""
-    WITH {DELIVERED}
-    SELECT seq, player, {", ".join(f"{zero_safe(name)} AS {name}" for name in _RATIOS)} FROM delivered"""
+ZERO_SAFE_METRICS = f"WITH {DELIVERED} SELECT seq, player, {_ZERO_SAFE_COLUMNS} FROM delivered"
 
 SUMMARY_LINES = f"""
     WITH {UPDATES},
@@ -44,10 +44,19 @@ TIER_COMPARISON = f"""
     kept AS (
         SELECT {each("arg_max(@, seq) AS @", ("tier", *_COMPARED))}
         FROM (SELECT *, {GUARDED_COLUMNS} FROM updates) GROUP BY player)
-    SELECT tier, count(*) AS players,
-           {each("round_even(sum(round(@ * 100)) FILTER (isfinite(@)) / count_if(isfinite(@)), 0) / 100 AS @", _COMPARED)}
+    SELECT tier, count(*) AS players, {each(f"round_even({_MEAN_HUNDREDTHS}, 0) / 100 AS @", _COMPARED)}
     FROM kept WHERE tier IS NOT NULL GROUP BY tier"""
 
+MERGE_LATEST = f"""
+    WITH {UPDATES}
+    SELECT player, {each("arg_max(@, seq) AS @", (*RECORD, *METRICS))}
+    FROM (SELECT *, {GUARDED_COLUMNS} FROM updates) GROUP BY player"""
+
+REPLACE_LATEST = f"""
+    WITH {UPDATES}
+    SELECT player, {each("@", RECORD)}, {_ZERO_SAFE_COLUMNS} FROM updates
+    QUALIFY seq = max(seq) OVER (PARTITION BY player)"""
+
 STORE_MERGE_UPSERT = f"""
     WITH {UPDATES},
     news AS (

@@ -3,23 +3,11 @@
 from pyspark.sql import DataFrame
 
 
-def upsert_options(uri: str, database: str, collection: str, merge: bool) -> dict[str, str]:
-    """Options of the MongoDB Spark connector for an upsert by player.
+def upsert_documents(records: DataFrame, database: str, collection: str) -> None:
+    """Set each record's fields in the document of its player, inserting new players. The executors do the writing.
 
-    A merge leaves the document's other fields alone, and those that are null in the record; otherwise the record
-    replaces the document.
+    Needs the MongoDB Spark connector on the class path, and the server in ``spark.mongodb.write.connection.uri``.
     """
-    return {
-        "connection.uri": uri,
-        "database": database,
-        "collection": collection,
-        "idFieldList": "player",
-        "upsertDocument": "true",
-        "operationType": "update" if merge else "replace",
-        "ignoreNullValues": str(merge).lower(),
-    }
-
-
-def upsert_documents(records: DataFrame, uri: str, database: str, collection: str, merge: bool = False) -> None:
-    """Upsert one record per player from the executors. Needs the MongoDB Spark connector on the class path."""
-    records.write.format("mongodb").mode("append").options(**upsert_options(uri, database, collection, merge)).save()
+    records.write.format("mongodb").mode("append").save(
+        database=database, collection=collection, idFieldList="player", operationType="update", upsertDocument="true"
+    )

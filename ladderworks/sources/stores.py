@@ -1,7 +1,7 @@
 """Parquet sinks that make retried batches harmless.
 
-Every write goes to a new numbered folder and counts only once it is marked complete. A write carries the name of
-its batch, and a batch that is already complete is not written again. Nothing is overwritten or deleted, so
+Every write goes to a new numbered folder, a *part*, and counts only once it is marked complete. A part carries the
+name of its batch, and a batch that is already complete is not written again. Nothing is overwritten or deleted, so
 readers are never disturbed; ``superseded`` lists what a retention policy may clear. A store has one writer at a
 time.
 """
@@ -10,6 +10,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,57 +21,65 @@ from ladderworks.session import run_together
 from ladderworks.sources.files import Folder
 
 _COMPLETE = "_COMPLETE"
-_COMPACTED = "compacted."
-_VERSION_NAME = re.compile(r"(\d{10})-([\w.-]+)")
+_PART_NAME = re.compile(r"(\d{10})-(\d{10})-([\w.-]+)")
 
 
-class _Versions:
-    """The numbered folders of one store."""
+class _Part(NamedTuple):
+    """A part stands in for all earlier ones from number ``covers_from`` on."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.folder = Folder(spark, path)
+    number: int
+    covers_from: int
+    batch: str
 
-    def _names(self) -> list[re.Match]:
-        return [match for name in self.folder.names() if (match := _VERSION_NAME.fullmatch(name))]
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.covers_from:010d}-{self.batch}"
 
-    def _is_complete(self, name: re.Match) -> bool:
-        return self.folder.has(f"{name[0]}/{_COMPLETE}")
+    @property
+    def width(self) -> int:
+        return self.number - self.covers_from + 1
 
-    def add(self, batch: str, write: Callable[[str, int], object]) -> None:
-        """Call ``write(path, number)`` for a new version, unless the batch already has a complete one."""
-        names = self._names()
-        if any(name[2] == batch and self._is_complete(name) for name in names):
-            return
-        number = int(names[-1][1]) + 1 if names else 0
-        version = f"{number:010d}-{batch}"
-        if not _VERSION_NAME.fullmatch(version):
-            raise ValueError(f"a batch name may hold letters, digits, dots and dashes only: {batch!r}")
-        write(self.folder / version, number)
-        self.folder.mark(f"{version}/{_COMPLETE}")
-
-    def back_to(self, is_whole: Callable[[str], bool]) -> list[str]:
-        """Paths of the complete versions, starting with the newest whose batch holds the whole store."""
-        paths = []
-        for name in filter(self._is_complete, reversed(self._names())):
-            paths.append(self.folder / name[0])
-            if is_whole(name[2]):
-                break
-        return paths[::-1]
-
-    def before(self, paths: Sequence[str]) -> list[str]:
-        """Paths of all versions, complete or not, that are older than the given ones."""
-        return [path for name in self._names() if paths and (path := self.folder / name[0]) < paths[0]]
-
-
-class SnapshotStore:
-    """A set of named tables that are replaced together. Readers get the last complete refresh, never a mixture."""
 
+class _Store:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._versions = _Versions(spark, path)
+        self._folder = Folder(spark, path)
+
+    def _parts(self) -> list[_Part]:
+        names = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
+        return [_Part(int(name[1]), int(name[2]), name[3]) for name in names]
+
+    def _is_complete(self, part: _Part) -> bool:
+        return self._folder.has(f"{part.name}/{_COMPLETE}")
+
+    def _current(self) -> list[_Part]:
+        """The complete parts that no later one stands in for, oldest first."""
+        current: list[_Part] = []
+        for part in reversed(self._parts()):
+            if (not current or part.number < current[0].covers_from) and self._is_complete(part):
+                current.insert(0, part)
+        return current
+
+    def _add_part(self, batch: str, write: Callable[[str, int], object], covers_from: int | None = None) -> None:
+        """Call ``write(path, number)`` for a new part, unless the batch already has a complete one."""
+        parts = self._parts()
+        if any(part.batch == batch and self._is_complete(part) for part in parts):
+            return
+        number = parts[-1].number + 1 if parts else 0
+        part = _Part(number, number if covers_from is None else covers_from, batch)
+        if not _PART_NAME.fullmatch(part.name):
+            raise ValueError(f"a batch name may hold only letters, digits, dots, dashes and underscores: {batch!r}")
+        write(self._folder / part.name, number)
+        self._folder.mark(f"{part.name}/{_COMPLETE}")
+
+    def superseded(self) -> list[str]:
+        """Folders that no new reader will open. Keep those of a batch that may still be retried."""
+        current = self._current()
+        return [self._folder / part.name for part in self._parts() if part not in current and [part] < current[-1:]]
+
 
-    def _current(self) -> list[str]:
-        return self._versions.back_to(lambda batch: True)
+class SnapshotStore(_Store):
+    """A set of named tables that are replaced together. Readers get the last complete refresh, never a mixture."""
 
     def replace(self, tables: Mapping[str, DataFrame], batch: str) -> None:
         """Make ``tables`` the whole content of the store."""
@@ -79,89 +88,107 @@ class SnapshotStore:
             writes = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items())
             run_together(self._spark, *writes)
 
-        self._versions.add(batch, write)
+        self._add_part(batch, write, covers_from=0)
 
     def names(self) -> list[str]:
         """The names of the current tables."""
-        found = (name for path in self._current() for name in Folder(self._spark, path).names())
-        return [name for name in found if name != _COMPLETE]
+        folders = (Folder(self._spark, self._folder / part.name) for part in self._current())
+        return [name for folder in folders for name in folder.names() if name != _COMPLETE]
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A current table. Given its schema, a store that was never refreshed reads as empty."""
         reader = self._spark.read.schema(schema) if schema else self._spark.read
-        return reader.parquet(*(f"{path}/{name}" for path in self._current()))
-
-    def superseded(self) -> list[str]:
-        """Folders that no new reader will open."""
-        return self._versions.before(self._current())
+        return reader.parquet(*(self._folder / f"{part.name}/{name}" for part in self._current()))
 
 
-class KeyedStore(ABC):
-    """A table with one row per key.
+class _GrowingStore(_Store):
+    """A table that grows by a part per batch.
 
-    An upsert writes only the keys that it touches. Reading folds the upserts since the last compaction, and
-    every ``compact_every`` upserts are folded into a new base.
+    Whenever ``fan_in`` parts of about the same width have piled up, they are compacted into one. A row is thus
+    rewritten, and a reader opens parts, only logarithmically often in the number of batches.
     """
 
-    compact_every = 32
+    fan_in = 8
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, sort_by: Sequence[str]):
+        super().__init__(spark, path)
+        self._schema = StructType.fromDDL(columns)
+        self._sort_by = list(sort_by)
+        self.columns = self._schema.fieldNames()
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """Combine the rows of several parts."""
+        return rows
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(self._folder / part.name for part in parts))
+
+    def _add_rows(self, batch: str, rows_of_part: Callable[[int], DataFrame]) -> None:
+        self._add_part(batch, lambda path, number: rows_of_part(number).select(self._schema.names).write.parquet(path))
+        while len(pile := self._current()[-self.fan_in :]) == self.fan_in and pile[0].width < 2 * pile[-1].width:
+            self._compact(pile)
+
+    def _compact(self, parts: Sequence[_Part]) -> None:
+        rows = self._fold(self._scan(parts)).sortWithinPartitions(*self._sort_by)
+        self._add_part(f"compacted.{parts[-1].number}", lambda path, _: rows.write.parquet(path), parts[0].covers_from)
+
+    def compact(self) -> None:
+        """Rewrite the table as one part, sorted so that filters can skip row groups."""
+        if len(parts := self._current()) > 1:
+            self._compact(parts)
+
+
+class AppendStore(_GrowingStore):
+    """A table to which every batch adds its rows exactly once."""
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add a batch of rows, without a shuffle."""
+        self._add_rows(batch, lambda number: rows)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._current())
+
+
+class KeyedStore(_GrowingStore, ABC):
+    """A table with one row per key. An upsert writes only the keys that it touches, and reading folds the parts."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], order_type: str = "bigint"):
         """``columns`` is the DDL of the table, keys included; ``order_type`` is that of the upserts' order."""
-        self._spark = spark
-        self._versions = _Versions(spark, path)
-        self._order_type = order_type
-        self._schema = f"{columns}, {latest.FIRST_ORDER} {order_type}, {latest.LAST_ORDER} {order_type}"
-        self.columns = StructType.fromDDL(columns).names
+        orders = f"{latest.FIRST_ORDER} {order_type}, {latest.LAST_ORDER} {order_type}"
+        super().__init__(spark, path, f"{columns}, {orders}", keys)
+        self._order_type = self._schema[latest.LAST_ORDER].dataType
+        self.columns = self.columns[:-2]
         self.keys = list(keys)
         self.fields = [name for name in self.columns if name not in keys]
 
     @abstractmethod
-    def _fold(self, stamped: DataFrame) -> DataFrame:
-        """Reduce stamped rows to one per key."""
+    def _stamp(self, rows: DataFrame, order: Column) -> DataFrame:
+        """Bring rows into the form in which they are stored and folded."""
+
+    def _unstamp(self, stamped: DataFrame) -> DataFrame:
+        return stamped
 
-    @abstractmethod
     def upsert(self, rows: DataFrame, batch: str, order: Column) -> None:
-        """Apply a batch of rows, unless a batch of that name was applied before."""
+        """Apply a batch with any number of rows per key. Among all batches, a higher ``order`` wins."""
+        self._add_rows(batch, lambda number: self._fold(self._stamp(rows, order.cast(self._order_type))))
 
     def load(self, rows: DataFrame) -> None:
-        """Take in existing rows, one per key, which rank before every upsert. Only the first load has an effect."""
-        self.upsert(rows, "loaded", F.lit(None))
-
-    def _current(self) -> list[str]:
-        return self._versions.back_to(lambda batch: batch.startswith(_COMPACTED))
-
-    def _add(self, batch: str, stamp: Callable[[int], DataFrame]) -> None:
-        self._versions.add(batch, lambda path, number: self._fold(stamp(number)).write.parquet(path))
-        if len(self._current()) > self.compact_every:
-            self.compact()
-
-    def read_stamped(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """The current rows with the order of their first and last upsert.
-
-        ``touched_by`` keeps only the rows that agree with one of its rows on the key columns that it has.
-        """
-        paths = self._current()
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        if touched_by is not None:
+        """Take in existing rows, one per key, which rank below every upsert. Only the first load has an effect."""
+        self._add_rows("loaded", lambda number: self._stamp(rows, F.lit(None).cast(self._order_type)))
+
+    def read_with_orders(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """As ``read``, with the ``first_order`` and ``last_order`` of each key's upserts."""
+        parts = self._current()
+        rows = self._scan(parts)
+        if touched_by is not None and parts:
             shared = [key for key in self.keys if key in touched_by.columns]
             rows = rows.join(touched_by.select(*shared).distinct(), shared, "left_semi")
-        return self._fold(rows) if len(paths) > 1 else rows
+        return self._unstamp(self._fold(rows) if len(parts) > 1 else rows)
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``touched_by`` a batch."""
-        return self.read_stamped(touched_by).select(*self.columns)
-
-    def compact(self) -> None:
-        """Write the table as one base, sorted by key so that lookups can skip row groups."""
-        paths = self._current()
-        if len(paths) > 1:
-            base = self.read_stamped().sortWithinPartitions(*self.keys)
-            newest = paths[-1].rsplit("/", 1)[1].split("-")[0]
-            self._versions.add(_COMPACTED + newest, lambda path, number: base.write.parquet(path))
-
-    def superseded(self) -> list[str]:
-        """Folders that no new reader will open."""
-        return self._versions.before(self._current())
+        """The current rows, or those that agree with a row of ``touched_by`` on the key columns that it has."""
+        return self.read_with_orders(touched_by).select(*self.columns)
 
 
 class ReplaceStore(KeyedStore):
@@ -179,30 +206,35 @@ class ReplaceStore(KeyedStore):
         super().__init__(spark, path, columns, keys, order_type)
         self._summed = summed
 
-    def _fold(self, stamped: DataFrame) -> DataFrame:
-        replaced = [name for name in self.fields if name not in self._summed]
-        return latest.fold_rows(stamped, self.keys, replaced, self._summed)
-
-    def upsert(self, rows: DataFrame, batch: str, order: Column | None = None) -> None:
-        """Apply a batch. The row with the highest ``order`` wins; without one, the row of the later batch."""
+    def _stamp(self, rows: DataFrame, order: Column) -> DataFrame:
+        return latest.stamp_rows(rows, order)
 
-        def stamp(number: int) -> DataFrame:
-            return latest.stamp_rows(rows, (F.lit(number) if order is None else order).cast(self._order_type))
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        replaced = [name for name in self.fields if name not in self._summed]
+        return latest.fold_rows(rows, self.keys, replaced, self._summed)
 
-        self._add(batch, stamp)
+    def put(self, rows: DataFrame, batch: str) -> None:
+        """Apply a batch with one row per key, without a shuffle. The later batch wins; do not mix with ``upsert``."""
+        self._add_rows(batch, lambda number: self._stamp(rows, F.lit(number).cast(self._order_type)))
 
 
 class MergeStore(KeyedStore):
-    """A keyed table in which each field keeps its last present value."""
+    """A keyed table in which each field keeps its last present value.
+
+    A field is present where it is not null. To set a field to null, give the rows a true ``has_<field>``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], order_type: str = "bigint"):
         super().__init__(spark, path, columns, keys, order_type)
-        orders = ", ".join(f"{name}: {order_type}" for name in self.fields)
-        self._schema += f", {latest.FIELD_ORDERS} struct<{orders}>"
+        for name in self.fields:
+            field = self._schema[name]
+            field.dataType = StructType().add("order", self._order_type).add("value", field.dataType)
+
+    def _stamp(self, rows: DataFrame, order: Column) -> DataFrame:
+        return latest.stamp_fields(rows, order, self.fields)
 
-    def _fold(self, stamped: DataFrame) -> DataFrame:
-        return latest.fold_fields(stamped, self.keys, self.fields)
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return latest.fold_fields(rows, self.keys, self.fields)
 
-    def upsert(self, rows: DataFrame, batch: str, order: Column, present: Mapping[str, Column] | None = None) -> None:
-        """Apply a batch. A field is present where it is not null, unless ``present`` says when."""
-        self._add(batch, lambda number: latest.stamp_fields(rows, order.cast(self._order_type), self.fields, present))
+    def _unstamp(self, stamped: DataFrame) -> DataFrame:
+        return latest.unstamp_fields(stamped, self.fields)

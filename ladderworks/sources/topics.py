@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from typing import Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.functions.times import micros
@@ -31,11 +31,16 @@ def _settled(folder: Folder, setting: str, proposed: int) -> int:
     return proposed
 
 
+def _route(key: str, order: Sequence[str]) -> Column:
+    """A hash that keeps each key together and scatters the records without one."""
+    return F.nvl2(key, F.xxhash64(key), F.xxhash64(*order))
+
+
 class Topic(Protocol):
     """What jobs need from a topic."""
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Send rows of binary ``message_key`` and ``payload``, those of one key in the given order."""
+    def publish(self, records: DataFrame, key: str, payload: Column, order: Sequence[str]) -> None:
+        """Send a message per record, those of one key in the given order. ``payload`` is a binary expression."""
 
     def read(self) -> DataFrame:
         """All retained messages, as a batch."""
@@ -57,25 +62,26 @@ class FolderTopic:
         self._files_per_batch = files_per_batch
         self.path = self._folder.path
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Append messages, continuing each partition's offsets. Further columns are stored beside the payload."""
+    def publish(self, records: DataFrame, key: str, payload: Column, order: Sequence[str]) -> None:
+        """Append messages, continuing each partition's offsets. The order columns are stored beside the payload."""
         partitions = _settled(self._folder, "partitions", self._partitions)
-        routing = F.when(F.isnull("message_key"), F.xxhash64(*order)).otherwise(F.xxhash64("message_key"))
-        routed = messages.withColumn("partition_no", F.pmod(routing, F.lit(partitions)))
+        routed = records.withColumn("partition_no", F.pmod(_route(key, order), F.lit(partitions)))
         numbered = Timeline(routed, ["partition_no"], order).scan(routed, _position=sum_so_far(F.lit(1)))
         # One row per partition.
         ends = F.broadcast(self.read().groupBy("partition_no").agg(F.max("log_offset").alias("_end")))
-        stamped = numbered.join(ends, "partition_no", "left").withColumns(
-            {
-                "topic": F.lit(self.path.rsplit("/", 1)[-1]),
-                "log_offset": F.coalesce("_end", F.lit(-1)) + F.col("_position"),
-                "broker_time": F.current_timestamp(),
-            }
+        messages = numbered.join(ends, "partition_no", "left").select(
+            F.lit(self.path.rsplit("/", 1)[-1]).alias("topic"),
+            "partition_no",
+            (F.coalesce("_end", F.lit(-1)) + F.col("_position")).alias("log_offset"),
+            F.current_timestamp().alias("broker_time"),
+            F.col(key).cast("binary").alias("message_key"),
+            payload.alias("payload"),
+            *order,
         )
-        stamped.drop("_position", "_end").write.mode("append").parquet(self.path)
+        messages.write.mode("append").parquet(self.path)
 
     def read(self, beside: str | None = None) -> DataFrame:
-        """All messages. ``beside`` is the DDL of further columns that were published with them."""
+        """All messages. ``beside`` is the DDL of order columns to read with them."""
         reader = self._spark.read.schema(f"{_SCHEMA}, {beside}" if beside else _SCHEMA)
         return reader.parquet(self.path)
 
@@ -100,16 +106,15 @@ class KafkaTopic:
         self._options = {"kafka.bootstrap.servers": servers, **options}
 
     @staticmethod
-    def to_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Messages as the connector writes them. Kafka orders a key's records only if one producer sends them."""
-        sender = F.when(F.isnull("message_key"), F.xxhash64(*order)).otherwise(F.xxhash64("message_key"))
-        ordered = messages.repartition(sender).sortWithinPartitions(*order)
-        return ordered.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
+    def to_connector(records: DataFrame, key: str, payload: Column, order: Sequence[str]) -> DataFrame:
+        """Rows for the connector to write. Kafka keeps a key's order only if a single producer sends it."""
+        ordered = records.repartition(_route(key, order)).sortWithinPartitions(*order)
+        return ordered.select(F.col(key).cast("binary").alias("key"), payload.alias("value"))
 
     @staticmethod
-    def from_records(records: DataFrame) -> DataFrame:
+    def from_connector(rows: DataFrame) -> DataFrame:
         """The connector's rows as messages."""
-        return records.select(
+        return rows.select(
             "topic",
             F.col("partition").cast("bigint").alias("partition_no"),
             F.col("offset").alias("log_offset"),
@@ -119,11 +124,11 @@ class KafkaTopic:
         )
 
     def _load(self, reader, **start: str) -> DataFrame:
-        return self.from_records(reader.format("kafka").load(subscribe=self._name, **self._options, **start))
+        return self.from_connector(reader.format("kafka").load(subscribe=self._name, **self._options, **start))
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
+    def publish(self, records: DataFrame, key: str, payload: Column, order: Sequence[str]) -> None:
         """Send messages, keyed so that those of one key share a partition."""
-        self.to_records(messages, order).write.format("kafka").save(topic=self._name, **self._options)
+        self.to_connector(records, key, payload, order).write.format("kafka").save(topic=self._name, **self._options)
 
     def read(self) -> DataFrame:
         """All retained messages, as a batch."""

@@ -16,7 +16,7 @@ from ladderworks.functions.times import period_no, shifted
 from ladderworks.ingest.updates import arrival_order, named
 from ladderworks.operators.timeline import Timeline, following, highest_before, previous
 from ladderworks.session import cached
-from ladderworks.sources.stores import ReplaceStore
+from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob, time_span
 
 SILENCE = timedelta(hours=72)
@@ -27,7 +27,7 @@ class PersonalBests(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str):
         score = "seq bigint, player string, kd_ratio double"
-        self.announcements = ReplaceStore(spark, f"{store}/announcements", f"{score}, previous_best double", ["seq"])
+        self.announcements = AppendStore(spark, f"{store}/announcements", f"{score}, previous_best double", ["seq"])
         self.bests = ReplaceStore(spark, f"{store}/bests", score, ["player"], order_type="double")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ class PersonalBests(StreamJob):
         arrived = rows.withColumn("step", F.lit(1))
         scores = self.bests.read(touched_by=rows).withColumn("step", F.lit(0)).unionByName(arrived.distinct())
         compared = Timeline(arrived, ["player"], ["step", "seq"]).scan(scores, previous_best=highest_before(kd_ratio))
-        self.announcements.upsert(compared.where(kd_ratio > F.col("previous_best")), batch)
+        self.announcements.append(compared.where(kd_ratio > F.col("previous_best")), batch)
         self.bests.upsert(rows, batch, kd_ratio)
 
     def result(self) -> DataFrame:
@@ -47,11 +47,11 @@ class PersonalBests(StreamJob):
 
 
 class RollbackWatch(StreamJob):
-    """Alerts for updates that lower a player's match total: ``late`` if sent before their predecessor, else ``reset``."""
+    """Alerts for updates that lower a match total: ``late`` if sent before their predecessor, else ``reset``."""
 
     def __init__(self, spark: SparkSession, store: str):
         alert = "seq bigint, player string, matches double, previous_matches double, previous_seq bigint, cause string"
-        self.alerts = ReplaceStore(spark, f"{store}/alerts", alert, ["seq"])
+        self.alerts = AppendStore(spark, f"{store}/alerts", alert, ["seq"])
         reading = "player string, seq bigint, matches double, sent_at timestamp"
         self._latest = ReplaceStore(spark, f"{store}/latest", reading, ["player"])
 
@@ -80,7 +80,7 @@ class RollbackWatch(StreamJob):
                 "cause": F.when(F.col("sent_at") < F.col("before.sent_at"), "late").otherwise("reset"),
             }
         )
-        self.alerts.upsert(alerts, batch)
+        self.alerts.append(alerts, batch)
         self._latest.upsert(rows, batch, F.col("seq"))
 
     def result(self) -> DataFrame:
@@ -112,7 +112,7 @@ class SilenceWatch(StreamJob):
         with cached(self._latest.read()) as remembered:
             _, old_clock = time_span(remembered, "received_at")
             clock = F.greatest(old_clock, time_span(rows, "received_at")[1])
-            self.alerts.upsert(self._changed_alerts(remembered, rows, old_clock, clock), batch)
+            self.alerts.put(self._changed_alerts(remembered, rows, old_clock, clock), batch)
         self._latest.upsert(rows, batch, arrival_order())
 
     def _changed_alerts(self, remembered: DataFrame, rows: DataFrame, old_clock: Column, clock: Column) -> DataFrame:
@@ -128,8 +128,8 @@ class SilenceWatch(StreamJob):
         )
         is_remembered, player = F.isnull("first_at"), Window.partitionBy("player")
         handled = F.max(F.when(is_remembered, F.col("last"))).over(player)
-        news = activity.withColumn("is_old", F.col("last") <= handled).where(is_remembered | ~F.col("is_old").eqNullSafe(True))
-        spells = news.withColumn("returned_at", F.lead("first_at").over(player.orderBy("last")))
+        news = activity.withColumn("counts", is_remembered | handled.isNull() | (F.col("last") > handled))
+        spells = news.where("counts").withColumn("returned_at", F.lead("first_at").over(player.orderBy("last")))
         deadline = shifted("last.received_at", self._silence)
         is_still_open = is_remembered & F.isnull("returned_at") & (old_clock > deadline)
         return spells.where((F.coalesce("returned_at", clock) > deadline) & ~is_still_open).withColumns(

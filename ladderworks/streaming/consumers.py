@@ -9,8 +9,8 @@ from ladderworks.functions import json_text
 from ladderworks.functions.metrics import ZERO_SAFE_METRICS, guarded, with_metrics, zero_safe
 from ladderworks.functions.times import iso_text
 from ladderworks.ingest import messages
-from ladderworks.ingest.messages import ARRIVAL, ARRIVAL_TYPE, POSITION, has_key, token
-from ladderworks.schema import COUNTERS, METRICS, RECORD, RECORD_DDL, doubles
+from ladderworks.ingest.messages import ARRIVAL, ARRIVAL_TYPE, POSITION, token
+from ladderworks.schema import METRICS, RECORD, RECORD_DDL, doubles
 from ladderworks.session import run_together
 from ladderworks.sources.stores import MergeStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob
@@ -32,7 +32,7 @@ class Quarantine:
 
     def add(self, decoded: DataFrame, batch: str) -> None:
         """Set aside the rejected ones among a batch of decoded messages."""
-        self._store.upsert(messages.rejected(decoded), batch)
+        self._store.put(messages.rejected(decoded).select(*self._store.columns).distinct(), batch)
 
     def read(self) -> DataFrame:
         """The rejected messages."""
@@ -44,15 +44,26 @@ def _payload_if_rejected() -> Column:
 
 
 @cache
-def _guarded_fields() -> dict[str, Column]:
-    """Where a metric is skipped, a number that the sender put under its name stands in."""
+def _as_sent() -> dict[str, Column]:
     return {
         "tier": json_text.as_string(token("tier")),
-        **{name: F.coalesce(guarded(name), json_text.as_number(token(name))) for name in METRICS},
-        "timestamp": F.when(has_key("timestamp"), json_text.as_json(token("timestamp"))),
+        # A tier that is sent but is no string clears the stored one.
+        "has_tier": token("tier").isNotNull(),
+        "timestamp": json_text.as_json(token("timestamp")),
+        "claims": json_text.read_members(F.col("members"), METRICS, json_text.as_number),
     }
 
 
+def guarded_records(decoded: DataFrame) -> DataFrame:
+    """Add the cleaned fields and guarded metrics to decoded messages.
+
+    Where a metric is skipped, a number that the sender put under its name stands in.
+    """
+    derived = with_metrics(messages.with_clean_counters(decoded.withColumns(_as_sent())), guarded, *METRICS)
+    or_claimed = {name: F.coalesce(name, F.get("claims", index)) for index, name in enumerate(METRICS)}
+    return derived.withColumns(or_claimed).drop("claims")
+
+
 class GuardedConsumer(StreamJob):
     """Cleans each message, derives the five guarded metrics and merges it into the player's record field by field.
 
@@ -63,21 +74,20 @@ class GuardedConsumer(StreamJob):
     def __init__(self, spark: SparkSession, store: str):
         self._spark = spark
         record = f"player string, {RECORD_DDL}, {doubles(METRICS)}, timestamp string"
-        extra = "player string, field_name string, kind string, text_value string, number_value double, value_json string"
+        extra = f"player string, field_name string, {messages.VALUES_DDL}"
         self.players = MergeStore(spark, f"{store}/players", record, ["player"], ARRIVAL_TYPE)
         self.extras = ReplaceStore(spark, f"{store}/extras", extra, ["player", "field_name"], ARRIVAL_TYPE)
         self.quarantine = Quarantine(spark, f"{store}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        records = messages.with_clean_counters(messages.decode(stream)).withColumns(_guarded_fields())
-        return records.select(*ARRIVAL, *self.players.columns, "members", "reason", _payload_if_rejected())
+        records = guarded_records(messages.decode(stream))
+        return records.select(*ARRIVAL, *self.players.columns, "has_tier", "members", "reason", _payload_if_rejected())
 
     def write(self, rows: DataFrame, batch: str) -> None:
         arrival = F.struct(*ARRIVAL)
         run_together(
             self._spark,
-            # A tier that is sent but is no string clears the stored one.
-            lambda: self.players.upsert(messages.accepted(rows), batch, arrival, present={"tier": has_key("tier")}),
+            lambda: self.players.upsert(messages.accepted(rows), batch, arrival),
             lambda: self.extras.upsert(messages.extra_fields(rows), batch, arrival),
             lambda: self.quarantine.add(rows, batch),
         )
@@ -88,8 +98,7 @@ class GuardedConsumer(StreamJob):
 
 def zero_safe_records(decoded: DataFrame, clock: Column) -> DataFrame:
     """Add the typed fields, the zero-safe metrics and the time of processing to decoded messages."""
-    typed = messages.typed_fields()
-    records = decoded.withColumns({name: typed[name] for name in ("tier", *COUNTERS)} | {"processing_time": clock})
+    records = messages.with_typed_fields(decoded).withColumn("processing_time", clock)
     return with_metrics(records, zero_safe, *ZERO_SAFE_METRICS).withColumn("processed_at", iso_text("processing_time"))
 
 

@@ -31,7 +31,7 @@ class FeedLoader(StreamJob):
         lines = rows.select("file_id", "line_no", "line_text").distinct()
         records = feeds.with_clean_counters(feeds.player_rows(lines, new_files)).withColumn("times_seen", F.lit(1))
         self.players.upsert(records, batch, F.struct(*feeds.FEED_ORDER))
-        self.finished.upsert(new_files, batch)
+        self.finished.put(new_files, batch)
 
     def result(self) -> DataFrame:
         return self.players.read()

@@ -37,7 +37,8 @@ class LiveTierKpis(StreamJob):
         self.figures.replace({"tiers": tiers.agg(F.count("*").alias("players"), *kd_figures(F.col("kd_ratio")))}, batch)
 
     def result(self) -> DataFrame:
-        return self.figures.read("tiers", "tier string, players bigint, avg_kd double, top_kd double, positive_kd bigint")
+        schema = "tier string, players bigint, avg_kd double, top_kd double, positive_kd bigint"
+        return self.figures.read("tiers", schema)
 
 
 class LiveLeaderboard(StreamJob):
@@ -90,7 +91,7 @@ class EventTimeSnapshot(StreamJob):
         return players.select("player", "newest.*", differs.alias("differs_from_arrival"))
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self.players.upsert(rows, batch)
+        self.players.put(rows, batch)
 
     def result(self) -> DataFrame:
         return self.players.read()

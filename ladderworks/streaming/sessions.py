@@ -43,7 +43,7 @@ class PlaySessions(StreamJob):
     def write(self, rows: DataFrame, batch: str) -> None:
         with cached(self._counted.unseen(rows)) as unseen:
             stored = self.sessions.read(touched_by=unseen).where(~F.col("is_absorbed")).drop("is_absorbed")
-            self.sessions.upsert(self._changed_sessions(stored, self._stretches(unseen)), batch)
+            self.sessions.put(self._changed_sessions(stored, self._stretches(unseen)), batch)
             self._counted.append(unseen)
 
     def _stretches(self, updates: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ class PlaySessions(StreamJob):
     def _changed_sessions(self, stored: DataFrame, stretches: DataFrame) -> DataFrame:
         """The sessions that hold a new stretch and, marked as absorbed, the stored ones that no longer start one."""
         parts = stored.withColumn("is_new", F.lit(False)).unionByName(stretches.withColumn("is_new", F.lit(True)))
-        in_order = Window.partitionBy("player").orderBy("session_start")
+        in_order = Window.partitionBy("player").orderBy("session_start", "is_new")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         start = F.col("session_start")
         opens = F.when(start <= shifted(reached, self._gap), None).otherwise(start)
@@ -72,7 +72,7 @@ class PlaySessions(StreamJob):
                 {
                     **{name: combine(name).over(session) for name, combine in _COMBINE.items()},
                     "has_changed": F.max("is_new").over(session),
-                    "is_absorbed": start != F.col("merged_start"),
+                    "is_absorbed": F.isnull("opens"),
                 }
             )
         )

@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.times import shifted
+from ladderworks.functions.times import period_no, shifted
 from ladderworks.ingest.updates import named
 from ladderworks.operators.columns import stacked
-from ladderworks.operators.timeline import Timeline, following, sum_so_far
-from ladderworks.sources.stores import ReplaceStore
+from ladderworks.operators.timeline import Timeline, following, sum_from_here
+from ladderworks.session import cached
+from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob, time_span
 
 STALE_WITHIN = timedelta(minutes=10)
@@ -34,33 +35,44 @@ class StaleReadWatch(StreamJob):
 
     A join of the two streams would pair each lookup of a busy player with each of their updates. Instead an update
     leaves marks on the player's timeline where it comes near, where it is in flight and where it lands, and a
-    lookup reads the running totals. Every batch answers again the lookups that it can affect, so either stream may
+    lookup adds up the marks ahead. Every batch answers again the lookups that it can affect, so either stream may
     run ahead of the other by any distance.
     """
 
     def __init__(self, spark: SparkSession, store: str, within: timedelta = STALE_WITHIN):
         self._within = within
         event = "at timestamp, is_lookup boolean, id bigint, player string, sent_at timestamp"
-        self._events = ReplaceStore(spark, f"{store}/events", event, ["at", "is_lookup", "id"])
+        self._events = AppendStore(spark, f"{store}/events", event, ["at"])
         verdict = "lookup_id bigint, updates_after bigint, in_flight bigint, outdated_at timestamp"
         self.verdicts = ReplaceStore(spark, f"{store}/verdicts", verdict, ["lookup_id"])
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self._events.upsert(rows, batch)
-        at, step = F.col("at"), F.col("step")
+        self._events.append(rows, batch)
         earliest, latest = time_span(rows, "at")
-        affected_from = shifted(earliest, -self._within)
-        nearby = self._events.read().where(at.between(affected_from, shifted(latest, self._within)))
-        totals = Timeline(self._marks(rows), ["player"], ["at", "step", "id"]).scan(
-            self._marks(nearby),
-            updates_after=sum_so_far(F.when(step == _NEARS, 1).when(step == _LANDS, -1)),
-            in_flight=sum_so_far(F.when(step == _TAKES_OFF, 1).when(step == _LANDS, -1)),
-            outdated_at=following(F.when(step == _LANDS, at)),
+        step = F.col("step")
+        with cached(self._events_that_matter(earliest, latest)) as events:
+            marks = self._marks(events)
+            totals = Timeline(marks, ["player"], ["at", "step", "id"]).scan(
+                marks,
+                updates_after=sum_from_here(F.when(step == _LANDS, 1).when(step == _NEARS, -1)),
+                in_flight=sum_from_here(F.when(step == _LANDS, 1).when(step == _TAKES_OFF, -1)),
+                outdated_at=following(F.when(step == _LANDS, F.col("at"))),
+            )
+            verdicts = totals.where(step == _ASKS).withColumns(
+                {"lookup_id": F.col("id"), "outdated_at": F.when(F.col("updates_after") > 0, F.col("outdated_at"))}
+            )
+            self.verdicts.put(verdicts, batch)
+
+    def _events_that_matter(self, earliest: Column, latest: Column) -> DataFrame:
+        """The lookups that events of this span can affect, and the updates that arrived near one; each once."""
+        events = self._events.read().where(
+            F.col("at").between(shifted(earliest, -self._within), shifted(latest, self._within))
         )
-        verdicts = totals.where((step == _ASKS) & (at <= latest)).withColumns(
-            {"lookup_id": F.col("id"), "outdated_at": F.when(F.col("updates_after") > 0, F.col("outdated_at"))}
-        )
-        self.verdicts.upsert(verdicts, batch)
+        lookups = events.where(F.col("is_lookup") & (F.col("at") <= latest))
+        period = period_no("at", self._within)
+        watched = lookups.select("player", F.explode(F.array(period, period + 1)).alias("period")).distinct()
+        updates = events.where(~F.col("is_lookup")).withColumn("period", period)
+        return lookups.unionByName(updates.join(watched, ["player", "period"], "left_semi").drop("period")).distinct()
 
     def _marks(self, events: DataFrame) -> DataFrame:
         lands = F.col("at")

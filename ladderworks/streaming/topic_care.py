@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.times import period_start
 from ladderworks.ingest import messages
-from ladderworks.ingest.messages import ARRIVAL, POSITION
+from ladderworks.ingest.messages import POSITION
 from ladderworks.schema import TABLE_SCHEMAS
 from ladderworks.session import run_together
 from ladderworks.sources.daily_log import DailyLog
-from ladderworks.sources.stores import ReplaceStore
+from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.consumers import Quarantine
 from ladderworks.streaming.job import StreamJob, time_span
 
@@ -74,31 +74,30 @@ class TrafficLedger(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, interval: timedelta = LEDGER_INTERVAL):
         self._interval = interval
-        receipt = "batch_start timestamp, partition_no bigint, log_offset bigint, player string, deliveries bigint"
-        self._receipts = ReplaceStore(
-            spark, f"{store}/receipts", receipt, ["batch_start", *POSITION], summed=["deliveries"]
-        )
+        receipt = "batch_start timestamp, partition_no bigint, log_offset bigint, player string"
+        self._receipts = AppendStore(spark, f"{store}/receipts", receipt, ["batch_start"])
         entry = "batch_start timestamp, deliveries bigint, messages bigint, accepted bigint, players bigint"
         self.ledger = ReplaceStore(spark, f"{store}/ledger", entry, ["batch_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return messages.decode(stream.select(*ARRIVAL, "payload")).select(
-            period_start("broker_time", self._interval).alias("batch_start"),
-            *POSITION,
-            "player",
-            F.lit(1).alias("deliveries"),
-        )
+        batch_start = period_start("broker_time", self._interval).alias("batch_start")
+        return messages.decode(stream).select(batch_start, *POSITION, "player")
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self._receipts.upsert(rows, batch)
+        self._receipts.append(rows, batch)
         touched = self._receipts.read().where(F.col("batch_start").between(*time_span(rows, "batch_start")))
-        counts = touched.groupBy("batch_start").agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.count("*").alias("messages"),
-            F.count("player").alias("accepted"),
-            F.count_distinct("player").alias("players"),
+        counts = (
+            touched.groupBy(*self._receipts.columns)
+            .count()
+            .groupBy("batch_start")
+            .agg(
+                F.sum("count").alias("deliveries"),
+                F.count("*").alias("messages"),
+                F.count("player").alias("accepted"),
+                F.count_distinct("player").alias("players"),
+            )
         )
-        self.ledger.upsert(counts, batch)
+        self.ledger.put(counts, batch)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -2,8 +2,8 @@
 
 A watermark bounds the state of both jobs. They expect updates roughly in order of arrival: one that is read more
 than ``disorder`` behind the newest is taken for a redelivery. Spark cannot count distinct values on a stream, so
-it counts per distinct value, and each batch rolls up the windows that it touched. Windows are thus up to date
-while still open, and the last ones are not held back.
+each job keeps the details in a table, and every batch rolls up the windows that it touched. Windows are thus up to
+date while still open, and the last ones are not held back.
 """
 
 from datetime import timedelta
@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.times import micros, shifted
+from ladderworks.functions.times import micros, period_start, shifted
 from ladderworks.ingest.updates import named
 from ladderworks.schema import COUNTERS, TABLE_SCHEMAS, doubles
-from ladderworks.sources.stores import ReplaceStore
+from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob, time_span
 
 MAX_DISORDER = timedelta(hours=6)
@@ -50,7 +50,7 @@ class OffTimeUpdates(StreamJob):
         return named(stream).where(~is_on_time())
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self.updates.upsert(rows, batch)
+        self.updates.put(rows.distinct(), batch)
 
     def result(self) -> DataFrame:
         return self.updates.read()
@@ -82,54 +82,46 @@ class HourlyTraffic(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self._per_player.upsert(rows, batch)
+        self._per_player.put(rows, batch)
         touched = self._per_player.read().where(F.col("hour_start").between(*time_span(rows, "hour_start")))
         hours = touched.groupBy("hour_start", "tier")
-        self.hours.upsert(hours.agg(F.sum("updates").alias("updates"), F.count("*").alias("players")), batch)
+        self.hours.put(hours.agg(F.sum("updates").alias("updates"), F.count("*").alias("players")), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
 class FloodWatch(StreamJob):
-    """Alerts for players with many updates in a sliding window of arrival time, and how many of them differ.
-
-    Updates are counted once, in panes as long as the slide; windows are put together from panes.
-    """
-
-    output_mode = "update"
+    """Alerts for players with many updates in a sliding window of arrival time, and how many of them differ."""
 
     def __init__(
         self, spark: SparkSession, store: str, min_updates: int = FLOOD_UPDATES, disorder: timedelta = MAX_DISORDER
     ):
         self._min_updates, self._disorder = min_updates, disorder
-        pane = f"pane_start timestamp, player string, {doubles(COUNTERS)}, updates bigint"
-        self._panes = ReplaceStore(spark, f"{store}/panes", pane, ["pane_start", "player", *COUNTERS])
+        update = f"received_at timestamp, player string, {doubles(COUNTERS)}"
+        self._updates = AppendStore(spark, f"{store}/updates", update, ["received_at"])
         alert = "player string, window_start timestamp, updates bigint, distinct_totals bigint"
         self.alerts = ReplaceStore(spark, f"{store}/alerts", alert, ["window_start", "player"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            _each_once(named(stream).select("seq", "received_at", "player", *COUNTERS), "received_at", self._disorder)
-            .groupBy(F.window("received_at", _duration(FLOOD_SLIDE)), "player", *COUNTERS)
-            .agg(F.count("*").alias("updates"))
-            .select(F.col("window.start").alias("pane_start"), "player", *COUNTERS, "updates")
-        )
+        return _each_once(named(stream).select("seq", *self._updates.columns), "received_at", self._disorder)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self._panes.upsert(rows, batch)
-        first_pane, last_pane = time_span(rows, "pane_start")
-        overlap = FLOOD_WINDOW - FLOOD_SLIDE
-        first_window = shifted(first_pane, -overlap)
+        self._updates.append(rows, batch)
+        earliest, latest = (period_start(end, FLOOD_SLIDE) for end in time_span(rows, "received_at"))
+        first_window = shifted(earliest, FLOOD_SLIDE - FLOOD_WINDOW)
+        window = F.window("received_at", _duration(FLOOD_WINDOW), _duration(FLOOD_SLIDE))
         windows = (
-            self._panes.read()
-            .where(F.col("pane_start").between(first_window, shifted(last_pane, overlap)))
-            .withColumn("window_start", F.window("pane_start", _duration(FLOOD_WINDOW), _duration(FLOOD_SLIDE))["start"])
-            .where(F.col("window_start").between(first_window, last_pane))
+            self._updates.read()
+            .where(F.col("received_at").between(first_window, shifted(latest, FLOOD_WINDOW)))
+            .withColumn("window_start", window["start"])
+            .where(F.col("window_start").between(first_window, latest))
+            .groupBy("player", "window_start", *COUNTERS)
+            .count()
             .groupBy("player", "window_start")
-            .agg(F.sum("updates").alias("updates"), F.count_distinct(F.struct(*COUNTERS)).alias("distinct_totals"))
+            .agg(F.sum("count").alias("updates"), F.count("*").alias("distinct_totals"))
         )
-        self.alerts.upsert(windows.where(F.col("updates") >= self._min_updates), batch)
+        self.alerts.put(windows.where(F.col("updates") >= self._min_updates), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
