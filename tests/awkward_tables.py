@@ -26,12 +26,13 @@ _TYPES = {
 
 LADDER = [("Flint 1", "Flint", 1), ("Flint 2", "Flint", 2), ("Jasper 2", "Jasper", 5), ("Zenith", "Zenith", 9)]
 HOT_PLAYER = "hot#1"
-_NAMES = ["", " ", "NA", "a,b", 'say "hi"', "back\\slash", "Zoë", "zoë ", "ZOË", "\U0001f3af", "～"]
+_NAMES = ["", " ", "NA", "a,b", 'say "hi"', "back\\slash", "Zo\u00eb", "zoe\u0308 ", "ZO\u00cb", "\U0001f3af", "\uff5e"]
 _NAMES += ["~tilde", "x" * 500, "P1", " p1", *(f"p{number}" for number in range(70))]
 _TIERS = [*(tier for tier, _, _ in LADDER[:3] * 4), "Unplaced", "", " Flint 1", "flint 1", None, None]
 _ODD_NUMBERS = [None, 0.0, -0.0, math.nan, math.inf, -math.inf, -2.0, -0.001, 0.5, 0.05, 1e9, 12.25]
 _NUMBERS = [1.0, 3.0, 8.0, 10.0, 12.0, 20.0, 40.0, 107.0, 200.0, 1155.0]
-_NUMBER_TEXTS = ["1,155", " 12 ", "", "7d", "37%", "0x1F", "3_500", "1__0", ".5", "5.", "-1e2", "nan", "-INF", "2,5", "0"]
+_NUMBER_TEXTS = ["1,155", " 12 ", "", "7d", "37%", "0x1F", "3_500", "1__0"]
+_NUMBER_TEXTS += [".5", "5.", "-1e2", "nan", "-INF", "2,5", "0"]
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -76,7 +77,7 @@ class _Inventor(random.Random):
         others = [True, False, None, [1, "a"], {"total": {"kills": "2"}}, "true", "NaN", "-Infinity", *_NUMBER_TEXTS]
         members = [("player", self.choice([None, 5, math.nan]) if self.random() < 0.05 else self.player())]
         members += [item for item in self.record().items() if self.random() < 0.9]
-        keys = [*COUNTERS, "tier", "timestamp", "kd_ratio", "survival_rate", "Kills", "", "noéte"]
+        keys = [*COUNTERS, "tier", "timestamp", "kd_ratio", "survival_rate", "Kills", "", "no\u00e9te"]
         members += [(self.choice(keys), self.choice(others + [2.5, 7])) for _ in range(self.randrange(4))]
         ascii_only = self.random() < 0.5
         pairs = (f"{json.dumps(key)} : {json.dumps(value, ensure_ascii=ascii_only)}" for key, value in members)
@@ -115,7 +116,7 @@ def _numbered(key: str, files: dict[int, list[str | None]]) -> list[dict]:
 
 def _feeds(invent: _Inventor) -> dict[int, list[str | None]]:
     header = ",".join(FIELDS)
-    headers = [header] * 4 + ['﻿"a,b",' + ",".join("cdefghijk"), header + ",x", header.replace(",", ";"), "", None]
+    headers = [header] * 4 + ['\ufeff"a,b",' + ",".join("cdefghijk"), header + ",x", header.replace(",", ";"), "", None]
     files = {
         file_id: [text, *(invent.csv_line(invent.feed_cells()) for _ in range(200 if file_id == 1 else 25))]
         for file_id, text in enumerate(headers, start=1)
@@ -125,10 +126,10 @@ def _feeds(invent: _Inventor) -> dict[int, list[str | None]]:
 
 def _reports(invent: _Inventor) -> dict[int, list[str | None]]:
     usual = "player,kd_ratio,headshot_percentage,damage_per_kill,impact_score,tier,kills,deaths,headshots,assists"
-    headers = [usual, "﻿kd_ratio,tier,blank,kd_ratio", "player,KD_Ratio,impact_score,deaths", "", None]
+    headers = [usual, "\ufeffkd_ratio,tier,blank,kd_ratio", "player,KD_Ratio,impact_score,deaths", "", None]
     files = {}
     for report_id, header in enumerate(headers, start=1):
-        columns = (header or usual).lstrip("﻿").split(",")
+        columns = (header or usual).lstrip("\ufeff").split(",")
         count = 150 if report_id == 1 else 15
         files[report_id] = [header, *(invent.csv_line([*map(invent.report_cell, columns)]) for _ in range(count))]
     return files | {6: [usual]}
@@ -156,7 +157,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for name, doc_id in zip(stored, invent.sample(range(-50, 950), len(stored)))
         ],
         "player_lookups": [
-            {"lookup_id": number, "player": invent.choice([invent.player()] * 8 + [None, "?"]), "asked_at": invent.instant()}
+            {
+                "lookup_id": number,
+                "player": invent.choice([invent.player()] * 8 + [None, "?"]),
+                "asked_at": invent.instant(),
+            }
             for number in range(300)
         ],
         "feed_files": [

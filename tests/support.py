@@ -1,7 +1,10 @@
 """Helpers for comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -26,13 +29,36 @@ def frame(spark: SparkSession, schema: str, rows: list[dict | tuple]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
+@contextmanager
+def settings_of(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """All Parquet files below a folder."""
+    return set(folder.rglob("*.parquet"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the standard tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(result: DataFrame | pa.Table | list) -> list[tuple]:
@@ -49,7 +75,8 @@ def tuples(result: DataFrame | pa.Table | list) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
+    coarse, fine = ([f"{value + 0.0:.{n}e}" if isinstance(value, float) else "" for value in row] for n in (6, 17))
+    return exact, coarse, fine
 
 
 def same_value(left: object, right: object, tolerance: float = 0.0) -> bool:
@@ -65,7 +92,7 @@ def assert_same_rows(actual, expected, tolerance: float = 0.0) -> None:
     left, right = (sorted(tuples(result), key=_sort_key) for result in (actual, expected))
     for got, wanted in zip(left, right):
         assert all(same_value(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
-    assert len(left) == len(right)
+    assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
 def column_types(table: pa.Table) -> list[tuple[str, str]]:
