@@ -22,6 +22,7 @@ from ladderworks.operators.ranks import top_rows
 from ladderworks.operators.timeline import Timeline, following, previous, sum_from_here, sum_so_far
 from ladderworks.schema import RECORD
 from ladderworks.session import materialize
+from ladderworks.sources.tables import small_table
 
 FORM_PERIOD = timedelta(days=7)
 FORECAST_WEEKS = 12
@@ -222,4 +223,4 @@ def forecast_tiers(updates: DataFrame, ladder: DataFrame, weeks: int = FORECAST_
     for weeks_ahead in range(weeks + 1):
         forecast += [(tier, weeks_ahead, expected) for tier, expected in zip(tiers.values(), population.tolist())]
         population = population @ chances
-    return updates.sparkSession.createDataFrame(forecast, "tier string, weeks_ahead int, expected_players double")
+    return small_table(updates.sparkSession, "tier string, weeks_ahead int, expected_players double", forecast)

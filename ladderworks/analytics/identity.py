@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.analytics.standings import is_established
+from ladderworks.functions.metrics import is_established
 from ladderworks.functions.numbers import is_finite
 from ladderworks.ingest.updates import named
 from ladderworks.operators.components import connected_components
@@ -34,7 +34,7 @@ def with_plain_name(records: DataFrame) -> DataFrame:
 
 def name_variants(stored: DataFrame) -> DataFrame:
     """The records that share a plain name with others, and the most recently sent of them as the one to keep."""
-    records = with_plain_name(stored.select("player", "sent_at", "doc_id"))
+    records = materialize(with_plain_name(stored.select("player", "sent_at", "doc_id")))
     keeper = F.max_by("player", F.struct("sent_at", F.bitwise_not("doc_id")))
     groups = records.groupBy("plain_name").agg(F.count("*").alias("variants"), keeper.alias("keeper"))
     split = salted_join(records, groups.where(F.col("variants") > 1), ["plain_name"], spread_by=["doc_id"])

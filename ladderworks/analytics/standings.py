@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderworks.analytics.dashboard import BOARD_SIZE, BOARDS
-from ladderworks.functions.metrics import having_metrics, reportable, with_metrics
-from ladderworks.functions.numbers import divide_floor_one, is_finite
+from ladderworks.functions.metrics import having_metrics, is_established, reportable, with_metrics
+from ladderworks.functions.numbers import divide_floor_one
 from ladderworks.functions.rounding import whole_hundredths
 from ladderworks.operators.columns import stacked
 from ladderworks.operators.pareto import top_fronts
@@ -15,9 +15,6 @@ from ladderworks.operators.ranks import median, top_rows, value_counts, with_pos
 from ladderworks.operators.skew import salted_join
 from ladderworks.session import materialize
 
-# With fewer matches, a player's ratios are mostly luck.
-MIN_MATCHES = 10
-
 # The modified z-score of Iglewicz and Hoaglin: its scale, and the score above which a value is an outlier.
 _MAD_SCALE = 0.6745
 OUTLIER_SCORE = 3.5
@@ -25,11 +22,6 @@ OUTLIER_SCORE = 3.5
 CLIP_DEVIATIONS = 3
 
 
-def is_established() -> Column:
-    """True for players with enough matches to be judged by their ratios."""
-    return is_finite("matches") & (F.col("matches") >= MIN_MATCHES)
-
-
 def tier_leaderboards(stored: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The three leaderboards of every tier. Ties go to the older record."""
     scored = with_metrics(stored.where(F.isnotnull("tier")), reportable, *BOARDS)

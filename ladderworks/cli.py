@@ -18,7 +18,7 @@ from ladderworks.schema import TABLE_SCHEMAS
 from ladderworks.session import build_session
 from ladderworks.sources.csv_files import read_csv_files, stream_text
 from ladderworks.sources.mongo import upsert_documents
-from ladderworks.sources.tables import table_stream
+from ladderworks.sources.tables import small_table, table_stream
 from ladderworks.sources.topics import open_topic
 from ladderworks.streaming.alerts import PersonalBests, RollbackWatch, SilenceWatch
 from ladderworks.streaming.consumers import GuardedConsumer, ZeroSafeConsumer
@@ -69,7 +69,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def send(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send hand-written JSON messages to a topic."""
-    payloads = spark.createDataFrame(list(enumerate(map(str.encode, args.message))), "seq bigint, payload binary")
+    payloads = small_table(spark, "seq bigint, payload binary", enumerate(map(str.encode, args.message)))
     open_topic(spark, args.topic).publish(messages.decode(payloads), "player", F.col("payload"), ["seq"])
 
 

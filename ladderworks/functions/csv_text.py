@@ -27,7 +27,7 @@ def _raw_cells(line: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """The unquoted cells of a line, as an array. An empty line has one empty cell."""
-    return F.transform(_raw_cells(line), _unquoted)
+    return F.when(line.contains('"'), F.transform(_raw_cells(line), _unquoted)).otherwise(F.split(line, ","))
 
 
 def count_cells(line: Column) -> Column:

@@ -22,6 +22,7 @@ _REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"?'
 _TO_MARK = rf'(?s)"({_REST_OF_STRING})'
 # Within a token, strings are marked and non-finite numbers have been put in quotes.
 _TO_UNMARK = rf'(?s)("){_MARK}({_REST_OF_STRING})|"(NaN|-?Infinity)"'
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
@@ -51,7 +52,7 @@ def parse_object(payload: Column) -> Column:
     Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers. Of a repeated key the last value counts.
     """
     listed = F.concat(F.lit("["), let(decode_utf8(payload), _marked), F.lit(',{"end":0}]'))
-    return let(F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false"}), _sole_object)
+    return let(F.from_json(listed, "array<map<string,string>>", _PARSER_OPTIONS), _sole_object)
 
 
 def decode_utf8(payload: Column) -> Column:

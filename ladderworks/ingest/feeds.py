@@ -15,6 +15,7 @@ from ladderworks.operators.columns import with_costly_column
 from ladderworks.operators.latest import replace_latest
 from ladderworks.operators.skew import salted_join
 from ladderworks.schema import COUNTERS, FIELDS, RECORD
+from ladderworks.session import materialize
 
 FEED_ORDER = ("dropped_at", "file_id", "line_no")
 FEED_ORDER_TYPE = "struct<dropped_at: timestamp, file_id: bigint, line_no: bigint>"
@@ -112,7 +113,7 @@ def validate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         *(count.alias(name) for name, count in counts.items()),
         F.struct(F.count("*").alias("lines"), *halves).alias("digest"),
     )
-    listed = files.join(contents, "file_id", "left")
+    listed = materialize(files.join(contents, "file_id", "left"))
     originals = (
         listed.where(F.isnotnull("header_cells"))
         .groupBy("digest")

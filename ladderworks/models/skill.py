@@ -5,12 +5,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.analytics.standings import is_established
-from ladderworks.functions.metrics import ASSIST_WEIGHT, DAMAGE_UNIT, DAMAGE_WEIGHT, KILL_WEIGHT
+from ladderworks.functions.metrics import ASSIST_WEIGHT, DAMAGE_UNIT, DAMAGE_WEIGHT, KILL_WEIGHT, is_established
 from ladderworks.functions.numbers import finite_or_null, is_finite
 from ladderworks.models.features import RATES, in_test_fold, per_match_rates
 from ladderworks.models.moments import LinearFit
 from ladderworks.operators.skew import salted_join
+from ladderworks.schema import doubles
+from ladderworks.sources.tables import small_table
 
 # Training values are clipped to these quantiles, so that a few absurd records cannot steer a fit.
 _CLIP_QUANTILES = (0.01, 0.99)
@@ -68,10 +69,8 @@ def fit_impact_weights(stored: DataFrame, ladder: DataFrame) -> DataFrame:
         "preset_r_squared": min(fit.explained_by([KILL_WEIGHT, ASSIST_WEIGHT, DAMAGE_WEIGHT]), r_squared),
     }
     is_determined = fit.is_unique and fit.moments.deviations[-1] > 0
-    return stored.sparkSession.range(1, numPartitions=1).select(
-        F.lit(fit.moments.count).cast("bigint").alias("players"),
-        *(F.lit(value if is_determined else None).cast("double").alias(name) for name, value in figures.items()),
-    )
+    row = (fit.moments.count, *(value if is_determined else None for value in figures.values()))
+    return small_table(stored.sparkSession, f"players bigint, {doubles(figures)}", [row])
 
 
 def estimate_headshots(stored: DataFrame) -> DataFrame:

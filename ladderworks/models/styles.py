@@ -16,13 +16,8 @@ STYLES = 4
 
 def look_alikes(stored: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """For every established player, exactly the nearest others by standardized rates. Ties go to the older record."""
-    found = nearest_neighbours(standardized_rates(stored).withColumnRenamed("doc_id", "id"), RATES, count)
-    names = stored.select("doc_id", "player")
-    return (
-        found.join(names.toDF("neighbour_id", "neighbour"), "neighbour_id")
-        .join(names.toDF("id", "player"), "id")
-        .select("player", "place", "neighbour", "distance")
-    )
+    points = standardized_rates(stored).withColumnsRenamed({"doc_id": "id", "player": "name"})
+    return nearest_neighbours(points, RATES, count).withColumnRenamed("name", "player")
 
 
 def play_styles(stored: DataFrame, styles: int = STYLES) -> DataFrame:

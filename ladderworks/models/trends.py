@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ladderworks.analytics.dashboard import scatter_points, with_panel_metrics
 from ladderworks.operators.skew import constant
 from ladderworks.session import cached
+from ladderworks.sources.tables import small_table
 
 # Residuals up to this size count squared, larger ones linearly.
 HUBER_WIDTH = 0.25
@@ -73,11 +74,7 @@ def _next_trials(best: Row) -> list[_Line]:
 
 def fit_huber_lines(points: DataFrame, width: float = HUBER_WIDTH) -> DataFrame:
     """For each of a few ``chart`` values with at least two different ``x``, the line of lowest mean loss on ``y``."""
-    charts = (
-        points.groupBy("chart")
-        .agg(F.count("*"), F.avg("x"), F.avg("y"), F.min("x") < F.max("x"))
-        .collect()
-    )
+    charts = points.groupBy("chart").agg(F.count("*"), F.avg("x"), F.avg("y"), F.min("x") < F.max("x")).collect()
     sizes = {chart: count for chart, count, *_ in charts}
     trials = {chart: [_Line(x, y, 0.0)] for chart, _, x, y, has_spread in charts if has_spread}
     fitted: dict[str, Row] = {}
@@ -94,7 +91,7 @@ def fit_huber_lines(points: DataFrame, width: float = HUBER_WIDTH) -> DataFrame:
         for chart, line in fitted.items()
     ]
     schema = "chart string, points bigint, intercept double, slope double, mean_loss double"
-    return points.sparkSession.createDataFrame(lines, schema)
+    return small_table(points.sparkSession, schema, lines)
 
 
 def chart_trends(stored: DataFrame, width: float = HUBER_WIDTH) -> DataFrame:

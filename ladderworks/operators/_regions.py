@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_POINTS_PER_LEAF = 128
+_POINTS_PER_LEAF = 256
 _QUERIES_PER_BLOCK = 4_096
 
 
@@ -64,32 +64,47 @@ class Regions:
                     pending.append((half, rows[is_near], half_gaps[is_near]))
 
 
-def nearest(
-    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Distances and ids of each query's ``k`` nearest points within its radius, ties going to the lower id.
+def _shortlist(points: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the queries and points that may be within a query's radius and among its ``k`` nearest here.
+
+    Distances from a matrix product are fast but a little off, so the limits get a margin beyond that error.
+    """
+    centre = points.mean(axis=0)
+    points, queries = points - centre, queries - centre
+    point_norms, query_norms = (np.einsum("ij,ij->i", vectors, vectors) for vectors in (points, queries))
+    squares = queries @ (-2 * points.T) + point_norms
+    limits = radii**2 - query_norms
+    if len(points) > k and (is_open := np.isinf(limits)).any():
+        limits[is_open] = np.partition(squares[is_open], k - 1)[:, k - 1]
+    return np.nonzero(squares <= (limits + 1e-12 * (query_norms + point_norms.max()))[:, None])
+
+
+def nearest(points: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distances and row numbers of each query's ``k`` nearest points within its radius. Ties go to the earlier row.
 
     Places that cannot be filled have an infinite distance.
     """
     distances = np.full((len(queries), k), np.inf)
     found = np.zeros((len(queries), k), dtype=np.int64)
-    by_id = np.argsort(ids)
-    points, ids = points[by_id], ids[by_id]
     index = Regions.dividing(points, len(points) // _POINTS_PER_LEAF)
     leaves = dict(index.homes(points))
 
+    def consider(askers: np.ndarray, candidates: np.ndarray) -> None:
+        improved = np.unique(askers)
+        owners = np.concatenate([askers, np.repeat(improved, k)])
+        pooled = np.append(np.linalg.norm(queries[askers] - points[candidates], axis=1), distances[improved])
+        pooled_rows = np.append(candidates, found[improved])
+        ranking = np.lexsort((pooled_rows, pooled, owners))
+        best = ranking[np.searchsorted(owners[ranking], improved)[:, None] + np.arange(k)]
+        distances[improved], found[improved] = pooled[best], pooled_rows[best]
+
     def visit(leaf: int, query_rows: np.ndarray) -> None:
-        members = leaves.get(leaf, ())
-        for start in range(0, len(query_rows) if len(members) else 0, _QUERIES_PER_BLOCK):
-            rows = query_rows[start : start + _QUERIES_PER_BLOCK]
-            offsets = queries[rows, None, :] - points[None, members, :]
-            apart = np.sqrt(np.einsum("qpd,qpd->qp", offsets, offsets))
-            improves = apart.min(axis=1) <= np.minimum(distances[rows, -1], radii[rows])
-            rows, apart = rows[improves], apart[improves]
-            pooled = np.hstack([distances[rows], apart])
-            pooled_ids = np.hstack([found[rows], np.broadcast_to(ids[members], apart.shape)])
-            best = np.lexsort((pooled_ids, pooled))[:, :k]
-            distances[rows], found[rows] = np.take_along_axis(pooled, best, 1), np.take_along_axis(pooled_ids, best, 1)
+        if leaf not in leaves:
+            return
+        for start in range(0, len(query_rows), _QUERIES_PER_BLOCK):
+            rows, members = query_rows[start : start + _QUERIES_PER_BLOCK], leaves[leaf]
+            near, hits = _shortlist(points[members], queries[rows], np.minimum(distances[rows, -1], radii[rows]), k)
+            consider(rows[near], members[hits])
 
     home = np.zeros(len(queries), dtype=np.int64)
     for leaf, rows in index.homes(queries):

@@ -16,25 +16,24 @@ from ladderworks.operators import _regions
 from ladderworks.operators._regions import Regions, nearest
 from ladderworks.operators.ranks import top_rows
 from ladderworks.operators.skew import MAX_SHARES, SAMPLES_PER_SHARE, draw_sample, salted_join, task_count
-from ladderworks.schema import doubles
 from ladderworks.session import materialize, ship_with_tasks
 
 ship_with_tasks(_regions.__name__)
 
 POINTS_PER_REGION = 50_000
+# What is known of a neighbour, in the order by which neighbours are ranked.
+_HIT = ("distance", "found_id", "found")
 
 
 def _divide_space(points: DataFrame, axes: list[str], points_per_region: int) -> tuple[Regions, int]:
     total = points.count()
-    count = min(max(total // points_per_region, 2 * task_count(points.sparkSession)), MAX_SHARES)
+    count = min(max(total // points_per_region, task_count(points.sparkSession)), MAX_SHARES)
     sample = np.array(draw_sample(points.select(*axes), count * SAMPLES_PER_SHARE, total)).reshape(-1, len(axes))
     count = max(min(count, len(sample) // (SAMPLES_PER_SHARE // 2)), 1)
     return Regions.dividing(sample, count), count
 
 
-def _search_home(points: DataFrame, axes: list[str], regions: Regions, tasks: int, k: int) -> DataFrame:
-    """Every point with its ``region`` and the ``distances`` and ids ``found`` there."""
-
+def _with_region(points: DataFrame, axes: list[str], regions: Regions) -> DataFrame:
     @F.pandas_udf("int")
     def home_of(coordinates: pd.DataFrame) -> pd.Series:
         numbers = np.zeros(len(coordinates), dtype=np.int32)
@@ -42,18 +41,24 @@ def _search_home(points: DataFrame, axes: list[str], regions: Regions, tasks: in
             numbers[rows] = number
         return pd.Series(numbers)
 
+    return points.withColumn("region", home_of(F.struct(*axes)))
+
+
+def _search_home(placed: DataFrame, axes: list[str], tasks: int, k: int) -> DataFrame:
+    """Every point with arrays of the ``distance``, ``found_id`` and ``found`` name of the nearest in its region."""
+
     def search(residents: pd.DataFrame) -> pd.DataFrame:
-        vectors = residents[axes].to_numpy()
-        distances, found = nearest(vectors, residents["id"].to_numpy(), vectors, np.full(len(vectors), np.inf), k)
-        return residents.assign(distances=list(distances), found=list(found))
+        residents = residents.sort_values("id")
+        vectors, ids, names = (residents[columns].to_numpy() for columns in (axes, "id", "name"))
+        distances, rows = nearest(vectors, vectors, np.full(len(vectors), np.inf), k)
+        return residents.assign(distance=list(distances), found_id=list(ids[rows]), found=list(names[rows]))
 
-    placed = points.withColumn("region", home_of(F.struct(*axes)))
-    schema = f"{placed.schema.toDDL()}, distances array<double>, found array<bigint>"
+    schema = f"{placed.schema.toDDL()}, distance array<double>, found_id array<bigint>, found array<string>"
     return placed.repartitionById(tasks, "region").groupBy("region").applyInPandas(search, schema)
 
 
 def _search_abroad(searched: DataFrame, axes: list[str], regions: Regions, tasks: int, k: int) -> DataFrame:
-    """``id, found, distance`` for what the first copy of each point finds in the other regions within its reach."""
+    """By ``id``, the hits of the first point on each spot in the other regions within its reach."""
 
     def travel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -64,43 +69,44 @@ def _search_abroad(searched: DataFrame, axes: list[str], regions: Regions, tasks
             yield batch.iloc[rows[is_abroad]].assign(region=targets[is_abroad])
 
     def search(residents: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
-        vectors, ids = residents[axes].to_numpy(), residents["id"].to_numpy()
-        distances, found = nearest(vectors, ids, guests[axes].to_numpy(), guests["radius"].to_numpy(), k)
-        hits = {"id": np.repeat(guests["id"].to_numpy(), k), "found": found.ravel(), "distance": distances.ravel()}
-        return pd.DataFrame(hits)[np.isfinite(distances.ravel())]
-
-    radius = F.array_max("distances").alias("radius")
+        residents = residents.sort_values("id")
+        vectors, ids, names = (residents[columns].to_numpy() for columns in (axes, "id", "name"))
+        distances, rows = nearest(vectors, guests[axes].to_numpy(), guests["radius"].to_numpy(), k)
+        hit = np.nonzero(np.isfinite(distances))
+        columns = (guests["id"].to_numpy()[hit[0]], distances[hit], ids[rows[hit]], names[rows[hit]])
+        return pd.DataFrame(dict(zip(("id", *_HIT), columns)))
+
+    radius = F.array_max("distance").alias("radius")
     travellers = searched.where(F.col("copy_no") == 1).select("id", "region", *axes, radius)
-    visits = travellers.mapInPandas(travel, f"id bigint, region int, {doubles([*axes, 'radius'])}")
-    homes, guests = (rows.repartitionById(tasks, "region") for rows in (searched.select("id", "region", *axes), visits))
-    return homes.groupBy("region").cogroup(guests.groupBy("region")).applyInPandas(
-        search, "id bigint, found bigint, distance double"
+    visits = travellers.mapInPandas(travel, travellers.schema)
+    homes, guests = (
+        rows.repartitionById(tasks, "region").groupBy("region")
+        for rows in (searched.select("id", "name", "region", *axes), visits)
     )
+    return homes.cogroup(guests).applyInPandas(search, "id bigint, distance double, found_id bigint, found string")
 
 
 def nearest_neighbours(
     points: DataFrame, axes: Sequence[str], k: int, points_per_region: int = POINTS_PER_REGION
 ) -> DataFrame:
-    """``id, place, neighbour_id, distance``: the ``k`` nearest other points of each, ties going to the lower id.
+    """``name, place, neighbour, distance``: the ``k`` nearest other points of each, ties going to the lower id.
 
-    ``points`` has a unique integer ``id`` and finite coordinates. Of coinciding points only the k + 1 lowest ids
-    can be anyone's neighbour, and all have the same surroundings, so a crowd on one spot is searched once.
+    ``points`` has a unique integer ``id``, a ``name`` and finite coordinates. Of the points on one spot only the
+    k + 1 lowest ids can be anyone's neighbour, and all have the same surroundings, so a crowd is searched once.
     """
     axes, with_self = list(axes), k + 1
-    points = points.select("id", *axes)
+    points = points.select("id", "name", *axes)
     eligible = materialize(top_rows(points, ["id"], with_self, axes, place="copy_no"))
     regions, tasks = _divide_space(eligible, axes, points_per_region)
-    searched = materialize(_search_home(eligible, axes, regions, tasks, with_self))
-    hits = _search_abroad(searched, axes, regions, tasks, with_self)
-    abroad = top_rows(hits, ["distance", "found"], with_self, ["id"])
+    searched = materialize(_search_home(_with_region(eligible, axes, regions), axes, tasks, with_self))
+    abroad = top_rows(_search_abroad(searched, axes, regions, tasks, with_self), _HIT, with_self, ["id"])
     # At most k + 1 entries.
-    more = abroad.groupBy("id").agg(F.collect_list(F.struct("distance", "found")).alias("more"))
-    at_home = F.arrays_zip(F.col("distances").alias("distance"), "found")
-    best = F.slice(F.sort_array(F.concat(at_home, F.coalesce("more", F.array()))), 1, with_self)
+    more = abroad.groupBy("id").agg(F.collect_list(F.struct(*_HIT)).alias("more"))
+    best = F.slice(F.sort_array(F.concat(F.arrays_zip(*_HIT), F.coalesce("more", F.array()))), 1, with_self)
     spots = searched.where(F.col("copy_no") == 1).join(more, "id", "left").select(*axes, best.alias("best"))
-    others = F.filter("best", lambda hit: (hit["found"] != F.col("id")) & (hit["distance"] < np.inf))
+    others = F.filter("best", lambda hit: (hit["found_id"] != F.col("id")) & (hit["distance"] < np.inf))
     return (
         salted_join(points, spots, axes, spread_by=["id"])
-        .select("id", F.posexplode(F.slice(others, 1, k)).alias("index", "hit"))
-        .select("id", (F.col("index") + 1).alias("place"), F.col("hit.found").alias("neighbour_id"), "hit.distance")
+        .select("name", F.posexplode(F.slice(others, 1, k)).alias("index", "hit"))
+        .select("name", (F.col("index") + 1).alias("place"), F.col("hit.found").alias("neighbour"), "hit.distance")
     )

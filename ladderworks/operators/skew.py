@@ -1,6 +1,6 @@
 """Finding hot keys and joining on them.
 
-A *share* is the part of a table that one task should get. A key is hot if it fills a share by itself. Hot keys
+A table is thought of as equal *shares*, several for each task. A key is hot if it fills a share by itself. Hot keys
 are found in a sample whose size depends on the cluster and not on the data. The sample only decides how work
 is divided; results are the same whatever it holds.
 """
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHARES_PER_TASK = 8
 SAMPLES_PER_SHARE = 24
 MAX_SHARES = 20_000
 _SALT = "_salt"
@@ -37,7 +38,7 @@ def draw_sample(rows: DataFrame, size: int, total: int | None = None) -> list[tu
 
 def sample_shares(rows: DataFrame) -> list[tuple]:
     """A sample in which every ``SAMPLES_PER_SHARE`` rows stand for one share of ``rows``."""
-    return draw_sample(rows, SAMPLES_PER_SHARE * min(4 * task_count(rows.sparkSession), MAX_SHARES))
+    return draw_sample(rows, SAMPLES_PER_SHARE * min(SHARES_PER_TASK * task_count(rows.sparkSession), MAX_SHARES))
 
 
 def hot_shares(sample: Sequence[tuple]) -> dict[int, int]:

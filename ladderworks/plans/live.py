@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladderworks.schema import RECORD
 from ladderworks.session import run_together, work_folder
 from ladderworks.sources.replay import Replay, replay
 from ladderworks.sources.tables import read_table
@@ -82,8 +83,9 @@ def stream_counter_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stale_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lookup, the updates that outdated its answer within ten minutes."""
     folder = work_folder(spark, "stale-reads")
-    lookups = Replay(read_table(spark, data_dir, "player_lookups"), "asked_at", f"{folder}/landing/lookups")
-    updates = Replay(_updates(spark, data_dir), "received_at", f"{folder}/landing/updates")
+    updates = Replay(_updates(spark, data_dir).drop(*RECORD), "received_at", f"{folder}/landing/updates")
+    requests = read_table(spark, data_dir, "player_lookups")
+    lookups = Replay(requests, "asked_at", f"{folder}/landing/lookups", len(updates.pieces))
     watch, events = StaleReadWatch(spark, folder), lookups_and_updates(lookups.stream(), updates.stream())
     replay(lambda: watch.catch_up(events, f"{folder}/checkpoint"), lookups, updates)
     return watch.result()

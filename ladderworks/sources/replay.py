@@ -7,24 +7,34 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderworks.operators.skew import draw_sample, task_count
 from ladderworks.session import run_together
 from ladderworks.sources.files import Folder
 from ladderworks.sources.tables import table_stream
 
-DEFAULT_PIECES = 3
-_MIN_ROWS_PER_FILE = 4_000
+MIN_PIECES = 3
+# A larger table is cut into more pieces, which bounds the size of a batch and of the state that it leaves.
+ROWS_PER_TASK = 2_000_000
+_SAMPLES_PER_PIECE = 200
+_MIN_ROWS_PER_FILE = 2_500
 
 
-def cut_in_pieces(rows: DataFrame, order: str, pieces: int = DEFAULT_PIECES) -> list[DataFrame]:
+def _piece_count(rows: DataFrame, total: int) -> int:
+    return max(total // (task_count(rows.sparkSession) * ROWS_PER_TASK), MIN_PIECES)
+
+
+def cut_in_pieces(rows: DataFrame, order: str, pieces: int | None = None, total: int | None = None) -> list[DataFrame]:
     """Consecutive ranges of a non-null integer or timestamp column, of about equal size. Each row is in just one."""
-    is_time = dict(rows.dtypes)[order] == "timestamp"
+    total = rows.count() if total is None else total
+    pieces = pieces or _piece_count(rows, total)
     if pieces == 1:
         return [rows]
-    fractions = [step / pieces for step in range(1, pieces)]
-    quantiles = F.percentile_approx(F.unix_micros(order) if is_time else order, fractions, 100)
-    numbers = rows.agg(quantiles).first()[0] or [0] * len(fractions)
-    cuts = [F.timestamp_micros(F.lit(number)) if is_time else F.lit(number) for number in numbers]
-    position = F.col(order)
+    position, is_time = F.col(order), dict(rows.dtypes)[order] == "timestamp"
+    sample = draw_sample(rows.select(F.unix_micros(order) if is_time else order), _SAMPLES_PER_PIECE * pieces, total)
+    numbers = sorted(number for (number,) in sample) or [0]
+    cuts = [F.lit(numbers[len(numbers) * step // pieces]) for step in range(1, pieces)]
+    if is_time:
+        cuts = list(map(F.timestamp_micros, cuts))
     between = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
     return [rows.where(piece) for piece in (position <= cuts[0], *between, position > cuts[-1])]
 
@@ -32,15 +42,15 @@ def cut_in_pieces(rows: DataFrame, order: str, pieces: int = DEFAULT_PIECES) ->
 class Replay:
     """A table that lands in a folder in pieces, ordered by one of its columns."""
 
-    def __init__(self, rows: DataFrame, order: str, folder: str, pieces: int = DEFAULT_PIECES):
+    def __init__(self, rows: DataFrame, order: str, folder: str, pieces: int | None = None):
+        total = rows.count()
         self.spark = rows.sparkSession
-        self.pieces = cut_in_pieces(rows, order, pieces)
+        self.pieces = cut_in_pieces(rows, order, pieces, total)
         self._folder = Folder(self.spark, folder)
         self._folder.create()
         self._schema = rows.schema.toDDL()
         # A piece lands as enough files to occupy the cluster, even if it came from a single one.
-        files = pieces * self.spark.sparkContext.defaultParallelism
-        self._rows_per_file = max(rows.count() // files + 1, _MIN_ROWS_PER_FILE)
+        self._rows_per_file = max(total // (len(self.pieces) * task_count(self.spark)) + 1, _MIN_ROWS_PER_FILE)
 
     def stream(self) -> DataFrame:
         """The rows as they land."""
@@ -55,8 +65,10 @@ class Replay:
 def replay(catch_up: Callable[[], object], *tables: Replay) -> None:
     """Land the tables piece by piece, and after each piece let ``catch_up`` process what is new.
 
-    The job stops after every piece and resumes from its checkpoint for the next.
+    The job stops after every piece and resumes from its checkpoint for the next. All tables need the same number
+    of pieces.
     """
-    for piece_no in range(len(tables[0].pieces)):
+    (pieces,) = {len(table.pieces) for table in tables}
+    for piece_no in range(pieces):
         run_together(tables[0].spark, *(partial(table.land, piece_no) for table in tables))
         catch_up()

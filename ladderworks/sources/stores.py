@@ -177,6 +177,10 @@ class KeyedStore(_GrowingStore, ABC):
         """Take in existing rows, one per key, which rank below every upsert. Only the first load has an effect."""
         self._add_rows("loaded", lambda number: self._stamp(rows, F.lit(None).cast(self._order_type)))
 
+    def read_versions(self) -> DataFrame:
+        """The rows of all parts, outdated ones included. Unlike ``read``, this needs no shuffle."""
+        return self._unstamp(self._scan(self._current())).select(*self.columns)
+
     def read_with_orders(self, touched_by: DataFrame | None = None) -> DataFrame:
         """As ``read``, with the ``first_order`` and ``last_order`` of each key's upserts."""
         parts = self._current()

@@ -1,6 +1,11 @@
 """Plain Parquet tables."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ladderworks.schema import TABLE_SCHEMAS
 
@@ -10,6 +15,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a DataFrame. Through Arrow they become part of the plan and need no Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as read back. It is an error if the path exists."""
     rows.write.parquet(path)

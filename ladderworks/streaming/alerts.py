@@ -15,7 +15,6 @@ from ladderworks.functions.numbers import is_finite
 from ladderworks.functions.times import period_no, shifted
 from ladderworks.ingest.updates import arrival_order, named
 from ladderworks.operators.timeline import Timeline, following, highest_before, previous
-from ladderworks.session import cached
 from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob, time_span
 
@@ -25,6 +24,8 @@ SILENCE = timedelta(hours=72)
 class PersonalBests(StreamJob):
     """Announces every update that lifts a player's K/D above their best so far."""
 
+    inputs = ("seq", "player", "kills", "deaths")
+
     def __init__(self, spark: SparkSession, store: str):
         score = "seq bigint, player string, kd_ratio double"
         self.announcements = AppendStore(spark, f"{store}/announcements", f"{score}, previous_best double", ["seq"])
@@ -49,6 +50,8 @@ class PersonalBests(StreamJob):
 class RollbackWatch(StreamJob):
     """Alerts for updates that lower a match total: ``late`` if sent before their predecessor, else ``reset``."""
 
+    inputs = ("player", "seq", "matches", "sent_at")
+
     def __init__(self, spark: SparkSession, store: str):
         alert = "seq bigint, player string, matches double, previous_matches double, previous_seq bigint, cause string"
         self.alerts = AppendStore(spark, f"{store}/alerts", alert, ["seq"])
@@ -60,7 +63,7 @@ class RollbackWatch(StreamJob):
         self._latest.load(stored.where(is_finite("matches")).withColumn("seq", F.lit(None).cast("bigint")))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return named(stream).where(is_finite("matches")).select(*self._latest.columns)
+        return named(stream).where(is_finite("matches")).select(*self.inputs)
 
     def write(self, rows: DataFrame, batch: str) -> None:
         arrived = rows.withColumn("remembered", F.lit(0))
@@ -93,6 +96,8 @@ class SilenceWatch(StreamJob):
     Time is the stream's own: the latest arrival so far.
     """
 
+    inputs = ("player", "received_at", "seq")
+
     def __init__(self, spark: SparkSession, store: str, silence: timedelta = SILENCE):
         self._silence = silence
         alert = "last_seq bigint, player string, silent_since timestamp, returned_at timestamp"
@@ -106,13 +111,15 @@ class SilenceWatch(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return named(stream).select(*self._latest.columns)
+        return named(stream).select(*self.inputs)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        with cached(self._latest.read()) as remembered:
-            _, old_clock = time_span(remembered, "received_at")
-            clock = F.greatest(old_clock, time_span(rows, "received_at")[1])
-            self.alerts.put(self._changed_alerts(remembered, rows, old_clock, clock), batch)
+        known = self._latest.read_versions()
+        _, old_clock = time_span(known, "received_at")
+        clock = F.greatest(old_clock, time_span(rows, "received_at")[1])
+        due = known.where(F.col("received_at").between(*(shifted(end, -self._silence) for end in (old_clock, clock))))
+        remembered = self._latest.read(touched_by=rows.unionByName(due))
+        self.alerts.put(self._changed_alerts(remembered, rows, old_clock, clock), batch)
         self._latest.upsert(rows, batch, arrival_order())
 
     def _changed_alerts(self, remembered: DataFrame, rows: DataFrame, old_clock: Column, clock: Column) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from ladderworks.sources.replay import DEFAULT_PIECES, Replay, replay
+from ladderworks.sources.replay import Replay, replay
 from ladderworks.streaming.job import StreamJob
 
 
-def backfill(job: StreamJob, rows: DataFrame, order: str, folder: str, pieces: int = DEFAULT_PIECES) -> DataFrame:
+def backfill(job: StreamJob, rows: DataFrame, order: str, folder: str, pieces: int | None = None) -> DataFrame:
     """Stream all of ``rows`` through a job in pieces, with a stop and a restart after each, and return its result.
 
     ``folder`` takes the landed files and the checkpoint.
     """
-    table = Replay(rows, order, f"{folder}/landing", pieces)
+    needed = rows.select(*dict.fromkeys([*job.inputs, order])) if job.inputs else rows
+    table = Replay(needed, order, f"{folder}/landing", pieces)
     stream = table.stream()
     replay(lambda: job.catch_up(stream, f"{folder}/checkpoint"), table)
     return job.result()

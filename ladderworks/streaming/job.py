@@ -23,6 +23,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # The columns that the job needs from its stream, if not all.
+    inputs: tuple[str, ...] = ()
     # A batch that ``write`` reads several times is cached and counted first, and skipped if it is empty.
     reads_batch_once = False
 

@@ -22,6 +22,7 @@ from ladderworks.streaming.job import StreamJob
 class LiveTierKpis(StreamJob):
     """The zero-safe K/D figures of every tier, over each player's latest whole update."""
 
+    inputs = ("seq", "player", "tier", "kills", "deaths")
     output_mode = "complete"
     reads_batch_once = True
 
@@ -44,6 +45,7 @@ class LiveTierKpis(StreamJob):
 class LiveLeaderboard(StreamJob):
     """The best players by their latest guarded K/D. Ties go to the player who was seen first."""
 
+    inputs = ("seq", "player", "kills", "deaths")
     output_mode = "complete"
     reads_batch_once = True
 

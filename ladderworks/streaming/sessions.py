@@ -28,6 +28,8 @@ class PlaySessions(StreamJob):
     with the stored sessions of their players, and only the sessions that changed are written.
     """
 
+    inputs = ("seq", "player", "matches", "sent_at", "received_at")
+
     def __init__(self, spark: SparkSession, store: str, gap: timedelta = SESSION_GAP):
         self._gap = gap
         session = (
@@ -38,7 +40,7 @@ class PlaySessions(StreamJob):
         self._counted = DailyLog(spark, f"{store}/counted", "seq bigint, received_at timestamp", ["seq"], "received_at")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return named(stream).where(F.isnotnull("sent_at")).select("seq", "player", "matches", "sent_at", "received_at")
+        return named(stream).where(F.isnotnull("sent_at")).select(*self.inputs)
 
     def write(self, rows: DataFrame, batch: str) -> None:
         with cached(self._counted.unseen(rows)) as unseen:

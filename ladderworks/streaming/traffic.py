@@ -29,7 +29,9 @@ def _duration(length: timedelta) -> str:
 
 
 def _each_once(updates: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    return updates.withWatermark(time, _duration(delay)).dropDuplicates(["seq", time])
+    """Each update once, with a watermarked ``clock``. A watermark starts in 1970, so the clock starts just after."""
+    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
+    return updates.withColumn("clock", clock).withWatermark("clock", _duration(delay)).dropDuplicates(["seq", "clock"])
 
 
 def is_on_time(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
@@ -76,9 +78,10 @@ class HourlyTraffic(StreamJob):
         on_time = named(stream).where(is_on_time()).select("seq", "sent_at", "tier", "player")
         return (
             _each_once(on_time, "sent_at", self._disorder + 2 * CLOCK_TOLERANCE)
-            .groupBy(F.window("sent_at", "1 hour"), "tier", "player")
+            .withColumn("hour_start", period_start("sent_at", timedelta(hours=1)))
+            .groupBy(F.window("clock", "1 hour"), "hour_start", "tier", "player")
             .agg(F.count("*").alias("updates"))
-            .select(F.col("window.start").alias("hour_start"), "tier", "player", "updates")
+            .drop("window")
         )
 
     def write(self, rows: DataFrame, batch: str) -> None:

@@ -1,7 +1,7 @@
 """A small, made-up set of the standard tables that is as awkward as their rules allow.
 
 Values are drawn from short lists, so ties, repeats and boundary cases are common. One player has a third of all
-updates, ``seq`` does not follow arrival time, and whole days have no traffic.
+updates, ``seq`` does not follow arrival time, whole days have no traffic, and one day lies before 1970.
 """
 
 import json
@@ -49,7 +49,7 @@ class _Inventor(random.Random):
         return HOT_PLAYER if self.random() < 1 / 3 else self.choice(_NAMES)
 
     def instant(self) -> datetime:
-        day = self.choice([0, 1, 2, 3, 6, 7, 8, 10, 14, 17, 28])
+        day = self.choice([-20_200, 0, 1, 2, 3, 6, 7, 8, 10, 14, 17, 28])
         minutes = self.choice([0, 0, 5, 10, 20, 50, 80, 85, 1435])
         return at(days=day, minutes=minutes, microseconds=self.choice([0, 0, 0, 1, -1, 10_000_000]))
 

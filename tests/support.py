@@ -9,10 +9,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ladderworks.schema import TABLE_SCHEMAS
+from ladderworks.sources.tables import small_table
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -24,9 +24,9 @@ def at(**offset: float) -> datetime:
 
 def frame(spark: SparkSession, schema: str, rows: list[dict | tuple]) -> DataFrame:
     """Rows as a DataFrame. ``schema`` is DDL or the name of a standard table; fields that a dict lacks are null."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
-    records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    ddl = TABLE_SCHEMAS.get(schema, schema)
+    names = StructType.fromDDL(ddl).names
+    return small_table(spark, ddl, ([*map(row.get, names)] if isinstance(row, dict) else row for row in rows))
 
 
 @contextmanager

@@ -151,5 +151,6 @@ def test_nearest_neighbours_are_exact(spark, shape):
     for no, point in enumerate(points):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1))
         others = [other for other in np.argsort(distances, kind="stable")[:6].tolist() if other != no][:5]
-        expected += [(no, place, other, float(distances[other])) for place, other in enumerate(others, start=1)]
-    assert_same_rows(nearest_neighbours(rows, ["x", "y", "z"], 5), expected, tolerance=1e-12)
+        expected += [(str(no), place, str(other), float(distances[other])) for place, other in enumerate(others, 1)]
+    found = nearest_neighbours(rows.withColumn("name", F.col("id").cast("string")), ["x", "y", "z"], 5)
+    assert_same_rows(found, expected, tolerance=1e-12)
