@@ -15,6 +15,7 @@ from ladderworks.analytics.dashboard import BOARD_SIZE, POSITIVE_KD
 from ladderworks.functions.metrics import guarded, with_metrics
 from ladderworks.functions.numbers import divide_floor_one, finite_or_null, is_finite
 from ladderworks.functions.times import shifted, utc_day, utc_week
+from ladderworks.ingest.ladder import on_ladder
 from ladderworks.ingest.updates import arrival_order, each_once, named
 from ladderworks.operators.columns import stacked
 from ladderworks.operators.latest import LAST_ORDER, merge_latest, replace_latest
@@ -180,17 +181,17 @@ def leaderboard_by_day(updates: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 def tier_moves(updates: DataFrame, ladder: DataFrame) -> DataFrame:
     """How often, and by how many players, each move between two tiers of the ladder was made."""
     log = named(updates)
-    ranked = each_once(log.join(ladder, "tier"), "player", F.col("tier_rank").alias("to_rank"))
-    steps = Timeline(log, ["player"], ["seq"]).scan(ranked, from_rank=previous(F.col("to_rank")))
-    moves = (
-        steps.where(F.col("from_rank") != F.col("to_rank"))
-        .groupBy("from_rank", "to_rank")
+    steps = Timeline(log, ["player"], ["seq"]).scan(
+        each_once(on_ladder(log, ladder), "player", "tier", "tier_rank"),
+        from_tier=previous(F.col("tier")),
+        from_rank=previous(F.col("tier_rank")),
+    )
+    rank_change = (F.col("tier_rank") - F.col("from_rank")).alias("rank_change")
+    return (
+        steps.where(F.col("from_tier") != F.col("tier"))
+        .groupBy("from_tier", F.col("tier").alias("to_tier"), rank_change)
         .agg(F.count("*").alias("moves"), F.count_distinct("player").alias("players"))
     )
-    for end in ("from", "to"):
-        moves = moves.join(ladder.select("tier_rank", "tier").toDF(f"{end}_rank", f"{end}_tier"), f"{end}_rank")
-    rank_change = (F.col("to_rank") - F.col("from_rank")).alias("rank_change")
-    return moves.select("from_tier", "to_tier", rank_change, "moves", "players")
 
 
 def forecast_tiers(updates: DataFrame, ladder: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
@@ -198,8 +199,8 @@ def forecast_tiers(updates: DataFrame, ladder: DataFrame, weeks: int = FORECAST_
 
     Spark counts the moves. The chain itself is a matrix with a row and a column per tier of the ladder.
     """
-    on_ladder = named(updates).join(ladder, "tier").withColumn("week", utc_week("received_at"))
-    closing = replace_latest(on_ladder, ["player", "week"], F.col("seq"), ["tier_rank"])
+    ranked = on_ladder(named(updates), ladder).withColumn("week", utc_week("received_at"))
+    closing = replace_latest(ranked, ["player", "week"], F.col("seq"), ["tier_rank"])
     player = Window.partitionBy("player")
     by_week = player.orderBy("week")
     played_on = F.lead("week").over(by_week) == F.date_add("week", 7)

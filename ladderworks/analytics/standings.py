@@ -9,6 +9,7 @@ from ladderworks.analytics.dashboard import BOARD_SIZE, BOARDS
 from ladderworks.functions.metrics import having_metrics, is_established, reportable, with_metrics
 from ladderworks.functions.numbers import divide_floor_one
 from ladderworks.functions.rounding import whole_hundredths
+from ladderworks.ingest.ladder import on_ladder
 from ladderworks.operators.columns import stacked
 from ladderworks.operators.pareto import top_fronts
 from ladderworks.operators.ranks import median, top_rows, value_counts, with_positions
@@ -40,7 +41,7 @@ def impact_standings(stored: DataFrame) -> DataFrame:
     scored = having_metrics(stored, "impact_score").select(
         "player", "tier", "impact_score", F.struct("tier", "impact_score").alias("standing")
     )
-    counts = value_counts(scored, ["tier"], "impact_score")
+    counts = materialize(value_counts(scored, ["tier"], "impact_score"))
     at_or_below = F.col("below") + F.col("n")
     place = F.col("total") - at_or_below + 1
     overall = with_positions(counts.groupBy("impact_score").agg(F.sum("n").alias("n")), [], "impact_score").select(
@@ -64,8 +65,8 @@ def league_rollup(stored: DataFrame, ladder: DataFrame) -> DataFrame:
     groups = {"tier": F.col("tier"), "league": F.col("league"), "ladder": F.lit("all")}
     totals = [F.sum(name).alias(name) for name in ("n", "kills", "deaths")]
     by_tier = having_metrics(stored, "kd_ratio").withColumn("n", F.lit(1)).groupBy("tier", "kd_ratio").agg(*totals)
-    counts = (
-        by_tier.join(ladder, "tier")
+    counts = materialize(
+        on_ladder(by_tier, ladder)
         .select("*", stacked({"grain": F.lit(grain), "group_name": name} for grain, name in groups.items()))
         .groupBy("grain", "group_name", "kd_ratio")
         .agg(*totals)

@@ -14,6 +14,7 @@ from ladderworks.functions.metrics import (
 from ladderworks.functions.numbers import any_of, divide_floor_one, is_finite, is_nonzero
 from ladderworks.functions.rounding import round_exact, round_half_up, round_scaled
 from ladderworks.functions.times import utc_day
+from ladderworks.ingest.ladder import on_ladder
 from ladderworks.ingest.updates import each_once, named
 from ladderworks.operators.columns import stacked
 from ladderworks.operators.latest import FIELD_ORDERS, LAST_ORDER, merge_latest
@@ -37,7 +38,7 @@ def counter_quality(updates: DataFrame, ladder: DataFrame) -> DataFrame:
         "unknown_tier": F.isnotnull("tier") & F.isnull("tier_rank"),
     }
     flagged = each_once(
-        updates.join(ladder, "tier", "left"),
+        on_ladder(updates, ladder, "left"),
         utc_day("received_at").alias("received_day"),
         *(broken.alias(rule) for rule, broken in rules.items()),
     )

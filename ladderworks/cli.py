@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.ingest import feeds, messages
@@ -23,7 +23,7 @@ from ladderworks.sources.topics import open_topic
 from ladderworks.streaming.alerts import PersonalBests, RollbackWatch, SilenceWatch
 from ladderworks.streaming.consumers import GuardedConsumer, ZeroSafeConsumer
 from ladderworks.streaming.csv_folder import CsvFolderLoader
-from ladderworks.streaming.job import DEFAULT_INTERVAL, StreamJob
+from ladderworks.streaming.job import DEFAULT_INTERVAL
 from ladderworks.streaming.live_boards import EventTimeSnapshot, LiveLeaderboard, LiveTierKpis
 from ladderworks.streaming.sessions import PlaySessions
 from ladderworks.streaming.stale_reads import StaleReadWatch, lookups_and_updates
@@ -75,15 +75,14 @@ def send(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a topic. The zero-safe consumer takes new messages only, the others all."""
-    topic = open_topic(spark, args.topic)
-    takes_new_only = args.since or args.job == "zero-safe"
-    stream = topic.stream_new(args.checkpoint, args.since) if takes_new_only else topic.stream_all()
-    _run(TOPIC_JOBS[args.job](spark, args.store), stream, args)
+    job = TOPIC_JOBS[args.job](spark, args.store)
+    job.subscribe(open_topic(spark, args.topic), args.checkpoint, args.interval, args.since).awaitTermination()
 
 
 def load_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed stats files into a player store as they land in a folder."""
-    _run(CsvFolderLoader(spark, args.store), stream_text(spark, args.files, args.files_per_batch), args)
+    stream = stream_text(spark, args.files, args.files_per_batch)
+    CsvFolderLoader(spark, args.store).start(stream, args.checkpoint, args.interval).awaitTermination()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +95,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.lookups:
             raise SystemExit("stale-reads needs --lookups")
         stream = lookups_and_updates(table_stream(spark, args.lookups, TABLE_SCHEMAS["player_lookups"]), stream)
-    _run(job, stream, args)
+    job.start(stream, args.checkpoint, args.interval).awaitTermination()
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,10 +133,6 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _run(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
-    job.start(stream, args.checkpoint, None if args.once else args.interval).awaitTermination()
-
-
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -155,7 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
         if "checkpoint" in paths:
             command.add_argument("--interval", default=DEFAULT_INTERVAL, help="between batches (%(default)s)")
-            command.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+            command.add_argument("--once", dest="interval", action="store_const", help="process what is there and stop")
         elif "files" in paths:
             command.add_argument("--manifest", help="CSV list of the expected files: file_id,file_path,dropped_at")
         return command

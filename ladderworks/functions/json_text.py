@@ -81,6 +81,11 @@ def read_members(members: Column, keys: Sequence[str], read: Callable[[Column],
     return F.transform(tokens, read)
 
 
+def without_keys(members: Column, keys: Sequence[str]) -> Column:
+    """The members under all other keys."""
+    return F.map_filter(members, lambda key, _: ~key.isin([_MARK + name for name in keys]))
+
+
 def entry_token(value: Column) -> Column:
     """The token of a value that comes from exploding the members."""
     return F.coalesce(value, F.lit("null"))
@@ -123,4 +128,5 @@ def as_json(token: Column) -> Column:
     """JSON text that parses to the token's value."""
     listed = F.to_json(F.array(as_string(token)))
     quoted = F.substr(listed, F.lit(2), F.length(listed) - 2)
-    return F.when(token.startswith(_MARK), quoted).otherwise(F.regexp_replace(token, _TO_UNMARK, "$1$2$3"))
+    unmarked = F.regexp_replace(token, _TO_UNMARK, "$1$2$3")
+    return F.when(token.startswith(_MARK), quoted).when(token.contains('"'), unmarked).otherwise(token)

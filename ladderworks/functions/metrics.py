@@ -61,9 +61,14 @@ def _formula(metric: str, divide: Callable[[Column, Column], Column]) -> Column:
             return divide(*ratio)
 
 
+@cache
+def _floored(metric: str) -> Column:
+    return _formula(metric, divide_floor_one)
+
+
 @cache
 def _if_nonzero(metric: str) -> Column:
-    return F.when(is_nonzero(*_inputs(metric)), _formula(metric, divide_floor_one))
+    return F.when(is_nonzero(*_inputs(metric)), _floored(metric))
 
 
 @cache
@@ -123,4 +128,5 @@ def having_metrics(records: DataFrame, *metrics: str) -> DataFrame:
     The filter is stated on the counters, so that it reaches the scan.
     """
     counters = [F.col(name) for name in inputs_of(*metrics)]
-    return with_metrics(records.where(is_nonzero(*counters) & is_finite(*counters)), guarded, *metrics)
+    usable = records.where(is_nonzero(*counters) & is_finite(*counters))
+    return with_metrics(usable, Policy(_floored, round_exact), *metrics)

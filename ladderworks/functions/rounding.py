@@ -26,11 +26,14 @@ def round_exact(value: Column, digits: int = 2) -> Column:
         raise ValueError(f"digits must be from 0 to 6, not {digits}")
     scale = F.lit(10.0**digits)
     scaled = value * scale
+    nearest = F.rint(scaled)
     upper_bits = value.cast("float").cast("double")
     lost = (upper_bits * scale - scaled) + (value - upper_bits) * scale
-    # Adding -0.0 changes nothing, not even the sign of a zero.
-    nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(lost) * 0.5).otherwise(-0.0)
-    return F.when(F.abs(scaled) < _WHOLE_NUMBERS_END, F.rint(scaled + nudge) / scale).otherwise(value)
+    return (
+        F.when(F.abs(scaled - nearest) == 0.5, F.rint(scaled + F.signum(lost) * 0.5) / scale)
+        .when(F.abs(scaled) < _WHOLE_NUMBERS_END, nearest / scale)
+        .otherwise(value)
+    )
 
 
 def round_half_up(value: Column, digits: int = 2) -> Column:

@@ -87,22 +87,22 @@ def with_typed_fields(decoded: DataFrame) -> DataFrame:
 
 
 @cache
-def _cleaned_fields() -> tuple[Column, dict[str, Column]]:
-    """A box per counter, missing if its key is and empty if its value is unreadable; and the unboxed columns."""
-    boxes = F.col("_counters")
-    unboxed = {
-        name: F.nvl2(boxes[index], F.coalesce(boxes[index]["number"], F.lit(0.0)), F.lit(None))
-        for index, name in enumerate(COUNTERS)
+def _readings() -> dict[str, Column]:
+    return {"_numbers": per_counter(recovered_number), "_sent": per_counter(F.isnotnull)}
+
+
+@cache
+def _cleaned_fields() -> dict[str, Column]:
+    numbers, sent = F.col("_numbers"), F.col("_sent")
+    return {
+        **{name: F.coalesce(numbers[index], F.when(sent[index], 0.0)) for index, name in enumerate(COUNTERS)},
+        "unreadable": F.size(F.array_remove(sent, False)) - F.size(F.array_compact(numbers)),
     }
-    unreadable = F.size(F.filter(boxes, lambda box: box.isNotNull() & box["number"].isNull()))
-    boxed = per_counter(lambda value: F.when(value.isNotNull(), F.struct(recovered_number(value).alias("number"))))
-    return boxed, unboxed | {"unreadable": unreadable}
 
 
 def with_clean_counters(decoded: DataFrame) -> DataFrame:
     """Add the eight cleaned counters, and how many of them were ``unreadable`` and became 0."""
-    boxed, unboxed = _cleaned_fields()
-    return decoded.withColumn("_counters", boxed).withColumns(unboxed).drop("_counters")
+    return decoded.withColumns(_readings()).withColumns(_cleaned_fields()).drop(*_readings())
 
 
 def entries(decoded: DataFrame, *beside: str) -> DataFrame:
@@ -125,10 +125,15 @@ def with_values(found: DataFrame) -> DataFrame:
     return found.withColumn("kind", json_text.kind_of(value)).withColumns(values).drop("token")
 
 
+@cache
+def extra_members() -> Column:
+    """The members of a decoded message that are neither a known field nor a metric."""
+    return json_text.without_keys(F.col("members"), (*MESSAGE_FIELDS, *METRICS))
+
+
 def extra_fields(decoded: DataFrame) -> DataFrame:
-    """One row per accepted message and key outside the known fields and metrics, with the value under it."""
-    is_known = F.col("field_name").isin(*MESSAGE_FIELDS, *METRICS)
-    return with_values(entries(accepted(decoded), "player", *ARRIVAL).where(~is_known))
+    """One row per accepted message and extra member, with its value."""
+    return with_values(entries(accepted(decoded).withColumn("members", extra_members()), "player", *ARRIVAL))
 
 
 def merge_extra_fields(messages: DataFrame) -> DataFrame:

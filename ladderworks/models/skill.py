@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.metrics import ASSIST_WEIGHT, DAMAGE_UNIT, DAMAGE_WEIGHT, KILL_WEIGHT, is_established
 from ladderworks.functions.numbers import finite_or_null, is_finite
+from ladderworks.ingest.ladder import on_ladder
 from ladderworks.models.features import RATES, in_test_fold, per_match_rates
 from ladderworks.models.moments import LinearFit
 from ladderworks.operators.skew import salted_join
@@ -38,7 +39,7 @@ def predict_leagues(stored: DataFrame, ladder: DataFrame) -> DataFrame:
     Leagues are ordered, so this regresses the tier's rank on the rates and takes the nearest tier's league. A
     fifth of the ranked players is ``held_out`` of training, to measure accuracy on.
     """
-    players = per_match_rates(stored).join(ladder, "tier", "left")
+    players = on_ladder(per_match_rates(stored), ladder, "left")
     players = players.withColumn("held_out", F.isnotnull("league") & in_test_fold())
     training = players.where(F.isnotnull("league") & ~F.col("held_out"))
     fit = LinearFit.of(training.withColumn("rank", F.col("tier_rank").cast("double")), RATES, "rank")
@@ -55,8 +56,7 @@ def fit_impact_weights(stored: DataFrame, ladder: DataFrame) -> DataFrame:
     """
     units = {"kills": 1, "assists": 1, "damage": DAMAGE_UNIT}
     players = (
-        stored.where(is_finite(*units) & is_established())
-        .join(ladder, "tier")
+        on_ladder(stored.where(is_finite(*units) & is_established()), ladder)
         .withColumns({name: F.try_divide(F.col(name) / unit, "matches") for name, unit in units.items()})
         .withColumn("rank", F.col("tier_rank").cast("double"))
     )

@@ -10,7 +10,7 @@ can be folded in any pieces, in any order, and more than once. Both folds combin
 hot keys, and both work on streams. A null order ranks before all others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +25,27 @@ def stamp_rows(rows: DataFrame, order: Column) -> DataFrame:
     return rows.withColumns({FIRST_ORDER: order, LAST_ORDER: order})
 
 
-def stamp_fields(rows: DataFrame, order: Column, fields: Sequence[str]) -> DataFrame:
-    """Prepare rows for ``fold_fields``: each present field becomes a pair of ``order`` and ``value``.
-
-    A field is present where it is not null or, if there is such a column, where ``has_<field>`` is true.
-    """
+def _field_stamps(rows: DataFrame, order: Column, fields: Sequence[str]) -> dict[str, Column]:
     columns, stamp = set(rows.columns), order.alias("order")
 
     def entry(name: str) -> Column:
         is_present = F.col(f"has_{name}") if f"has_{name}" in columns else F.isnotnull(name)
         return F.when(is_present, F.struct(stamp, F.col(name).alias("value")))
 
-    return rows.withColumns({FIRST_ORDER: order, LAST_ORDER: order} | {name: entry(name) for name in fields})
+    return {FIRST_ORDER: order, LAST_ORDER: order} | {name: entry(name) for name in fields}
+
+
+def _fold_stamps(rows: DataFrame, keys: Sequence[str], stamps: Mapping[str, Column | str]) -> DataFrame:
+    folds = ((F.min if name == FIRST_ORDER else F.max)(stamp).alias(name) for name, stamp in stamps.items())
+    return rows.groupBy(*keys).agg(*folds)
+
+
+def stamp_fields(rows: DataFrame, order: Column, fields: Sequence[str]) -> DataFrame:
+    """Prepare rows for ``fold_fields``: each present field becomes a pair of ``order`` and ``value``.
+
+    A field is present where it is not null or, if there is such a column, where ``has_<field>`` is true.
+    """
+    return rows.withColumns(_field_stamps(rows, order, fields))
 
 
 def fold_rows(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
@@ -51,9 +60,7 @@ def fold_rows(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str], su
 
 def fold_fields(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row per key, with the last present entry of each field."""
-    return stamped.groupBy(*keys).agg(
-        F.min(FIRST_ORDER).alias(FIRST_ORDER), *(F.max(name).alias(name) for name in (LAST_ORDER, *fields))
-    )
+    return _fold_stamps(stamped, keys, {name: name for name in (FIRST_ORDER, LAST_ORDER, *fields)})
 
 
 def unstamp_fields(stamped: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -64,7 +71,8 @@ def unstamp_fields(stamped: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def merge_latest(rows: DataFrame, keys: Sequence[str], order: Column, fields: Sequence[str]) -> DataFrame:
     """Per key, the last present value of each field."""
-    return unstamp_fields(fold_fields(stamp_fields(rows, order, fields), keys, fields), fields)
+    # Stamping inside the aggregate keeps the rows narrow while they are sorted.
+    return unstamp_fields(_fold_stamps(rows, keys, _field_stamps(rows, order, fields)), fields)
 
 
 def replace_latest(

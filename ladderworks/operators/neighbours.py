@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ladderworks.operators import _regions
 from ladderworks.operators._regions import Regions, nearest
 from ladderworks.operators.ranks import top_rows
-from ladderworks.operators.skew import MAX_SHARES, SAMPLES_PER_SHARE, draw_sample, salted_join, task_count
-from ladderworks.session import materialize, ship_with_tasks
+from ladderworks.operators.skew import MAX_SHARES, SAMPLES_PER_SHARE, draw_sample, salted_join
+from ladderworks.session import materialize, ship_with_tasks, task_count
 
 ship_with_tasks(_regions.__name__)
 

@@ -9,25 +9,29 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderworks.session import task_count
+
 SHARES_PER_TASK = 8
 SAMPLES_PER_SHARE = 24
 MAX_SHARES = 20_000
+_ROWS_PER_ROW_GROUP = 100_000
 _SALT = "_salt"
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks over which this session spreads a shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def constant(value: object, data_type: str) -> Column:
     """A list or dict of any length as one literal; ``F.lit`` would build an expression for each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """A table for costly work per row. A small one has too few row groups to occupy the cores, and is dealt out."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.count() < cores * _ROWS_PER_ROW_GROUP else table
+
+
 def draw_sample(rows: DataFrame, size: int, total: int | None = None) -> list[tuple]:
     """About ``size`` random rows, or all if there are fewer. Pass ``total`` if the row count is known."""
     total = rows.count() if total is None else total

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.schema import RECORD
-from ladderworks.session import run_together, work_folder
+from ladderworks.session import work_folder
 from ladderworks.sources.replay import Replay, replay
 from ladderworks.sources.tables import read_table
 from ladderworks.streaming.alerts import PersonalBests, RollbackWatch, SilenceWatch
@@ -43,8 +43,9 @@ def stream_hourly_tier_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "hourly-traffic")
     table = Replay(_updates(spark, data_dir), "received_at", f"{folder}/landing")
     jobs = {"hours": HourlyTraffic(spark, folder), "off_time": OffTimeUpdates(spark, folder)}
-    runs = [partial(job.catch_up, table.stream(), f"{folder}/checkpoint/{name}") for name, job in jobs.items()]
-    replay(lambda: run_together(spark, *runs), table)
+    stream = table.stream()
+    starts = (partial(job.start, stream, f"{folder}/checkpoint/{name}", interval=None) for name, job in jobs.items())
+    replay([table], *starts)
     return jobs["hours"].result()
 
 
@@ -87,5 +88,5 @@ def stream_stale_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "player_lookups")
     lookups = Replay(requests, "asked_at", f"{folder}/landing/lookups", len(updates.pieces))
     watch, events = StaleReadWatch(spark, folder), lookups_and_updates(lookups.stream(), updates.stream())
-    replay(lambda: watch.catch_up(events, f"{folder}/checkpoint"), lookups, updates)
+    replay([lookups, updates], partial(watch.start, events, f"{folder}/checkpoint", interval=None))
     return watch.result()

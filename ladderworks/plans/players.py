@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.analytics import charts, dashboard, estimates, identity, lookups, standings
+from ladderworks.functions.metrics import having_metrics
 from ladderworks.jobs.dashboards import refresh_from_records
 from ladderworks.session import work_folder
 from ladderworks.sources.tables import read_table
@@ -25,7 +26,8 @@ def dashboard_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_kd_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whose K/D is above one."""
-    return dashboard.positive_kd(_players(spark, data_dir)).select("player", "tier", "kills", "deaths", "kd_ratio")
+    players = having_metrics(_stored(spark, data_dir), "kd_ratio")
+    return dashboard.positive_kd(players).select("player", "tier", "kills", "deaths", "kd_ratio")
 
 
 def kd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

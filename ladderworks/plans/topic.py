@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from ladderworks.analytics import topic_audits
 from ladderworks.ingest import messages
 from ladderworks.ingest.messages import POSITION
+from ladderworks.operators.skew import spread_if_small
 from ladderworks.schema import COUNTERS
 from ladderworks.session import work_folder
-from ladderworks.sources.replay import Replay, replay
 from ladderworks.sources.tables import read_table
-from ladderworks.sources.topics import FolderTopic
-from ladderworks.streaming.backfill import backfill
+from ladderworks.streaming.backfill import backfill_topic
 from ladderworks.streaming.consumers import GuardedConsumer, ZeroSafeConsumer
 from ladderworks.streaming.topic_care import MessageScreen, TopicArchiver, TrafficLedger
 
@@ -44,12 +43,12 @@ def message_counters_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extra_fields_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's keys outside the schema, with the last value sent under each."""
-    return messages.merge_extra_fields(_topic(spark, data_dir))
+    return messages.merge_extra_fields(spread_if_small(_topic(spark, data_dir)))
 
 
 def parser_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and counter, what the typed reader loses and what the cleaning reader makes of it."""
-    return topic_audits.parser_losses(_topic(spark, data_dir))
+    return topic_audits.parser_losses(spread_if_small(_topic(spark, data_dir)))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,32 +64,29 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def guarded_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from its start through the guarded consumer and return the stored records."""
     folder = work_folder(spark, "guarded-consumer")
-    return backfill(GuardedConsumer(spark, folder), _topic(spark, data_dir), "broker_time", folder)
+    return backfill_topic(GuardedConsumer(spark, folder), _topic(spark, data_dir), folder)
 
 
 def zero_safe_stream_job(spark: SparkSession, data_dir: str, subscribed_at: datetime = SUBSCRIBED_AT) -> DataFrame:
     """Stream what follows the subscription through the zero-safe consumer, with broker time as its clock."""
     folder = work_folder(spark, "zero-safe-consumer")
-    topic, checkpoint = FolderTopic(spark, f"{folder}/topic"), f"{folder}/checkpoint"
     consumer = ZeroSafeConsumer(spark, folder, clock=F.col("broker_time"))
-    stream = topic.stream_new(checkpoint, subscribed_at)
-    replay(lambda: consumer.catch_up(stream, checkpoint), Replay(_topic(spark, data_dir), "broker_time", topic.path))
-    return consumer.result()
+    return backfill_topic(consumer, _topic(spark, data_dir), folder, subscribed_at)
 
 
 def topic_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic by day, across restarts, and return what the archive holds."""
     folder = work_folder(spark, "topic-archive")
-    return backfill(TopicArchiver(spark, folder), _topic(spark, data_dir), "broker_time", folder)
+    return backfill_topic(TopicArchiver(spark, folder), _topic(spark, data_dir), folder)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the topic and return the rejected messages with their reasons."""
     folder = work_folder(spark, "message-screen")
-    return backfill(MessageScreen(spark, folder), _topic(spark, data_dir), "broker_time", folder)
+    return backfill_topic(MessageScreen(spark, folder), _topic(spark, data_dir), folder)
 
 
 def micro_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a ledger of deliveries, messages and players per ten seconds."""
     folder = work_folder(spark, "traffic-ledger")
-    return backfill(TrafficLedger(spark, folder), _topic(spark, data_dir), "broker_time", folder)
+    return backfill_topic(TrafficLedger(spark, folder), _topic(spark, data_dir), folder)

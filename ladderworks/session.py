@@ -5,9 +5,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULT_SETTINGS = {
@@ -17,20 +18,51 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state holds a row per player, which outgrows the heap on a large player base.
+}
+# Streaming state holds a row per player, which outgrows the heap on a large player base.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STATE_ROWS_ON_HEAP = 500_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library gives the same results on any other session."""
-    builder = SparkSession.builder.appName("ladderworks").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("ladderworks")
+    builder = builder.config(map={**_DEFAULT_SETTINGS, **_STATE_ON_DISK, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which this session spreads a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def streaming_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A session with the same settings, but with its streaming state fitted to a stream of so many rows.
+
+    Spark never merges the partitions of a stateful stream, and each costs files in every batch. So there are no more
+    of them than the cores or the rows call for, and large ones go to disk unless a state store was chosen.
+    """
+    partitions = min(max(-(-rows // _STATE_ROWS_ON_HEAP), spark.sparkContext.defaultParallelism), task_count(spark))
+    settings = {
+        **(_STATE_ON_DISK if rows > partitions * _STATE_ROWS_ON_HEAP else {}),
+        # No job waits for its watermark to emit rows, so old state can as well be dropped with the next batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        **spark.conf.getAll,
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        # Settings of the shared context cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

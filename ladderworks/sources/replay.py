@@ -1,14 +1,16 @@
 """Feeding a stored table to a streaming job a piece at a time, for backfills and for trying a job on history."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ladderworks.operators.skew import draw_sample, task_count
-from ladderworks.session import run_together
+from ladderworks.operators.skew import draw_sample
+from ladderworks.session import run_together, streaming_session, task_count
 from ladderworks.sources.files import Folder
 from ladderworks.sources.tables import table_stream
 
@@ -17,6 +19,7 @@ MIN_PIECES = 3
 ROWS_PER_TASK = 2_000_000
 _SAMPLES_PER_PIECE = 200
 _MIN_ROWS_PER_FILE = 2_500
+_POLL_SECONDS = 0.02
 
 
 def _piece_count(rows: DataFrame, total: int) -> int:
@@ -43,7 +46,7 @@ class Replay:
     """A table that lands in a folder in pieces, ordered by one of its columns."""
 
     def __init__(self, rows: DataFrame, order: str, folder: str, pieces: int | None = None):
-        total = rows.count()
+        self._total = total = rows.count()
         self.spark = rows.sparkSession
         self.pieces = cut_in_pieces(rows, order, pieces, total)
         self._folder = Folder(self.spark, folder)
@@ -54,7 +57,7 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The rows as they land."""
-        return table_stream(self.spark, self._folder.path, self._schema)
+        return table_stream(streaming_session(self.spark, self._total), self._folder.path, self._schema)
 
     def land(self, piece_no: int) -> None:
         """Write one piece to the folder."""
@@ -62,13 +65,28 @@ class Replay:
         writer.parquet(self._folder.path)
 
 
-def replay(catch_up: Callable[[], object], *tables: Replay) -> None:
-    """Land the tables piece by piece, and after each piece let ``catch_up`` process what is new.
+def replay(tables: Sequence[Replay], *starts: Callable[[], StreamingQuery]) -> None:
+    """Land the tables piece by piece. For each piece, start queries that process what is there and then stop.
 
-    The job stops after every piece and resumes from its checkpoint for the next. All tables need the same number
-    of pieces.
+    The next piece lands while they are at work, and waits for their restart. All tables need the same number of
+    pieces.
     """
     (pieces,) = {len(table.pieces) for table in tables}
-    for piece_no in range(pieces):
-        run_together(tables[0].spark, *(partial(table.land, piece_no) for table in tables))
-        catch_up()
+    queries: list[StreamingQuery] = []
+    try:
+        for piece_no in range(pieces):
+            run_together(tables[0].spark, *(partial(table.land, piece_no) for table in tables))
+            _await_all(queries)
+            queries = [start() for start in starts]
+            # Such a query fixes its list of files before it reports data, so it cannot see half of the next piece.
+            while any(query.isActive and not query.status["isDataAvailable"] for query in queries):
+                time.sleep(_POLL_SECONDS)
+        _await_all(queries)
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.awaitTermination()

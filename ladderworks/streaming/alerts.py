@@ -38,7 +38,8 @@ class PersonalBests(StreamJob):
         kd_ratio = F.col("kd_ratio")
         # The remembered best comes first whatever its seq, so a redelivered update cannot beat it.
         arrived = rows.withColumn("step", F.lit(1))
-        scores = self.bests.read(touched_by=rows).withColumn("step", F.lit(0)).unionByName(arrived.distinct())
+        first_of_each = arrived.groupBy("player", "step", kd_ratio).agg(F.min("seq").alias("seq"))
+        scores = self.bests.read(touched_by=rows).withColumn("step", F.lit(0)).unionByName(first_of_each)
         compared = Timeline(arrived, ["player"], ["step", "seq"]).scan(scores, previous_best=highest_before(kd_ratio))
         self.announcements.append(compared.where(kd_ratio > F.col("previous_best")), batch)
         self.bests.upsert(rows, batch, kd_ratio)

@@ -1,9 +1,13 @@
 """Running a streaming job over a stored table."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ladderworks.sources.replay import Replay, replay
-from ladderworks.streaming.job import StreamJob
+from ladderworks.sources.topics import FolderTopic
+from ladderworks.streaming.job import StreamJob, TopicJob
 
 
 def backfill(job: StreamJob, rows: DataFrame, order: str, folder: str, pieces: int | None = None) -> DataFrame:
@@ -13,6 +17,13 @@ def backfill(job: StreamJob, rows: DataFrame, order: str, folder: str, pieces: i
     """
     needed = rows.select(*dict.fromkeys([*job.inputs, order])) if job.inputs else rows
     table = Replay(needed, order, f"{folder}/landing", pieces)
-    stream = table.stream()
-    replay(lambda: job.catch_up(stream, f"{folder}/checkpoint"), table)
+    replay([table], partial(job.start, table.stream(), f"{folder}/checkpoint", interval=None))
+    return job.result()
+
+
+def backfill_topic(job: TopicJob, messages: DataFrame, folder: str, since: datetime | None = None) -> DataFrame:
+    """As ``backfill``, for stored messages: they arrive on a new topic, to which the job subscribes."""
+    topic = FolderTopic(messages.sparkSession, f"{folder}/topic")
+    arrivals = Replay(messages, "broker_time", topic.path)
+    replay([arrivals], partial(job.subscribe, topic, f"{folder}/checkpoint", interval=None, since=since))
     return job.result()

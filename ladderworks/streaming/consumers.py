@@ -13,7 +13,7 @@ from ladderworks.ingest.messages import ARRIVAL, ARRIVAL_TYPE, POSITION, token
 from ladderworks.schema import METRICS, RECORD, RECORD_DDL, doubles
 from ladderworks.session import run_together
 from ladderworks.sources.stores import MergeStore, ReplaceStore
-from ladderworks.streaming.job import StreamJob
+from ladderworks.streaming.job import TopicJob
 
 # The columns of a zero-safe record, in stored order.
 ZERO_SAFE_RECORD = (
@@ -44,13 +44,19 @@ def _payload_if_rejected() -> Column:
 
 
 @cache
-def _as_sent() -> dict[str, Column]:
+def _guarded_fields() -> dict[str, Column]:
+    # One lambda rounds all five metrics; five copies would make the generated code too long for the JVM to compile.
+    metrics = F.zip_with(
+        F.array(*map(guarded.unrounded, METRICS)),
+        json_text.read_members(F.col("members"), METRICS, json_text.as_number),
+        lambda derived, claimed: F.coalesce(guarded.rounding(derived), claimed),
+    )
     return {
         "tier": json_text.as_string(token("tier")),
         # A tier that is sent but is no string clears the stored one.
         "has_tier": token("tier").isNotNull(),
         "timestamp": json_text.as_json(token("timestamp")),
-        "claims": json_text.read_members(F.col("members"), METRICS, json_text.as_number),
+        "_metrics": metrics,
     }
 
 
@@ -59,12 +65,11 @@ def guarded_records(decoded: DataFrame) -> DataFrame:
 
     Where a metric is skipped, a number that the sender put under its name stands in.
     """
-    derived = with_metrics(messages.with_clean_counters(decoded.withColumns(_as_sent())), guarded, *METRICS)
-    or_claimed = {name: F.coalesce(name, F.get("claims", index)) for index, name in enumerate(METRICS)}
-    return derived.withColumns(or_claimed).drop("claims")
+    records = messages.with_clean_counters(decoded).withColumns(_guarded_fields())
+    return records.withColumns({name: F.get("_metrics", index) for index, name in enumerate(METRICS)}).drop("_metrics")
 
 
-class GuardedConsumer(StreamJob):
+class GuardedConsumer(TopicJob):
     """Cleans each message, derives the five guarded metrics and merges it into the player's record field by field.
 
     A record keeps ``timestamp`` as the JSON text that was sent. Its unknown keys are kept in ``extras``, a row per
@@ -102,12 +107,14 @@ def zero_safe_records(decoded: DataFrame, clock: Column) -> DataFrame:
     return with_metrics(records, zero_safe, *ZERO_SAFE_METRICS).withColumn("processed_at", iso_text("processing_time"))
 
 
-class ZeroSafeConsumer(StreamJob):
+class ZeroSafeConsumer(TopicJob):
     """Parses each message by the fixed schema, derives the three zero-safe metrics and replaces the player's row.
 
     ``clock`` gives the time of processing; by default it is that of the batch.
     """
 
+    takes_new_only = True
+
     def __init__(self, spark: SparkSession, store: str, clock: Column | None = None):
         self._spark = spark
         self._clock = F.current_timestamp() if clock is None else clock

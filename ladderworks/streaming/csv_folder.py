@@ -7,7 +7,7 @@ from ladderworks.ingest import feeds
 from ladderworks.schema import RECORD_DDL
 from ladderworks.session import cached
 from ladderworks.sources.csv_files import number_lines
-from ladderworks.sources.stores import ReplaceStore
+from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob
 
 
@@ -23,15 +23,15 @@ class FeedLoader(StreamJob):
         self.players = ReplaceStore(
             spark, f"{store}/players", record, ["player"], feeds.FEED_ORDER_TYPE, summed=["times_seen"]
         )
-        self.finished = ReplaceStore(spark, f"{store}/finished", "file_id bigint, dropped_at timestamp", ["file_id"])
+        self.finished = AppendStore(spark, f"{store}/finished", "file_id bigint, dropped_at timestamp", ["file_id"])
 
     def write(self, rows: DataFrame, batch: str) -> None:
         landed = rows.where(F.col("line_no") == 0).select("file_id", "dropped_at").distinct()
-        new_files = landed.join(self.finished.read(touched_by=landed), "file_id", "left_anti")
-        lines = rows.select("file_id", "line_no", "line_text").distinct()
-        records = feeds.with_clean_counters(feeds.player_rows(lines, new_files)).withColumn("times_seen", F.lit(1))
+        new_files = landed.join(self.finished.read(), "file_id", "left_anti")
+        parsed = feeds.player_rows(rows.select("file_id", "line_no", "line_text"), new_files)
+        records = feeds.with_clean_counters(parsed.distinct()).withColumn("times_seen", F.lit(1))
         self.players.upsert(records, batch, F.struct(*feeds.FEED_ORDER))
-        self.finished.put(new_files, batch)
+        self.finished.append(new_files, batch)
 
     def result(self) -> DataFrame:
         return self.players.read()

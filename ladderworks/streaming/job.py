@@ -3,12 +3,14 @@
 import logging
 from abc import ABC, abstractmethod
 from concurrent.futures import Future
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderworks.session import cached
+from ladderworks.sources.topics import Topic
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -69,6 +71,20 @@ class StreamJob(ABC):
         return batch_sizes(query)
 
 
+class TopicJob(StreamJob, ABC):
+    """A streaming job on a message topic."""
+
+    takes_new_only = False
+
+    def subscribe(
+        self, topic: Topic, checkpoint: str, interval: str | None = DEFAULT_INTERVAL, since: datetime | None = None
+    ) -> StreamingQuery:
+        """Start at ``since``, or else at the oldest or the next message, as the job prefers; or resume."""
+        skips_old = since is not None or self.takes_new_only
+        stream = topic.stream_new(checkpoint, since) if skips_old else topic.stream_all()
+        return self.start(stream, checkpoint, interval)
+
+
 def batch_sizes(query: StreamingQuery) -> dict[int, int]:
     """The number of input rows of each recent batch that had any."""
     return {progress.batchId: progress.numInputRows for progress in query.recentProgress if progress.numInputRows}

@@ -47,10 +47,8 @@ class StaleReadWatch(StreamJob):
         self.verdicts = ReplaceStore(spark, f"{store}/verdicts", verdict, ["lookup_id"])
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self._events.append(rows, batch)
-        earliest, latest = time_span(rows, "at")
         step = F.col("step")
-        with cached(self._events_that_matter(earliest, latest)) as events:
+        with cached(self._events_that_matter(rows)) as events:
             marks = self._marks(events)
             totals = Timeline(marks, ["player"], ["at", "step", "id"]).scan(
                 marks,
@@ -62,12 +60,13 @@ class StaleReadWatch(StreamJob):
                 {"lookup_id": F.col("id"), "outdated_at": F.when(F.col("updates_after") > 0, F.col("outdated_at"))}
             )
             self.verdicts.put(verdicts, batch)
+        self._events.append(rows, batch)
 
-    def _events_that_matter(self, earliest: Column, latest: Column) -> DataFrame:
-        """The lookups that events of this span can affect, and the updates that arrived near one; each once."""
-        events = self._events.read().where(
-            F.col("at").between(shifted(earliest, -self._within), shifted(latest, self._within))
-        )
+    def _events_that_matter(self, rows: DataFrame) -> DataFrame:
+        """The lookups that a batch can affect, and the updates that arrived near one; each once."""
+        earliest, latest = time_span(rows, "at")
+        is_near = F.col("at").between(shifted(earliest, -self._within), shifted(latest, self._within))
+        events = rows.unionByName(self._events.read().where(is_near))
         lookups = events.where(F.col("is_lookup") & (F.col("at") <= latest))
         period = period_no("at", self._within)
         watched = lookups.select("player", F.explode(F.array(period, period + 1)).alias("period")).distinct()

@@ -13,7 +13,7 @@ from ladderworks.session import run_together
 from ladderworks.sources.daily_log import DailyLog
 from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.consumers import Quarantine
-from ladderworks.streaming.job import StreamJob, time_span
+from ladderworks.streaming.job import TopicJob, time_span
 
 LEDGER_INTERVAL = timedelta(seconds=10)
 
@@ -22,7 +22,7 @@ def _message_log(spark: SparkSession, path: str) -> DailyLog:
     return DailyLog(spark, path, TABLE_SCHEMAS["stat_messages"], POSITION, "broker_time", "broker_day")
 
 
-class TopicArchiver(StreamJob):
+class TopicArchiver(TopicJob):
     """Copies every message, readable or not, exactly once into a table divided by the UTC day of its arrival."""
 
     def __init__(self, spark: SparkSession, store: str):
@@ -45,7 +45,7 @@ class TopicArchiver(StreamJob):
         )
 
 
-class MessageScreen(StreamJob):
+class MessageScreen(TopicJob):
     """Sorts messages into a table of accepted ones and a quarantine, so that a bad one never stops a consumer."""
 
     def __init__(self, spark: SparkSession, store: str):
@@ -66,7 +66,7 @@ class MessageScreen(StreamJob):
         return self.quarantine.read().select(*POSITION, "broker_time", "reason", F.hex("payload").alias("payload_hex"))
 
 
-class TrafficLedger(StreamJob):
+class TrafficLedger(TopicJob):
     """Counts deliveries, messages, accepted messages and players per interval of broker time.
 
     Every batch recounts the intervals that it touches, so a redelivery is booked correctly however late it comes.
@@ -84,10 +84,10 @@ class TrafficLedger(StreamJob):
         return messages.decode(stream).select(batch_start, *POSITION, "player")
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self._receipts.append(rows, batch)
-        touched = self._receipts.read().where(F.col("batch_start").between(*time_span(rows, "batch_start")))
+        earlier = self._receipts.read().where(F.col("batch_start").between(*time_span(rows, "batch_start")))
         counts = (
-            touched.groupBy(*self._receipts.columns)
+            rows.unionByName(earlier)
+            .groupBy(*self._receipts.columns)
             .count()
             .groupBy("batch_start")
             .agg(
@@ -98,6 +98,7 @@ class TrafficLedger(StreamJob):
             )
         )
         self.ledger.put(counts, batch)
+        self._receipts.append(rows, batch)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -110,12 +110,12 @@ class FloodWatch(StreamJob):
         return _each_once(named(stream).select("seq", *self._updates.columns), "received_at", self._disorder)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self._updates.append(rows, batch)
         earliest, latest = (period_start(end, FLOOD_SLIDE) for end in time_span(rows, "received_at"))
         first_window = shifted(earliest, FLOOD_SLIDE - FLOOD_WINDOW)
         window = F.window("received_at", _duration(FLOOD_WINDOW), _duration(FLOOD_SLIDE))
         windows = (
             self._updates.read()
+            .union(rows.select(*self._updates.columns))
             .where(F.col("received_at").between(first_window, shifted(latest, FLOOD_WINDOW)))
             .withColumn("window_start", window["start"])
             .where(F.col("window_start").between(first_window, latest))
@@ -125,6 +125,7 @@ class FloodWatch(StreamJob):
             .agg(F.sum("count").alias("updates"), F.count("*").alias("distinct_totals"))
         )
         self.alerts.put(windows.where(F.col("updates") >= self._min_updates), batch)
+        self._updates.append(rows, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

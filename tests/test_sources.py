@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderworks.functions.json_text import encode_object
-from ladderworks.session import shared_folder, work_folder
+from ladderworks.session import shared_folder, streaming_session, work_folder
 from ladderworks.sources.csv_files import read_csv_files
 from ladderworks.sources.daily_log import DailyLog
 from ladderworks.sources.replay import cut_in_pieces
@@ -148,6 +148,15 @@ def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     assert work_folder(session, "job") != work_folder(session, "job")
 
 
+def test_streaming_state_is_partitioned_by_need_on_a_session_of_its_own(spark):
+    partitions, zone = "spark.sql.shuffle.partitions", "spark.sql.session.timeZone"
+    with settings_of(spark, {partitions: "5000", zone: "Asia/Tokyo"}):
+        small, large, huge = (streaming_session(spark, rows) for rows in (10, 10**9, 10**12))
+        assert int(small.conf.get(partitions)) == spark.sparkContext.defaultParallelism
+        assert [session.conf.get(partitions) for session in (large, huge, spark)] == ["2000", "5000", "5000"]
+        assert small.conf.get(zone) == "Asia/Tokyo"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
