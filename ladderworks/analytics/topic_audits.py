@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions import json_text
 from ladderworks.functions.times import utc_day
-from ladderworks.ingest.messages import POSITION, accepted, decode, each_once, entries, per_counter, recovered_number
+from ladderworks.ingest.messages import (
+    POSITION,
+    accepted,
+    decode,
+    each_once,
+    entries,
+    recovered_number,
+    with_counter_tokens,
+)
 from ladderworks.operators.timeline import Timeline, previous
 from ladderworks.schema import COUNTERS, MESSAGE_FIELDS
 
@@ -61,8 +69,8 @@ def parser_losses(messages: DataFrame) -> DataFrame:
     """
     day = utc_day("broker_time").alias("broker_day")
     return (
-        accepted(decode(messages))
-        .select(*POSITION, day, per_counter(_fate).alias("fates"))
+        with_counter_tokens(accepted(decode(messages)))
+        .select(*POSITION, day, F.transform("tokens", _fate).alias("fates"))
         .distinct()
         .select("broker_day", F.posexplode("fates").alias("index", "fate"))
         .groupBy("broker_day", "index")

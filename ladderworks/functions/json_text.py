@@ -3,23 +3,22 @@
 Left to itself, ``from_json`` into a map of strings reads ``12`` and ``"12"`` alike, ignores whatever follows the
 first object and keeps repeated keys twice. Two edits of the text before parsing repair that inside the JVM:
 
-* every string gets a marker after its opening quote, so the parsed *token* still shows what kind it was;
+* every string is marked by a space after its opening quote, so the parsed *token* still shows what kind it was;
 * the text is put in an array ahead of an unmarked closing element, which is only reached, and only second, if
   the text was exactly one value.
 
 ``parse_object`` returns the *members* of an object. The other functions read members and their tokens.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ladderworks.functions.binding import let
 
-_MARK = "~"
+_MARK = " "
 _REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"?'
-_TO_MARK = rf'(?s)"({_REST_OF_STRING})'
 # Within a token, strings are marked and non-finite numbers have been put in quotes.
 _TO_UNMARK = rf'(?s)("){_MARK}({_REST_OF_STRING})|"(NaN|-?Infinity)"'
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
@@ -27,10 +26,15 @@ _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def _marked(text: Column) -> Column:
-    # The parser would also take +INF, -INF and +Infinity as numbers. Marking them like strings makes them errors.
-    strictly = F.regexp_replace(text, _TO_MARK + r"|\+I|-IN", f'"{_MARK}$1')
-    quickly = F.regexp_replace(text, _TO_MARK, f'"{_MARK}$1')
-    return F.when(text.contains("INF") | text.contains("+Inf"), strictly).otherwise(quickly)
+    """The text with a space after every quote that is not escaped. After a closing quote that is mere white space."""
+    after_all_quotes = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
+    return F.replace(after_all_quotes, F.lit(rf'\"{_MARK}'), F.lit(r'\"'))
+
+
+def _has_foreign_infinity(text: Column) -> Column:
+    """Whether the text has a bare +INF, -INF or +Infinity, which the parser would take as numbers."""
+    outside_strings = F.regexp_replace(text, f'(?s)"{_REST_OF_STRING}', "")
+    return (text.contains("INF") | text.contains("+Inf")) & outside_strings.rlike(r"\+I|-IN")
 
 
 def _last_of_repeated_keys(members: Column) -> Column:
@@ -51,7 +55,8 @@ def parse_object(payload: Column) -> Column:
 
     Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers. Of a repeated key the last value counts.
     """
-    listed = F.concat(F.lit("["), let(decode_utf8(payload), _marked), F.lit(',{"end":0}]'))
+    marked = F.when(~_has_foreign_infinity(payload.cast("string")), _marked(decode_utf8(payload)))
+    listed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
     return let(F.from_json(listed, "array<map<string,string>>", _PARSER_OPTIONS), _sole_object)
 
 
@@ -66,19 +71,9 @@ def encode_object(*fields: Column | str, keep_nulls: bool = False) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": str(not keep_nulls).lower()}).cast("binary")
 
 
-def _token(members: Column, marked_key: Column) -> Column:
-    return F.coalesce(members[marked_key], F.when(F.map_contains_key(members, marked_key), "null"))
-
-
 def member(members: Column, key: str) -> Column:
     """The token under a key. A JSON null is a token too, so only an absent key gives null."""
-    return _token(members, F.lit(_MARK + key))
-
-
-def read_members(members: Column, keys: Sequence[str], read: Callable[[Column], Column]) -> Column:
-    """An array with ``read`` of the token under each key. The plan holds ``read`` once, not once per key."""
-    tokens = F.transform(F.lit([_MARK + key for key in keys]), lambda key: _token(members, key))
-    return F.transform(tokens, read)
+    return F.coalesce(members[_MARK + key], F.when(F.map_contains_key(members, _MARK + key), "null"))
 
 
 def without_keys(members: Column, keys: Sequence[str]) -> Column:

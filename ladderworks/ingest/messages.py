@@ -66,43 +66,41 @@ def recovered_number(value: Column) -> Column:
     )
 
 
-def per_counter(read: Callable[[Column], Column]) -> Column:
-    """An array with ``read`` of each counter's token in a decoded message."""
-    return json_text.read_members(F.col("members"), COUNTERS, read)
+def with_counter_tokens(decoded: DataFrame) -> DataFrame:
+    """Add ``tokens``, an array with the token of each counter. One lambda can then read all eight."""
+    return with_costly_column(decoded, "tokens", F.array(*map(token, COUNTERS)))
+
+
+def _with_numbers(decoded: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
+    return with_counter_tokens(decoded).withColumn("numbers", F.transform("tokens", read))
 
 
 @cache
 def _typed_fields() -> dict[str, Column]:
     return {
         "tier": json_text.as_string(token("tier")),
-        **{name: F.col("_counters")[index] for index, name in enumerate(COUNTERS)},
+        **{name: F.get("numbers", index) for index, name in enumerate(COUNTERS)},
         "sent_epoch": json_text.as_double(token("timestamp")),
     }
 
 
 def with_typed_fields(decoded: DataFrame) -> DataFrame:
     """Add the ``TYPED_FIELDS`` as the fixed schema reads them. A bad field is null and affects no other."""
-    read = decoded.withColumn("_counters", per_counter(json_text.as_double))
-    return read.withColumns(_typed_fields()).drop("_counters")
-
-
-@cache
-def _readings() -> dict[str, Column]:
-    return {"_numbers": per_counter(recovered_number), "_sent": per_counter(F.isnotnull)}
+    return _with_numbers(decoded, json_text.as_double).withColumns(_typed_fields()).drop("tokens", "numbers")
 
 
 @cache
 def _cleaned_fields() -> dict[str, Column]:
-    numbers, sent = F.col("_numbers"), F.col("_sent")
-    return {
-        **{name: F.coalesce(numbers[index], F.when(sent[index], 0.0)) for index, name in enumerate(COUNTERS)},
-        "unreadable": F.size(F.array_remove(sent, False)) - F.size(F.array_compact(numbers)),
+    counters = {
+        name: F.coalesce(F.get("numbers", index), F.when(F.get("tokens", index).isNotNull(), 0.0))
+        for index, name in enumerate(COUNTERS)
     }
+    return counters | {"unreadable": F.size(F.array_compact("tokens")) - F.size(F.array_compact("numbers"))}
 
 
 def with_clean_counters(decoded: DataFrame) -> DataFrame:
     """Add the eight cleaned counters, and how many of them were ``unreadable`` and became 0."""
-    return decoded.withColumns(_readings()).withColumns(_cleaned_fields()).drop(*_readings())
+    return _with_numbers(decoded, recovered_number).withColumns(_cleaned_fields()).drop("tokens", "numbers")
 
 
 def entries(decoded: DataFrame, *beside: str) -> DataFrame:

@@ -5,11 +5,14 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderworks.operators.skew import salted_join
-from ladderworks.session import materialize
+from ladderworks.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # A task joins up this many Arrow batches of edges at a time.
 _BATCHES_PER_CHUNK = 100
@@ -22,24 +25,33 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(ends.where(F.col("low") != F.col("high")).distinct())
 
 
+def _lowest_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node number, the lowest one that it is connected with by a chunk of edges."""
+    lowest = np.arange(nodes)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(lowest, ends.max(axis=1), ends.min(axis=1))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    return lowest
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For every node, the first in a pseudo-random order among the nodes that it reaches within a chunk of edges."""
+    """For every node, the one that drew the lowest lot among those that it reaches within a chunk of edges."""
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            numbers, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
-            lots = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
+            ends = pa.concat_arrays([batch[end] for end in ("low", "high") for batch in chunk]).dictionary_encode()
+            nodes = ends.dictionary
+            hashes = pd.util.hash_array(nodes.to_numpy(zero_copy_only=False), categorize=False)
+            lots = pd.util.hash_array(hashes + np.uint64(seed)).view(np.int64)
             by_lot = np.argsort(lots)
-            ends, leader = np.argsort(by_lot)[numbers].reshape(-1, 2), np.arange(len(nodes))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(leader, ends.max(axis=1), ends.min(axis=1))
-                while (leader[leader] != leader).any():
-                    leader = leader[leader]
-                ends = leader[ends]
-            yield pd.DataFrame({"node": nodes[by_lot], "lot": lots[by_lot[leader]], "leader": nodes[by_lot[leader]]})
+            ranks = np.argsort(by_lot)
+            chosen = by_lot[_lowest_reachable(ranks[ends.indices.to_numpy()].reshape(2, -1).T, len(lots))[ranks]]
+            yield pa.record_batch({"node": nodes, "lot": lots[chosen], "leader": nodes.take(chosen)})
 
     node_type = edges.dtypes[0][1]
-    choices = edges.mapInPandas(choose, f"node {node_type}, lot bigint, leader {node_type}")
+    choices = edges.mapInArrow(choose, f"node {node_type}, lot bigint, leader {node_type}")
     return materialize(choices.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
 
 

@@ -18,6 +18,10 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a streaming job generates more classes than the default cache holds, and a restarted job should
+    # find them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # Streaming state holds a row per player, which outgrows the heap on a large player base.
 _STATE_ON_DISK = {

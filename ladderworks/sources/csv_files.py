@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.operators.skew import salted_join
 from ladderworks.schema import TABLE_SCHEMAS
+from ladderworks.sources.tables import folder_watcher
 
 _SPLIT = ["file_path", "split_start"]
 
@@ -20,11 +21,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files that land in a folder. Give each batch to ``number_lines`` before anything else."""
-    # By default Spark passes over a file that is a week older than the newest, as a copied one may well be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))
+    return _with_origin(folder_watcher(spark, files_per_batch).text(folder))
 
 
 def number_lines(text: DataFrame) -> DataFrame:

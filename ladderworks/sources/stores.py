@@ -75,7 +75,8 @@ class _Store:
     def superseded(self) -> list[str]:
         """Folders that no new reader will open. Keep those of a batch that may still be retried."""
         current = self._current()
-        return [self._folder / part.name for part in self._parts() if part not in current and [part] < current[-1:]]
+        newest = current[-1].number if current else -1
+        return [self._folder / part.name for part in self._parts() if part.number < newest and part not in current]
 
 
 class SnapshotStore(_Store):
@@ -181,18 +182,23 @@ class KeyedStore(_GrowingStore, ABC):
         """The rows of all parts, outdated ones included. Unlike ``read``, this needs no shuffle."""
         return self._unstamp(self._scan(self._current())).select(*self.columns)
 
-    def read_with_orders(self, touched_by: DataFrame | None = None) -> DataFrame:
+    def read_with_orders(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """As ``read``, with the ``first_order`` and ``last_order`` of each key's upserts."""
         parts = self._current()
-        rows = self._scan(parts)
-        if touched_by is not None and parts:
-            shared = [key for key in self.keys if key in touched_by.columns]
-            rows = rows.join(touched_by.select(*shared).distinct(), shared, "left_semi")
+        rows = narrow(self._scan(parts)) if narrow and parts else self._scan(parts)
         return self._unstamp(self._fold(rows) if len(parts) > 1 else rows)
 
-    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``touched_by`` on the key columns that it has."""
-        return self.read_with_orders(touched_by).select(*self.columns)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows.
+
+        ``narrow`` filters the stored versions before they are shuffled. With a version, it must keep all that count
+        towards the current row of its key.
+        """
+        return self.read_with_orders(narrow).select(*self.columns)
+
+    def read_touched(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in a batch."""
+        return self.read(lambda versions: versions.join(batch.select(*self.keys).distinct(), self.keys, "left_semi"))
 
 
 class ReplaceStore(KeyedStore):

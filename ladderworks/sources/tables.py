@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ladderworks.schema import TABLE_SCHEMAS
@@ -28,9 +29,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files in a folder and those that land there later."""
+    # By default Spark passes over a file that is a week older than the newest, as a copied one may well be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def table_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files in a folder, and those that land there later, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The rows of the Parquet files that are in a folder or land there, as a stream."""
+    return folder_watcher(spark, files_per_batch).schema(schema).parquet(path)

@@ -39,7 +39,7 @@ class PersonalBests(StreamJob):
         # The remembered best comes first whatever its seq, so a redelivered update cannot beat it.
         arrived = rows.withColumn("step", F.lit(1))
         first_of_each = arrived.groupBy("player", "step", kd_ratio).agg(F.min("seq").alias("seq"))
-        scores = self.bests.read(touched_by=rows).withColumn("step", F.lit(0)).unionByName(first_of_each)
+        scores = self.bests.read_touched(rows).withColumn("step", F.lit(0)).unionByName(first_of_each)
         compared = Timeline(arrived, ["player"], ["step", "seq"]).scan(scores, previous_best=highest_before(kd_ratio))
         self.announcements.append(compared.where(kd_ratio > F.col("previous_best")), batch)
         self.bests.upsert(rows, batch, kd_ratio)
@@ -68,12 +68,12 @@ class RollbackWatch(StreamJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         arrived = rows.withColumn("remembered", F.lit(0))
-        readings = self._latest.read(touched_by=rows).withColumn("remembered", F.lit(1)).unionByName(arrived.distinct())
+        readings = self._latest.read_touched(rows).withColumn("remembered", F.lit(1)).unionByName(arrived.distinct())
         is_remembered = F.col("remembered") == 1
         compared = Timeline(arrived, ["player"], ["seq", "remembered"]).scan(
             readings,
             before=previous(F.struct("seq", "matches", "sent_at")),
-            # What lies ahead of the remembered reading was handled in an earlier batch.
+            # Whatever precedes the remembered reading was handled in an earlier batch.
             is_redelivered=following(F.when(is_remembered, True)),
         )
         falls = ~is_remembered & F.isnull("is_redelivered") & (F.col("matches") < F.col("before.matches"))
@@ -119,7 +119,7 @@ class SilenceWatch(StreamJob):
         _, old_clock = time_span(known, "received_at")
         clock = F.greatest(old_clock, time_span(rows, "received_at")[1])
         due = known.where(F.col("received_at").between(*(shifted(end, -self._silence) for end in (old_clock, clock))))
-        remembered = self._latest.read(touched_by=rows.unionByName(due))
+        remembered = self._latest.read_touched(rows.unionByName(due))
         self.alerts.put(self._changed_alerts(remembered, rows, old_clock, clock), batch)
         self._latest.upsert(rows, batch, arrival_order())
 

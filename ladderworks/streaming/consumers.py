@@ -44,29 +44,23 @@ def _payload_if_rejected() -> Column:
 
 
 @cache
-def _guarded_fields() -> dict[str, Column]:
-    # One lambda rounds all five metrics; five copies would make the generated code too long for the JVM to compile.
-    metrics = F.zip_with(
-        F.array(*map(guarded.unrounded, METRICS)),
-        json_text.read_members(F.col("members"), METRICS, json_text.as_number),
-        lambda derived, claimed: F.coalesce(guarded.rounding(derived), claimed),
-    )
+def _as_sent() -> dict[str, Column]:
     return {
         "tier": json_text.as_string(token("tier")),
         # A tier that is sent but is no string clears the stored one.
         "has_tier": token("tier").isNotNull(),
         "timestamp": json_text.as_json(token("timestamp")),
-        "_metrics": metrics,
+        "members": messages.extra_members(),
+        **{name: F.coalesce(name, json_text.as_number(token(name))) for name in METRICS},
     }
 
 
 def guarded_records(decoded: DataFrame) -> DataFrame:
-    """Add the cleaned fields and guarded metrics to decoded messages.
+    """Add the cleaned fields and guarded metrics to decoded messages, and leave only the extra ``members``.
 
     Where a metric is skipped, a number that the sender put under its name stands in.
     """
-    records = messages.with_clean_counters(decoded).withColumns(_guarded_fields())
-    return records.withColumns({name: F.get("_metrics", index) for index, name in enumerate(METRICS)}).drop("_metrics")
+    return with_metrics(messages.with_clean_counters(decoded), guarded, *METRICS).withColumns(_as_sent())
 
 
 class GuardedConsumer(TopicJob):

@@ -27,8 +27,6 @@ class StreamJob(ABC):
     output_mode = "append"
     # The columns that the job needs from its stream, if not all.
     inputs: tuple[str, ...] = ()
-    # A batch that ``write`` reads several times is cached and counted first, and skipped if it is empty.
-    reads_batch_once = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, with its own state if it needs any."""
@@ -36,7 +34,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Apply one batch of transformed rows to the job's tables."""
+        """Apply one cached, non-empty batch of transformed rows to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -47,16 +45,14 @@ class StreamJob(ABC):
         query_id: Future[str] = Future()
 
         def on_batch(rows: DataFrame, batch_no: int) -> None:
-            # Batch numbers start again with every checkpoint; the query's id tells checkpoints apart.
-            batch = f"{query_id.result()}.{batch_no}"
-            if self.reads_batch_once:
-                self.write(rows, batch)
-                return
-            with cached(rows):
-                count = rows.count()
+            # Spark 4.1 cannot cache the output of a sorted streaming aggregate as it is, only a projection of it.
+            with cached(rows.withColumn("_batch_no", F.lit(batch_no))) as kept:
+                # Counting also makes a stateful batch commit its state when a retry has nothing left to write.
+                count = kept.count()
                 log.info("%s: batch %d has %d rows", type(self).__name__, batch_no, count)
                 if count:
-                    self.write(rows, batch)
+                    # Batch numbers start again with every checkpoint; the query's id tells checkpoints apart.
+                    self.write(kept.drop("_batch_no"), f"{query_id.result()}.{batch_no}")
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -24,7 +24,6 @@ class LiveTierKpis(StreamJob):
 
     inputs = ("seq", "player", "tier", "kills", "deaths")
     output_mode = "complete"
-    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, store: str):
         self.figures = SnapshotStore(spark, f"{store}/figures")
@@ -47,7 +46,6 @@ class LiveLeaderboard(StreamJob):
 
     inputs = ("seq", "player", "kills", "deaths")
     output_mode = "complete"
-    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, store: str, size: int = BOARD_SIZE):
         self._size = size
@@ -80,7 +78,6 @@ class EventTimeSnapshot(StreamJob):
     """
 
     output_mode = "update"
-    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, store: str):
         record = f"player string, seq bigint, event_time timestamp, {RECORD_DDL}, differs_from_arrival boolean"

@@ -25,7 +25,7 @@ class PlaySessions(StreamJob):
 
     Spark's session window would need a watermark, and so drop late updates, or rewrite all sessions with every
     batch. Here a batch is reduced to stretches no longer than the gap, which cannot hold a break. These are merged
-    with the stored sessions of their players, and only the sessions that changed are written.
+    with the stored sessions near them, and only the sessions that changed are written.
     """
 
     inputs = ("seq", "player", "matches", "sent_at", "received_at")
@@ -44,10 +44,20 @@ class PlaySessions(StreamJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         with cached(self._counted.unseen(rows)) as unseen:
-            stored = self.sessions.read(touched_by=unseen).where(~F.col("is_absorbed")).drop("is_absorbed")
-            self.sessions.put(self._changed_sessions(stored, self._stretches(unseen)), batch)
+            self.sessions.put(self._changed_sessions(self._sessions_near(unseen), self._stretches(unseen)), batch)
             self._counted.append(unseen)
 
+    def _sessions_near(self, updates: DataFrame) -> DataFrame:
+        """The stored sessions within reach of their player's updates. A session's later versions only grow."""
+        spans = updates.groupBy(F.col("player").alias("sender")).agg(
+            shifted(F.min("sent_at"), -self._gap).alias("earliest"),
+            shifted(F.max("sent_at"), self._gap).alias("latest"),
+        )
+        overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+        is_near = (F.col("player") == F.col("sender")) & overlaps
+        near = self.sessions.read(lambda versions: versions.join(spans, is_near, "left_semi"))
+        return near.where(~F.col("is_absorbed")).drop("is_absorbed")
+
     def _stretches(self, updates: DataFrame) -> DataFrame:
         reading = F.when(is_finite("matches"), F.struct("sent_at", "seq", "matches"))
         stretches = updates.groupBy("player", period_no("sent_at", self._gap).alias("period")).agg(

@@ -43,8 +43,6 @@ def is_on_time(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
 class OffTimeUpdates(StreamJob):
     """The side table of ``HourlyTraffic``: the late and badly stamped updates that it leaves out."""
 
-    reads_batch_once = True
-
     def __init__(self, spark: SparkSession, store: str):
         self.updates = ReplaceStore(spark, f"{store}/off_time", TABLE_SCHEMAS["stat_updates"], ["seq"])
 

@@ -107,7 +107,7 @@ def test_positions_and_medians_are_exact(spark):
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = list(itertools.pairwise(f"chain{no:04}" for no in range(600)))
     star = [("star", f"star{no}") for no in range(400)]
-    ring = [("ring1", "ring2"), ("ring2", "ring3"), ("ring3", "ring1"), ("ring2", "ring1")]
+    ring = [(f"ring\0{first}", f"ring\0{second}") for first, second in ("ab", "bc", "ca", "ba")]
     with settings_of(spark, AS_IF_LARGE):
         found = connected_components(frame(spark, "a string, b string", [*chain, *star, *ring, ("loop", "loop")]))
     members = defaultdict(list)

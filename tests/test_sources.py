@@ -40,7 +40,7 @@ def test_upserts_commute_and_rank_above_loaded_rows(spark, tmp_path, kind, expec
         store.upsert(frame(spark, UPDATE, batch), f"batch.{number}", F.col("seq"))
     store.load(frame(spark, RECORD, [("a", "Gold", 5), ("b", "Gold", 2)]))
     assert_same_rows(store.read(), expected)
-    assert_same_rows(store.read(touched_by=frame(spark, "player string", [("b",), ("b",), ("z",)])), expected[1:2])
+    assert_same_rows(store.read_touched(frame(spark, "player string", [("b",), ("b",), ("z",)])), expected[1:2])
     store.compact()
     assert_same_rows(kind(spark, tmp_path, RECORD, ["player"]).read(), expected)
     assert len(store.superseded()) == 5

@@ -21,7 +21,14 @@ from ladderworks.streaming.sessions import PlaySessions
 from ladderworks.streaming.stale_reads import StaleReadWatch, lookups_and_updates
 from ladderworks.streaming.topic_care import MessageScreen, TopicArchiver, TrafficLedger
 from ladderworks.streaming.traffic import FloodWatch, HourlyTraffic, OffTimeUpdates
-from tests.support import assert_same_rows, at, data_files, frame, run_sql
+from tests.support import assert_same_rows, at, data_files, frame, run_sql, settings_of
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """Each partition of a stream costs several files per batch, and these tests run many batches."""
+    with settings_of(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
 
 
 def deliver(job, folder, *batches) -> dict[int, int]:
@@ -70,6 +77,8 @@ def test_order_and_redelivery_change_nothing(spark, awkward_dir, tmp_path, job_t
         (FloodWatch, "received_at", live_sql.STREAM_FLOODING_PLAYERS),
         (PlaySessions, "received_at", live_sql.STREAM_PLAYER_SESSIONS),
         (SilenceWatch, "received_at", live_sql.STREAM_SILENT_PLAYERS),
+        (LiveLeaderboard, "seq", live_sql.STREAM_LIVE_LEADERBOARD),
+        (EventTimeSnapshot, "seq", live_sql.STREAM_EVENT_TIME_SNAPSHOT),
         (PersonalBests, "seq", live_sql.STREAM_PERSONAL_BESTS),
         (RollbackWatch, "seq", live_sql.STREAM_COUNTER_ROLLBACKS),
     ],
