@@ -17,6 +17,7 @@ from ladderworks.plans.catalog import QUERIES
 from ladderworks.schema import TABLE_SCHEMAS
 from ladderworks.session import build_session
 from ladderworks.sources.csv_files import read_csv_files, stream_text
+from ladderworks.sources.files import Folder
 from ladderworks.sources.mongo import upsert_documents
 from ladderworks.sources.tables import small_table, table_stream
 from ladderworks.sources.topics import open_topic
@@ -101,7 +102,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the dashboard from a Parquet table of player records, or from a consumer's store."""
     if args.consumer:
-        records = CONSUMERS[args.consumer](spark, args.store).players.read_with_orders()
+        records = _existing_consumer(spark, args).players.read_with_orders()
         refresh_from_records(records, args.output, position=FIRST_ORDER)
     else:
         refresh_from_records(spark.read.parquet(args.store), args.output)
@@ -121,7 +122,7 @@ def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a consumer's records into MongoDB, at the address in spark.mongodb.write.connection.uri."""
-    upsert_documents(CONSUMERS[args.consumer](spark, args.store).result(), args.database, args.collection)
+    upsert_documents(_existing_consumer(spark, args).result(), args.database, args.collection)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,6 +134,13 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _existing_consumer(spark: SparkSession, args: argparse.Namespace) -> GuardedConsumer | ZeroSafeConsumer:
+    """A store that is not there reads as empty, which would let a mistyped path blank a dashboard."""
+    if not Folder(spark, args.store).names():
+        raise SystemExit(f"there is no store at {args.store}")
+    return CONSUMERS[args.consumer](spark, args.store)
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)

@@ -11,11 +11,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_DEFAULT_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a streaming job generates more classes than the default cache holds, and a restarted job should
@@ -35,9 +32,13 @@ _STATE_ROWS_ON_HEAP = 500_000
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library gives the same results on any other session."""
-    builder = SparkSession.builder.appName("ladderworks")
-    builder = builder.config(map={**_DEFAULT_SETTINGS, **_STATE_ON_DISK, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ladderworks").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in {"spark.sql.session.timeZone": "UTC", **_STATE_ON_DISK}.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ladderworks.operators.skew import salted_join
 from ladderworks.schema import TABLE_SCHEMAS
-from ladderworks.sources.tables import folder_watcher
+from ladderworks.session import work_folder
+from ladderworks.sources.tables import folder_watcher, write_table
 
 _SPLIT = ["file_path", "split_start"]
 
@@ -53,10 +54,10 @@ def read_csv_files(spark: SparkSession, path: str, manifest: str | None = None)
     A ``manifest`` is a CSV file with the columns of ``feed_files``. It says which files are expected, matched by
     file name, and gives them their ids and times. A listed file that is not there has no lines.
     """
-    text = _with_origin(spark.read.text(path))
-    lines = number_lines(text)
+    # Jobs read the lines several times, and should neither number them again nor see the files change meanwhile.
+    lines = write_table(number_lines(_with_origin(spark.read.text(path))), work_folder(spark, "lines"))
     if manifest is None:
-        files = text.select(F.xxhash64("file_path").alias("file_id"), "file_path", "dropped_at").distinct()
+        files = lines.select("file_id", "file_path", "dropped_at").distinct()
     else:
         files = spark.read.csv(manifest, TABLE_SCHEMAS["feed_files"], header=True, escape='"', mode="FAILFAST")
         last_part = F.substring_index("file_path", "/", -1)

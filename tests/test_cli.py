@@ -52,6 +52,12 @@ def test_from_files_and_a_hand_written_message_to_the_dashboard(spark, tmp_path,
     assert_same_rows(records, [("cy", 10.0), ("ana", 2.0), ("bo", 12.0)])
 
 
+def test_a_mistyped_store_does_not_blank_the_dashboard(tmp_path, run):
+    with pytest.raises(SystemExit, match="no store"):
+        run("dashboard --consumer guarded --store @nowhere --output @panels")
+    assert not (tmp_path / "panels").exists()
+
+
 def test_all_stages_in_one_command(run, drop, capsys):
     drop("only.csv", 1, "ana,5,1,8,Gold,1,20,2,10,3000")
     run("run-all --files @drop --output @flow")
