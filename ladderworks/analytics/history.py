@@ -15,7 +15,7 @@ from ladderworks.analytics.dashboard import BOARD_SIZE, POSITIVE_KD
 from ladderworks.functions.metrics import guarded, with_metrics
 from ladderworks.functions.numbers import divide_floor_one, finite_or_null, is_finite
 from ladderworks.functions.times import shifted, utc_day, utc_week
-from ladderworks.ingest.ladder import on_ladder
+from ladderworks.ingest.ladder import on_ladder, tiers_by_rank
 from ladderworks.ingest.updates import arrival_order, each_once, named
 from ladderworks.operators.columns import stacked
 from ladderworks.operators.latest import LAST_ORDER, merge_latest, replace_latest
@@ -199,6 +199,7 @@ def forecast_tiers(updates: DataFrame, ladder: DataFrame, weeks: int = FORECAST_
 
     Spark counts the moves. The chain itself is a matrix with a row and a column per tier of the ladder.
     """
+    tiers = {row.tier_rank: row.tier for row in tiers_by_rank(ladder)}
     ranked = on_ladder(named(updates), ladder).withColumn("week", utc_week("received_at"))
     closing = replace_latest(ranked, ["player", "week"], F.col("seq"), ["tier_rank"])
     player = Window.partitionBy("player")
@@ -211,7 +212,6 @@ def forecast_tiers(updates: DataFrame, ladder: DataFrame, weeks: int = FORECAST_
     )
     pairs = steps.groupBy("tier_rank", "next_rank").agg(F.count("*"), F.count_if("is_current")).collect()
 
-    tiers = dict(ladder.select("tier_rank", "tier").collect())
     index = {rank: position for position, rank in enumerate(tiers)}
     moves, population = np.zeros((len(tiers), len(tiers))), np.zeros(len(tiers))
     for rank, next_rank, count, current in pairs:

@@ -11,6 +11,11 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def duration_text(length: timedelta) -> str:
+    """A length of time as windows and watermarks take it."""
+    return f"{micros(length)} microseconds"
+
+
 def shifted(instant: Column | str, by: timedelta) -> Column:
     """The instant a fixed length of time later. Adding an interval would follow daylight saving instead."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(by))

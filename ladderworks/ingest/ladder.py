@@ -1,12 +1,22 @@
 """The tier ladder: the official tiers with their ``league`` and ``tier_rank``."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
+
+# The ladder is part of the game's rules and has a few dozen rows however many people play.
+MAX_TIERS = 1_000
 
 
 def on_ladder(rows: DataFrame, ladder: DataFrame, how: str = "inner") -> DataFrame:
     """Give rows the league and rank of exactly their tier. A left join keeps those that are off the ladder.
 
-    The ladder is part of the game's rules and has a few dozen rows however many people play, so it is broadcast.
+    There is no hint: Spark broadcasts the ladder after checking its size, and would shuffle an oversized one.
     """
-    return rows.join(F.broadcast(ladder), "tier", how)
+    return rows.join(ladder, "tier", how)
+
+
+def tiers_by_rank(ladder: DataFrame) -> list[Row]:
+    """The rows of the ladder from the lowest tier up. A table too long to be a ladder is refused, not collected."""
+    tiers = ladder.orderBy("tier_rank").limit(MAX_TIERS + 1).collect()
+    if len(tiers) > MAX_TIERS:
+        raise ValueError(f"a ladder may have at most {MAX_TIERS} tiers")
+    return tiers

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.metrics import ASSIST_WEIGHT, DAMAGE_UNIT, DAMAGE_WEIGHT, KILL_WEIGHT, is_established
 from ladderworks.functions.numbers import finite_or_null, is_finite
-from ladderworks.ingest.ladder import on_ladder
+from ladderworks.ingest.ladder import on_ladder, tiers_by_rank
 from ladderworks.models.features import RATES, in_test_fold, per_match_rates
 from ladderworks.models.moments import LinearFit
 from ladderworks.operators.skew import salted_join
@@ -23,8 +23,8 @@ _WEIGHTS_PRIOR = 20
 
 
 def _league_near(rank: Column, ladder: DataFrame) -> Column:
-    """The league of the ladder tier whose rank is nearest. The ladder has a row per tier and does not grow."""
-    tiers = sorted(ladder.select("tier_rank", "league").collect())
+    """The league of the ladder tier whose rank is nearest."""
+    tiers = tiers_by_rank(ladder)
     below = (
         F.when(rank <= (lower.tier_rank + upper.tier_rank) / 2, lower.league)
         for lower, upper in pairwise(tiers)

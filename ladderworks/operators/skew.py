@@ -3,6 +3,9 @@
 A table is thought of as equal *shares*, several for each task. A key is hot if it fills a share by itself. Hot keys
 are found in a sample whose size depends on the cluster and not on the data. The sample only decides how work
 is divided; results are the same whatever it holds.
+
+A table that one task can take whole has no hot keys, however its rows are spread. The session setting
+``spark.ladderworks.smallTableRows`` says up to how many rows that is so.
 """
 
 import json
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ladderworks.session import task_count
 
+SMALL_TABLE_SETTING = "spark.ladderworks.smallTableRows"
+SMALL_TABLE_ROWS = 500_000
 SHARES_PER_TASK = 8
 SAMPLES_PER_SHARE = 24
 MAX_SHARES = 20_000
@@ -32,17 +37,19 @@ def spread_if_small(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if table.count() < cores * _ROWS_PER_ROW_GROUP else table
 
 
-def draw_sample(rows: DataFrame, size: int, total: int | None = None) -> list[tuple]:
-    """About ``size`` random rows, or all if there are fewer. Pass ``total`` if the row count is known."""
-    total = rows.count() if total is None else total
+def draw_sample(rows: DataFrame, size: int, total: int) -> list[tuple]:
+    """About ``size`` random rows of the ``total``, or all if there are fewer."""
     if not total:
         return []
     return [tuple(row) for row in rows.sample(min(1.0, size / total), seed=0).collect()]
 
 
 def sample_shares(rows: DataFrame) -> list[tuple]:
-    """A sample in which every ``SAMPLES_PER_SHARE`` rows stand for one share of ``rows``."""
-    return draw_sample(rows, SAMPLES_PER_SHARE * min(SHARES_PER_TASK * task_count(rows.sparkSession), MAX_SHARES))
+    """A sample in which every ``SAMPLES_PER_SHARE`` rows stand for one share of ``rows``; none of a small table."""
+    spark, total = rows.sparkSession, rows.count()
+    if total <= int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS))):
+        return []
+    return draw_sample(rows, SAMPLES_PER_SHARE * min(SHARES_PER_TASK * task_count(spark), MAX_SHARES), total)
 
 
 def hot_shares(sample: Sequence[tuple]) -> dict[int, int]:

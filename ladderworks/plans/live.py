@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.schema import RECORD
 from ladderworks.session import work_folder
-from ladderworks.sources.replay import Replay, replay
+from ladderworks.sources.replay import NO_PAUSE, Replay, replay
 from ladderworks.sources.tables import read_table
 from ladderworks.streaming.alerts import PersonalBests, RollbackWatch, SilenceWatch
 from ladderworks.streaming.backfill import backfill
@@ -44,7 +44,7 @@ def stream_hourly_tier_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Replay(_updates(spark, data_dir), "received_at", f"{folder}/landing")
     jobs = {"hours": HourlyTraffic(spark, folder), "off_time": OffTimeUpdates(spark, folder)}
     stream = table.stream()
-    starts = (partial(job.start, stream, f"{folder}/checkpoint/{name}", interval=None) for name, job in jobs.items())
+    starts = (partial(job.start, stream, f"{folder}/checkpoint/{name}", NO_PAUSE) for name, job in jobs.items())
     replay([table], *starts)
     return jobs["hours"].result()
 
@@ -86,7 +86,7 @@ def stream_stale_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "stale-reads")
     updates = Replay(_updates(spark, data_dir).drop(*RECORD), "received_at", f"{folder}/landing/updates")
     requests = read_table(spark, data_dir, "player_lookups")
-    lookups = Replay(requests, "asked_at", f"{folder}/landing/lookups", len(updates.pieces))
+    lookups = Replay(requests, "asked_at", f"{folder}/landing/lookups", updates.pieces)
     watch, events = StaleReadWatch(spark, folder), lookups_and_updates(lookups.stream(), updates.stream())
-    replay([lookups, updates], partial(watch.start, events, f"{folder}/checkpoint", interval=None))
+    replay([lookups, updates], partial(watch.start, events, f"{folder}/checkpoint", NO_PAUSE))
     return watch.result()

@@ -11,14 +11,15 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+# With a class loader of its own, a restarted streaming job would generate and compile all its code again.
+_SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One batch of a streaming job generates more classes than the default cache holds, and a restarted job should
-    # find them again.
+    # One batch of a streaming job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
+    **_SHARED_CLASSES,
 }
 # Streaming state holds a row per player, which outgrows the heap on a large player base.
 _STATE_ON_DISK = {
@@ -57,6 +58,7 @@ def streaming_session(spark: SparkSession, rows: int) -> SparkSession:
         **(_STATE_ON_DISK if rows > partitions * _STATE_ROWS_ON_HEAP else {}),
         # No job waits for its watermark to emit rows, so old state can as well be dropped with the next batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        **_SHARED_CLASSES,
         **spark.conf.getAll,
         "spark.sql.shuffle.partitions": str(partitions),
     }

@@ -32,3 +32,8 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create an empty file at a path relative to the folder."""
         self._files.createNewFile(self._as_path(self / name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move something from one path relative to the folder to another, which must be free."""
+        if self.has(new_name) or not self._files.rename(self._as_path(self / name), self._as_path(self / new_name)):
+            raise OSError(f"cannot rename {self / name} to {self / new_name}")

@@ -1,92 +1,97 @@
 """Feeding a stored table to a streaming job a piece at a time, for backfills and for trying a job on history."""
 
-import time
 from collections.abc import Callable, Sequence
-from functools import partial
+from contextlib import ExitStack
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderworks.operators.skew import draw_sample
-from ladderworks.session import run_together, streaming_session, task_count
+from ladderworks.session import streaming_session, task_count
 from ladderworks.sources.files import Folder
 from ladderworks.sources.tables import table_stream
 
 MIN_PIECES = 3
 # A larger table is cut into more pieces, which bounds the size of a batch and of the state that it leaves.
 ROWS_PER_TASK = 2_000_000
+# The interval of a job that is fed by a replay: each batch follows the last at once.
+NO_PAUSE = "0 seconds"
 _SAMPLES_PER_PIECE = 200
-_MIN_ROWS_PER_FILE = 2_500
-_POLL_SECONDS = 0.02
+_MIN_ROWS_PER_FILE = 5_000
+# Readers pass over a folder whose name starts with an underscore.
+_WAITING = "_waiting"
 
 
-def _piece_count(rows: DataFrame, total: int) -> int:
-    return max(total // (task_count(rows.sparkSession) * ROWS_PER_TASK), MIN_PIECES)
-
-
-def cut_in_pieces(rows: DataFrame, order: str, pieces: int | None = None, total: int | None = None) -> list[DataFrame]:
-    """Consecutive ranges of a non-null integer or timestamp column, of about equal size. Each row is in just one."""
-    total = rows.count() if total is None else total
-    pieces = pieces or _piece_count(rows, total)
-    if pieces == 1:
-        return [rows]
-    position, is_time = F.col(order), dict(rows.dtypes)[order] == "timestamp"
+def _cuts(rows: DataFrame, order: str, pieces: int | None, total: int) -> list[Column]:
+    """The last value of each piece but the final one."""
+    pieces = pieces or max(total // (task_count(rows.sparkSession) * ROWS_PER_TASK), MIN_PIECES)
+    is_time = dict(rows.dtypes)[order] == "timestamp"
     sample = draw_sample(rows.select(F.unix_micros(order) if is_time else order), _SAMPLES_PER_PIECE * pieces, total)
     numbers = sorted(number for (number,) in sample) or [0]
     cuts = [F.lit(numbers[len(numbers) * step // pieces]) for step in range(1, pieces)]
-    if is_time:
-        cuts = list(map(F.timestamp_micros, cuts))
+    return list(map(F.timestamp_micros, cuts)) if is_time else cuts
+
+
+def _piece_filters(rows: DataFrame, order: str, pieces: int | None, total: int) -> list[Column]:
+    position, cuts = F.col(order), _cuts(rows, order, pieces, total)
+    if not cuts:
+        return [F.lit(True)]
     between = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
-    return [rows.where(piece) for piece in (position <= cuts[0], *between, position > cuts[-1])]
+    return [position <= cuts[0], *between, position > cuts[-1]]
+
+
+def cut_in_pieces(rows: DataFrame, order: str, pieces: int | None = None) -> list[DataFrame]:
+    """Consecutive ranges of a non-null integer or timestamp column, of about equal size. Each row is in just one."""
+    return [rows.where(in_piece) for in_piece in _piece_filters(rows, order, pieces, rows.count())]
 
 
 class Replay:
-    """A table that lands in a folder in pieces, ordered by one of its columns."""
+    """A table that lands in a new folder in the pieces of ``cut_in_pieces``.
+
+    All pieces are written out of sight in one pass, without a shuffle. Landing one is a rename, so that a stream
+    sees either all of it or nothing.
+    """
 
     def __init__(self, rows: DataFrame, order: str, folder: str, pieces: int | None = None):
-        self._total = total = rows.count()
-        self.spark = rows.sparkSession
-        self.pieces = cut_in_pieces(rows, order, pieces, total)
-        self._folder = Folder(self.spark, folder)
-        self._folder.create()
+        total = rows.count()
+        filters = _piece_filters(rows, order, pieces, total)
+        self.pieces = len(filters)
+        self.session = streaming_session(rows.sparkSession, total)
+        self._folder = Folder(rows.sparkSession, folder)
         self._schema = rows.schema.toDDL()
+        piece_no = F.coalesce(*(F.when(in_piece, number) for number, in_piece in enumerate(filters)))
         # A piece lands as enough files to occupy the cluster, even if it came from a single one.
-        self._rows_per_file = max(total // (len(self.pieces) * task_count(self.spark)) + 1, _MIN_ROWS_PER_FILE)
+        rows_per_file = max(total // (self.pieces * task_count(rows.sparkSession)) + 1, _MIN_ROWS_PER_FILE)
+        writer = rows.withColumn("piece_no", piece_no).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("piece_no").parquet(self._folder / _WAITING)
 
     def stream(self) -> DataFrame:
         """The rows as they land."""
-        return table_stream(streaming_session(self.spark, self._total), self._folder.path, self._schema)
+        return table_stream(self.session, self._folder.path, self._schema)
 
     def land(self, piece_no: int) -> None:
-        """Write one piece to the folder."""
-        writer = self.pieces[piece_no].write.mode("append").option("maxRecordsPerFile", self._rows_per_file)
-        writer.parquet(self._folder.path)
+        """Bring one piece into view. A piece without rows has no folder."""
+        if self._folder.has(waiting := f"{_WAITING}/piece_no={piece_no}"):
+            self._folder.rename(waiting, f"piece-{piece_no}")
 
 
 def replay(tables: Sequence[Replay], *starts: Callable[[], StreamingQuery]) -> None:
-    """Land the tables piece by piece. For each piece, start queries that process what is there and then stop.
+    """Land the tables piece by piece, each once the queries have processed the one before.
 
-    The next piece lands while they are at work, and waits for their restart. All tables need the same number of
-    pieces.
+    The queries are stopped midway and resumed from their checkpoints. All tables need the same number of pieces.
     """
-    (pieces,) = {len(table.pieces) for table in tables}
-    queries: list[StreamingQuery] = []
-    try:
-        for piece_no in range(pieces):
-            run_together(tables[0].spark, *(partial(table.land, piece_no) for table in tables))
-            _await_all(queries)
-            queries = [start() for start in starts]
-            # Such a query fixes its list of files before it reports data, so it cannot see half of the next piece.
-            while any(query.isActive and not query.status["isDataAvailable"] for query in queries):
-                time.sleep(_POLL_SECONDS)
-        _await_all(queries)
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        query.awaitTermination()
+    (pieces,) = {table.pieces for table in tables}
+    for half in (range(pieces // 2), range(pieces // 2, pieces)):
+        with ExitStack() as running:
+            queries = []
+            for start in starts:
+                queries.append(start())
+                running.callback(queries[-1].stop)
+            for piece_no in half:
+                for table in tables:
+                    table.land(piece_no)
+                # A first wait can be ended by a look at the folder that began before the piece landed.
+                for query in queries * 2:
+                    query.processAllAvailable()

@@ -6,11 +6,12 @@ readers are never disturbed; ``superseded`` lists what a retention policy may cl
 time.
 """
 
+import copy
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ class _Store:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._hidden_batch: str | None = None
 
     def _parts(self) -> list[_Part]:
         names = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
@@ -52,26 +54,37 @@ class _Store:
     def _is_complete(self, part: _Part) -> bool:
         return self._folder.has(f"{part.name}/{_COMPLETE}")
 
+    def _part_of(self, batch: str) -> _Part | None:
+        return next((part for part in self._parts() if part.batch == batch and self._is_complete(part)), None)
+
     def _current(self) -> list[_Part]:
         """The complete parts that no later one stands in for, oldest first."""
         current: list[_Part] = []
         for part in reversed(self._parts()):
-            if (not current or part.number < current[0].covers_from) and self._is_complete(part):
+            if part.batch == self._hidden_batch:
+                if self._is_complete(part):
+                    current.clear()
+            elif (not current or part.number < current[0].covers_from) and self._is_complete(part):
                 current.insert(0, part)
         return current
 
     def _add_part(self, batch: str, write: Callable[[str, int], object], covers_from: int | None = None) -> None:
         """Call ``write(path, number)`` for a new part, unless the batch already has a complete one."""
-        parts = self._parts()
-        if any(part.batch == batch and self._is_complete(part) for part in parts):
+        if self._part_of(batch):
             return
-        number = parts[-1].number + 1 if parts else 0
+        number = max((part.number for part in self._parts()), default=-1) + 1
         part = _Part(number, number if covers_from is None else covers_from, batch)
         if not _PART_NAME.fullmatch(part.name):
             raise ValueError(f"a batch name may hold only letters, digits, dots, dashes and underscores: {batch!r}")
         write(self._folder / part.name, number)
         self._folder.mark(f"{part.name}/{_COMPLETE}")
 
+    def before(self, batch: str) -> Self:
+        """The store for reading as a batch found it, even if an earlier attempt at that batch has written to it."""
+        earlier = copy.copy(self)
+        earlier._hidden_batch = batch
+        return earlier
+
     def superseded(self) -> list[str]:
         """Folders that no new reader will open. Keep those of a batch that may still be retried."""
         current = self._current()
@@ -125,9 +138,12 @@ class _GrowingStore(_Store):
         return self._spark.read.schema(self._schema).parquet(*(self._folder / part.name for part in parts))
 
     def _add_rows(self, batch: str, rows_of_part: Callable[[int], DataFrame]) -> None:
-        self._add_part(batch, lambda path, number: rows_of_part(number).select(self._schema.names).write.parquet(path))
+        if self._part_of(batch):
+            return
+        # Compacting first means that the parts which a retry of this batch reads are not yet superseded.
         while len(pile := self._current()[-self.fan_in :]) == self.fan_in and pile[0].width < 2 * pile[-1].width:
             self._compact(pile)
+        self._add_part(batch, lambda path, number: rows_of_part(number).select(self._schema.names).write.parquet(path))
 
     def _compact(self, parts: Sequence[_Part]) -> None:
         rows = self._fold(self._scan(parts)).sortWithinPartitions(*self._sort_by)

@@ -37,5 +37,5 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
 
 
 def table_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that are in a folder or land there, as a stream."""
-    return folder_watcher(spark, files_per_batch).schema(schema).parquet(path)
+    """The rows of the Parquet files that are in a folder or its subfolders, or land there, as a stream."""
+    return folder_watcher(spark, files_per_batch).schema(schema).parquet(path, recursiveFileLookup=True)

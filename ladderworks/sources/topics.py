@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.functions.times import micros
+from ladderworks.operators.skew import constant
 from ladderworks.operators.timeline import Timeline, sum_so_far
 from ladderworks.schema import TABLE_SCHEMAS
 from ladderworks.sources.files import Folder
@@ -67,12 +68,10 @@ class FolderTopic:
         partitions = _settled(self._folder, "partitions", self._partitions)
         routed = records.withColumn("partition_no", F.pmod(_route(key, order), F.lit(partitions)))
         numbered = Timeline(routed, ["partition_no"], order).scan(routed, _position=sum_so_far(F.lit(1)))
-        # One row per partition.
-        ends = F.broadcast(self.read().groupBy("partition_no").agg(F.max("log_offset").alias("_end")))
-        messages = numbered.join(ends, "partition_no", "left").select(
+        messages = numbered.select(
             F.lit(self.path.rsplit("/", 1)[-1]).alias("topic"),
             "partition_no",
-            (F.coalesce("_end", F.lit(-1)) + F.col("_position")).alias("log_offset"),
+            (self._last_offset(partitions) + F.col("_position")).alias("log_offset"),
             F.current_timestamp().alias("broker_time"),
             F.col(key).cast("binary").alias("message_key"),
             payload.alias("payload"),
@@ -80,10 +79,17 @@ class FolderTopic:
         )
         messages.write.mode("append").parquet(self.path)
 
+    def _last_offset(self, partitions: int) -> Column:
+        """The highest offset so far in a row's ``partition_no``, or -1."""
+        published = self.read().where(F.col("partition_no").between(0, partitions - 1))
+        ends = dict(published.groupBy("partition_no").max("log_offset").collect())
+        by_partition = constant([ends.get(number, -1) for number in range(partitions)], "array<bigint>")
+        return F.get(by_partition, F.col("partition_no").cast("int"))
+
     def read(self, beside: str | None = None) -> DataFrame:
         """All messages. ``beside`` is the DDL of order columns to read with them."""
         reader = self._spark.read.schema(f"{_SCHEMA}, {beside}" if beside else _SCHEMA)
-        return reader.parquet(self.path)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def stream_all(self) -> DataFrame:
         """A stream that starts at the oldest message."""

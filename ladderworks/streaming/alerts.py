@@ -14,13 +14,27 @@ from ladderworks.functions.metrics import having_metrics
 from ladderworks.functions.numbers import is_finite
 from ladderworks.functions.times import period_no, shifted
 from ladderworks.ingest.updates import arrival_order, named
-from ladderworks.operators.timeline import Timeline, following, highest_before, previous
+from ladderworks.operators.timeline import Timeline, highest_before
+from ladderworks.session import run_together
 from ladderworks.sources.stores import AppendStore, ReplaceStore
-from ladderworks.streaming.job import StreamJob, time_span
+from ladderworks.streaming.job import StreamJob
 
 SILENCE = timedelta(hours=72)
 
 
+def _with_highest_before(remembered: DataFrame, arrived: DataFrame, batch_rows: DataFrame, value: Column) -> DataFrame:
+    """Add the ``highest`` value among each player's earlier rows. The remembered row comes first whatever its seq."""
+    timeline = Timeline(batch_rows.withColumn("step", F.lit(1)), ["player"], ["step", "seq"])
+    rows = remembered.withColumn("step", F.lit(0)).unionByName(arrived.withColumn("step", F.lit(1)))
+    return timeline.scan(rows, highest=highest_before(value))
+
+
+def _newest_arrival(rows: DataFrame) -> Column:
+    """The latest ``received_at``, as a literal that a Parquet scan can use to skip older data."""
+    (newest,) = rows.agg(F.max(F.unix_micros("received_at"))).first()
+    return F.timestamp_micros(F.lit(newest).cast("bigint"))
+
+
 class PersonalBests(StreamJob):
     """Announces every update that lifts a player's K/D above their best so far."""
 
@@ -35,14 +49,18 @@ class PersonalBests(StreamJob):
         return having_metrics(named(stream), "kd_ratio").select(*self.bests.columns)
 
     def write(self, rows: DataFrame, batch: str) -> None:
+        run_together(
+            rows.sparkSession,
+            lambda: self.announcements.append(self._new_bests(rows, batch), batch),
+            lambda: self.bests.upsert(rows, batch, F.col("kd_ratio")),
+        )
+
+    def _new_bests(self, rows: DataFrame, batch: str) -> DataFrame:
+        """A redelivered update cannot beat the remembered best, and of equal scores only the first can be one."""
         kd_ratio = F.col("kd_ratio")
-        # The remembered best comes first whatever its seq, so a redelivered update cannot beat it.
-        arrived = rows.withColumn("step", F.lit(1))
-        first_of_each = arrived.groupBy("player", "step", kd_ratio).agg(F.min("seq").alias("seq"))
-        scores = self.bests.read_touched(rows).withColumn("step", F.lit(0)).unionByName(first_of_each)
-        compared = Timeline(arrived, ["player"], ["step", "seq"]).scan(scores, previous_best=highest_before(kd_ratio))
-        self.announcements.append(compared.where(kd_ratio > F.col("previous_best")), batch)
-        self.bests.upsert(rows, batch, kd_ratio)
+        first_of_each = rows.groupBy("player", kd_ratio).agg(F.min("seq").alias("seq"))
+        compared = _with_highest_before(self.bests.before(batch).read_touched(rows), first_of_each, rows, kd_ratio)
+        return compared.where(kd_ratio > F.col("highest")).withColumnRenamed("highest", "previous_best")
 
     def result(self) -> DataFrame:
         return self.announcements.read()
@@ -67,25 +85,24 @@ class RollbackWatch(StreamJob):
         return named(stream).where(is_finite("matches")).select(*self.inputs)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        arrived = rows.withColumn("remembered", F.lit(0))
-        readings = self._latest.read_touched(rows).withColumn("remembered", F.lit(1)).unionByName(arrived.distinct())
-        is_remembered = F.col("remembered") == 1
-        compared = Timeline(arrived, ["player"], ["seq", "remembered"]).scan(
-            readings,
-            before=previous(F.struct("seq", "matches", "sent_at")),
-            # Whatever precedes the remembered reading was handled in an earlier batch.
-            is_redelivered=following(F.when(is_remembered, True)),
+        run_together(
+            rows.sparkSession,
+            lambda: self.alerts.append(self._rollbacks(rows, batch), batch),
+            lambda: self._latest.upsert(rows, batch, F.col("seq")),
         )
-        falls = ~is_remembered & F.isnull("is_redelivered") & (F.col("matches") < F.col("before.matches"))
-        alerts = compared.where(falls).withColumns(
+
+    def _rollbacks(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The earlier reading with the highest seq is an update's predecessor, or shows that it is a redelivery."""
+        remembered = self._latest.before(batch).read_touched(rows)
+        compared = _with_highest_before(remembered, rows.distinct(), rows, F.struct("seq", "matches", "sent_at"))
+        is_new = F.isnull("highest.seq") | (F.col("highest.seq") < F.col("seq"))
+        return compared.where(is_new & (F.col("matches") < F.col("highest.matches"))).withColumns(
             {
-                "previous_matches": F.col("before.matches"),
-                "previous_seq": F.col("before.seq"),
-                "cause": F.when(F.col("sent_at") < F.col("before.sent_at"), "late").otherwise("reset"),
+                "previous_matches": F.col("highest.matches"),
+                "previous_seq": F.col("highest.seq"),
+                "cause": F.when(F.col("sent_at") < F.col("highest.sent_at"), "late").otherwise("reset"),
             }
         )
-        self.alerts.append(alerts, batch)
-        self._latest.upsert(rows, batch, F.col("seq"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -115,13 +132,21 @@ class SilenceWatch(StreamJob):
         return named(stream).select(*self.inputs)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        known = self._latest.read_versions()
-        _, old_clock = time_span(known, "received_at")
-        clock = F.greatest(old_clock, time_span(rows, "received_at")[1])
+        run_together(
+            rows.sparkSession,
+            lambda: self._write_alerts(rows, batch),
+            lambda: self._latest.upsert(rows, batch, arrival_order()),
+        )
+
+    def _write_alerts(self, rows: DataFrame, batch: str) -> None:
+        """Look at the players of the batch, and at those whose deadline it passes."""
+        latest = self._latest.before(batch)
+        known = latest.read_versions()
+        old_clock = _newest_arrival(known)
+        clock = F.greatest(old_clock, _newest_arrival(rows))
         due = known.where(F.col("received_at").between(*(shifted(end, -self._silence) for end in (old_clock, clock))))
-        remembered = self._latest.read_touched(rows.unionByName(due))
+        remembered = latest.read_touched(rows.unionByName(due))
         self.alerts.put(self._changed_alerts(remembered, rows, old_clock, clock), batch)
-        self._latest.upsert(rows, batch, arrival_order())
 
     def _changed_alerts(self, remembered: DataFrame, rows: DataFrame, old_clock: Column, clock: Column) -> DataFrame:
         """The alerts that this batch raises or closes.

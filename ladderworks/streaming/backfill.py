@@ -5,25 +5,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ladderworks.sources.replay import Replay, replay
+from ladderworks.sources.replay import NO_PAUSE, Replay, replay
 from ladderworks.sources.topics import FolderTopic
 from ladderworks.streaming.job import StreamJob, TopicJob
 
 
 def backfill(job: StreamJob, rows: DataFrame, order: str, folder: str, pieces: int | None = None) -> DataFrame:
-    """Stream all of ``rows`` through a job in pieces, with a stop and a restart after each, and return its result.
+    """Stream all of ``rows`` through a job in pieces, with a stop and a restart midway, and return its result.
 
     ``folder`` takes the landed files and the checkpoint.
     """
     needed = rows.select(*dict.fromkeys([*job.inputs, order])) if job.inputs else rows
     table = Replay(needed, order, f"{folder}/landing", pieces)
-    replay([table], partial(job.start, table.stream(), f"{folder}/checkpoint", interval=None))
+    replay([table], partial(job.start, table.stream(), f"{folder}/checkpoint", NO_PAUSE))
     return job.result()
 
 
 def backfill_topic(job: TopicJob, messages: DataFrame, folder: str, since: datetime | None = None) -> DataFrame:
     """As ``backfill``, for stored messages: they arrive on a new topic, to which the job subscribes."""
-    topic = FolderTopic(messages.sparkSession, f"{folder}/topic")
-    arrivals = Replay(messages, "broker_time", topic.path)
-    replay([arrivals], partial(job.subscribe, topic, f"{folder}/checkpoint", interval=None, since=since))
+    arrivals = Replay(messages, "broker_time", f"{folder}/topic")
+    topic = FolderTopic(arrivals.session, f"{folder}/topic")
+    replay([arrivals], partial(job.subscribe, topic, f"{folder}/checkpoint", NO_PAUSE, since))
     return job.result()

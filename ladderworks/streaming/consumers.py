@@ -71,7 +71,6 @@ class GuardedConsumer(TopicJob):
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        self._spark = spark
         record = f"player string, {RECORD_DDL}, {doubles(METRICS)}, timestamp string"
         extra = f"player string, field_name string, {messages.VALUES_DDL}"
         self.players = MergeStore(spark, f"{store}/players", record, ["player"], ARRIVAL_TYPE)
@@ -85,7 +84,7 @@ class GuardedConsumer(TopicJob):
     def write(self, rows: DataFrame, batch: str) -> None:
         arrival = F.struct(*ARRIVAL)
         run_together(
-            self._spark,
+            rows.sparkSession,
             lambda: self.players.upsert(messages.accepted(rows), batch, arrival),
             lambda: self.extras.upsert(messages.extra_fields(rows), batch, arrival),
             lambda: self.quarantine.add(rows, batch),
@@ -110,7 +109,6 @@ class ZeroSafeConsumer(TopicJob):
     takes_new_only = True
 
     def __init__(self, spark: SparkSession, store: str, clock: Column | None = None):
-        self._spark = spark
         self._clock = F.current_timestamp() if clock is None else clock
         self.players = ReplaceStore(spark, f"{store}/players", ZERO_SAFE_RECORD, ["player"], ARRIVAL_TYPE)
         self.quarantine = Quarantine(spark, f"{store}/quarantine")
@@ -121,7 +119,7 @@ class ZeroSafeConsumer(TopicJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         run_together(
-            self._spark,
+            rows.sparkSession,
             lambda: self.players.upsert(messages.accepted(rows), batch, F.struct(*ARRIVAL)),
             lambda: self.quarantine.add(rows, batch),
         )

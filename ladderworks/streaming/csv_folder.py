@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.ingest import feeds
 from ladderworks.schema import RECORD_DDL
-from ladderworks.session import cached
+from ladderworks.session import cached, run_together
 from ladderworks.sources.csv_files import number_lines
 from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob
@@ -27,11 +27,14 @@ class FeedLoader(StreamJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         landed = rows.where(F.col("line_no") == 0).select("file_id", "dropped_at").distinct()
-        new_files = landed.join(self.finished.read(), "file_id", "left_anti")
+        new_files = landed.join(self.finished.before(batch).read(), "file_id", "left_anti")
         parsed = feeds.player_rows(rows.select("file_id", "line_no", "line_text"), new_files)
         records = feeds.with_clean_counters(parsed.distinct()).withColumn("times_seen", F.lit(1))
-        self.players.upsert(records, batch, F.struct(*feeds.FEED_ORDER))
-        self.finished.append(new_files, batch)
+        run_together(
+            rows.sparkSession,
+            lambda: self.players.upsert(records, batch, F.struct(*feeds.FEED_ORDER)),
+            lambda: self.finished.append(new_files, batch),
+        )
 
     def result(self) -> DataFrame:
         return self.players.read()

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from concurrent.futures import Future
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,8 @@ class StreamJob(ABC):
     """A streaming transformation and the tables that it maintains.
 
     A failed write fails its batch. Spark then offers the same rows under the same batch name, and the stores skip
-    what they already hold. A job that reads a table of its own therefore writes that table last.
+    what they already hold. A job reads its own tables as they were ``before`` the batch, so it may write them side by
+    side and still finds the same on a retry.
     """
 
     output_mode = "append"
@@ -32,9 +33,13 @@ class StreamJob(ABC):
         """The part of the job that Spark runs incrementally, with its own state if it needs any."""
         return stream
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """What ``write`` needs of one batch of transformed rows. It must read all of them, or their state is lost."""
+        return rows
+
     @abstractmethod
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Apply one cached, non-empty batch of transformed rows to the job's tables."""
+        """Apply one condensed, cached batch to the job's tables. It is empty only if it is a complete result."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -46,11 +51,11 @@ class StreamJob(ABC):
 
         def on_batch(rows: DataFrame, batch_no: int) -> None:
             # Spark 4.1 cannot cache the output of a sorted streaming aggregate as it is, only a projection of it.
-            with cached(rows.withColumn("_batch_no", F.lit(batch_no))) as kept:
+            with cached(self.condense(rows).withColumn("_batch_no", F.lit(batch_no))) as kept:
                 # Counting also makes a stateful batch commit its state when a retry has nothing left to write.
                 count = kept.count()
                 log.info("%s: batch %d has %d rows", type(self).__name__, batch_no, count)
-                if count:
+                if count or self.output_mode == "complete":
                     # Batch numbers start again with every checkpoint; the query's id tells checkpoints apart.
                     self.write(kept.drop("_batch_no"), f"{query_id.result()}.{batch_no}")
 
@@ -84,10 +89,3 @@ class TopicJob(StreamJob, ABC):
 def batch_sizes(query: StreamingQuery) -> dict[int, int]:
     """The number of input rows of each recent batch that had any."""
     return {progress.batchId: progress.numInputRows for progress in query.recentProgress if progress.numInputRows}
-
-
-def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
-    """The earliest and latest time in a batch, as literals that a Parquet scan can use to skip older data."""
-    ends = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-    earliest, latest = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
-    return earliest, latest

@@ -32,9 +32,12 @@ class LiveTierKpis(StreamJob):
         current = replace_latest(named(stream), ["player"], F.col("seq"), ["tier", "kills", "deaths"])
         return current.select("tier", F.when(is_finite("kills", "deaths"), zero_safe("kd_ratio")).alias("kd_ratio"))
 
-    def write(self, rows: DataFrame, batch: str) -> None:
+    def condense(self, rows: DataFrame) -> DataFrame:
         tiers = rows.where(F.isnotnull("tier")).groupBy("tier")
-        self.figures.replace({"tiers": tiers.agg(F.count("*").alias("players"), *kd_figures(F.col("kd_ratio")))}, batch)
+        return tiers.agg(F.count("*").alias("players"), *kd_figures(F.col("kd_ratio")))
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        self.figures.replace({"tiers": rows}, batch)
 
     def result(self) -> DataFrame:
         schema = "tier string, players bigint, avg_kd double, top_kd double, positive_kd bigint"
@@ -63,9 +66,12 @@ class LiveLeaderboard(StreamJob):
             )
         )
 
-    def write(self, rows: DataFrame, batch: str) -> None:
+    def condense(self, rows: DataFrame) -> DataFrame:
         leaders = top_rows(having_metrics(rows, "kd_ratio"), [F.desc("kd_ratio"), "first_seq"], self._size)
-        self.board.replace({"leaders": leaders.select("place", "player", "kd_ratio", "score_seq")}, batch)
+        return leaders.select("place", "player", "kd_ratio", "score_seq")
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        self.board.replace({"leaders": rows}, batch)
 
     def result(self) -> DataFrame:
         return self.board.read("leaders", "place int, player string, kd_ratio double, score_seq bigint")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ladderworks.functions.numbers import is_finite
 from ladderworks.functions.times import period_no, shifted
 from ladderworks.ingest.updates import named
-from ladderworks.session import cached
-from ladderworks.sources.daily_log import DailyLog
-from ladderworks.sources.stores import ReplaceStore
+from ladderworks.operators.time_ranges import TimeRanges
+from ladderworks.session import cached, run_together
+from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -37,17 +37,22 @@ class PlaySessions(StreamJob):
             f"opening {_READING}, closing {_READING}, is_absorbed boolean"
         )
         self.sessions = ReplaceStore(spark, f"{store}/sessions", session, ["player", "session_start"])
-        self._counted = DailyLog(spark, f"{store}/counted", "seq bigint, received_at timestamp", ["seq"], "received_at")
+        self._counted = AppendStore(spark, f"{store}/counted", "seq bigint, received_at timestamp", ["received_at"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return named(stream).where(F.isnotnull("sent_at")).select(*self.inputs)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        with cached(self._counted.unseen(rows)) as unseen:
-            self.sessions.put(self._changed_sessions(self._sessions_near(unseen), self._stretches(unseen)), batch)
-            self._counted.append(unseen)
+        counted = self._counted.before(batch).read().where(TimeRanges(rows, "received_at").cover("received_at"))
+        with cached(rows.distinct().join(counted, "seq", "left_anti")) as unseen:
+            changed = self._changed_sessions(self._sessions_near(rows, batch), self._stretches(unseen))
+            run_together(
+                rows.sparkSession,
+                lambda: self.sessions.put(changed, batch),
+                lambda: self._counted.append(unseen, batch),
+            )
 
-    def _sessions_near(self, updates: DataFrame) -> DataFrame:
+    def _sessions_near(self, updates: DataFrame, batch: str) -> DataFrame:
         """The stored sessions within reach of their player's updates. A session's later versions only grow."""
         spans = updates.groupBy(F.col("player").alias("sender")).agg(
             shifted(F.min("sent_at"), -self._gap).alias("earliest"),
@@ -55,7 +60,7 @@ class PlaySessions(StreamJob):
         )
         overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
         is_near = (F.col("player") == F.col("sender")) & overlaps
-        near = self.sessions.read(lambda versions: versions.join(spans, is_near, "left_semi"))
+        near = self.sessions.before(batch).read(lambda versions: versions.join(spans, is_near, "left_semi"))
         return near.where(~F.col("is_absorbed")).drop("is_absorbed")
 
     def _stretches(self, updates: DataFrame) -> DataFrame:

@@ -1,0 +1,32 @@
+"""Dropping the repeats of a stream when one row may be repeated without end."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ladderworks.functions.times import duration_text
+
+
+def first_sightings(stream: DataFrame, time: str, memory: timedelta | None) -> DataFrame:
+    """Each distinct row once, in the batch in which it first comes. The query must run in update mode.
+
+    ``dropDuplicates`` sends all copies of a row to one task. This is an aggregate instead, which combines them on the
+    map side. It notes the first and the last batch of each row; a row is new while the two are the same.
+
+    A row is forgotten, and from then on always taken for a repeat, once its ``time`` lies ``memory`` behind the
+    newest. Without a ``memory``, rows may come in any order and the state never shrinks.
+    """
+    columns = stream.columns
+    if memory is not None:
+        # A watermark starts in 1970 and would drop anything older, so its clock starts just after.
+        clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
+        stream = stream.withColumn("_clock", clock).withWatermark("_clock", duration_text(memory))
+    # On a stream, the current time is that of the batch. The checkpoint records it, so a retry sees the same.
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+        .where(F.col("_first") == F.col("_last"))
+        .select(*columns)
+    )

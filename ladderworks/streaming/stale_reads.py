@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ladderworks.functions.times import period_no, shifted
 from ladderworks.ingest.updates import named
 from ladderworks.operators.columns import stacked
+from ladderworks.operators.time_ranges import TimeRanges
 from ladderworks.operators.timeline import Timeline, following, sum_from_here
-from ladderworks.session import cached
+from ladderworks.session import cached, run_together
 from ladderworks.sources.stores import AppendStore, ReplaceStore
-from ladderworks.streaming.job import StreamJob, time_span
+from ladderworks.streaming.job import StreamJob
 
 STALE_WITHIN = timedelta(minutes=10)
 
@@ -47,8 +48,11 @@ class StaleReadWatch(StreamJob):
         self.verdicts = ReplaceStore(spark, f"{store}/verdicts", verdict, ["lookup_id"])
 
     def write(self, rows: DataFrame, batch: str) -> None:
+        run_together(rows.sparkSession, lambda: self._judge(rows, batch), lambda: self._events.append(rows, batch))
+
+    def _judge(self, rows: DataFrame, batch: str) -> None:
         step = F.col("step")
-        with cached(self._events_that_matter(rows)) as events:
+        with cached(self._events_that_matter(rows, self._events.before(batch).read())) as events:
             marks = self._marks(events)
             totals = Timeline(marks, ["player"], ["at", "step", "id"]).scan(
                 marks,
@@ -60,14 +64,12 @@ class StaleReadWatch(StreamJob):
                 {"lookup_id": F.col("id"), "outdated_at": F.when(F.col("updates_after") > 0, F.col("outdated_at"))}
             )
             self.verdicts.put(verdicts, batch)
-        self._events.append(rows, batch)
 
-    def _events_that_matter(self, rows: DataFrame) -> DataFrame:
+    def _events_that_matter(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
         """The lookups that a batch can affect, and the updates that arrived near one; each once."""
-        earliest, latest = time_span(rows, "at")
-        is_near = F.col("at").between(shifted(earliest, -self._within), shifted(latest, self._within))
-        events = rows.unionByName(self._events.read().where(is_near))
-        lookups = events.where(F.col("is_lookup") & (F.col("at") <= latest))
+        touched = TimeRanges(rows, "at")
+        events = rows.unionByName(earlier.where(touched.cover("at", self._within, self._within)))
+        lookups = events.where(F.col("is_lookup") & touched.cover("at", before=self._within))
         period = period_no("at", self._within)
         watched = lookups.select("player", F.explode(F.array(period, period + 1)).alias("period")).distinct()
         updates = events.where(~F.col("is_lookup")).withColumn("period", period)

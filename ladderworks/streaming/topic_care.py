@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from ladderworks.functions.times import period_start
 from ladderworks.ingest import messages
 from ladderworks.ingest.messages import POSITION
+from ladderworks.operators.time_ranges import TimeRanges
 from ladderworks.schema import TABLE_SCHEMAS
 from ladderworks.session import run_together
 from ladderworks.sources.daily_log import DailyLog
 from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.consumers import Quarantine
-from ladderworks.streaming.job import TopicJob, time_span
+from ladderworks.streaming.job import TopicJob
 
 LEDGER_INTERVAL = timedelta(seconds=10)
 
@@ -49,7 +50,6 @@ class MessageScreen(TopicJob):
     """Sorts messages into a table of accepted ones and a quarantine, so that a bad one never stops a consumer."""
 
     def __init__(self, spark: SparkSession, store: str):
-        self._spark = spark
         self.accepted = _message_log(spark, f"{store}/accepted")
         self.quarantine = Quarantine(spark, f"{store}/quarantine")
 
@@ -58,7 +58,9 @@ class MessageScreen(TopicJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         run_together(
-            self._spark, lambda: self.accepted.add(messages.accepted(rows)), lambda: self.quarantine.add(rows, batch)
+            rows.sparkSession,
+            lambda: self.accepted.add(messages.accepted(rows)),
+            lambda: self.quarantine.add(rows, batch),
         )
 
     def result(self) -> DataFrame:
@@ -84,9 +86,15 @@ class TrafficLedger(TopicJob):
         return messages.decode(stream).select(batch_start, *POSITION, "player")
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        earlier = self._receipts.read().where(F.col("batch_start").between(*time_span(rows, "batch_start")))
-        counts = (
-            rows.unionByName(earlier)
+        run_together(
+            rows.sparkSession,
+            lambda: self.ledger.put(self._recount(rows, self._receipts.before(batch).read()), batch),
+            lambda: self._receipts.append(rows, batch),
+        )
+
+    def _recount(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        return (
+            rows.unionByName(earlier.where(TimeRanges(rows, "batch_start").cover("batch_start")))
             .groupBy(*self._receipts.columns)
             .count()
             .groupBy("batch_start")
@@ -97,8 +105,6 @@ class TrafficLedger(TopicJob):
                 F.count_distinct("player").alias("players"),
             )
         )
-        self.ledger.put(counts, batch)
-        self._receipts.append(rows, batch)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -1,9 +1,7 @@
 """Exact counts of updates per window of time.
 
-A watermark bounds the state of both jobs. They expect updates roughly in order of arrival: one that is read more
-than ``disorder`` behind the newest is taken for a redelivery. Spark cannot count distinct values on a stream, so
-each job keeps the details in a table, and every batch rolls up the windows that it touched. Windows are thus up to
-date while still open, and the last ones are not held back.
+Both jobs write a window with every batch that touches it. It is thus up to date while still open, and the last
+windows are not held back.
 """
 
 from datetime import timedelta
@@ -11,27 +9,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.times import micros, period_start, shifted
+from ladderworks.functions.times import duration_text, micros, period_start
 from ladderworks.ingest.updates import named
+from ladderworks.operators.columns import stacked
+from ladderworks.operators.time_ranges import TimeRanges
 from ladderworks.schema import COUNTERS, TABLE_SCHEMAS, doubles
+from ladderworks.session import run_together
 from ladderworks.sources.stores import AppendStore, ReplaceStore
-from ladderworks.streaming.job import StreamJob, time_span
+from ladderworks.streaming.job import StreamJob
+from ladderworks.streaming.sightings import first_sightings
 
 MAX_DISORDER = timedelta(hours=6)
 CLOCK_TOLERANCE = timedelta(minutes=10)
 FLOOD_WINDOW = timedelta(minutes=10)
 FLOOD_SLIDE = timedelta(minutes=5)
 FLOOD_UPDATES = 6
-
-
-def _duration(length: timedelta) -> str:
-    return f"{micros(length)} microseconds"
-
-
-def _each_once(updates: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    """Each update once, with a watermarked ``clock``. A watermark starts in 1970, so the clock starts just after."""
-    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
-    return updates.withColumn("clock", clock).withWatermark("clock", _duration(delay)).dropDuplicates(["seq", "clock"])
+_HOUR = timedelta(hours=1)
 
 
 def is_on_time(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
@@ -57,73 +50,82 @@ class OffTimeUpdates(StreamJob):
 
 
 class HourlyTraffic(StreamJob):
-    """On-time updates and their distinct players per UTC hour of send time and tier."""
+    """On-time updates and their distinct players per UTC hour of send time and tier.
+
+    Spark cannot count distinct values on a stream, but it can tell what it sees for the first time. Every batch adds
+    its new updates, and the players who are new to an hour and tier, to the stored counts; it reads no table.
+
+    A watermark bounds the state: an update that is read more than ``disorder`` behind the newest arrival may be taken
+    for a redelivery. With ``None``, updates may be read in any order.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, store: str, disorder: timedelta = MAX_DISORDER):
-        self._disorder = disorder
-        group = "hour_start timestamp, tier string"
-        self._per_player = ReplaceStore(
-            spark, f"{store}/per_player", f"{group}, player string, updates bigint", ["hour_start", "tier", "player"]
-        )
+    def __init__(self, spark: SparkSession, store: str, disorder: timedelta | None = MAX_DISORDER):
+        self._memory = None if disorder is None else disorder + 2 * CLOCK_TOLERANCE + _HOUR
+        counts = "hour_start timestamp, tier string, updates bigint, players bigint"
         self.hours = ReplaceStore(
-            spark, f"{store}/hours", f"{group}, updates bigint, players bigint", ["hour_start", "tier"]
+            spark, f"{store}/hours", counts, ["hour_start", "tier"], summed=["updates", "players"]
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        update = {"seq": F.col("seq"), "player": F.lit(None).cast("string")}
+        player = {"seq": F.lit(None).cast("bigint"), "player": F.col("player")}
+        hour_start = period_start("sent_at", _HOUR).alias("hour_start")
         # Wild clocks are filtered out first, so that they cannot push the watermark ahead.
-        on_time = named(stream).where(is_on_time()).select("seq", "sent_at", "tier", "player")
-        return (
-            _each_once(on_time, "sent_at", self._disorder + 2 * CLOCK_TOLERANCE)
-            .withColumn("hour_start", period_start("sent_at", timedelta(hours=1)))
-            .groupBy(F.window("clock", "1 hour"), "hour_start", "tier", "player")
-            .agg(F.count("*").alias("updates"))
-            .drop("window")
-        )
+        counted = named(stream).where(is_on_time()).select(hour_start, "tier", stacked([update, player]))
+        return first_sightings(counted, "hour_start", self._memory)
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        hours = rows.groupBy("hour_start", "tier")
+        return hours.agg(F.count("seq").alias("updates"), F.count("player").alias("players"))
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self._per_player.put(rows, batch)
-        touched = self._per_player.read().where(F.col("hour_start").between(*time_span(rows, "hour_start")))
-        hours = touched.groupBy("hour_start", "tier")
-        self.hours.put(hours.agg(F.sum("updates").alias("updates"), F.count("*").alias("players")), batch)
+        self.hours.put(rows, batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
 class FloodWatch(StreamJob):
-    """Alerts for players with many updates in a sliding window of arrival time, and how many of them differ."""
+    """Alerts for players with many updates in a sliding window of arrival time, and how many of them differ.
+
+    Every batch recounts the windows that it touches from a table of updates, so nothing is ever too late.
+    """
+
+    inputs = ("seq", "received_at", "player", *COUNTERS)
 
-    def __init__(
-        self, spark: SparkSession, store: str, min_updates: int = FLOOD_UPDATES, disorder: timedelta = MAX_DISORDER
-    ):
-        self._min_updates, self._disorder = min_updates, disorder
-        update = f"received_at timestamp, player string, {doubles(COUNTERS)}"
+    def __init__(self, spark: SparkSession, store: str, min_updates: int = FLOOD_UPDATES):
+        self._min_updates = min_updates
+        update = f"seq bigint, received_at timestamp, player string, {doubles(COUNTERS)}"
         self._updates = AppendStore(spark, f"{store}/updates", update, ["received_at"])
         alert = "player string, window_start timestamp, updates bigint, distinct_totals bigint"
         self.alerts = ReplaceStore(spark, f"{store}/alerts", alert, ["window_start", "player"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _each_once(named(stream).select("seq", *self._updates.columns), "received_at", self._disorder)
+        return named(stream).select(*self.inputs)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        earliest, latest = (period_start(end, FLOOD_SLIDE) for end in time_span(rows, "received_at"))
-        first_window = shifted(earliest, FLOOD_SLIDE - FLOOD_WINDOW)
-        window = F.window("received_at", _duration(FLOOD_WINDOW), _duration(FLOOD_SLIDE))
-        windows = (
-            self._updates.read()
-            .union(rows.select(*self._updates.columns))
-            .where(F.col("received_at").between(first_window, shifted(latest, FLOOD_WINDOW)))
+        run_together(
+            rows.sparkSession,
+            lambda: self.alerts.put(self._floods(rows, self._updates.before(batch).read()), batch),
+            lambda: self._updates.append(rows, batch),
+        )
+
+    def _floods(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        touched = TimeRanges(rows, "received_at")
+        window = F.window("received_at", duration_text(FLOOD_WINDOW), duration_text(FLOOD_SLIDE))
+        return (
+            rows.unionByName(earlier.where(touched.cover("received_at", FLOOD_WINDOW, FLOOD_WINDOW)))
+            .distinct()
             .withColumn("window_start", window["start"])
-            .where(F.col("window_start").between(first_window, latest))
+            .where(touched.cover("window_start", before=FLOOD_WINDOW))
             .groupBy("player", "window_start", *COUNTERS)
             .count()
             .groupBy("player", "window_start")
             .agg(F.sum("count").alias("updates"), F.count("*").alias("distinct_totals"))
+            .where(F.col("updates") >= self._min_updates)
         )
-        self.alerts.put(windows.where(F.col("updates") >= self._min_updates), batch)
-        self._updates.append(rows, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -4,6 +4,7 @@ import itertools
 import random
 import statistics
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -14,9 +15,10 @@ from ladderworks.operators.latest import merge_latest, replace_latest
 from ladderworks.operators.neighbours import nearest_neighbours
 from ladderworks.operators.pareto import top_fronts
 from ladderworks.operators.ranks import median, top_rows, value_counts, with_positions
-from ladderworks.operators.skew import salted_join
+from ladderworks.operators.skew import SMALL_TABLE_SETTING, salted_join
+from ladderworks.operators.time_ranges import MAX_RANGES, TimeRanges
 from ladderworks.operators.timeline import Timeline, following, highest_before, previous, sum_from_here, sum_so_far
-from tests.support import assert_same_rows, frame, physical_plan, settings_of
+from tests.support import assert_same_rows, at, frame, physical_plan, settings_of
 
 # Without these, Spark would put inputs as small as a test's in one task, or broadcast them.
 AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -69,6 +71,35 @@ def test_salted_join_equals_a_plain_join_and_spreads_a_hot_key(spark, how):
         assert largest_share(joined.where(F.coalesce("first", F.lit(0)) >= 0)) < 0.08
 
 
+@pytest.mark.parametrize(("size", "is_split"), [(1_000, False), (1_001, True)])
+def test_hot_keys_are_split_only_beyond_a_small_table(spark, size, is_split):
+    with settings_of(spark, {SMALL_TABLE_SETTING: "1000"}):
+        rows = skewed(spark, size)
+        joined = salted_join(rows, rows.select("key").distinct(), ["key"], spread_by=["id"])
+        counted = Timeline(rows, ["key"], ["id"]).scan(rows, no=sum_so_far(F.lit(1)))
+    assert ("_salt" in physical_plan(joined), "_slice" in physical_plan(counted)) == (is_split, is_split)
+    assert (joined.count(), counted.agg(F.max("no")).first()[0]) == (size, 334)
+
+
+@pytest.mark.parametrize("days", [[], [0], [-30_000, 0, 0, 9], range(0, 30_000, 7)], ids=len)
+def test_time_ranges_cover_a_batch_and_skip_the_days_between(spark, days):
+    batch = frame(spark, "at timestamp", [(at(days=day),) for day in days])
+    ranges, minute = TimeRanges(batch, "at"), timedelta(minutes=1)
+    assert_same_rows(batch.where(ranges.cover("at")), batch)
+    assert str(ranges.cover("at")).count(" OR ") < MAX_RANGES
+    if len(days) <= MAX_RANGES:
+        nearby = {(at(days=day, minutes=offset),): offset for day in days for offset in (-600, -2, -1, 0, 2, 3, 600)}
+        covered = frame(spark, "at timestamp", list(nearby)).where(ranges.cover("at", minute, 2 * minute))
+        assert_same_rows(covered, [row for row, offset in nearby.items() if -1 <= offset <= 2])
+
+
+def test_time_ranges_reach_the_scan(spark, tmp_path):
+    batch = frame(spark, "at timestamp", [(at(),), (at(days=9),)])
+    batch.write.parquet(f"{tmp_path}/log")
+    plan = physical_plan(spark.read.parquet(f"{tmp_path}/log").where(TimeRanges(batch, "at").cover("at")))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(at," in plan
+
+
 def test_merge_keeps_what_replace_wipes_out(spark):
     updates = [("a", 2, None, 12), ("a", 1, "Gold", 20)]
     rows = frame(spark, "player string, seq int, tier string, kills int", updates * 2)
@@ -146,7 +177,7 @@ def test_nearest_neighbours_are_exact(spark, shape):
         "one spot": np.zeros((40, 3)),
     }[shape]
     points = draw.permutation(points)
-    rows = frame(spark, "id bigint, x double, y double, z double", [(no, *at) for no, at in enumerate(points.tolist())])
+    rows = frame(spark, "id bigint, x double, y double, z double", [(no, *xs) for no, xs in enumerate(points.tolist())])
     expected = []
     for no, point in enumerate(points):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1))

@@ -12,7 +12,7 @@ from ladderworks.functions.json_text import encode_object
 from ladderworks.session import shared_folder, streaming_session, work_folder
 from ladderworks.sources.csv_files import read_csv_files
 from ladderworks.sources.daily_log import DailyLog
-from ladderworks.sources.replay import cut_in_pieces
+from ladderworks.sources.replay import Replay, cut_in_pieces
 from ladderworks.sources.stores import AppendStore, MergeStore, ReplaceStore, SnapshotStore
 from ladderworks.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.support import assert_same_rows, at, data_files, frame, settings_of, tuples
@@ -68,6 +68,17 @@ def test_parts_stay_few_and_sums_stay_right_over_many_batches(spark, tmp_path):
     assert {Path(path).name for path in store.superseded()} == set(os.listdir(tmp_path)) - parts_read
 
 
+def test_a_store_can_be_read_as_a_batch_found_it(spark, tmp_path):
+    store = ReplaceStore(spark, tmp_path, RECORD, ["player"])
+    store.put(frame(spark, RECORD, [("a", "Iron", 1)]), "first")
+    earlier = store.before("second")
+    store.put(frame(spark, RECORD, [("a", "Gold", 2), ("b", "Gold", 3)]), "second")
+    assert_same_rows(earlier.read(), [("a", "Iron", 1)])
+    store.compact()
+    assert_same_rows(store.before("second").read(), [("a", "Iron", 1)])
+    assert (store.before("first").read().count(), store.before("third").read().count()) == (0, 2)
+
+
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
     store = SnapshotStore(spark, tmp_path)
     store.replace({"first": spark.range(1), "second": spark.range(1)}, "monday")
@@ -98,6 +109,16 @@ def test_pieces_are_ordered_and_lose_nothing(spark, pieces):
     assert [seq for piece in cut for (seq,) in sorted(tuples(piece))] == values
 
 
+def test_a_replay_shows_only_the_pieces_that_have_landed(spark, tmp_path):
+    rows = frame(spark, "seq bigint", [(seq,) for seq in [1, 2, *[7] * 20, 9]])
+    table, landed = Replay(rows, "seq", str(tmp_path)), []
+    for piece_no, piece in enumerate(cut_in_pieces(rows, "seq")):
+        table.land(piece_no)
+        landed += tuples(piece)
+        assert_same_rows(spark.read.schema(rows.schema).parquet(str(tmp_path), recursiveFileLookup=True), landed)
+    assert_same_rows(rows, landed)
+
+
 def test_folder_topic_keeps_a_key_in_order_across_publications(spark, tmp_path):
     for partitions, start in ((4, 0), (9, 200)):
         player = F.when(F.col("id") % 5 > 0, (F.col("id") % 7).cast("string")).alias("player")

@@ -2,13 +2,16 @@
 
 import itertools
 import json
+import math
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ladderworks.plans import files_sql, live_sql, topic_sql
+from ladderworks.schema import TABLE_SCHEMAS
 from ladderworks.sources.files import Folder
 from ladderworks.sources.replay import cut_in_pieces
 from ladderworks.sources.tables import read_table, table_stream
@@ -60,6 +63,8 @@ def message(offset: int, broker_time: datetime, **fields) -> dict:
         (LiveLeaderboard, "stat_updates", "seq", live_sql.STREAM_LIVE_LEADERBOARD),
         (EventTimeSnapshot, "stat_updates", "seq", live_sql.STREAM_EVENT_TIME_SNAPSHOT),
         (PlaySessions, "stat_updates", "seq", live_sql.STREAM_PLAYER_SESSIONS),
+        (FloodWatch, "stat_updates", "seq", live_sql.STREAM_FLOODING_PLAYERS),
+        (partial(HourlyTraffic, disorder=None), "stat_updates", "seq", live_sql.STREAM_HOURLY_TIER_TRAFFIC),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -112,6 +117,54 @@ def test_redelivery_and_a_crash_after_any_write_change_nothing(
     assert_same_rows(job.result(), run_sql(sql, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("job_type", "order", "main_table", "sql"),
+    [
+        (PlaySessions, "received_at", "sessions", live_sql.STREAM_PLAYER_SESSIONS),
+        (SilenceWatch, "received_at", "alerts", live_sql.STREAM_SILENT_PLAYERS),
+        (PersonalBests, "seq", "announcements", live_sql.STREAM_PERSONAL_BESTS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_retry_is_not_misled_by_what_the_failed_attempt_remembered(
+    spark, awkward_dir, tmp_path, monkeypatch, job_type, order, main_table, sql
+):
+    job = job_type(spark, tmp_path)
+    first, second = cut_in_pieces(read_table(spark, awkward_dir, "stat_updates"), order, pieces=2)
+    deliver(job, tmp_path, first)
+
+    def mark_all_but_the_main_table(folder: Folder, name: str, mark=Folder.mark) -> None:
+        if folder.path.endswith(main_table):
+            raise OSError("disk full")
+        mark(folder, name)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(Folder, "mark", mark_all_but_the_main_table)
+        deliver(job, tmp_path, second)
+    deliver(job, tmp_path, second.limit(0))
+    assert_same_rows(job.result(), run_sql(sql, awkward_dir))
+
+
+def test_hourly_traffic_combines_copies_before_the_shuffle_and_forgets_old_hours(spark, tmp_path):
+    job, schema = HourlyTraffic(spark, tmp_path), TABLE_SCHEMAS["stat_updates"]
+    for seq, hour in enumerate([0, 0, 24, 48]):
+        update = {"seq": seq, "player": "a", "sent_at": at(hours=hour), "received_at": at(hours=hour)}
+        frame(spark, schema, [update] * 50).write.mode("append").parquet(f"{tmp_path}/landing")
+        query = job.start(table_stream(spark, f"{tmp_path}/landing", schema), f"{tmp_path}/checkpoint", interval=None)
+        query.awaitTermination()
+    assert_same_rows(job.result().drop("tier"), [(at(), 2, 1), (at(hours=24), 1, 1), (at(hours=48), 1, 1)])
+    (state,) = query.lastProgress.stateOperators
+    # What is left is the last hour's update and its player.
+    assert (state.operatorName, state.numRowsTotal) == ("stateStoreSave", 2)
+
+
+def test_a_board_is_emptied_when_its_last_player_drops_out(spark, tmp_path):
+    job = LiveLeaderboard(spark, tmp_path)
+    for seq, kills, listed in ((1, 9.0, 1), (2, math.nan, 0)):
+        deliver(job, tmp_path, frame(spark, "stat_updates", [{"seq": seq, "player": "a", "kills": kills, "deaths": 1}]))
+        assert job.result().count() == listed
+
+
 def test_ledger_counts_copies_that_come_in_different_batches(spark, awkward_dir, tmp_path):
     deliveries = read_table(spark, awkward_dir, "stat_messages")
     job = TrafficLedger(spark, tmp_path)
