@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.display import shown
 from ladderworks.functions.metrics import guarded, reportable, with_metrics
-from ladderworks.functions.numbers import all_of, finite_or_null, is_finite
+from ladderworks.functions.numbers import all_of, any_of, finite_or_null, is_finite
 from ladderworks.functions.rounding import hundredths, rounded_mean
 from ladderworks.ingest.updates import named
-from ladderworks.operators.columns import available, stacked, with_group_totals
+from ladderworks.operators.columns import available, stacked
 from ladderworks.operators.latest import merge_latest
 from ladderworks.operators.ranks import top_rows, value_counts
+from ladderworks.operators.skew import with_group_totals
 
 POSITIVE_KD = 1.0
 HISTOGRAM_BINS = 30
@@ -126,7 +127,7 @@ def kd_histogram(players: DataFrame, keys: Sequence[str] = (), bins: int = HISTO
     """
     counts = value_counts(players, keys, "kd_ratio").where(is_finite("kd_ratio"))
     scaled = counts.select(*keys, "n", hundredths(F.col("kd_ratio")).alias("value"))
-    ranged = with_group_totals(scaled, keys, low=F.min("value"), span=F.max("value") - F.min("value"))
+    ranged = with_group_totals(scaled, keys, ["value"], low=F.min("value"), span=F.max("value") - F.min("value"))
     low, span = F.col("low"), F.col("span")
     bin_no = F.when(span > 0, F.least(F.floor((F.col("value") - low) * bins / span) + 1, F.lit(bins))).otherwise(1)
     filled = ranged.groupBy(*keys, low, span, bin_no.cast("int").alias("bin_no")).agg(F.sum("n").alias("players"))
@@ -207,13 +208,28 @@ def compare_tiers(players: DataFrame, keys: Sequence[str] = (), rounded: bool =
     )
 
 
+def _having(players: DataFrame, *names: str) -> DataFrame:
+    return players.where(has_columns(players, *names))
+
+
+def leaderboards(players: DataFrame, position: str, keys: Sequence[str] = (), size: int = BOARD_SIZE) -> DataFrame:
+    """The ``place``, ``player`` and ``score`` of every ``board`` that a dashboard's columns allow, in one pass."""
+    metrics = available(players, BOARDS)
+    boards = stacked({"board": F.lit(metric), "score": finite_or_null(F.col(metric))} for metric in metrics)
+    is_shown = any_of((F.col("board") == metric) & has_columns(players, metric) for metric in metrics)
+    entries = players.select("*", boards).where(is_shown)
+    top = top_rows(entries, [F.desc_nulls_last("score"), position], size, [*keys, "board"])
+    return top.select(*keys, "board", "place", "player", "score")
+
+
+def tier_panel(players: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The comparison of tiers for the dashboards that have both a tier and a K/D column."""
+    return compare_tiers(_having(players, "tier", "kd_ratio"), keys)
+
+
 def panels(players: DataFrame, position: str, keys: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Every panel below the KPI row, by name. A dashboard that lacks a panel's metric goes without that panel."""
     result, columns = {}, set(players.columns)
-
-    def having(*names: str) -> DataFrame:
-        return players.where(has_columns(players, *names))
-
     if columns & set(DISPLAY_COLUMNS):
         result["player_table"] = player_table(players, position, keys)
     if "kd_ratio" in columns:
@@ -221,7 +237,7 @@ def panels(players: DataFrame, position: str, keys: Sequence[str] = ()) -> dict[
         if columns & set(CHARTS.values()):
             result["scatter_points"] = scatter_points(players, keys)
         if "tier" in columns:
-            result["tier_comparison"] = compare_tiers(having("tier", "kd_ratio"), keys)
+            result["tier_comparison"] = tier_panel(players, keys)
     for metric in available(players, BOARDS):
-        result[f"top_{metric}"] = leaderboard(having(metric), metric, position, keys)
+        result[f"top_{metric}"] = leaderboard(_having(players, metric), metric, position, keys)
     return result

@@ -5,26 +5,27 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderworks.analytics.lookups import find_player
 from ladderworks.ingest import feeds, messages
-from ladderworks.jobs.dashboards import refresh_from_records, refresh_from_reports
+from ladderworks.jobs.dashboards import refresh_from_records, refresh_from_reports, refresh_from_store
 from ladderworks.jobs.end_to_end import files_to_tiers
 from ladderworks.jobs.publishing import publish_files
-from ladderworks.operators.latest import FIRST_ORDER
 from ladderworks.plans.catalog import QUERIES
 from ladderworks.schema import TABLE_SCHEMAS
 from ladderworks.session import build_session
 from ladderworks.sources.csv_files import read_csv_files, stream_text
 from ladderworks.sources.files import Folder
 from ladderworks.sources.mongo import upsert_documents
+from ladderworks.sources.stores import GrowingStore
 from ladderworks.sources.tables import small_table, table_stream
 from ladderworks.sources.topics import open_topic
 from ladderworks.streaming.alerts import PersonalBests, RollbackWatch, SilenceWatch
 from ladderworks.streaming.consumers import GuardedConsumer, ZeroSafeConsumer
 from ladderworks.streaming.csv_folder import CsvFolderLoader
-from ladderworks.streaming.job import DEFAULT_INTERVAL
+from ladderworks.streaming.job import DEFAULT_INTERVAL, StreamJob
 from ladderworks.streaming.live_boards import EventTimeSnapshot, LiveLeaderboard, LiveTierKpis
 from ladderworks.streaming.sessions import PlaySessions
 from ladderworks.streaming.stale_reads import StaleReadWatch, lookups_and_updates
@@ -46,10 +47,11 @@ UPDATE_JOBS = {
     "rollbacks": RollbackWatch,
     "stale-reads": StaleReadWatch,
 }
+JOBS = {**TOPIC_JOBS, **UPDATE_JOBS, "load-folder": CsvFolderLoader}
 
 _PATH_HELP = {
     "files": "folder of CSV files",
-    "topic": "topic folder, or kafka://<servers>/<name>",
+    "topic": "topic folder, or kafka://<servers>/<name>[?<connector options>]",
     "store": "folder of the job's tables",
     "checkpoint": "folder in which the job records its position, to resume from",
     "output": "folder to write to",
@@ -76,8 +78,8 @@ def send(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a topic. The zero-safe consumer takes new messages only, the others all."""
-    job = TOPIC_JOBS[args.job](spark, args.store)
-    job.subscribe(open_topic(spark, args.topic), args.checkpoint, args.interval, args.since).awaitTermination()
+    job, topic = TOPIC_JOBS[args.job](spark, args.store), open_topic(spark, args.topic, args.batch_limit)
+    job.subscribe(topic, args.checkpoint, args.interval, args.since).awaitTermination()
 
 
 def load_folder(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +91,7 @@ def load_folder(spark: SparkSession, args: argparse.Namespace) -> None:
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on typed updates."""
     job = UPDATE_JOBS[args.job](spark, args.store)
-    stream = table_stream(spark, args.updates, TABLE_SCHEMAS["stat_updates"])
+    stream = table_stream(spark, args.updates, TABLE_SCHEMAS["stat_updates"], args.files_per_batch)
     if isinstance(job, RollbackWatch) and args.records:
         job.start_from(spark.read.parquet(args.records))
     if isinstance(job, StaleReadWatch):
@@ -102,8 +104,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the dashboard from a Parquet table of player records, or from a consumer's store."""
     if args.consumer:
-        records = _existing_consumer(spark, args).players.read_with_orders()
-        refresh_from_records(records, args.output, position=FIRST_ORDER)
+        refresh_from_store(_existing_job(spark, args.consumer, args.store).players, args.output)
     else:
         refresh_from_records(spark.read.parquet(args.store), args.output)
 
@@ -122,23 +123,46 @@ def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a consumer's records into MongoDB, at the address in spark.mongodb.write.connection.uri."""
-    upsert_documents(_existing_consumer(spark, args).result(), args.database, args.collection)
+    upsert_documents(_existing_job(spark, args.consumer, args.store).result(), args.database, args.collection)
+
+
+def result(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a streaming job's main table as plain Parquet, or show its first rows."""
+    _deliver(_existing_job(spark, args.job, args.store).result(), args.output)
+
+
+def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the record that a consumer has stored under exactly this name."""
+    records = _existing_job(spark, args.consumer, args.store).result()
+    find_player(records, args.player).show(truncate=False, vertical=True)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite each table of a stopped job as one part, and list the folders that are no longer needed."""
+    for store in _existing_job(spark, args.job, args.store).stores():
+        if isinstance(store, GrowingStore):
+            store.compact()
+        for folder in store.superseded():
+            print(folder)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and write its result or show the first rows."""
-    result = QUERIES[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(QUERIES[args.name](spark, args.tables), args.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
-        result.show(truncate=40)
+        rows.show(truncate=40)
 
 
-def _existing_consumer(spark: SparkSession, args: argparse.Namespace) -> GuardedConsumer | ZeroSafeConsumer:
+def _existing_job(spark: SparkSession, name: str, store: str) -> StreamJob:
     """A store that is not there reads as empty, which would let a mistyped path blank a dashboard."""
-    if not Folder(spark, args.store).names():
-        raise SystemExit(f"there is no store at {args.store}")
-    return CONSUMERS[args.consumer](spark, args.store)
+    if not Folder(spark, store).names():
+        raise SystemExit(f"there is no store at {store}")
+    return JOBS[name](spark, store)
 
 
 def _instant(text: str) -> datetime:
@@ -169,9 +193,11 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(consume, "topic", "store", "checkpoint")
     command.add_argument("job", choices=TOPIC_JOBS)
     command.add_argument("--since", type=_instant, help="skip messages that arrived before this ISO time")
+    command.add_argument("--batch-limit", type=int, help="most files, or Kafka messages, in one batch")
     add(load_folder, "files", "store", "checkpoint").add_argument("--files-per-batch", type=int)
     command = add(watch, "updates", "store", "checkpoint")
     command.add_argument("job", choices=UPDATE_JOBS)
+    command.add_argument("--files-per-batch", type=int)
     command.add_argument("--records", help="for rollbacks: Parquet table of player records to start from")
     command.add_argument("--lookups", help="for stale-reads: folder in which Parquet files of lookups land")
     add(dashboard, "store", "output").add_argument("--consumer", choices=CONSUMERS, help="which one wrote the store")
@@ -181,6 +207,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("consumer", choices=CONSUMERS)
     command.add_argument("--database", required=True)
     command.add_argument("--collection", required=True)
+    command = add(result, "store")
+    command.add_argument("job", choices=JOBS)
+    command.add_argument("--output", help=_PATH_HELP["output"])
+    command = add(lookup, "store")
+    command.add_argument("consumer", choices=CONSUMERS)
+    command.add_argument("player")
+    add(compact, "store").add_argument("job", choices=JOBS)
     command = add(query, "tables")
     command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     command.add_argument("--output", help=_PATH_HELP["output"])

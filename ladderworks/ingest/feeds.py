@@ -73,6 +73,11 @@ def sound(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull("fault")).drop("fault", "line_text")
 
 
+def faulty(rows: DataFrame) -> DataFrame:
+    """The other parsed rows: where they stand, what is wrong with them and their text."""
+    return rows.where(F.isnotnull("fault")).select("file_id", "line_no", "fault", "line_text")
+
+
 def player_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The sound rows that name a player."""
     return sound(parse_rows(lines, files)).where(F.isnotnull("player"))

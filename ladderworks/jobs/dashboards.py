@@ -1,5 +1,6 @@
 """Refreshing dashboards. All panels of a refresh come from one state of the input and are replaced together."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame
@@ -7,12 +8,17 @@ from pyspark.sql import DataFrame
 from ladderworks.analytics import dashboard
 from ladderworks.ingest import reports
 from ladderworks.operators.columns import available
+from ladderworks.operators.latest import FIRST_ORDER
 from ladderworks.session import cached
-from ladderworks.sources.stores import SnapshotStore
+from ladderworks.sources.stores import KeyedStore, SnapshotStore
 
+log = logging.getLogger(__name__)
 
-def _publish(panels: dict[str, DataFrame], output: str) -> SnapshotStore:
-    store = SnapshotStore(panels["kpis"].sparkSession, output)
+
+def _publish(rows: DataFrame, panels: dict[str, DataFrame], output: str) -> SnapshotStore:
+    # Counting fills the cache. The panels are written side by side, and each would otherwise start to fill it.
+    log.info("refreshing %d tables in %s from %d rows", len(panels), output, rows.count())
+    store = SnapshotStore(rows.sparkSession, output)
     store.replace(panels, uuid.uuid4().hex)
     return store
 
@@ -21,7 +27,12 @@ def refresh_from_records(records: DataFrame, output: str, position: str = "doc_i
     """Write the KPI row and all panels for player records. Metrics that the records lack are derived."""
     players = dashboard.with_panel_metrics(records)
     with cached(players.select(position, *available(players, reports.KNOWN_COLUMNS))) as players:
-        return _publish({"kpis": dashboard.kpis(players), **dashboard.panels(players, position)}, output)
+        return _publish(players, {"kpis": dashboard.kpis(players), **dashboard.panels(players, position)}, output)
+
+
+def refresh_from_store(players: KeyedStore, output: str) -> SnapshotStore:
+    """Write the KPI row and all panels for a consumer's players, who count as stored in the order they first came."""
+    return refresh_from_records(players.read_with_orders(), output, position=FIRST_ORDER)
 
 
 def refresh_from_reports(lines: DataFrame, output: str, listed: DataFrame | None = None) -> SnapshotStore:
@@ -33,4 +44,4 @@ def refresh_from_reports(lines: DataFrame, output: str, listed: DataFrame | None
         tables = {"kpis": dashboard.report_kpis(reports.layouts(lines), rows)}
         if listed is not None:
             tables["reports"] = listed
-        return _publish(tables | dashboard.panels(rows, "line_no", ["report_id"]), output)
+        return _publish(rows, tables | dashboard.panels(rows, "line_no", ["report_id"]), output)

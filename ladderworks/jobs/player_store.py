@@ -1,11 +1,11 @@
 """A store of player records that starts from existing ones and takes typed updates in batches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderworks.functions.numbers import sum_of
 from ladderworks.ingest.updates import named
-from ladderworks.operators.latest import FIRST_ORDER, LAST_ORDER
+from ladderworks.operators.latest import FIRST_ORDER, LAST_ORDER, replace_latest
 from ladderworks.schema import RECORD, RECORD_DDL, TABLE_SCHEMAS
 from ladderworks.session import run_together
 from ladderworks.sources.stores import MergeStore, ReplaceStore
@@ -58,14 +58,17 @@ class PlayerStore:
 def needed_updates(updates: DataFrame) -> DataFrame:
     """The updates from which both upsert meanings can still rebuild every record, and how many fields each supplies.
 
-    Those are each player's last update and the last to carry each field. They are found from ``seq`` alone, and
-    only then fetched.
+    Those are each player's last update and the last to carry each field. Of the updates that carry the same fields
+    only the last can be one. The map side finds those, and they are at most 1,024 however busy the player is.
     """
-    log = named(updates)
-    suppliers = F.array(*(F.max(F.when(F.isnotnull(name), F.col("seq"))) for name in STORED_FIELDS))
-    players = log.groupBy("player").agg(suppliers.alias("suppliers"), F.max("seq").alias("last_seq"))
-    kept = F.explode(F.array_union("suppliers", F.array("last_seq")))
-    needed = players.select("suppliers", kept.alias("seq")).select(
-        "seq", (F.size("suppliers") - F.size(F.array_remove("suppliers", F.col("seq")))).alias("supplies")
+    seq, player = F.col("seq"), Window.partitionBy("player")
+    carried = sum_of(F.isnotnull(name).cast("int") * 2**bit for bit, name in enumerate(STORED_FIELDS))
+    log, columns = named(updates).withColumn("carried", carried), [*STORED_FIELDS, "received_at"]
+    candidates = replace_latest(log, ["player", "carried"], seq, columns).withColumnRenamed(LAST_ORDER, "seq")
+    suppliers = (F.max(F.when(F.isnotnull(name), seq)).over(player) for name in STORED_FIELDS)
+    supplies = sum_of(seq.eqNullSafe(supplier).cast("int") for supplier in suppliers)
+    return (
+        candidates.withColumns({"supplies": supplies, "is_last": seq == F.max(seq).over(player)})
+        .where((F.col("supplies") > 0) | F.col("is_last"))
+        .select("seq", "player", *columns, "supplies")
     )
-    return log.distinct().join(needed, "seq")

@@ -46,12 +46,11 @@ def publish_files(files: DataFrame, lines: DataFrame, topic: Topic, report: str)
     """
     refused = feeds.refused_files(files, lines)
     with cached(feeds.parse_rows(lines, files)) as rows:
-        bad_rows = rows.where(F.isnotnull("fault")).select("file_id", "line_no", "fault", "line_text")
         records = feeds.with_clean_counters(with_send_times(feeds.sound(rows)))
         *reported, _ = run_together(
             files.sparkSession,
             lambda: write_table(refused, f"{report}/files"),
-            lambda: write_table(bad_rows, f"{report}/rows"),
+            lambda: write_table(feeds.faulty(rows), f"{report}/rows"),
             lambda: topic.publish(records, "player", encode_object(*MESSAGE_FIELDS, keep_nulls=True), feeds.FEED_ORDER),
         )
     log.info("files and rows that were not published are listed in %s", report)

@@ -10,7 +10,7 @@ can be folded in any pieces, in any order, and more than once. Both folds combin
 hot keys, and both work on streams. A null order ranks before all others.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,19 +25,8 @@ def stamp_rows(rows: DataFrame, order: Column) -> DataFrame:
     return rows.withColumns({FIRST_ORDER: order, LAST_ORDER: order})
 
 
-def _field_stamps(rows: DataFrame, order: Column, fields: Sequence[str]) -> dict[str, Column]:
-    columns, stamp = set(rows.columns), order.alias("order")
-
-    def entry(name: str) -> Column:
-        is_present = F.col(f"has_{name}") if f"has_{name}" in columns else F.isnotnull(name)
-        return F.when(is_present, F.struct(stamp, F.col(name).alias("value")))
-
-    return {FIRST_ORDER: order, LAST_ORDER: order} | {name: entry(name) for name in fields}
-
-
-def _fold_stamps(rows: DataFrame, keys: Sequence[str], stamps: Mapping[str, Column | str]) -> DataFrame:
-    folds = ((F.min if name == FIRST_ORDER else F.max)(stamp).alias(name) for name, stamp in stamps.items())
-    return rows.groupBy(*keys).agg(*folds)
+def _is_present(rows: DataFrame, field: str) -> Column:
+    return F.col(f"has_{field}") if f"has_{field}" in rows.columns else F.isnotnull(field)
 
 
 def stamp_fields(rows: DataFrame, order: Column, fields: Sequence[str]) -> DataFrame:
@@ -45,7 +34,9 @@ def stamp_fields(rows: DataFrame, order: Column, fields: Sequence[str]) -> DataF
 
     A field is present where it is not null or, if there is such a column, where ``has_<field>`` is true.
     """
-    return rows.withColumns(_field_stamps(rows, order, fields))
+    stamp = order.alias("order")
+    entries = {name: F.when(_is_present(rows, name), F.struct(stamp, F.col(name).alias("value"))) for name in fields}
+    return rows.withColumns({FIRST_ORDER: order, LAST_ORDER: order} | entries)
 
 
 def fold_rows(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +51,8 @@ def fold_rows(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str], su
 
 def fold_fields(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row per key, with the last present entry of each field."""
-    return _fold_stamps(stamped, keys, {name: name for name in (FIRST_ORDER, LAST_ORDER, *fields)})
+    lasts = (F.max(name).alias(name) for name in (LAST_ORDER, *fields))
+    return stamped.groupBy(*keys).agg(F.min(FIRST_ORDER).alias(FIRST_ORDER), *lasts)
 
 
 def unstamp_fields(stamped: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -70,9 +62,19 @@ def unstamp_fields(stamped: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def merge_latest(rows: DataFrame, keys: Sequence[str], order: Column, fields: Sequence[str]) -> DataFrame:
-    """Per key, the last present value of each field."""
-    # Stamping inside the aggregate keeps the rows narrow while they are sorted.
-    return unstamp_fields(_fold_stamps(rows, keys, _field_stamps(rows, order, fields)), fields)
+    """Per key, the last present value of each field by a non-null order, with the columns of ``unstamp_fields``.
+
+    Orders and values are kept apart here, so numeric fields in a numeric order are merged by hashing, without a sort.
+    """
+    orders = {name: F.when(_is_present(rows, name), order) for name in fields}
+    merged = rows.groupBy(*keys).agg(
+        F.min(order).alias(FIRST_ORDER),
+        F.max(order).alias(LAST_ORDER),
+        *(F.max_by(name, at).alias(name) for name, at in orders.items()),
+        *(F.max(at).alias(f"_{name}_order") for name, at in orders.items()),
+    )
+    field_orders = F.struct(*(F.col(f"_{name}_order").alias(name) for name in fields))
+    return merged.select(*keys, FIRST_ORDER, LAST_ORDER, *fields, field_orders.alias(FIELD_ORDERS))
 
 
 def replace_latest(

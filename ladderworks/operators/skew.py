@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from ladderworks.session import task_count
 
 SMALL_TABLE_SETTING = "spark.ladderworks.smallTableRows"
-SMALL_TABLE_ROWS = 500_000
+SMALL_TABLE_ROWS = 200_000
 SHARES_PER_TASK = 8
 SAMPLES_PER_SHARE = 24
 MAX_SHARES = 20_000
 _ROWS_PER_ROW_GROUP = 100_000
+_MIN_ROWS_PER_TASK = 5_000
 _SALT = "_salt"
 
 
@@ -31,10 +32,15 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def spread_if_small(table: DataFrame) -> DataFrame:
-    """A table for costly work per row. A small one has too few row groups to occupy the cores, and is dealt out."""
+def spread_if_small(table: DataFrame, total: int | None = None) -> DataFrame:
+    """A table for costly work per row. A small one has too few row groups to occupy the cores, and is dealt out.
+
+    Pass ``total`` if the row count is known.
+    """
+    total = table.count() if total is None else total
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.count() < cores * _ROWS_PER_ROW_GROUP else table
+    tasks = min(total // _MIN_ROWS_PER_TASK, cores)
+    return table.repartition(tasks) if tasks > 1 and total < cores * _ROWS_PER_ROW_GROUP else table
 
 
 def draw_sample(rows: DataFrame, size: int, total: int) -> list[tuple]:
@@ -82,3 +88,16 @@ def salted_join(
     spread = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column) -> DataFrame:
+    """Put aggregates of each group, or of the whole frame, beside its rows. Keys must not be null.
+
+    A window would send a hot group to one task. This spreads it as ``salted_join`` does.
+    """
+    grouped = rows.groupBy(*keys).agg(F.struct(*(value.alias(name) for name, value in totals.items())).alias("_totals"))
+    if keys:
+        joined = salted_join(rows, grouped, keys, spread_by=spread_by)
+    else:
+        joined = rows.withColumn("_totals", grouped.scalar())
+    return joined.select(*rows.columns, "_totals.*")

@@ -8,7 +8,7 @@ from ladderworks.jobs.dashboards import refresh_from_reports
 from ladderworks.jobs.end_to_end import files_to_tiers
 from ladderworks.jobs.publishing import publish_files
 from ladderworks.operators.skew import salted_join
-from ladderworks.schema import FIELDS
+from ladderworks.schema import FIELDS, RECORD
 from ladderworks.session import work_folder
 from ladderworks.sources.tables import read_table
 from ladderworks.sources.topics import FolderTopic
@@ -20,12 +20,28 @@ def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "feed_files"), read_table(spark, data_dir, "feed_lines")
 
 
+def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.read_rows(read_table(spark, data_dir, "report_lines"))
+
+
 def feed_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound rows of all ten-column stats files, as text columns named by position."""
     rows = feeds.parse_rows(read_table(spark, data_dir, "feed_lines"))
     return feeds.sound(rows).select("file_id", "line_no", *FIELDS)
 
 
+def feed_counters_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound rows of all listed stats files with their counters as numbers: NaN if empty, 0 if junk."""
+    files, lines = _feed(spark, data_dir)
+    rows = feeds.sound(feeds.parse_rows(lines, files))
+    return feeds.with_clean_counters(rows).select("file_id", "line_no", "player", *RECORD)
+
+
+def feed_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ten-column stats files that cannot be published, with their fault, for the sender to repair."""
+    return feeds.faulty(feeds.parse_rows(read_table(spark, data_dir, "feed_lines")))
+
+
 def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed file is missing, of the wrong width, empty, has bad rows or repeats an earlier file."""
     return feeds.validate_files(*_feed(spark, data_dir))
@@ -70,12 +86,27 @@ def dashboard_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every uploaded report, read by header name."""
-    return reports.read_rows(read_table(spark, data_dir, "report_lines")).drop("layout")
+    return _report_rows(spark, data_dir).drop("layout")
 
 
 def report_kd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each uploaded report in thirty equal-width bins of K/D."""
-    return dashboard.kd_histogram(reports.read_rows(read_table(spark, data_dir, "report_lines")), ["report_id"])
+    return dashboard.kd_histogram(_report_rows(spark, data_dir), ["report_id"])
+
+
+def report_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of each uploaded report's scatter charts."""
+    return dashboard.scatter_points(_report_rows(spark, data_dir), ["report_id", "line_no"])
+
+
+def report_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five of each uploaded report by those of the three leaderboard metrics that it has."""
+    return dashboard.leaderboards(_report_rows(spark, data_dir), "line_no", ["report_id"])
+
+
+def report_tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean metrics per tier of each uploaded report that has a tier and a K/D column."""
+    return dashboard.tier_panel(_report_rows(spark, data_dir), ["report_id"])
 
 
 def report_player_table(spark: SparkSession, data_dir: str) -> DataFrame:

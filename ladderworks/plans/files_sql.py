@@ -1,9 +1,18 @@
 """What the queries in ``files`` return, in DuckDB SQL."""
 
-from ladderworks.plans.shared_sql import COUNTERS, DISPLAY_COLUMNS, GUARDED_COLUMNS, RECORD, each, read_number
+from ladderworks.plans.shared_sql import (
+    COUNTERS,
+    DISPLAY_COLUMNS,
+    GUARDED_COLUMNS,
+    RECORD,
+    each,
+    read_number,
+    rounded_mean,
+)
 
 _FIELDS = "player assists damage_received headshots tier traded kills matches deaths damage".split()
 _RATIOS = ("kd_ratio", "headshot_percentage", "damage_per_kill")
+_BOARDS = ("kd_ratio", "headshot_percentage", "impact_score")
 _DISPLAYED = ("player", *_RATIOS, "impact_score", "tier", "kills", "deaths")
 _KNOWN = (*_DISPLAYED, "headshots", "assists")
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -55,6 +64,15 @@ REPORT_ROWS = f"""{_split_lines("report_lines")},
 
 FEED_CSV_SCAN = f"WITH {FEED_ROWS} SELECT * FROM feed_rows"
 
+FEED_COUNTERS_CLEAN = f"WITH {FEED_RECORDS} SELECT file_id, line_no, player, {each('@', RECORD)} FROM records"
+
+FEED_REJECTED_ROWS = f"""
+    WITH {_split_lines("feed_lines")}
+    SELECT file_id, line_no, if(is_broken, 'unclosed_quote', 'too_many_cells') AS fault, line_text
+    FROM lines
+    WHERE line_no > 0 AND (is_broken OR len(cells) > 10)
+      AND file_id IN (SELECT file_id FROM lines WHERE line_no = 0 AND len(cells) = 10)"""
+
 FEED_FILE_VALIDATION = f"""
     WITH {_split_lines("feed_lines")},
     contents AS (
@@ -138,6 +156,28 @@ REPORT_KD_HISTOGRAM = f"""
            count(*) FILTER (if(span = 0, 1, least((value - low) * 30 // span + 1, 30)) = bin_no) AS players
     FROM bins JOIN scaled USING (report_id) GROUP BY 1, 2, 3, 4"""
 
+REPORT_SCATTER_POINTS = f"""
+    WITH {REPORT_ROWS}
+    SELECT report_id, line_no, chart, player, x, kd_ratio, tier, kills
+    FROM (SELECT *, 'accuracy' AS chart, headshot_percentage AS x FROM report_rows
+          UNION ALL
+          SELECT *, 'damage', damage_per_kill FROM report_rows)
+    WHERE x IS NOT NULL AND kd_ratio IS NOT NULL"""
+
+REPORT_LEADERBOARDS = f"""
+    WITH {REPORT_ROWS},
+    entries AS ({each("SELECT *, '@' AS board, @ AS score FROM report_rows", _BOARDS, " UNION ALL ")})
+    SELECT report_id, board,
+           row_number() OVER (PARTITION BY report_id, board ORDER BY score DESC NULLS LAST, line_no)::INT AS place,
+           player, score
+    FROM entries JOIN headers USING (report_id) WHERE list_contains(names, board) QUALIFY place <= 5"""
+
+REPORT_TIER_COMPARISON = f"""
+    WITH {REPORT_ROWS}
+    SELECT report_id, tier, count(*) AS players, {each(f"{rounded_mean('@')} AS @", _RATIOS)}
+    FROM report_rows JOIN headers USING (report_id)
+    WHERE tier IS NOT NULL AND 'kd_ratio' IN names GROUP BY report_id, tier"""
+
 REPORT_PLAYER_TABLE = f"""
     WITH {REPORT_ROWS}
     SELECT report_id, row_number() OVER (PARTITION BY report_id ORDER BY line_no)::INT AS row_no, {DISPLAY_COLUMNS}

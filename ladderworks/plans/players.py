@@ -40,6 +40,16 @@ def player_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.player_table(_players(spark, data_dir), "doc_id")
 
 
+def format_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record as the player table would show it, for paging through it or exporting it."""
+    return dashboard.display_rows(_players(spark, data_dir), "doc_id")
+
+
+def store_tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored players of each tier and their mean metrics, before any update."""
+    return dashboard.compare_tiers(_players(spark, data_dir))
+
+
 def top_kd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five players with the highest K/D."""
     return dashboard.leaderboard(_players(spark, data_dir), "kd_ratio", "doc_id")

@@ -1,8 +1,9 @@
 """What the exact queries in ``players`` return, in DuckDB SQL."""
 
-from ladderworks.plans.shared_sql import COUNTERS, DISPLAY_COLUMNS, PLAYERS, RECORD, each
+from ladderworks.plans.shared_sql import COUNTERS, DISPLAY_COLUMNS, PLAYERS, RECORD, each, rounded_mean
 
 _BOARDS = ("kd_ratio", "headshot_percentage", "impact_score")
+_COMPARED = ("kd_ratio", "headshot_percentage", "damage_per_kill")
 
 POINTS = f"""{PLAYERS},
     points AS (
@@ -37,6 +38,13 @@ PLAYER_TABLE = f"""
     WITH {PLAYERS}
     SELECT row_number() OVER (ORDER BY doc_id)::INT AS row_no, {DISPLAY_COLUMNS} FROM players QUALIFY row_no <= 20"""
 
+FORMAT_METRICS = f"WITH {PLAYERS} SELECT doc_id, {DISPLAY_COLUMNS} FROM players"
+
+STORE_TIER_COMPARISON = f"""
+    WITH {PLAYERS}
+    SELECT tier, count(*) AS players, {each(f"{rounded_mean('@')} AS @", _COMPARED)}
+    FROM players WHERE tier IS NOT NULL GROUP BY tier"""
+
 KD_HISTOGRAM = f"""
     WITH {PLAYERS},
     scaled AS (SELECT round(kd_ratio * 100)::HUGEINT AS value FROM players WHERE kd_ratio IS NOT NULL),

@@ -40,6 +40,13 @@ def round_half_up(value: str) -> str:
     return f"if(abs({value}) < 1e15, round(({value})::VARCHAR::DECIMAL(38, 20), 2)::VARCHAR::DOUBLE, {value})"
 
 
+def rounded_mean(value: str) -> str:
+    """Aggregate: the mean to two decimals, ties to even. It is taken over whole hundredths if all values are."""
+    whole = f"round({value} * 100)"
+    mean = f"if(bool_and({whole} / 100 = {value}), sum({whole}) / count({value}), avg({value}) * 100)"
+    return f"round_even({mean}, 0) / 100"
+
+
 def guarded(metric: str) -> str:
     """A metric that is null if an input is null or zero."""
     inputs, formula = _FORMULAS[metric]

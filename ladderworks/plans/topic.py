@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ladderworks.analytics import topic_audits
 from ladderworks.ingest import messages
 from ladderworks.ingest.messages import POSITION
+from ladderworks.jobs.dashboards import refresh_from_store
 from ladderworks.operators.skew import spread_if_small
 from ladderworks.schema import COUNTERS
 from ladderworks.session import work_folder
@@ -67,6 +68,14 @@ def guarded_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_topic(GuardedConsumer(spark, folder), _topic(spark, data_dir), folder)
 
 
+def topic_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic through the guarded consumer, write every panel from its store and return the KPI row."""
+    folder = work_folder(spark, "live-dashboard")
+    consumer = GuardedConsumer(spark, f"{folder}/store")
+    backfill_topic(consumer, _topic(spark, data_dir), folder)
+    return refresh_from_store(consumer.players, f"{folder}/panels").read("kpis")
+
+
 def zero_safe_stream_job(spark: SparkSession, data_dir: str, subscribed_at: datetime = SUBSCRIBED_AT) -> DataFrame:
     """Stream what follows the subscription through the zero-safe consumer, with broker time as its clock."""
     folder = work_folder(spark, "zero-safe-consumer")

@@ -100,6 +100,13 @@ GUARDED_CONSUMER_JOB = f"""
            {each("arg_max(@, position) AS @", (*COUNTERS, *METRICS))}
     FROM derived GROUP BY player"""
 
+TOPIC_TO_DASHBOARD_JOB = f"""
+    SELECT count(*) AS total_players, avg(kd_ratio) FILTER (isfinite(kd_ratio)) AS avg_kd,
+           avg(headshot_percentage) FILTER (isfinite(headshot_percentage)) AS avg_headshot,
+           max(kd_ratio) FILTER (isfinite(kd_ratio)) AS top_kd,
+           count(*) FILTER (isfinite(kd_ratio) AND kd_ratio > 1) AS positive_kd
+    FROM ({GUARDED_CONSUMER_JOB})"""
+
 ZERO_SAFE_STREAM_JOB = f"""
     WITH {MESSAGES}
     SELECT player, kills, deaths, assists, headshots, damage, damage_received, tier, matches, traded,

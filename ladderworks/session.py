@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 _SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark clears the checkpoints of an iteration once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a streaming job generates more classes than the default cache holds.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ladderworks.operators.skew import draw_sample
+from ladderworks.operators.skew import draw_sample, spread_if_small
 from ladderworks.session import streaming_session, task_count
 from ladderworks.sources.files import Folder
 from ladderworks.sources.tables import table_stream
@@ -50,8 +50,8 @@ def cut_in_pieces(rows: DataFrame, order: str, pieces: int | None = None) -> lis
 class Replay:
     """A table that lands in a new folder in the pieces of ``cut_in_pieces``.
 
-    All pieces are written out of sight in one pass, without a shuffle. Landing one is a rename, so that a stream
-    sees either all of it or nothing.
+    All pieces are written out of sight in one pass. Landing one is a rename, so that a stream sees either
+    all of it or nothing.
     """
 
     def __init__(self, rows: DataFrame, order: str, folder: str, pieces: int | None = None):
@@ -64,8 +64,8 @@ class Replay:
         piece_no = F.coalesce(*(F.when(in_piece, number) for number, in_piece in enumerate(filters)))
         # A piece lands as enough files to occupy the cluster, even if it came from a single one.
         rows_per_file = max(total // (self.pieces * task_count(rows.sparkSession)) + 1, _MIN_ROWS_PER_FILE)
-        writer = rows.withColumn("piece_no", piece_no).write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy("piece_no").parquet(self._folder / _WAITING)
+        writer = spread_if_small(rows, total).withColumn("piece_no", piece_no).write.partitionBy("piece_no")
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(self._folder / _WAITING)
 
     def stream(self) -> DataFrame:
         """The rows as they land."""
@@ -77,21 +77,33 @@ class Replay:
             self._folder.rename(waiting, f"piece-{piece_no}")
 
 
+def _land(tables: Sequence[Replay], piece_no: int) -> None:
+    for table in tables:
+        table.land(piece_no)
+
+
+def _drain(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        # The first wait can be ended by a look at the folder that began before the piece landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
 def replay(tables: Sequence[Replay], *starts: Callable[[], StreamingQuery]) -> None:
     """Land the tables piece by piece, each once the queries have processed the one before.
 
-    The queries are stopped midway and resumed from their checkpoints. All tables need the same number of pieces.
+    The queries are stopped midway and resumed from their checkpoints, and a piece lands while they are down. All
+    tables need the same number of pieces.
     """
     (pieces,) = {table.pieces for table in tables}
-    for half in (range(pieces // 2), range(pieces // 2, pieces)):
+    for first, *others in filter(None, (range(pieces // 2), range(pieces // 2, pieces))):
+        _land(tables, first)
         with ExitStack() as running:
             queries = []
             for start in starts:
                 queries.append(start())
                 running.callback(queries[-1].stop)
-            for piece_no in half:
-                for table in tables:
-                    table.land(piece_no)
-                # A first wait can be ended by a look at the folder that began before the piece landed.
-                for query in queries * 2:
-                    query.processAllAvailable()
+            _drain(queries)
+            for piece_no in others:
+                _land(tables, piece_no)
+                _drain(queries)

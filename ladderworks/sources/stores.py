@@ -41,7 +41,9 @@ class _Part(NamedTuple):
         return self.number - self.covers_from + 1
 
 
-class _Store:
+class Store:
+    """A folder of parts."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -92,7 +94,7 @@ class _Store:
         return [self._folder / part.name for part in self._parts() if part.number < newest and part not in current]
 
 
-class SnapshotStore(_Store):
+class SnapshotStore(Store):
     """A set of named tables that are replaced together. Readers get the last complete refresh, never a mixture."""
 
     def replace(self, tables: Mapping[str, DataFrame], batch: str) -> None:
@@ -115,7 +117,7 @@ class SnapshotStore(_Store):
         return reader.parquet(*(self._folder / f"{part.name}/{name}" for part in self._current()))
 
 
-class _GrowingStore(_Store):
+class GrowingStore(Store):
     """A table that grows by a part per batch.
 
     Whenever ``fan_in`` parts of about the same width have piled up, they are compacted into one. A row is thus
@@ -155,7 +157,7 @@ class _GrowingStore(_Store):
             self._compact(parts)
 
 
-class AppendStore(_GrowingStore):
+class AppendStore(GrowingStore):
     """A table to which every batch adds its rows exactly once."""
 
     def append(self, rows: DataFrame, batch: str) -> None:
@@ -167,7 +169,7 @@ class AppendStore(_GrowingStore):
         return self._scan(self._current())
 
 
-class KeyedStore(_GrowingStore, ABC):
+class KeyedStore(GrowingStore, ABC):
     """A table with one row per key. An upsert writes only the keys that it touches, and reading folds the parts."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], order_type: str = "bigint"):

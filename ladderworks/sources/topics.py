@@ -6,7 +6,7 @@ Both deliver ``topic, partition_no, log_offset, broker_time, message_key, payloa
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,9 +155,13 @@ class KafkaTopic:
         )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://<servers>/<name>``, or else the topic folder at that path."""
+def open_topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
+    """The topic at ``kafka://<servers>/<name>?<connector options>``, or else the topic folder at that path.
+
+    ``batch_limit`` is the most that one batch of a stream takes: messages from Kafka, or files from a folder.
+    """
     parts = urlsplit(address)
-    if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
-    return FolderTopic(spark, address)
+    if parts.scheme != "kafka":
+        return FolderTopic(spark, address, files_per_batch=batch_limit)
+    limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
+    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), **(dict(parse_qsl(parts.query)) | limit))

@@ -23,20 +23,16 @@ ZERO_SAFE_RECORD = (
 )
 
 
-class Quarantine:
+class Quarantine(ReplaceStore):
     """Rejected messages with their untouched bytes and the reason, each message once."""
 
     def __init__(self, spark: SparkSession, path: str):
         columns = "partition_no bigint, log_offset bigint, broker_time timestamp, reason string, payload binary"
-        self._store = ReplaceStore(spark, path, columns, POSITION)
+        super().__init__(spark, path, columns, POSITION)
 
     def add(self, decoded: DataFrame, batch: str) -> None:
         """Set aside the rejected ones among a batch of decoded messages."""
-        self._store.put(messages.rejected(decoded).select(*self._store.columns).distinct(), batch)
-
-    def read(self) -> DataFrame:
-        """The rejected messages."""
-        return self._store.read()
+        self.put(messages.rejected(decoded).select(*self.columns).distinct(), batch)
 
 
 def _payload_if_rejected() -> Column:

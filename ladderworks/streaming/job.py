@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderworks.session import cached
+from ladderworks.sources.stores import Store
 from ladderworks.sources.topics import Topic
 
 DEFAULT_INTERVAL = "10 seconds"
@@ -45,6 +46,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def stores(self) -> list[Store]:
+        """The stores that the job writes to, for their upkeep."""
+        return [value for value in vars(self).values() if isinstance(value, Store)]
+
     def start(self, stream: DataFrame, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start or resume the job. Without an ``interval`` it ends when it has processed what is there now."""
         query_id: Future[str] = Future()

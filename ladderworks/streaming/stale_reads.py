@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ladderworks.functions.times import period_no, shifted
 from ladderworks.ingest.updates import named
 from ladderworks.operators.columns import stacked
+from ladderworks.operators.skew import salted_join
 from ladderworks.operators.time_ranges import TimeRanges
 from ladderworks.operators.timeline import Timeline, following, sum_from_here
 from ladderworks.session import cached, run_together
@@ -73,7 +74,8 @@ class StaleReadWatch(StreamJob):
         period = period_no("at", self._within)
         watched = lookups.select("player", F.explode(F.array(period, period + 1)).alias("period")).distinct()
         updates = events.where(~F.col("is_lookup")).withColumn("period", period)
-        return lookups.unionByName(updates.join(watched, ["player", "period"], "left_semi").drop("period")).distinct()
+        near = salted_join(updates.distinct(), watched, ["player", "period"], spread_by=["id"], sample_from=updates)
+        return lookups.distinct().unionByName(near.drop("period"))
 
     def _marks(self, events: DataFrame) -> DataFrame:
         lands = F.col("at")

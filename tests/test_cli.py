@@ -2,10 +2,12 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 
 from ladderworks.cli import main
+from ladderworks.plans.catalog import QUERIES
 from ladderworks.schema import FIELDS
 from ladderworks.sources.stores import SnapshotStore
 from ladderworks.streaming.alerts import RollbackWatch
@@ -52,6 +54,22 @@ def test_from_files_and_a_hand_written_message_to_the_dashboard(spark, tmp_path,
     assert_same_rows(records, [("cy", 10.0), ("ana", 2.0), ("bo", 12.0)])
 
 
+def test_looking_after_a_store(spark, tmp_path, run, capsys):
+    for kills in (10, 30):
+        run("send --topic @topic", json.dumps({"player": "ana", "kills": kills, "deaths": 4}))
+    run("consume guarded --topic @topic --store @store --checkpoint @checkpoint --batch-limit 1 --once")
+    parts = set((tmp_path / "store" / "players").iterdir())
+    assert len(parts) == 2
+
+    run("compact guarded --store @store")
+    listed = set(map(Path, capsys.readouterr().out.splitlines()))
+    assert parts <= listed and all(folder.exists() for folder in listed)
+    run("result guarded --store @store --output @players")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/players").select("player", "kd_ratio"), [("ana", 7.5)])
+    run("lookup guarded ana --store @store")
+    assert "kd_ratio|7.5" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_mistyped_store_does_not_blank_the_dashboard(tmp_path, run):
     with pytest.raises(SystemExit, match="no store"):
         run("dashboard --consumer guarded --store @nowhere --output @panels")
@@ -101,3 +119,8 @@ def test_watching_updates_from_stored_records(spark, tmp_path, run):
 def test_a_query_by_name(spark, tmp_path, run, awkward_dir):
     run("query top_kd --output @result --tables", awkward_dir)
     assert spark.read.parquet(f"{tmp_path}/result").count() == 5
+
+
+def test_every_query_is_documented_by_its_own_summary():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listing] == []

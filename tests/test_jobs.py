@@ -4,7 +4,11 @@ import json
 import math
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from ladderworks.analytics import dashboard, lookups
+from ladderworks.ingest.ladder import MAX_TIERS, on_ladder, tiers_by_rank
 from ladderworks.jobs.dashboards import refresh_from_records, refresh_from_reports
 from ladderworks.jobs.end_to_end import files_to_tiers
 from ladderworks.jobs.player_store import PlayerStore, needed_updates
@@ -15,7 +19,7 @@ from ladderworks.plans.updates import updates_republish
 from ladderworks.schema import COUNTERS, FIELDS, MESSAGE_FIELDS
 from ladderworks.sources.tables import read_table
 from ladderworks.sources.topics import FolderTopic
-from tests.support import assert_same_rows, at, frame, physical_plan, run_sql, same_value, tuples
+from tests.support import assert_same_rows, at, frame, physical_plan, run_sql, same_value, settings_of, tuples
 
 HEADER = ",".join(FIELDS)
 
@@ -73,6 +77,7 @@ def test_updates_without_a_player_are_set_aside(spark, tmp_path):
 
 def test_compacting_the_log_again_changes_nothing(spark, awkward_dir):
     once = needed_updates(read_table(spark, awkward_dir, "stat_updates"))
+    assert physical_plan(once).count("FileScan") == 1
     assert_same_rows(needed_updates(once.drop("supplies")), once)
 
 
@@ -129,3 +134,12 @@ def test_panels_of_a_frame_with_few_columns(spark):
 def test_filters_and_projections_reach_the_scan(spark, awkward_dir):
     assert "EqualTo(tier,Jasper 2)" in physical_plan(players_in_tier(spark, awkward_dir))
     assert "struct<player:string,kills:double,deaths:double,doc_id:bigint>" in physical_plan(top_kd(spark, awkward_dir))
+
+
+def test_the_ladder_is_broadcast_or_collected_only_while_it_is_small(spark, awkward_dir):
+    stored, ladder = (read_table(spark, awkward_dir, name) for name in ("player_stats", "tier_ladder"))
+    assert "BroadcastHashJoin" in physical_plan(on_ladder(stored, ladder, "left"))
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        assert "BroadcastHashJoin" not in physical_plan(on_ladder(stored, ladder, "left"))
+    with pytest.raises(ValueError, match="at most"):
+        tiers_by_rank(spark.range(MAX_TIERS + 1).select(F.col("id").alias("tier_rank")))

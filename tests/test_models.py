@@ -14,10 +14,19 @@ from ladderworks.plans import fitted
 from ladderworks.plans.players_sql import POINTS
 from ladderworks.plans.shared_sql import COUNTERS, UPDATES, day, finite
 from ladderworks.sources.tables import read_table
-from tests.awkward_tables import LADDER
+from tests.awkward_tables import LADDER, write_tables
+from tests.population import population
 from tests.support import assert_same_rows, at, frame, run_sql, tuples
 
 
+@pytest.fixture(scope="module", params=["sample", "built"])
+def training_dir(request, tmp_path_factory) -> str:
+    """Tables with enough players to train on: the sample ones, and a population with known relations and odd rows."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    return write_tables(tmp_path_factory.mktemp("population"), **population())
+
+
 def established(data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
     """The players with usable statistics, by name, and their standardized rates."""
     sql = f"FROM player_stats LEFT JOIN tier_ladder USING (tier) WHERE {finite(*COUNTERS)} AND matches >= 10"
@@ -154,25 +163,25 @@ def test_trend_lines_through_hard_charts(spark):
     assert_best_lines(fit_huber_lines(points), pd.DataFrame(rows, columns=points.columns))
 
 
-def test_leagues_are_predicted_as_well_as_by_least_squares(spark, sample_dir):
-    players, features = established(sample_dir)
-    found = by_player(fitted.league_classifier(spark, sample_dir), players)
+def test_leagues_are_predicted_as_well_as_by_least_squares(spark, training_dir):
+    players, features = established(training_dir)
+    found = by_player(fitted.league_classifier(spark, training_dir), players)
     is_ranked, held_out = players["league"].notna().to_numpy(), found["held_out"].to_numpy()
     assert found["league"].equals(players["league"]) and found["predicted_league"].notna().all()
     assert 0.15 <= held_out[is_ranked].mean() <= 0.25 and not held_out[~is_ranked].any()
     design, trains = np.column_stack([features, np.ones(len(features))]), is_ranked & ~held_out
     ranks = design @ np.linalg.lstsq(design[trains], players["tier_rank"][trains])[0]
-    ladder = run_sql("FROM tier_ladder", sample_dir).to_pandas()
+    ladder = run_sql("FROM tier_ladder", training_dir).to_pandas()
     yardstick = ladder["league"].to_numpy()[np.abs(ranks[:, None] - ladder["tier_rank"].to_numpy()).argmin(axis=1)]
     hits, yardstick_hits = (guess == found["league"] for guess in (found["predicted_league"], yardstick))
     assert hits[held_out].mean() >= yardstick_hits[held_out].mean() - 0.01
 
 
-def test_headshots_are_estimated_better_than_by_tier_alone(spark, sample_dir):
+def test_headshots_are_estimated_better_than_by_tier_alone(spark, training_dir):
     sql = f"""SELECT player, tier, if(isfinite(headshots), headshots / kills * 100, NULL) AS known FROM player_stats
               WHERE {finite("kills", "matches")} AND kills > 0 AND matches >= 10"""
-    players = run_sql(sql, sample_dir).to_pandas().set_index("player")
-    found = by_player(fitted.missing_headshots_estimate(spark, sample_dir), players)
+    players = run_sql(sql, training_dir).to_pandas().set_index("player")
+    found = by_player(fitted.missing_headshots_estimate(spark, training_dir), players)
     assert found["known_percentage"].equals(players["known"]) and np.isfinite(found["estimated_percentage"]).all()
     assert 0.15 <= found["held_out"].sum() / players["known"].count() <= 0.25
     training = players[~found["held_out"]]
@@ -186,15 +195,15 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
-def test_dropouts_are_ranked_as_well_as_by_active_days(spark, sample_dir):
+def test_dropouts_are_ranked_as_well_as_by_active_days(spark, training_dir):
     sql = f"""
         WITH {UPDATES},
         marked AS (SELECT *, received_at <= max(received_at) OVER () - INTERVAL 168 HOUR AS is_early FROM updates)
         SELECT player, count(DISTINCT {day("received_at")}) FILTER (is_early) AS active_days,
                bool_and(is_early) AS dropped_out
         FROM marked GROUP BY player HAVING bool_or(is_early)"""
-    players = run_sql(sql, sample_dir).to_pandas().set_index("player")
-    found = by_player(fitted.player_dropout_forecast(spark, sample_dir), players)
+    players = run_sql(sql, training_dir).to_pandas().set_index("player")
+    found = by_player(fitted.player_dropout_forecast(spark, training_dir), players)
     assert found[players.columns].equals(players) and found["dropout_chance"].between(0, 1).all()
     assert 0.15 <= found["held_out"].mean() <= 0.25
     tested = found[found["held_out"]]

@@ -1,6 +1,7 @@
 """The distributed operators against brute force, with a third of the rows under one key."""
 
 import itertools
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -15,7 +16,7 @@ from ladderworks.operators.latest import merge_latest, replace_latest
 from ladderworks.operators.neighbours import nearest_neighbours
 from ladderworks.operators.pareto import top_fronts
 from ladderworks.operators.ranks import median, top_rows, value_counts, with_positions
-from ladderworks.operators.skew import SMALL_TABLE_SETTING, salted_join
+from ladderworks.operators.skew import SMALL_TABLE_SETTING, salted_join, with_group_totals
 from ladderworks.operators.time_ranges import MAX_RANGES, TimeRanges
 from ladderworks.operators.timeline import Timeline, following, highest_before, previous, sum_from_here, sum_so_far
 from tests.support import assert_same_rows, at, frame, physical_plan, settings_of
@@ -109,6 +110,20 @@ def test_merge_keeps_what_replace_wipes_out(spark):
         assert_same_rows(folded.select("tier", "kills", "first_order", "last_order"), [expected])
 
 
+def test_numbers_are_merged_without_a_sort(spark):
+    rows = frame(spark, "player string, seq bigint, kills double", [("a", 1, 5.0), ("a", 2, math.nan), ("a", 3, None)])
+    merged = merge_latest(rows, ["player"], F.col("seq"), ["kills"])
+    assert "Sort" not in physical_plan(merged)
+    assert_same_rows(merged.select("kills", "field_orders.kills", "last_order").toDF(*"abc"), [(math.nan, 2, 3)])
+
+
+def test_group_totals_spread_a_hot_group(spark):
+    with settings_of(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
+        sized = with_group_totals(skewed(spark, 9_000), ["key"], ["id"], size=F.count("*"))
+        assert_same_rows(sized.groupBy("size").count(), [(3_000, 3_000), (1, 6_000)])
+        assert largest_share(sized.where(F.col("size") > 0)) < 0.08
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = skewed(spark, 100)
     assert "TakeOrderedAndProject" in physical_plan(top_rows(rows, ["key", "id"], 3))

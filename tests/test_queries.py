@@ -30,6 +30,7 @@ SUMMING = {
     "scatter_density_grid",
     "stream_live_tier_kpis",
     "tier_population_forecast",
+    "topic_to_dashboard_job",
 }
 USING_PYTHON = {"leaderboard_pareto_fronts", "player_name_variants", "similar_players"}
 FOLDERS = ("awkward_dir", "sample_dir", "empty_dir")
