@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ladderworks.functions.binding import let
 from ladderworks.operators.skew import SAMPLES_PER_SHARE, constant, hot_shares, sample_shares
 
 _SLICE = "_slice"
@@ -78,9 +79,13 @@ def _count_at_or_below(cuts: list[tuple], position: Column) -> Column:
     """Binary search for a position in a sorted list of cuts."""
     table = constant(cuts, "array<array<bigint>>")
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= position, at + step).otherwise(at)
-    )
+
+    def search(sought: Column) -> Column:
+        return F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= sought, at + step).otherwise(at)
+        )
+
+    return let(position, search)
 
 
 class Timeline:
