@@ -133,8 +133,10 @@ def result(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the record that a consumer has stored under exactly this name."""
-    records = _existing_job(spark, args.consumer, args.store).result()
-    find_player(records, args.player).show(truncate=False, vertical=True)
+    consumer = _existing_job(spark, args.consumer, args.store)
+    find_player(consumer.players.read(), args.player).show(truncate=False, vertical=True)
+    if isinstance(consumer, GuardedConsumer):
+        find_player(consumer.extras.read(), args.player).select("field_name", "value_json").show(truncate=80)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:

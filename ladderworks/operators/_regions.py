@@ -23,15 +23,19 @@ class Regions:
         """Up to ``count`` regions that hold about equally many of the points."""
         if count < 2 or len(points) < 2:
             return cls(first_number)
-        lower_count = count // 2
         axis = int(points.std(axis=0).argmax())
-        middle = len(points) * lower_count // count
-        ordered = points[np.argpartition(points[:, axis], middle)]
+        values, middle = points[:, axis], len(points) * (count // 2) // count
+        if not len(raised := values[values > values.min()]):
+            return cls(first_number)
+        # Points that tie on the cut all lie above it, so each side gets regions for the points that it really has.
+        cut = max(np.partition(values, middle)[middle], raised.min())
+        is_lower = values < cut
+        lower_count = min(max(round(count * is_lower.mean()), 1), count - 1)
         halves = (
-            cls.dividing(ordered[:middle], lower_count, first_number),
-            cls.dividing(ordered[middle:], count - lower_count, first_number + lower_count),
+            cls.dividing(points[is_lower], lower_count, first_number),
+            cls.dividing(points[~is_lower], count - lower_count, first_number + lower_count),
         )
-        return cls(first_number, axis, float(ordered[middle, axis]), halves)
+        return cls(first_number, axis, float(cut), halves)
 
     def homes(self, points: np.ndarray, rows: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
         """Each region that holds some of the points, with their row numbers."""

@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> str:
@@ -18,7 +19,11 @@ class Folder:
         """The names of the folder's entries, sorted."""
         if not self.has(""):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._as_path(self.path)))
+        entries = self._files.listStatus(self._as_path(self.path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # The paths leave the JVM as one text. A call for each would slow down a store with every batch that it gains.
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def has(self, name: str) -> bool:
         """Whether something exists at a path relative to the folder."""

@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ladderworks.operators.skew import draw_sample, spread_if_small
 from ladderworks.session import streaming_session, task_count
 from ladderworks.sources.files import Folder
-from ladderworks.sources.tables import table_stream
+from ladderworks.sources.tables import ROWS_PER_TASK, table_stream
 
-MIN_PIECES = 3
 # A larger table is cut into more pieces, which bounds the size of a batch and of the state that it leaves.
-ROWS_PER_TASK = 2_000_000
+MIN_PIECES = 3
 # The interval of a job that is fed by a replay: each batch follows the last at once.
 NO_PAUSE = "0 seconds"
+_ALL_FILES = 2**31 - 1
 _SAMPLES_PER_PIECE = 200
 _MIN_ROWS_PER_FILE = 5_000
 # Readers pass over a folder whose name starts with an underscore.
@@ -50,8 +50,7 @@ def cut_in_pieces(rows: DataFrame, order: str, pieces: int | None = None) -> lis
 class Replay:
     """A table that lands in a new folder in the pieces of ``cut_in_pieces``.
 
-    All pieces are written out of sight in one pass. Landing one is a rename, so that a stream sees either
-    all of it or nothing.
+    All pieces are written out of sight in one pass. Landing one is a rename, so that a stream never sees half.
     """
 
     def __init__(self, rows: DataFrame, order: str, folder: str, pieces: int | None = None):
@@ -68,8 +67,8 @@ class Replay:
         writer.option("maxRecordsPerFile", rows_per_file).parquet(self._folder / _WAITING)
 
     def stream(self) -> DataFrame:
-        """The rows as they land."""
-        return table_stream(self.session, self._folder.path, self._schema)
+        """The rows as they land. The files of a piece are in no order, so a batch takes all of them."""
+        return table_stream(self.session, self._folder.path, self._schema, _ALL_FILES)
 
     def land(self, piece_no: int) -> None:
         """Bring one piece into view. A piece without rows has no folder."""

@@ -9,6 +9,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ladderworks.schema import TABLE_SCHEMAS
+from ladderworks.session import task_count
+
+# Unless told otherwise, a stream takes a backlog in batches of about this size for each task.
+BYTES_PER_TASK = 128 * 2**20
+ROWS_PER_TASK = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,10 +35,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for the files in a folder and those that land there later."""
+    """A reader for the files in a folder and those that land there later, oldest first. A file is never divided."""
     # By default Spark passes over a file that is a week older than the newest, as a copied one may well be.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", task_count(spark) * BYTES_PER_TASK)
 
 
 def table_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

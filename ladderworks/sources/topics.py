@@ -15,8 +15,9 @@ from ladderworks.functions.times import micros
 from ladderworks.operators.skew import constant
 from ladderworks.operators.timeline import Timeline, sum_so_far
 from ladderworks.schema import TABLE_SCHEMAS
+from ladderworks.session import task_count
 from ladderworks.sources.files import Folder
-from ladderworks.sources.tables import table_stream
+from ladderworks.sources.tables import ROWS_PER_TASK, table_stream
 
 _SCHEMA = TABLE_SCHEMAS["stat_messages"]
 _EPOCH = datetime.fromtimestamp(0, UTC)
@@ -132,6 +133,10 @@ class KafkaTopic:
     def _load(self, reader, **start: str) -> DataFrame:
         return self.from_connector(reader.format("kafka").load(subscribe=self._name, **self._options, **start))
 
+    def _stream(self, **start: str) -> DataFrame:
+        reader = self._spark.readStream.option("maxOffsetsPerTrigger", task_count(self._spark) * ROWS_PER_TASK)
+        return self._load(reader, **start)
+
     def publish(self, records: DataFrame, key: str, payload: Column, order: Sequence[str]) -> None:
         """Send messages, keyed so that those of one key share a partition."""
         self.to_connector(records, key, payload, order).write.format("kafka").save(topic=self._name, **self._options)
@@ -142,23 +147,20 @@ class KafkaTopic:
 
     def stream_all(self) -> DataFrame:
         """A stream that starts at the oldest retained message."""
-        return self._load(self._spark.readStream, startingOffsets="earliest")
+        return self._stream(startingOffsets="earliest")
 
     def stream_new(self, checkpoint: str, since: datetime | None = None) -> DataFrame:
         """A stream of new messages. The connector itself keeps the starting offsets in the checkpoint."""
         if since is None:
-            return self._load(self._spark.readStream, startingOffsets="latest")
-        return self._load(
-            self._spark.readStream,
-            startingTimestamp=str(micros(since - _EPOCH) // 1000),
-            startingOffsetsByTimestampStrategy="latest",
-        )
+            return self._stream(startingOffsets="latest")
+        millis = micros(since - _EPOCH) // 1000
+        return self._stream(startingTimestamp=str(millis), startingOffsetsByTimestampStrategy="latest")
 
 
 def open_topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
     """The topic at ``kafka://<servers>/<name>?<connector options>``, or else the topic folder at that path.
 
-    ``batch_limit`` is the most that one batch of a stream takes: messages from Kafka, or files from a folder.
+    ``batch_limit`` replaces the default size of a stream's batches: in messages for Kafka, in files for a folder.
     """
     parts = urlsplit(address)
     if parts.scheme != "kafka":

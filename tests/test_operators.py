@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ladderworks.operators._regions import Regions
 from ladderworks.operators.components import connected_components
 from ladderworks.operators.latest import merge_latest, replace_latest
 from ladderworks.operators.neighbours import nearest_neighbours
@@ -200,3 +201,11 @@ def test_nearest_neighbours_are_exact(spark, shape):
         expected += [(str(no), place, str(other), float(distances[other])) for place, other in enumerate(others, 1)]
     found = nearest_neighbours(rows.withColumn("name", F.col("id").cast("string")), ["x", "y", "z"], 5)
     assert_same_rows(found, expected, tolerance=1e-12)
+
+
+@pytest.mark.parametrize("tied_at", [0.0, 40.0, 100.0])
+def test_regions_stay_even_when_a_third_of_the_points_tie_on_the_widest_axis(tied_at):
+    points = np.random.default_rng(5).uniform(size=(60_000, 3)) * [100, 1, 1]
+    points[::3, 0] = tied_at
+    sizes = [len(rows) for _, rows in Regions.dividing(points[:6_000], 60).homes(points)]
+    assert sum(sizes) == len(points) and max(sizes) < 2_000

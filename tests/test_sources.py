@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.json_text import encode_object
 from ladderworks.session import shared_folder, streaming_session, work_folder
+from ladderworks.sources import tables
 from ladderworks.sources.csv_files import read_csv_files
 from ladderworks.sources.daily_log import DailyLog
+from ladderworks.sources.files import Folder
 from ladderworks.sources.replay import Replay, cut_in_pieces
 from ladderworks.sources.stores import AppendStore, MergeStore, ReplaceStore, SnapshotStore
 from ladderworks.sources.topics import FolderTopic, KafkaTopic, open_topic
+from ladderworks.streaming.job import batch_sizes
 from tests.support import assert_same_rows, at, data_files, frame, settings_of, tuples
 
 RECORD = "player string, tier string, kills bigint"
@@ -89,6 +92,25 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert (store.names(), store.read("first").count()) == (["first"], 3)
 
 
+def test_a_folder_lists_any_names_and_never_renames_onto_another(spark, tmp_path):
+    folder, names = Folder(spark, tmp_path), ["a b", "c,d", "e\nf", "g%20h", "\xe9"]
+    assert folder.names() == Folder(spark, tmp_path / "absent").names() == []
+    for name in names:
+        folder.mark(name)
+    with pytest.raises(OSError, match="cannot rename"):
+        folder.rename("a b", "c,d")
+    assert folder.names() == names
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 1)
+    spark.range(30, numPartitions=3).write.parquet(f"{tmp_path}/backlog")
+    writer = tables.table_stream(spark, f"{tmp_path}/backlog", "id bigint").writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert batch_sizes(query) == {0: 10, 1: 10, 2: 10}
+
+
 def test_daily_log_holds_each_row_once(spark, tmp_path):
     columns = "id bigint, at timestamp"
     log, rows = DailyLog(spark, tmp_path, columns, ["id"], "at"), [(1, at()), (2, at(hours=-1)), (3, at(days=9))]
