@@ -71,16 +71,12 @@ def correlations(stored: DataFrame, ladder: DataFrame) -> DataFrame:
     )
     values = points.select("group", "n", stacked({"axis": F.lit(axis), "value": F.col(axis)} for axis in "xy"))
     counts = values.groupBy("group", "axis", "value").agg(F.sum("n").alias("n"))
-    means = counts.groupBy("group", "axis").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"))
+    positions = with_positions(counts, ["group", "axis"], "value", value_sum=F.col("value") * F.col("n"))
     # Tied values share their mean rank. Values and ranks are both taken relative to the group's mean.
-    centred = (
-        with_positions(counts, ["group", "axis"], "value")
-        .join(means, ["group", "axis"])
-        .select(
-            F.struct("group", "axis", "value").alias("at"),
-            (F.col("value") - F.col("mean")).alias("deviation"),
-            (F.col("below") + (F.col("n") - F.col("total")) / 2).alias("rank"),
-        )
+    centred = positions.select(
+        F.struct("group", "axis", "value").alias("at"),
+        (F.col("value") - F.col("value_sum") / F.col("total")).alias("deviation"),
+        (F.col("below") + (F.col("n") - F.col("total")) / 2).alias("rank"),
     )
     for axis in "xy":
         at = F.struct("group", F.lit(axis).alias("axis"), F.col(axis).alias("value"))

@@ -24,12 +24,13 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
 
 
-def with_positions(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def with_positions(counts: DataFrame, keys: Sequence[str], value: str, **sums: Column) -> DataFrame:
     """To ``value_counts`` of a finite metric, add how many of the group lie ``below`` each value, and its ``total``.
 
     Values are grouped into bands by their square root. A range of r two-decimal values then has about √r bands
     of at most 2√r values each, however many rows there are and however they bunch up. Counts are accumulated
-    within each band and across the bands' totals. Null keys form a group.
+    within each band and across the bands' totals. Null keys form a group. Each of the named ``sums`` is added up over
+    the whole group on the way.
     """
     band = F.signum(value) * F.rint(F.sqrt(F.abs(value)) * 10) + 0.0
     banded = counts.withColumn("_band", F.struct(*keys, band.alias("no")))
@@ -37,15 +38,16 @@ def with_positions(counts: DataFrame, keys: Sequence[str], value: str) -> DataFr
     in_band = Window.partitionBy("_band").orderBy(value)
     bands = (
         banded.groupBy("_band")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), *(F.sum(term).alias(name) for name, term in sums.items()))
         .select(
             "_band",
             (F.sum("n").over(group.orderBy("_band.no")) - F.col("n")).alias("_in_lower_bands"),
             F.sum("n").over(group).alias("total"),
+            *(F.sum(name).over(group).alias(name) for name in sums),
         )
     )
     below = F.col("_in_lower_bands") + F.sum("n").over(in_band) - F.col("n")
-    return banded.join(bands, "_band").select(*counts.columns, below.alias("below"), "total")
+    return banded.join(bands, "_band").select(*counts.columns, below.alias("below"), "total", *sums)
 
 
 def median(value: str) -> Column:
