@@ -7,6 +7,7 @@ row would read those days in full.
 from datetime import timedelta
 from heapq import nlargest
 from itertools import accumulate, batched, chain
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,18 +32,27 @@ def _join_up(spans: list[tuple[int, int]]) -> list[tuple[int, ...]]:
 
 
 class TimeRanges:
-    """A few ranges that together hold every value of a non-null timestamp column."""
+    """A few ranges of time that together hold all the given spans of epoch microseconds, both ends included."""
 
-    def __init__(self, rows: DataFrame, time: str):
+    def __init__(self, spans: list[tuple[int, int]]):
+        self._ranges = _join_up(spans)
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> Self:
+        """Ranges that hold every value of a non-null timestamp column."""
         at, slot = F.unix_micros(time), F.pmod(period_no(time, _PERIOD), F.lit(_SLOTS))
         spans = rows.groupBy(slot).agg(F.min(at), F.max(at)).collect()
-        self._ranges = _join_up([(start, end) for _, start, end in spans])
+        return cls([(start, end) for _, start, end in spans])
 
     def cover(self, time: str, before: timedelta = timedelta(), after: timedelta = timedelta()) -> Column:
         """True where a timestamp column lies in one of the ranges, or at most so far before or after it."""
+        return self.overlap(time, time, before, after)
+
+    def overlap(self, first: str, last: str, before: timedelta, after: timedelta) -> Column:
+        """As ``cover``, for any part of the period between two timestamp columns."""
         tests = (
-            f"({time} >= timestamp_micros({start - micros(before)}L) "
-            f"AND {time} <= timestamp_micros({end + micros(after)}L))"
+            f"({last} >= timestamp_micros({start - micros(before)}L) "
+            f"AND {first} <= timestamp_micros({end + micros(after)}L))"
             for start, end in self._ranges
         )
         return F.expr(" OR ".join(tests) or "false")

@@ -31,6 +31,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STATE_ROWS_ON_HEAP = 500_000
+# Spark's default form of timestamps has no Parquet statistics, so a filter on time could never skip any stored rows.
+_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,7 +40,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("ladderworks").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.conf.getAll
-    for name, value in {"spark.sql.session.timeZone": "UTC", **_STATE_ON_DISK}.items():
+    for name, value in {"spark.sql.session.timeZone": "UTC", **_SKIPPABLE_TIMES, **_STATE_ON_DISK}.items():
         if name not in chosen:
             spark.conf.set(name, value)
     return spark
@@ -61,6 +63,7 @@ def streaming_session(spark: SparkSession, rows: int) -> SparkSession:
         # No job waits for its watermark to emit rows, so old state can as well be dropped with the next batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         **_SHARED_CLASSES,
+        **_SKIPPABLE_TIMES,
         **spark.conf.getAll,
         "spark.sql.shuffle.partitions": str(partitions),
     }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladderworks.functions.times import utc_day
+from ladderworks.operators.time_ranges import TimeRanges
 from ladderworks.sources.files import Folder
 
 
@@ -38,26 +39,21 @@ class DailyLog:
         """All rows, with their day."""
         return self._scan(self._day_folders())
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
+    def _unseen(self, rows: DataFrame) -> DataFrame:
         """One copy of each of ``rows`` that the log does not hold yet."""
         distinct, logged_days = rows.distinct(), set(self._day_folders())
         if not logged_days:
             return distinct
-        day = utc_day(self._time).cast("string").alias("day")
-        starts = rows.groupBy(day).agg(F.min(F.unix_micros(self._time)).alias("start")).collect()
-        overlap = {name: row.start for row in starts if (name := f"{self._day}={row.day}") in logged_days}
-        if not overlap:
+        folder, at = F.concat(F.lit(f"{self._day}="), utc_day(self._time).cast("string")), F.unix_micros(self._time)
+        days = rows.groupBy(folder).agg(F.min(at), F.max(at)).collect()
+        spans = {name: (start, end) for name, start, end in days if name in logged_days}
+        if not spans:
             return distinct
-        since = F.timestamp_micros(F.lit(min(overlap.values())))
-        logged = self._scan(list(overlap)).where(F.col(self._time) >= since)
+        logged = self._scan(list(spans)).where(TimeRanges(list(spans.values())).cover(self._time))
         return distinct.join(logged.select(*self._keys), self._keys, "left_anti")
 
-    def append(self, unseen: DataFrame) -> None:
-        """Write rows that ``unseen`` returned. No rows, no files."""
-        dated = unseen.select(*self._columns, utc_day(self._time).alias(self._day))
+    def add(self, rows: DataFrame) -> None:
+        """Write those of ``rows`` that the log does not hold yet. No new rows, no files."""
+        dated = self._unseen(rows.select(*self._columns)).select(*self._columns, utc_day(self._time).alias(self._day))
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         dated.hint("rebalance", self._day).write.mode("append").partitionBy(self._day).parquet(self._folder.path)
-
-    def add(self, rows: DataFrame) -> None:
-        """Write those of ``rows`` that the log does not hold yet."""
-        self.append(self.unseen(rows.select(*self._columns)))

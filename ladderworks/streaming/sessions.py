@@ -36,14 +36,14 @@ class PlaySessions(StreamJob):
             "player string, session_start timestamp, session_end timestamp, updates bigint, "
             f"opening {_READING}, closing {_READING}, is_absorbed boolean"
         )
-        self.sessions = ReplaceStore(spark, f"{store}/sessions", session, ["player", "session_start"])
+        self.sessions = ReplaceStore(spark, f"{store}/sessions", session, ["session_start", "player"])
         self._counted = AppendStore(spark, f"{store}/counted", "seq bigint, received_at timestamp", ["received_at"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return named(stream).where(F.isnotnull("sent_at")).select(*self.inputs)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        counted = self._counted.before(batch).read().where(TimeRanges(rows, "received_at").cover("received_at"))
+        counted = self._counted.before(batch).read().where(TimeRanges.of(rows, "received_at").cover("received_at"))
         with cached(rows.distinct().join(counted, "seq", "left_anti")) as unseen:
             changed = self._changed_sessions(self._sessions_near(rows, batch), self._stretches(unseen))
             run_together(
@@ -60,7 +60,9 @@ class PlaySessions(StreamJob):
         )
         overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
         is_near = (F.col("player") == F.col("sender")) & overlaps
-        near = self.sessions.before(batch).read(lambda versions: versions.join(spans, is_near, "left_semi"))
+        is_touched = TimeRanges.of(updates, "sent_at").overlap("session_start", "session_end", self._gap, self._gap)
+        stored = self.sessions.before(batch)
+        near = stored.read(lambda versions: versions.where(is_touched).join(spans, is_near, "left_semi"))
         return near.where(~F.col("is_absorbed")).drop("is_absorbed")
 
     def _stretches(self, updates: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class StaleReadWatch(StreamJob):
 
     def _events_that_matter(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
         """The lookups that a batch can affect, and the updates that arrived near one; each once."""
-        touched = TimeRanges(rows, "at")
+        touched = TimeRanges.of(rows, "at")
         events = rows.unionByName(earlier.where(touched.cover("at", self._within, self._within)))
         lookups = events.where(F.col("is_lookup") & touched.cover("at", before=self._within))
         period = period_no("at", self._within)

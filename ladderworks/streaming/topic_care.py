@@ -94,7 +94,7 @@ class TrafficLedger(TopicJob):
 
     def _recount(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
         return (
-            rows.unionByName(earlier.where(TimeRanges(rows, "batch_start").cover("batch_start")))
+            rows.unionByName(earlier.where(TimeRanges.of(rows, "batch_start").cover("batch_start")))
             .groupBy(*self._receipts.columns)
             .count()
             .groupBy("batch_start")

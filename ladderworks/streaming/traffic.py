@@ -113,7 +113,7 @@ class FloodWatch(StreamJob):
         )
 
     def _floods(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        touched = TimeRanges(rows, "received_at")
+        touched = TimeRanges.of(rows, "received_at")
         window = F.window("received_at", duration_text(FLOOD_WINDOW), duration_text(FLOOD_SLIDE))
         return (
             rows.unionByName(earlier.where(touched.cover("received_at", FLOOD_WINDOW, FLOOD_WINDOW)))

@@ -86,7 +86,7 @@ def test_hot_keys_are_split_only_beyond_a_small_table(spark, size, is_split):
 @pytest.mark.parametrize("days", [[], [0], [-30_000, 0, 0, 9], range(0, 30_000, 7)], ids=len)
 def test_time_ranges_cover_a_batch_and_skip_the_days_between(spark, days):
     batch = frame(spark, "at timestamp", [(at(days=day),) for day in days])
-    ranges, minute = TimeRanges(batch, "at"), timedelta(minutes=1)
+    ranges, minute = TimeRanges.of(batch, "at"), timedelta(minutes=1)
     assert_same_rows(batch.where(ranges.cover("at")), batch)
     assert str(ranges.cover("at")).count(" OR ") < MAX_RANGES
     if len(days) <= MAX_RANGES:
@@ -95,11 +95,15 @@ def test_time_ranges_cover_a_batch_and_skip_the_days_between(spark, days):
         assert_same_rows(covered, [row for row, offset in nearby.items() if -1 <= offset <= 2])
 
 
-def test_time_ranges_reach_the_scan(spark, tmp_path):
-    batch = frame(spark, "at timestamp", [(at(),), (at(days=9),)])
-    batch.write.parquet(f"{tmp_path}/log")
-    plan = physical_plan(spark.read.parquet(f"{tmp_path}/log").where(TimeRanges(batch, "at").cover("at")))
-    assert "PushedFilters: [Or(And(GreaterThanOrEqual(at," in plan
+def test_time_ranges_reach_the_scan_and_skip_the_files_between(spark, tmp_path):
+    days = frame(spark, "at timestamp", [(at(days=day),) for day in range(10)])
+    days.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/log")
+    touched = TimeRanges.of(frame(spark, "at timestamp", [(at(),), (at(days=9),)]), "at")
+    found = spark.read.parquet(f"{tmp_path}/log").where(touched.cover("at"))
+    assert len(found.collect()) == 2
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(at," in physical_plan(found)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
 
 
 def test_merge_keeps_what_replace_wipes_out(spark):
