@@ -38,6 +38,10 @@ class Folder:
         """Create an empty file at a path relative to the folder."""
         self._files.createNewFile(self._as_path(self / name))
 
+    def renames_at_once(self) -> bool:
+        """Whether a renamed folder is known to appear whole. An object store copies it file by file."""
+        return self._files.getUri().getScheme() in ("file", "hdfs")
+
     def rename(self, name: str, new_name: str) -> None:
         """Move something from one path relative to the folder to another, which must be free."""
         if self.has(new_name) or not self._files.rename(self._as_path(self / name), self._as_path(self / new_name)):

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from itertools import pairwise
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def cut_in_pieces(rows: DataFrame, order: str, pieces: int | None = None) -> lis
 class Replay:
     """A table that lands in a new folder in the pieces of ``cut_in_pieces``.
 
-    All pieces are written out of sight in one pass. Landing one is a rename, so that a stream never sees half.
+    All pieces are written out of sight in one pass, and landing one is a rename.
     """
 
     def __init__(self, rows: DataFrame, order: str, folder: str, pieces: int | None = None):
@@ -59,6 +59,7 @@ class Replay:
         self.pieces = len(filters)
         self.session = streaming_session(rows.sparkSession, total)
         self._folder = Folder(rows.sparkSession, folder)
+        self.lands_at_once = self._folder.renames_at_once()
         self._schema = rows.schema.toDDL()
         piece_no = F.coalesce(*(F.when(in_piece, number) for number, in_piece in enumerate(filters)))
         # A piece lands as enough files to occupy the cluster, even if it came from a single one.
@@ -91,11 +92,12 @@ def _drain(queries: Sequence[StreamingQuery]) -> None:
 def replay(tables: Sequence[Replay], *starts: Callable[[], StreamingQuery]) -> None:
     """Land the tables piece by piece, each once the queries have processed the one before.
 
-    The queries are stopped midway and resumed from their checkpoints, and a piece lands while they are down. All
-    tables need the same number of pieces.
+    The queries are stopped midway and resumed from their checkpoints, and a piece lands while they are down. Where
+    they could see half a piece, they are down while any piece lands. All tables need the same number of pieces.
     """
     (pieces,) = {table.pieces for table in tables}
-    for first, *others in filter(None, (range(pieces // 2), range(pieces // 2, pieces))):
+    pieces_per_run = -(-pieces // 2) if all(table.lands_at_once for table in tables) else 1
+    for first, *others in batched(range(pieces), pieces_per_run):
         _land(tables, first)
         with ExitStack() as running:
             queries = []

@@ -17,6 +17,7 @@ from ladderworks.sources.replay import cut_in_pieces
 from ladderworks.sources.tables import read_table, table_stream
 from ladderworks.sources.topics import FolderTopic
 from ladderworks.streaming.alerts import PersonalBests, RollbackWatch, SilenceWatch
+from ladderworks.streaming.backfill import backfill
 from ladderworks.streaming.consumers import GuardedConsumer, ZeroSafeConsumer
 from ladderworks.streaming.csv_folder import FeedLoader
 from ladderworks.streaming.live_boards import EventTimeSnapshot, LiveLeaderboard, LiveTierKpis
@@ -145,6 +146,29 @@ def test_a_retry_is_not_misled_by_what_the_failed_attempt_remembered(
     assert_same_rows(job.result(), run_sql(sql, awkward_dir))
 
 
+@pytest.mark.parametrize(("renames_at_once", "expected"), [(True, [0, 1, 0, 1]), (False, [0, 0, 0, 0])])
+def test_a_backfill_keeps_running_only_where_pieces_land_at_once(
+    spark, tmp_path, monkeypatch, renames_at_once, expected
+):
+    queries, running_at_landings = [], []
+
+    class Watched(PersonalBests):
+        def start(self, *args):
+            queries.append(super().start(*args))
+            return queries[-1]
+
+    def note_and_rename(folder: Folder, name: str, new_name: str, rename=Folder.rename) -> None:
+        running_at_landings.append(sum(query.isActive for query in queries))
+        rename(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "rename", note_and_rename)
+    monkeypatch.setattr(Folder, "renames_at_once", lambda folder: renames_at_once)
+    rising = frame(spark, "stat_updates", [{"seq": no, "player": "a", "kills": no, "deaths": 1} for no in range(1, 21)])
+    bests = backfill(Watched(spark, tmp_path), rising, "seq", str(tmp_path), pieces=4)
+    assert_same_rows(bests.select("seq"), [(seq,) for seq in range(2, 21)])
+    assert running_at_landings == expected
+
+
 def test_hourly_traffic_combines_copies_before_the_shuffle_and_forgets_old_hours(spark, tmp_path):
     job, schema = HourlyTraffic(spark, tmp_path), TABLE_SCHEMAS["stat_updates"]
     for seq, hour in enumerate([0, 0, 24, 48]):
