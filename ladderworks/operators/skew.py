@@ -3,9 +3,6 @@
 A table is thought of as equal *shares*, several for each task. A key is hot if it fills a share by itself. Hot keys
 are found in a sample whose size depends on the cluster and not on the data. The sample only decides how work
 is divided; results are the same whatever it holds.
-
-A table that one task can take whole has no hot keys, however its rows are spread. The session setting
-``spark.ladderworks.smallTableRows`` says up to how many rows that is so.
 """
 
 import json
@@ -17,13 +14,11 @@ from pyspark.sql import functions as F
 
 from ladderworks.session import task_count
 
-SMALL_TABLE_SETTING = "spark.ladderworks.smallTableRows"
-SMALL_TABLE_ROWS = 200_000
 SHARES_PER_TASK = 8
 SAMPLES_PER_SHARE = 24
 MAX_SHARES = 20_000
-_ROWS_PER_ROW_GROUP = 100_000
-_MIN_ROWS_PER_TASK = 5_000
+# At some 50 bytes for a row of ids in Spark's hash table, a broadcast of this many stays within 50 MB.
+MAX_BROADCAST_IDS = 1_000_000
 _SALT = "_salt"
 
 
@@ -32,17 +27,6 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def spread_if_small(table: DataFrame, total: int | None = None) -> DataFrame:
-    """A table for costly work per row. A small one has too few row groups to occupy the cores, and is dealt out.
-
-    Pass ``total`` if the row count is known.
-    """
-    total = table.count() if total is None else total
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = min(total // _MIN_ROWS_PER_TASK, cores)
-    return table.repartition(tasks) if tasks > 1 and total < cores * _ROWS_PER_ROW_GROUP else table
-
-
 def draw_sample(rows: DataFrame, size: int, total: int) -> list[tuple]:
     """About ``size`` random rows of the ``total``, or all if there are fewer."""
     if not total:
@@ -51,11 +35,9 @@ def draw_sample(rows: DataFrame, size: int, total: int) -> list[tuple]:
 
 
 def sample_shares(rows: DataFrame) -> list[tuple]:
-    """A sample in which every ``SAMPLES_PER_SHARE`` rows stand for one share of ``rows``; none of a small table."""
-    spark, total = rows.sparkSession, rows.count()
-    if total <= int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS))):
-        return []
-    return draw_sample(rows, SAMPLES_PER_SHARE * min(SHARES_PER_TASK * task_count(spark), MAX_SHARES), total)
+    """A sample in which every ``SAMPLES_PER_SHARE`` rows stand for one share of ``rows``."""
+    shares = min(SHARES_PER_TASK * task_count(rows.sparkSession), MAX_SHARES)
+    return draw_sample(rows, SAMPLES_PER_SHARE * shares, rows.count())
 
 
 def hot_shares(sample: Sequence[tuple]) -> dict[int, int]:

@@ -30,7 +30,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STATE_ROWS_ON_HEAP = 500_000
+_STATE_ROWS_PER_PARTITION = 500_000
 # Spark's default form of timestamps has no Parquet statistics, so a filter on time could never skip any stored rows.
 _SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -55,11 +55,12 @@ def streaming_session(spark: SparkSession, rows: int) -> SparkSession:
     """A session with the same settings, but with its streaming state fitted to a stream of so many rows.
 
     Spark never merges the partitions of a stateful stream, and each costs files in every batch. So there are no more
-    of them than the cores or the rows call for, and large ones go to disk unless a state store was chosen.
+    of them than the cores or the rows call for. They are kept on disk unless another state store was chosen.
     """
-    partitions = min(max(-(-rows // _STATE_ROWS_ON_HEAP), spark.sparkContext.defaultParallelism), task_count(spark))
+    needed = max(-(-rows // _STATE_ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
+    partitions = min(needed, task_count(spark))
     settings = {
-        **(_STATE_ON_DISK if rows > partitions * _STATE_ROWS_ON_HEAP else {}),
+        **_STATE_ON_DISK,
         # No job waits for its watermark to emit rows, so old state can as well be dropped with the next batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         **_SHARED_CLASSES,

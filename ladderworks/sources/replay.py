@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ladderworks.operators.skew import draw_sample, spread_if_small
+from ladderworks.operators.skew import draw_sample
 from ladderworks.session import streaming_session, task_count
 from ladderworks.sources.files import Folder
 from ladderworks.sources.tables import ROWS_PER_TASK, table_stream
@@ -64,7 +64,7 @@ class Replay:
         piece_no = F.coalesce(*(F.when(in_piece, number) for number, in_piece in enumerate(filters)))
         # A piece lands as enough files to occupy the cluster, even if it came from a single one.
         rows_per_file = max(total // (self.pieces * task_count(rows.sparkSession)) + 1, _MIN_ROWS_PER_FILE)
-        writer = spread_if_small(rows, total).withColumn("piece_no", piece_no).write.partitionBy("piece_no")
+        writer = rows.withColumn("piece_no", piece_no).write.partitionBy("piece_no")
         writer.option("maxRecordsPerFile", rows_per_file).parquet(self._folder / _WAITING)
 
     def stream(self) -> DataFrame:

@@ -4,7 +4,6 @@ import os
 
 import pytest
 
-from ladderworks.operators.skew import SMALL_TABLE_SETTING
 from ladderworks.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
 
@@ -17,8 +16,6 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Hot keys are split however small the table, as they would be in a large one.
-        SMALL_TABLE_SETTING: "0",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -17,7 +17,7 @@ from ladderworks.operators.latest import merge_latest, replace_latest
 from ladderworks.operators.neighbours import nearest_neighbours
 from ladderworks.operators.pareto import top_fronts
 from ladderworks.operators.ranks import median, top_rows, value_counts, with_positions
-from ladderworks.operators.skew import SMALL_TABLE_SETTING, salted_join, with_group_totals
+from ladderworks.operators.skew import salted_join, with_group_totals
 from ladderworks.operators.time_ranges import MAX_RANGES, TimeRanges
 from ladderworks.operators.timeline import Timeline, following, highest_before, previous, sum_from_here, sum_so_far
 from tests.support import assert_same_rows, at, frame, physical_plan, settings_of
@@ -73,14 +73,13 @@ def test_salted_join_equals_a_plain_join_and_spreads_a_hot_key(spark, how):
         assert largest_share(joined.where(F.coalesce("first", F.lit(0)) >= 0)) < 0.08
 
 
-@pytest.mark.parametrize(("size", "is_split"), [(1_000, False), (1_001, True)])
-def test_hot_keys_are_split_only_beyond_a_small_table(spark, size, is_split):
-    with settings_of(spark, {SMALL_TABLE_SETTING: "1000"}):
-        rows = skewed(spark, size)
-        joined = salted_join(rows, rows.select("key").distinct(), ["key"], spread_by=["id"])
-        counted = Timeline(rows, ["key"], ["id"]).scan(rows, no=sum_so_far(F.lit(1)))
-    assert ("_salt" in physical_plan(joined), "_slice" in physical_plan(counted)) == (is_split, is_split)
-    assert (joined.count(), counted.agg(F.max("no")).first()[0]) == (size, 334)
+@pytest.mark.parametrize("size", [300, 300_000])
+def test_hot_keys_are_split_at_every_size(spark, size):
+    rows = skewed(spark, size)
+    joined = salted_join(rows, rows.select("key").distinct(), ["key"], spread_by=["id"])
+    counted = Timeline(rows, ["key"], ["id"]).scan(rows, no=sum_so_far(F.lit(1)))
+    assert "_salt" in physical_plan(joined) and "_slice" in physical_plan(counted)
+    assert (joined.count(), counted.agg(F.max("no")).first()[0]) == (size, size // 3)
 
 
 @pytest.mark.parametrize("days", [[], [0], [-30_000, 0, 0, 9], range(0, 30_000, 7)], ids=len)
