@@ -32,6 +32,7 @@ from ladderworks.session import materialize
 THRESHOLD = 0.3
 _FAMILY_SHINGLE_WORDS = 5
 _MIN_ODDS_RATIO = 4.0
+_MIN_TESTABLE_TEXTS = 3
 # A vote weighs the cosine to this power. Every text also gets one vote for "clean", as if from a cosine of one half.
 _VOTE_POWER = 4
 _BENEFIT_OF_DOUBT = 0.5**_VOTE_POWER
@@ -127,7 +128,7 @@ def _choose_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     drawn = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = texts.join(F.broadcast(drawn.limit(max_examples)), "doc_id")
-    families = labelled.select("doc_id", "toxic", map_texts(texts.sparkSession, "text", _family, "long").alias("family"))
+    families = labelled.withColumn("family", map_texts(texts.sparkSession, "text", _family, "bigint"))
     chosen = materialize(families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family"))
     toxic, total = chosen.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     return texts.join(F.broadcast(chosen), "doc_id"), toxic, total
@@ -154,12 +155,14 @@ def _telling_terms(examples: DataFrame, toxic: int, total: int, max_terms: int)
         return sum(F.coalesce(n * F.log(F.try_divide(n, trials)), F.lit(0.0)) for n in (hits, trials - hits))
 
     terms = _document_counts(examples).groupBy("term")
-    terms = terms.agg(F.sum(F.col("n") * F.col("toxic")).alias("hits"), F.sum("n").alias("having"))
+    terms = materialize(terms.agg(F.sum(F.col("n") * F.col("toxic")).alias("hits"), F.sum("n").alias("having")))
     hits, having = F.col("hits"), F.col("having")
     gain = likelihood(hits, having) + likelihood(toxic - hits, total - having) - likelihood(F.lit(toxic), F.lit(total))
     rate = (toxic + 1) / (total + 2)
     shift = F.log((hits + rate) / (having - hits + 1 - rate)) - np.log(rate / (1 - rate))
-    telling = terms.where((gain > np.log(total + 1)) & (F.abs(shift) >= np.log(_MIN_ODDS_RATIO)))
+    # The more terms are tested, the more gain the luckiest has. The rarest cannot have much and do not count.
+    tested = terms.select(F.count_if(having >= _MIN_TESTABLE_TEXTS)).scalar()
+    telling = terms.where((gain > F.log(tested + total + 1)) & (F.abs(shift) >= np.log(_MIN_ODDS_RATIO)))
     return np.sort(telling.orderBy(gain.desc(), "term").limit(max_terms).select("term").toArrow()["term"].to_numpy())
 
 
@@ -212,7 +215,8 @@ def _calibrated(model: ToxicityModel, docs: DataFrame) -> ToxicityModel:
     counts = np.column_stack([total - toxic, toxic])
     rows, labels = np.nonzero(counts)
     cases = spark.createDataFrame(pa.table({"row": rows, "label": labels, "n": counts[rows, labels]}))
-    votes = cases.repartition(spark.sparkContext.defaultParallelism).withColumn("vote", F.round(vote("row", "label"), 3))
+    cases = cases.repartition(spark.sparkContext.defaultParallelism)
+    votes = cases.withColumn("vote", F.round(vote("row", "label"), 3))
     tally = votes.groupBy("vote", "label").agg(F.sum("n")).orderBy("vote", "label").toArrow()
     return replace(model, curve=platt_curve(*(column.to_numpy() for column in tally.columns)))
 
