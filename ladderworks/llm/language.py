@@ -26,6 +26,9 @@ from ladderworks.operators.ranks import top_rows
 
 UNDETERMINED = "und"
 _ONE_IN_FOR_CALIBRATION = 8
+# Addresses, keys and hashes say next to nothing about the language around them.
+_CODE = r"^\s*[!-~]*[0-9@_][!-~]*\s*$"
+_WEIGHT_OF_CODE = 0.01
 _SHARPNESS_CHOICES = (0.125, 0.25, 0.5, 1.0, 2.0)
 # With a single language there is no foreign text to measure, and it is taken to cost this many times the bits.
 _FOREIGN_COST_IF_UNKNOWN = 3.0
@@ -74,18 +77,20 @@ def _entropies(spark: SparkSession, models: dict[str, list[Level]], order: int)
         pieces = split_pieces(texts)
         grams = ngrams_of(pieces.distinct, order)
         owners = row_numbers(pieces.offsets)
+        weights = np.where(pc.match_substring_regex(pieces.distinct, _CODE), _WEIGHT_OF_CODE, 1.0)
 
         def per_text(per_gram: np.ndarray) -> np.ndarray:
-            per_piece = np.bincount(grams.pieces, per_gram[grams.numbers], len(pieces.distinct))
+            per_piece = np.bincount(grams.pieces, per_gram[grams.numbers], len(pieces.distinct)) * weights
             return np.bincount(owners, per_piece[pieces.numbers], len(texts))
 
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        symbols = per_text(np.ones(len(grams.distinct))).astype(np.int64) * has_letter
-        bits = np.array([per_text(costs) / np.maximum(symbols, 1) for costs in surprisal(shared.value, grams.distinct)])
+        symbols = per_text(np.ones(len(grams.distinct))).astype(float) * has_letter
+        divisors = np.maximum(symbols, _WEIGHT_OF_CODE)
+        bits = np.array([per_text(costs) / divisors for costs in surprisal(shared.value, grams.distinct)])
         lists = as_lists(bits.T.ravel(), np.arange(len(texts) + 1) * len(bits))
         return pa.StructArray.from_arrays([pa.array(symbols), lists], ["symbols", "bits"])
 
-    return map_texts(spark, "text", measure, "symbols bigint, bits array<double>")
+    return map_texts(spark, "text", measure, "symbols double, bits array<double>")
 
 
 def _confidence(measured: Column, bits: Column, sharpness: float) -> Column:
@@ -113,8 +118,8 @@ class LanguageIdentifier:
         """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, from each whole ``text`` alone.
 
         ``lang_pred`` is the language with the fewest bits per character, or the first by name on a tie, and ``score``
-        is its probability among the known ones. ``rejected`` says that even this language fits too badly. Case,
-        digits and punctuation play no part. Nothing is shuffled, so ``docs`` may be a stream.
+        is its probability among the known ones. ``rejected`` says that even this language fits too badly. Case and
+        punctuation play no part, and keys or addresses hardly any. Nothing is shuffled, so ``docs`` may be a stream.
 
         A text that is null or has no letter is ``und`` with score 0 and is rejected. If nothing was learnt, every
         other text is ``und`` too but is not rejected. Every row stays, repeated or not, and so does every column
