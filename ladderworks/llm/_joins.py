@@ -4,12 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderworks.operators.components import connected_components
-from ladderworks.operators.skew import with_group_totals
+from ladderworks.operators.skew import MAX_BROADCAST_IDS, with_group_totals
 from ladderworks.session import materialize
 
-# At some 50 bytes for a row of ids in Spark's hash table, a broadcast stays within 50 MB.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Count a stored frame of a few fixed-width columns, and mark it for broadcast if it is small enough."""
