@@ -112,7 +112,8 @@ def spanning_links(
     for query in sorted(np.flatnonzero(asks), key=lambda row: sizes[row] - shared[row]):
         unasked[query] = False
         needs = -(-percent * (sizes + sizes[query]) // (100 + percent))
-        rows = np.flatnonzero(unasked & (components != components[query]) & (needs <= np.minimum(shared, shared[query])))
+        shares_enough = needs <= np.minimum(shared, shared[query])
+        rows = np.flatnonzero(unasked & (components != components[query]) & shares_enough)
         if not len(rows):
             continue
         for row in divide_skip(lists[query], dict(zip(rows.tolist(), needs[rows].tolist()))):

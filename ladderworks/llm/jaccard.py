@@ -123,7 +123,8 @@ def _neighbourhoods(sets: DataFrame, percent: int, block_texts: int) -> DataFram
     Order all inverted lists by length. The first list that two similar texts share is followed, in each of them, by
     enough lists for the whole overlap. Each such list brings its text into the neighbourhood named after its first id.
     """
-    postings = sets.select("doc_id", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("key"))
+    size = F.size("shingles").cast("bigint").alias("size")
+    postings = sets.select("doc_id", size, F.explode("shingles").alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.min("doc_id").alias("hood")).where("length > 1")
     shared = salted_join(postings, lists, ["key"], spread_by=["doc_id"])
     shared = shared.groupBy("doc_id", "size", "length", "hood").agg(F.count("*").alias("n"))

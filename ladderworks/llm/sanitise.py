@@ -46,8 +46,8 @@ def _mentions(holders: DataFrame, reach: int) -> DataFrame:
 
         return F.transform("found", mention)
 
-    mentions = holders.select("row", F.xxhash64("text").alias("digest"), with_slices(F.col("text"), around).alias("all"))
-    return materialize(mentions.select("row", "digest", F.inline_outer("all")))
+    mentions = F.inline_outer(with_slices(F.col("text"), around))
+    return materialize(holders.withColumn("digest", F.xxhash64("text")).select("row", "digest", mentions))
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, threshold: float, min_support: int) -> DataFrame:

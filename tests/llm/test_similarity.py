@@ -83,7 +83,8 @@ def test_groups_equal_those_of_all_pairs(spark, related_texts, percent, width, b
 
 def test_a_tie_with_the_threshold_links_and_repeated_ids_count_once(spark):
     eight, nine, ten = (" ".join("abcdefghij"[:count]) for count in (8, 9, 10))
-    rows = [(1, eight), (1, eight), (2, nine), (3, f"z z {ten}"), (4, None), (5, None), (None, eight), (6, "p"), (6, "q")]
+    rows = [(1, eight), (1, eight), (2, nine), (3, f"z z {ten}")]
+    rows += [(4, None), (5, None), (None, eight), (6, "p"), (6, "q")]
     docs = frame(spark, "doc_id bigint, text string", rows)
     assert_same_rows(similar_groups(docs), [(1, 4, 1), (2, 5, 1), (3, 8, 3), (4, 0, 4), (5, 0, 5), (6, 1, 6)])
     assert_same_rows(drop_similar(docs.select("text", "doc_id")), [row[::-1] for row in rows if row[0] != 2])
