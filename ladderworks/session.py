@@ -97,7 +97,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting lineage in a way that survives lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    # Spark would otherwise keep the shuffle files behind it until the next garbage collection.
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return kept
 
 
 @contextmanager
