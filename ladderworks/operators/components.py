@@ -1,7 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -14,8 +13,8 @@ from ladderworks.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A task joins up this many Arrow batches of edges at a time.
-_BATCHES_PER_CHUNK = 100
+# A task joins up about this many edges at a time.
+EDGES_PER_CHUNK = 1_000_000
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -36,11 +35,11 @@ def _lowest_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
     return lowest
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, chunks: int, seed: int) -> DataFrame:
     """For every node, the one that drew the lowest lot among those that it reaches within a chunk of edges."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        if chunk := list(batches):
             ends = pa.concat_arrays([batch[end] for end in ("low", "high") for batch in chunk]).dictionary_encode()
             nodes = ends.dictionary
             hashes = pd.util.hash_array(nodes.to_numpy(zero_copy_only=False), categorize=False)
@@ -51,7 +50,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "lot": lots[chosen], "leader": nodes.take(chosen)})
 
     node_type = edges.dtypes[0][1]
-    choices = edges.mapInArrow(choose, f"node {node_type}, lot bigint, leader {node_type}")
+    choices = edges.repartition(chunks).mapInArrow(choose, f"node {node_type}, lot bigint, leader {node_type}")
     return materialize(choices.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
 
 
@@ -62,23 +61,23 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str, sa
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """``node, leader`` for each node of a two-column edge list that has a neighbour. A component shares one leader.
 
     Every step merges each node into a leader near it. That is expected to shrink any component by at least a
     constant factor, so even a long chain takes a logarithmic number of steps, each on a smaller graph. The
-    steps are then unwound from the last to the first.
+    last is the one whose edges make a single chunk. The steps are then unwound from the last to the first.
     """
     edges = _simple(edges)
     steps = []
-    while not steps or not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(steps))
+    while (chunks := edges.count() // edges_per_chunk + 1) > 1:
+        leaders = _leaders(edges, chunks, seed=len(steps))
         steps.append(leaders)
         merged = edges.withColumn("edge", F.xxhash64("low", "high"))
         for end in ("low", "high"):
             merged = _follow(merged, end, leaders, spread_by="edge", sample_from=edges)
         edges = _simple(merged.drop("edge"))
-    components = steps.pop()
+    components = _leaders(edges, chunks, seed=len(steps))
     for leaders in reversed(steps):
         components = materialize(_follow(leaders, "leader", components, spread_by="node", sample_from=leaders))
     return components
