@@ -35,6 +35,7 @@ from ladderworks.session import materialize
 BLOCK_TEXTS = 256
 _BLOCK_SHINGLES = 1_000_000
 _TEXT_BYTES_PER_BUCKET = 16 * 2**20
+_SHARED_KEY = 0
 _TALLIES = "doc_ids array<bigint>, sizes array<int>"
 
 
@@ -57,6 +58,20 @@ def _distinct_texts(texts: DataFrame, originals: DataFrame) -> DataFrame:
     return plain.unionByName(chosen.select("doc_id", "text").distinct())
 
 
+def _without_crowds(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Keep two postings of each shingle, which show it to be shared, so that a common one cannot flood its bucket.
+
+    The others are only to be counted. They go to a bucket of their own text's, under the key that means shared.
+    """
+    numbers, places = pa.array(hashes).dictionary_encode().indices.to_numpy(), np.arange(len(hashes))
+    first, last = np.empty((2, len(hashes)), np.int64)
+    first[numbers[::-1]], last[numbers] = places[::-1], places
+    surplus = np.flatnonzero((places != first[numbers]) & (places != last[numbers]))
+    spread = hashes.copy()
+    spread[surplus] = scramble(owners[surplus].view(np.uint64)) << 32 | _SHARED_KEY
+    return spread
+
+
 def _tally_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """For each text with words, its ``n_shingles`` and how many of them are certain to be its ``own`` alone.
 
@@ -71,8 +86,10 @@ def _tally_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             hashes, offsets = shingle_sets(chunk["text"], width)
+            owners = np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets))
+            hashes = _without_crowds(hashes, owners)
             bucket, order = bucket_order(hashes)
-            owners = np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets))[order]
+            owners = owners[order]
             runs, rows = run_offsets(bucket, owners), run_offsets(bucket)
             yield pa.record_batch(
                 {
@@ -90,7 +107,8 @@ def _tally_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         postings.sort()
         runs, keys = postings.view(np.int32).reshape(-1, 2).T
         differs = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-        own = np.bincount(runs[differs[:-1] & differs[1:]], minlength=len(ids)).astype(np.int32)
+        is_own = differs[:-1] & differs[1:] & (keys != _SHARED_KEY)
+        own = np.bincount(runs[is_own], minlength=len(ids)).astype(np.int32)
         home, order = bucket_order(scramble(ids.view(np.uint64)))
         rows = run_offsets(home)
         lists = {"doc_ids": ids, "sizes": sizes, "own": own}
