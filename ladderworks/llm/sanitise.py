@@ -101,7 +101,7 @@ def apply_edits(text: Column, edits: Column) -> Column:
     return with_slices(text, lambda cut: let(covered_before, lambda covered: rewrite(cut, covered)))
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.9, min_support: int = 3, reach: int = 120) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.9, min_support: int = 2, reach: int = 120) -> DataFrame:
     """Add ``spans``, the personal data in each whole ``text``, and ``sanitised``, the text with the spans replaced.
 
     A span has ``start, end, kind, replacement``. What ``personal_spans`` finds are the protected entities, and each
