@@ -43,6 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that give it away. Only ``text`` and ``n_chars`` of such documents change."""
+    # The row's own copy of the text would be stored and shuffled for nothing.
     apart = _sealed(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
     n_chars = F.when(F.size("spans") > 0, F.length("sanitised")).otherwise(F.col("row.n_chars"))
     masked = F.col("row").withField("text", F.col("sanitised")).withField("n_chars", n_chars)
