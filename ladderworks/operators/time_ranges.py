@@ -20,14 +20,14 @@ _PERIOD = timedelta(minutes=30)
 _SLOTS = 4_096
 
 
-def _join_up(spans: list[tuple[int, int]]) -> list[tuple[int, ...]]:
-    """At most ``MAX_RANGES`` ranges that cover the spans and leave out the widest gaps between them."""
+def join_up(spans: list[tuple[int, int]], max_ranges: int, min_gap: int) -> list[tuple[int, ...]]:
+    """At most ``max_ranges`` ascending ranges that cover the spans and leave out the widest gaps over ``min_gap``."""
     if not spans:
         return []
     starts, ends = zip(*sorted(spans))
     reached = list(accumulate(ends, max))
-    gaps = [(end, start) for end, start in zip(reached, starts[1:]) if start - end > micros(_PERIOD)]
-    widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    gaps = [(end, start) for end, start in zip(reached, starts[1:]) if start - end > min_gap]
+    widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     return list(batched([starts[0], *chain(*widest), reached[-1]], 2))
 
 
@@ -35,7 +35,7 @@ class TimeRanges:
     """A few ranges of time that together hold all the given spans of epoch microseconds, both ends included."""
 
     def __init__(self, spans: list[tuple[int, int]]):
-        self._ranges = _join_up(spans)
+        self._ranges = join_up(spans, MAX_RANGES, micros(_PERIOD))
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> Self:

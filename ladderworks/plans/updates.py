@@ -12,7 +12,7 @@ from ladderworks.jobs.publishing import publish_updates
 from ladderworks.operators import latest
 from ladderworks.schema import METRICS, RECORD
 from ladderworks.session import work_folder
-from ladderworks.sources.replay import cut_in_pieces
+from ladderworks.sources.replay import Replay
 from ladderworks.sources.stores import MergeStore, ReplaceStore
 from ladderworks.sources.tables import read_table, write_table
 from ladderworks.sources.topics import FolderTopic
@@ -64,11 +64,12 @@ def replace_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upserted(spark: SparkSession, data_dir: str, kind: type[MergeStore | ReplaceStore]) -> DataFrame:
     stored = read_table(spark, data_dir, "player_stats")
-    store = PlayerStore(spark, work_folder(spark, "player-store"), kind)
+    folder = work_folder(spark, "player-store")
+    store = PlayerStore(spark, folder, kind)
     store.load(stored)
-    batches = list(enumerate(cut_in_pieces(_updates(spark, data_dir), "seq")))
-    # The last batch is offered twice, as it would be after a lost acknowledgement.
-    for number, updates in [*batches, batches[-1]]:
+    batches = list(Replay(_updates(spark, data_dir), "seq", f"{folder}/batches").batches())
+    # The last batch is sent again under a new name, as it would be after a lost acknowledgement.
+    for number, updates in enumerate(batches + batches[-1:]):
         store.apply(updates, f"batch.{number}")
     return store.changes_since(stored)
 

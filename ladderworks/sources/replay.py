@@ -1,6 +1,6 @@
 """Feeding a stored table to a streaming job a piece at a time, for backfills and for trying a job on history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from itertools import batched, pairwise
 
@@ -34,7 +34,8 @@ def _cuts(rows: DataFrame, order: str, pieces: int | None, total: int) -> list[C
     return list(map(F.timestamp_micros, cuts)) if is_time else cuts
 
 
-def _piece_filters(rows: DataFrame, order: str, pieces: int | None, total: int) -> list[Column]:
+def piece_filters(rows: DataFrame, order: str, pieces: int | None, total: int) -> list[Column]:
+    """Consecutive ranges of a non-null integer or timestamp column, of about equal size. Each row is in just one."""
     position, cuts = F.col(order), _cuts(rows, order, pieces, total)
     if not cuts:
         return [F.lit(True)]
@@ -42,20 +43,15 @@ def _piece_filters(rows: DataFrame, order: str, pieces: int | None, total: int)
     return [position <= cuts[0], *between, position > cuts[-1]]
 
 
-def cut_in_pieces(rows: DataFrame, order: str, pieces: int | None = None) -> list[DataFrame]:
-    """Consecutive ranges of a non-null integer or timestamp column, of about equal size. Each row is in just one."""
-    return [rows.where(in_piece) for in_piece in _piece_filters(rows, order, pieces, rows.count())]
-
-
 class Replay:
-    """A table that lands in a new folder in the pieces of ``cut_in_pieces``.
+    """A table that lands in a new folder in the pieces of ``piece_filters``.
 
     All pieces are written out of sight in one pass, and landing one is a rename.
     """
 
     def __init__(self, rows: DataFrame, order: str, folder: str, pieces: int | None = None):
         total = rows.count()
-        filters = _piece_filters(rows, order, pieces, total)
+        filters = piece_filters(rows, order, pieces, total)
         self.pieces = len(filters)
         self.session = streaming_session(rows.sparkSession, total)
         self._folder = Folder(rows.sparkSession, folder)
@@ -71,6 +67,13 @@ class Replay:
         """The rows as they land. The files of a piece are in no order, so a batch takes all of them."""
         return table_stream(self.session, self._folder.path, self._schema, _ALL_FILES)
 
+    def batches(self) -> Iterator[DataFrame]:
+        """The pieces that have rows, for a batch job. Each is read from its own files."""
+        for piece_no in range(self.pieces):
+            self.land(piece_no)
+            if self._folder.has(landed := f"piece-{piece_no}"):
+                yield self.session.read.schema(self._schema).parquet(self._folder / landed)
+
     def land(self, piece_no: int) -> None:
         """Bring one piece into view. A piece without rows has no folder."""
         if self._folder.has(waiting := f"{_WAITING}/piece_no={piece_no}"):

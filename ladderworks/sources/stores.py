@@ -18,10 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladderworks.operators import latest
+from ladderworks.operators.skew import MAX_BROADCAST_IDS
+from ladderworks.operators.time_ranges import join_up
 from ladderworks.session import run_together
 from ladderworks.sources.files import Folder
 
 _COMPLETE = "_COMPLETE"
+# A page is the least that a Parquet reader can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 256}
+_KEY_HASH = "_key_hash"
+_MAX_HASH_RANGES = 128
+_HASH_BUCKET_BITS = 10
 _PART_NAME = re.compile(r"(\d{10})-(\d{10})-([\w.-]+)")
 
 
@@ -139,17 +146,24 @@ class GrowingStore(Store):
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(self._folder / part.name for part in parts))
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.select(self._schema.names).write.parquet(path)
+
+    def _in_reading_order(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged for a part that will be read many times."""
+        return rows.sortWithinPartitions(*self._sort_by)
+
     def _add_rows(self, batch: str, rows_of_part: Callable[[int], DataFrame]) -> None:
         if self._part_of(batch):
             return
         # Compacting first means that the parts which a retry of this batch reads are not yet superseded.
         while len(pile := self._current()[-self.fan_in :]) == self.fan_in and pile[0].width < 2 * pile[-1].width:
             self._compact(pile)
-        self._add_part(batch, lambda path, number: rows_of_part(number).select(self._schema.names).write.parquet(path))
+        self._add_part(batch, lambda path, number: self._save(rows_of_part(number), path))
 
     def _compact(self, parts: Sequence[_Part]) -> None:
-        rows = self._fold(self._scan(parts)).sortWithinPartitions(*self._sort_by)
-        self._add_part(f"compacted.{parts[-1].number}", lambda path, _: rows.write.parquet(path), parts[0].covers_from)
+        rows = self._in_reading_order(self._fold(self._scan(parts)))
+        self._add_part(f"compacted.{parts[-1].number}", lambda path, _: self._save(rows, path), parts[0].covers_from)
 
     def compact(self) -> None:
         """Rewrite the table as one part, sorted so that filters can skip row groups."""
@@ -169,6 +183,30 @@ class AppendStore(GrowingStore):
         return self._scan(self._current())
 
 
+class TallyStore(GrowingStore):
+    """How many rows there are (``n``) of each kind, as batches add and withdraw them.
+
+    Parts are sorted by the first column, so a filter on it reads little else.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, kinds: str):
+        super().__init__(spark, path, f"{kinds}, n bigint", StructType.fromDDL(kinds).names[:1])
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.columns[:-1]).agg(F.sum("n").alias("n")).where("n != 0")
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**_SMALL_PAGES).parquet(path)
+
+    def add(self, changes: DataFrame, batch: str) -> None:
+        """Apply a batch of rows with a positive or negative ``n``."""
+        self._add_rows(batch, lambda number: self._in_reading_order(self._fold(changes)))
+
+    def read(self) -> DataFrame:
+        """The kinds that have rows."""
+        return self._fold(self._scan(self._current()))
+
+
 class KeyedStore(GrowingStore, ABC):
     """A table with one row per key. An upsert writes only the keys that it touches, and reading folds the parts."""
 
@@ -196,10 +234,6 @@ class KeyedStore(GrowingStore, ABC):
         """Take in existing rows, one per key, which rank below every upsert. Only the first load has an effect."""
         self._add_rows("loaded", lambda number: self._stamp(rows, F.lit(None).cast(self._order_type)))
 
-    def read_versions(self) -> DataFrame:
-        """The rows of all parts, outdated ones included. Unlike ``read``, this needs no shuffle."""
-        return self._unstamp(self._scan(self._current())).select(*self.columns)
-
     def read_with_orders(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """As ``read``, with the ``first_order`` and ``last_order`` of each key's upserts."""
         parts = self._current()
@@ -214,10 +248,6 @@ class KeyedStore(GrowingStore, ABC):
         """
         return self.read_with_orders(narrow).select(*self.columns)
 
-    def read_touched(self, batch: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in a batch."""
-        return self.read(lambda versions: versions.join(batch.select(*self.keys).distinct(), self.keys, "left_semi"))
-
 
 class ReplaceStore(KeyedStore):
     """A keyed table in which the last row of a key replaces all its fields; ``summed`` columns add up instead."""
@@ -246,6 +276,50 @@ class ReplaceStore(KeyedStore):
         self._add_rows(batch, lambda number: self._stamp(rows, F.lit(number).cast(self._order_type)))
 
 
+def _in_ranges(ranges: Sequence[tuple[int, ...]]) -> str:
+    """SQL that looks for a key's hash in ascending ranges by bisection, in a form that Parquet can evaluate too."""
+    if len(ranges) < 2:
+        return "".join(f"{_KEY_HASH} >= {low}L AND {_KEY_HASH} <= {high}L" for low, high in ranges) or "false"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    cut = f"{upper[0][0]}L"
+    return f"({_KEY_HASH} < {cut} AND {_in_ranges(lower)} OR {_KEY_HASH} >= {cut} AND {_in_ranges(upper)})"
+
+
+class LookupStore(ReplaceStore):
+    """A ``ReplaceStore`` that is sorted by a hash of the key, for jobs that look up the keys of each batch."""
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self._spark.read.schema(StructType(list(self._schema)).add(_KEY_HASH, "long"))
+        return reader.parquet(*(self._folder / part.name for part in parts))
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        hashed = rows.select(*self._schema.names, F.xxhash64(*self.keys).alias(_KEY_HASH))
+        hashed.sortWithinPartitions(_KEY_HASH).write.options(**_SMALL_PAGES).parquet(path)
+
+    def _in_reading_order(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(F.xxhash64(*self.keys))
+
+    def read_touched(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in a batch.
+
+        For a hundred keys or so, only the pages that hold them are read, however large the table. A larger batch scans
+        more of it, but only the touched rows are shuffled unless the keys are too many to broadcast.
+        """
+        keys = batch.select(*self.keys).distinct().withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+        buckets = keys.groupBy(F.shiftright(_KEY_HASH, 64 - _HASH_BUCKET_BITS))
+        spans = buckets.agg(F.min(_KEY_HASH).alias("low"), F.max(_KEY_HASH).alias("high"), F.count("*").alias("n"))
+        spans = spans.collect()
+        ranges = join_up([(span.low, span.high) for span in spans], _MAX_HASH_RANGES, 2 ** (64 - _HASH_BUCKET_BITS))
+
+        def narrow(versions: DataFrame) -> DataFrame:
+            near = versions.where(_in_ranges(ranges))
+            if sum(span.n for span in spans) <= MAX_BROADCAST_IDS:
+                near = near.join(F.broadcast(keys.select(_KEY_HASH)), _KEY_HASH, "left_semi")
+            return near.join(keys, self.keys, "left_semi")
+
+        return self.read(narrow)
+
+
 class MergeStore(KeyedStore):
     """A keyed table in which each field keeps its last present value.
 

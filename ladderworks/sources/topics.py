@@ -3,6 +3,8 @@
 Both deliver ``topic, partition_no, log_offset, broker_time, message_key, payload``.
 """
 
+import uuid
+from collections import Counter
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Protocol
@@ -15,11 +17,13 @@ from ladderworks.functions.times import micros
 from ladderworks.operators.skew import constant
 from ladderworks.operators.timeline import Timeline, sum_so_far
 from ladderworks.schema import TABLE_SCHEMAS
-from ladderworks.session import task_count
+from ladderworks.session import materialize, task_count
 from ladderworks.sources.files import Folder
-from ladderworks.sources.tables import ROWS_PER_TASK, table_stream
+from ladderworks.sources.stores import SnapshotStore
+from ladderworks.sources.tables import ROWS_PER_TASK, small_table, table_stream
 
 _SCHEMA = TABLE_SCHEMAS["stat_messages"]
+_ENDS = "partition_no bigint, next_offset bigint"
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
@@ -65,26 +69,39 @@ class FolderTopic:
         self.path = self._folder.path
 
     def publish(self, records: DataFrame, key: str, payload: Column, order: Sequence[str]) -> None:
-        """Append messages, continuing each partition's offsets. The order columns are stored beside the payload."""
+        """Append messages, continuing each partition's offsets. The order columns are stored beside the payload.
+
+        Offsets are reserved before the messages are written, so a crash can leave a gap but never a repeat.
+        """
         partitions = _settled(self._folder, "partitions", self._partitions)
-        routed = records.withColumn("partition_no", F.pmod(_route(key, order), F.lit(partitions)))
+        partition_no = F.pmod(_route(key, order), F.lit(partitions)).alias("partition_no")
+        content = F.col(key).cast("binary").alias("message_key"), payload.alias("payload")
+        routed = materialize(records.select(partition_no, *content, *order))
+        first_offset = self._reserve_offsets(routed, partitions)
         numbered = Timeline(routed, ["partition_no"], order).scan(routed, _position=sum_so_far(F.lit(1)))
         messages = numbered.select(
             F.lit(self.path.rsplit("/", 1)[-1]).alias("topic"),
             "partition_no",
-            (self._last_offset(partitions) + F.col("_position")).alias("log_offset"),
+            (first_offset + F.col("_position") - 1).alias("log_offset"),
             F.current_timestamp().alias("broker_time"),
-            F.col(key).cast("binary").alias("message_key"),
-            payload.alias("payload"),
+            "message_key",
+            "payload",
             *order,
         )
         messages.write.mode("append").parquet(self.path)
 
-    def _last_offset(self, partitions: int) -> Column:
-        """The highest offset so far in a row's ``partition_no``, or -1."""
-        published = self.read().where(F.col("partition_no").between(0, partitions - 1))
-        ends = dict(published.groupBy("partition_no").max("log_offset").collect())
-        by_partition = constant([ends.get(number, -1) for number in range(partitions)], "array<bigint>")
+    def _reserve_offsets(self, routed: DataFrame, partitions: int) -> Column:
+        """Move each partition's end past its new messages. Returns the first new offset in a row's partition."""
+        ends = SnapshotStore(self._spark, self._folder / "_offsets")
+        if ends.names():
+            known = ends.read("ends", _ENDS)
+        else:
+            # Only before the first publication can there be messages that have no record.
+            known = self.read().groupBy("partition_no").agg(F.max("log_offset") + 1)
+        starts = Counter(dict(known.where(F.col("partition_no").between(0, partitions - 1)).collect()))
+        moved = starts + Counter(dict(routed.groupBy("partition_no").count().collect()))
+        ends.replace({"ends": small_table(self._spark, _ENDS, moved.items()).coalesce(1)}, uuid.uuid4().hex)
+        by_partition = constant([starts[number] for number in range(partitions)], "array<bigint>")
         return F.get(by_partition, F.col("partition_no").cast("int"))
 
     def read(self, beside: str | None = None) -> DataFrame:

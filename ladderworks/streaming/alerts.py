@@ -16,7 +16,7 @@ from ladderworks.functions.times import period_no, shifted
 from ladderworks.ingest.updates import arrival_order, named
 from ladderworks.operators.timeline import Timeline, highest_before
 from ladderworks.session import run_together
-from ladderworks.sources.stores import AppendStore, ReplaceStore
+from ladderworks.sources.stores import AppendStore, LookupStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob
 
 SILENCE = timedelta(hours=72)
@@ -43,7 +43,7 @@ class PersonalBests(StreamJob):
     def __init__(self, spark: SparkSession, store: str):
         score = "seq bigint, player string, kd_ratio double"
         self.announcements = AppendStore(spark, f"{store}/announcements", f"{score}, previous_best double", ["seq"])
-        self.bests = ReplaceStore(spark, f"{store}/bests", score, ["player"], order_type="double")
+        self.bests = LookupStore(spark, f"{store}/bests", score, ["player"], order_type="double")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return having_metrics(named(stream), "kd_ratio").select(*self.bests.columns)
@@ -75,7 +75,7 @@ class RollbackWatch(StreamJob):
         alert = "seq bigint, player string, matches double, previous_matches double, previous_seq bigint, cause string"
         self.alerts = AppendStore(spark, f"{store}/alerts", alert, ["seq"])
         reading = "player string, seq bigint, matches double, sent_at timestamp"
-        self._latest = ReplaceStore(spark, f"{store}/latest", reading, ["player"])
+        self._latest = LookupStore(spark, f"{store}/latest", reading, ["player"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Take stored records as the predecessors of their players' first updates. Doing so again changes nothing."""
@@ -120,32 +120,37 @@ class SilenceWatch(StreamJob):
         self._silence = silence
         alert = "last_seq bigint, player string, silent_since timestamp, returned_at timestamp"
         self.alerts = ReplaceStore(spark, f"{store}/alerts", alert, ["last_seq"])
-        self._latest = ReplaceStore(
+        self._latest = LookupStore(
             spark,
             f"{store}/latest",
             "player string, received_at timestamp, seq bigint",
             ["player"],
             order_type="struct<received_at: timestamp, seq: bigint>",
         )
+        # The same arrivals by time, to find whose deadline a batch passes, and the time that each batch reached.
+        self._by_time = AppendStore(spark, f"{store}/by_time", "received_at timestamp, player string", ["received_at"])
+        self._clock = ReplaceStore(spark, f"{store}/clock", "received_at timestamp", [], order_type="timestamp")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return named(stream).select(*self.inputs)
 
     def write(self, rows: DataFrame, batch: str) -> None:
+        last_arrivals = rows.groupBy("player").agg(F.max("received_at").alias("received_at"))
         run_together(
             rows.sparkSession,
             lambda: self._write_alerts(rows, batch),
             lambda: self._latest.upsert(rows, batch, arrival_order()),
+            lambda: self._by_time.append(last_arrivals.sortWithinPartitions("received_at"), batch),
+            lambda: self._clock.upsert(rows, batch, F.col("received_at")),
         )
 
     def _write_alerts(self, rows: DataFrame, batch: str) -> None:
         """Look at the players of the batch, and at those whose deadline it passes."""
-        latest = self._latest.before(batch)
-        known = latest.read_versions()
-        old_clock = _newest_arrival(known)
+        known = self._by_time.before(batch).read()
+        old_clock = _newest_arrival(self._clock.before(batch).read())
         clock = F.greatest(old_clock, _newest_arrival(rows))
         due = known.where(F.col("received_at").between(*(shifted(end, -self._silence) for end in (old_clock, clock))))
-        remembered = latest.read_touched(rows.unionByName(due))
+        remembered = self._latest.before(batch).read_touched(rows.select("player").union(due.select("player")))
         self.alerts.put(self._changed_alerts(remembered, rows, old_clock, clock), batch)
 
     def _changed_alerts(self, remembered: DataFrame, rows: DataFrame, old_clock: Column, clock: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from concurrent.futures import Future
 from datetime import datetime
 
@@ -40,7 +41,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Apply one condensed, cached batch to the job's tables. It is empty only if it is a complete result."""
+        """Apply one condensed, cached batch to the job's tables. It is never empty."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -50,31 +51,41 @@ class StreamJob(ABC):
         """The stores that the job writes to, for their upkeep."""
         return [value for value in vars(self).values() if isinstance(value, Store)]
 
-    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    def start(
+        self,
+        stream: DataFrame,
+        checkpoint: str,
+        interval: str | None = DEFAULT_INTERVAL,
+        before_batch: Callable[[StreamingQuery], object] | None = None,
+    ) -> StreamingQuery:
         """Start or resume the job. Without an ``interval`` it ends when it has processed what is there now."""
-        query_id: Future[str] = Future()
+        started: Future[StreamingQuery] = Future()
 
         def on_batch(rows: DataFrame, batch_no: int) -> None:
+            if before_batch:
+                before_batch(started.result())
             # Spark 4.1 cannot cache the output of a sorted streaming aggregate as it is, only a projection of it.
             with cached(self.condense(rows).withColumn("_batch_no", F.lit(batch_no))) as kept:
                 # Counting also makes a stateful batch commit its state when a retry has nothing left to write.
                 count = kept.count()
                 log.info("%s: batch %d has %d rows", type(self).__name__, batch_no, count)
-                if count or self.output_mode == "complete":
+                if count:
                     # Batch numbers start again with every checkpoint; the query's id tells checkpoints apart.
-                    self.write(kept.drop("_batch_no"), f"{query_id.result()}.{batch_no}")
+                    self.write(kept.drop("_batch_no"), f"{started.result().id}.{batch_no}")
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         query = timed.option("checkpointLocation", checkpoint).start()
-        query_id.set_result(query.id)
+        started.set_result(query)
         return query
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> dict[int, int]:
         """Process what has arrived since the checkpoint, and stop. Returns the input rows of each batch."""
-        query = self.start(stream, checkpoint, interval=None)
+        sizes: dict[int, int] = {}
+        # Spark remembers only its latest batches, so they are noted along the way.
+        query = self.start(stream, checkpoint, None, lambda running: sizes.update(batch_sizes(running)))
         query.awaitTermination()
-        return batch_sizes(query)
+        return sizes | batch_sizes(query)
 
 
 class TopicJob(StreamJob, ABC):

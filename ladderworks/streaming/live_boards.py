@@ -1,77 +1,120 @@
 """Current records and dashboard figures that follow the update stream.
 
-Each job is a streaming aggregate with one row of state per player. It picks by ``seq`` or by time, so neither
-redelivery nor order matters, and it combines on the map side, so neither does a flood from one player. The state
-never expires: an idle player must still be there to move up.
+Each job keeps one row per player. It picks by ``seq`` or by time, so neither redelivery nor order matters, and it
+combines on the map side, so neither does a flood from one player. The rows never expire: an idle player must still be
+there to move up.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.analytics.dashboard import BOARD_SIZE, kd_figures
-from ladderworks.functions.metrics import having_metrics, zero_safe
+from ladderworks.analytics.dashboard import BOARD_SIZE, POSITIVE_KD
+from ladderworks.functions.metrics import reportable, with_metrics, zero_safe
 from ladderworks.functions.numbers import is_finite, is_nonzero
 from ladderworks.ingest.updates import named
-from ladderworks.operators.latest import replace_latest
 from ladderworks.operators.ranks import top_rows
 from ladderworks.schema import RECORD, RECORD_DDL
-from ladderworks.sources.stores import ReplaceStore, SnapshotStore
+from ladderworks.session import cached, run_together
+from ladderworks.sources.stores import LookupStore, ReplaceStore, SnapshotStore, TallyStore
 from ladderworks.streaming.job import StreamJob
 
 
-class LiveTierKpis(StreamJob):
-    """The zero-safe K/D figures of every tier, over each player's latest whole update."""
+class _LiveBoard(StreamJob):
+    """Figures over all players that are kept current from the players of each batch alone.
+
+    ``condense`` folds rows into one per player, and must accept its own output.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, player_row: str):
+        self._players = LookupStore(spark, f"{store}/players", player_row, ["player"])
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        with cached(self._players.before(batch).read_touched(rows)) as before:
+            after = self.condense(rows.unionByName(before))
+            with cached(after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))) as changes:
+                self._players.put(changes.where("n = 1"), batch)
+                self._refresh(changes, batch)
+
+    @abstractmethod
+    def _refresh(self, changes: DataFrame, batch: str) -> None:
+        """Apply the touched players' new rows, with an ``n`` of 1, and withdraw their old ones, which have -1."""
+
+
+class LiveTierKpis(_LiveBoard):
+    """The zero-safe K/D figures of every tier, over each player's latest whole update.
+
+    They follow from the number of players with each tier and two-decimal K/D.
+    """
 
     inputs = ("seq", "player", "tier", "kills", "deaths")
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store, "player string, seq bigint, tier string, kd_ratio double")
+        self._counts = TallyStore(spark, f"{store}/counts", "tier string, kd_ratio double")
         self.figures = SnapshotStore(spark, f"{store}/figures")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        current = replace_latest(named(stream), ["player"], F.col("seq"), ["tier", "kills", "deaths"])
-        return current.select("tier", F.when(is_finite("kills", "deaths"), zero_safe("kd_ratio")).alias("kd_ratio"))
+        kd_ratio = F.when(is_finite("kills", "deaths"), zero_safe("kd_ratio"))
+        return named(stream).select("player", "seq", "tier", kd_ratio.alias("kd_ratio"))
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        tiers = rows.where(F.isnotnull("tier")).groupBy("tier")
-        return tiers.agg(F.count("*").alias("players"), *kd_figures(F.col("kd_ratio")))
-
-    def write(self, rows: DataFrame, batch: str) -> None:
-        self.figures.replace({"tiers": rows}, batch)
+        last = F.max(F.struct("seq", "tier", "kd_ratio"))
+        return rows.groupBy("player").agg(last.alias("last")).select("player", "last.*")
+
+    def _refresh(self, changes: DataFrame, batch: str) -> None:
+        self._counts.add(changes.where(F.isnotnull("tier")), batch)
+        kd_ratio, n = F.col("kd_ratio"), F.col("n")
+        figures = (
+            F.sum(n).alias("players"),
+            (F.sum(kd_ratio * n) / F.sum(F.when(kd_ratio.isNotNull(), n))).alias("avg_kd"),
+            F.max(kd_ratio).alias("top_kd"),
+            F.sum(F.when(kd_ratio > POSITIVE_KD, n).otherwise(0)).alias("positive_kd"),
+        )
+        self.figures.replace({"tiers": self._counts.read().groupBy("tier").agg(*figures)}, batch)
 
     def result(self) -> DataFrame:
         schema = "tier string, players bigint, avg_kd double, top_kd double, positive_kd bigint"
         return self.figures.read("tiers", schema)
 
 
-class LiveLeaderboard(StreamJob):
-    """The best players by their latest guarded K/D. Ties go to the player who was seen first."""
+class LiveLeaderboard(_LiveBoard):
+    """The best players by their latest guarded K/D. Ties go to the player who was seen first.
+
+    The number of players with each K/D tells how far down the board can reach, and scores are read only that far.
+    """
 
     inputs = ("seq", "player", "kills", "deaths")
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, store: str, size: int = BOARD_SIZE):
+        score = "kd_ratio double, player string, first_seq bigint, score_seq bigint"
+        super().__init__(spark, store, score)
         self._size = size
+        self._counts = TallyStore(spark, f"{store}/counts", "kd_ratio double")
+        self._scores = TallyStore(spark, f"{store}/scores", score)
         self.board = SnapshotStore(spark, f"{store}/board")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        scoring_seq = F.when(is_nonzero(F.col("kills"), F.col("deaths")), F.col("seq"))
-        return (
-            named(stream)
-            .groupBy("player")
-            .agg(
-                F.min("seq").alias("first_seq"),
-                F.max(scoring_seq).alias("score_seq"),
-                *(F.max_by(name, scoring_seq).alias(name) for name in ("kills", "deaths")),
-            )
-        )
+        score_seq = F.when(is_nonzero(F.col("kills"), F.col("deaths")), F.col("seq"))
+        scored = with_metrics(named(stream), reportable, "kd_ratio")
+        return scored.select("player", "kd_ratio", F.col("seq").alias("first_seq"), score_seq.alias("score_seq"))
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        leaders = top_rows(having_metrics(rows, "kd_ratio"), [F.desc("kd_ratio"), "first_seq"], self._size)
-        return leaders.select("place", "player", "kd_ratio", "score_seq")
+        return rows.groupBy("player").agg(
+            F.max_by("kd_ratio", "score_seq").alias("kd_ratio"),
+            F.min("first_seq").alias("first_seq"),
+            F.max("score_seq").alias("score_seq"),
+        )
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        self.board.replace({"leaders": rows}, batch)
+    def _refresh(self, changes: DataFrame, batch: str) -> None:
+        scored = changes.where(F.isnotnull("kd_ratio"))
+        spark = changes.sparkSession
+        run_together(spark, lambda: self._counts.add(scored, batch), lambda: self._scores.add(scored, batch))
+        highest = self._counts.read().orderBy(F.desc("kd_ratio")).take(self._size)
+        contenders = self._scores.read().where(F.col("kd_ratio") >= highest[-1].kd_ratio if highest else F.lit(False))
+        leaders = top_rows(contenders, [F.desc("kd_ratio"), "first_seq"], self._size)
+        self.board.replace({"leaders": leaders.select("place", "player", "kd_ratio", "score_seq")}, batch)
 
     def result(self) -> DataFrame:
         return self.board.read("leaders", "place int, player string, kd_ratio double, score_seq bigint")

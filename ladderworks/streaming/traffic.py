@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.times import duration_text, micros, period_start
 from ladderworks.ingest.updates import named
-from ladderworks.operators.columns import stacked
 from ladderworks.operators.time_ranges import TimeRanges
 from ladderworks.schema import COUNTERS, TABLE_SCHEMAS, doubles
 from ladderworks.session import run_together
 from ladderworks.sources.stores import AppendStore, ReplaceStore
 from ladderworks.streaming.job import StreamJob
-from ladderworks.streaming.sightings import first_sightings
 
-MAX_DISORDER = timedelta(hours=6)
 CLOCK_TOLERANCE = timedelta(minutes=10)
 FLOOD_WINDOW = timedelta(minutes=10)
 FLOOD_SLIDE = timedelta(minutes=5)
@@ -52,36 +49,32 @@ class OffTimeUpdates(StreamJob):
 class HourlyTraffic(StreamJob):
     """On-time updates and their distinct players per UTC hour of send time and tier.
 
-    Spark cannot count distinct values on a stream, but it can tell what it sees for the first time. Every batch adds
-    its new updates, and the players who are new to an hour and tier, to the stored counts; it reads no table.
-
-    A watermark bounds the state: an update that is read more than ``disorder`` behind the newest arrival may be taken
-    for a redelivery. With ``None``, updates may be read in any order.
+    Every batch recounts the hours that it touches from a table of updates, so updates may be read in any order and
+    however late.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, store: str, disorder: timedelta | None = MAX_DISORDER):
-        self._memory = None if disorder is None else disorder + 2 * CLOCK_TOLERANCE + _HOUR
+    def __init__(self, spark: SparkSession, store: str):
+        update = "hour_start timestamp, tier string, player string, seq bigint"
+        self._updates = AppendStore(spark, f"{store}/updates", update, ["hour_start"])
         counts = "hour_start timestamp, tier string, updates bigint, players bigint"
-        self.hours = ReplaceStore(
-            spark, f"{store}/hours", counts, ["hour_start", "tier"], summed=["updates", "players"]
-        )
+        self.hours = ReplaceStore(spark, f"{store}/hours", counts, ["hour_start", "tier"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        update = {"seq": F.col("seq"), "player": F.lit(None).cast("string")}
-        player = {"seq": F.lit(None).cast("bigint"), "player": F.col("player")}
         hour_start = period_start("sent_at", _HOUR).alias("hour_start")
-        # Wild clocks are filtered out first, so that they cannot push the watermark ahead.
-        counted = named(stream).where(is_on_time()).select(hour_start, "tier", stacked([update, player]))
-        return first_sightings(counted, "hour_start", self._memory)
-
-    def condense(self, rows: DataFrame) -> DataFrame:
-        hours = rows.groupBy("hour_start", "tier")
-        return hours.agg(F.count("seq").alias("updates"), F.count("player").alias("players"))
+        return named(stream).where(is_on_time()).select(hour_start, "tier", "player", "seq")
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self.hours.put(rows, batch)
+        run_together(
+            rows.sparkSession,
+            lambda: self.hours.put(self._recount(rows, self._updates.before(batch).read()), batch),
+            lambda: self._updates.append(rows, batch),
+        )
+
+    @staticmethod
+    def _recount(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        touched = earlier.where(TimeRanges.of(rows, "hour_start").cover("hour_start"))
+        players = rows.unionByName(touched).distinct().groupBy("hour_start", "tier", "player").count()
+        return players.groupBy("hour_start", "tier").agg(F.sum("count").alias("updates"), F.count("*").alias("players"))
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -1,7 +1,8 @@
 """Helpers for comparing results."""
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ladderworks.schema import TABLE_SCHEMAS
-from ladderworks.sources.tables import small_table
+from ladderworks.sources.replay import piece_filters
+from ladderworks.sources.tables import small_table, table_stream
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -42,6 +44,41 @@ def settings_of(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
             spark.conf.set(name, value)
 
 
+def message(offset: int, broker_time: datetime, **fields) -> dict:
+    """A row of the message topic."""
+    payload = json.dumps(fields).encode()
+    return {"topic": "t", "partition_no": 0, "log_offset": offset, "broker_time": broker_time, "payload": payload}
+
+
+def deliver(job, folder, *batches) -> dict[int, int]:
+    """Land each batch and run the job on it from its checkpoint. Returns the batch sizes of the last run."""
+    for batch in batches:
+        batch.write.mode("append").parquet(f"{folder}/landing")
+        stream = table_stream(batch.sparkSession, f"{folder}/landing", batch.schema.toDDL())
+        sizes = job.catch_up(stream, f"{folder}/checkpoint")
+    return sizes
+
+
+def cut_in_pieces(rows: DataFrame, order: str, pieces: int | None = None) -> list[DataFrame]:
+    """The pieces in which a replay would land the rows."""
+    return [rows.where(in_piece) for in_piece in piece_filters(rows, order, pieces, rows.count())]
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files and caches."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(400).toIndexedSeq()
+        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    newest = max(by_stage(), default=-1)
+    action()
+    return sum(rows for stage, rows in by_stage().items() if stage > newest)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints."""
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -95,6 +132,12 @@ def assert_same_rows(actual, expected, tolerance: float = 0.0) -> None:
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+def _type_name(data_type: pa.DataType) -> str:
+    if data_type.num_fields:
+        return str([_type_name(data_type.field(number).type) for number in range(data_type.num_fields)])
+    return str(data_type).split("[")[0].removeprefix("large_")
+
+
 def column_types(table: pa.Table) -> list[tuple[str, str]]:
-    """Column names and types, without regard to how time zones and string offsets are spelt."""
-    return [(field.name, str(field.type).split("[")[0].removeprefix("large_")) for field in table.schema]
+    """Column names and types, without regard to how time zones, string offsets and nested fields are spelt."""
+    return [(field.name, _type_name(field.type)) for field in table.schema]

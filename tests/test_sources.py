@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ladderworks.functions.json_text import encode_object
@@ -14,11 +15,11 @@ from ladderworks.sources import tables
 from ladderworks.sources.csv_files import read_csv_files
 from ladderworks.sources.daily_log import DailyLog
 from ladderworks.sources.files import Folder
-from ladderworks.sources.replay import Replay, cut_in_pieces
-from ladderworks.sources.stores import AppendStore, MergeStore, ReplaceStore, SnapshotStore
+from ladderworks.sources.replay import Replay
+from ladderworks.sources.stores import AppendStore, LookupStore, MergeStore, ReplaceStore, SnapshotStore
 from ladderworks.sources.topics import FolderTopic, KafkaTopic, open_topic
 from ladderworks.streaming.job import batch_sizes
-from tests.support import assert_same_rows, at, data_files, frame, settings_of, tuples
+from tests.support import assert_same_rows, at, cut_in_pieces, data_files, frame, rows_read_by, settings_of, tuples
 
 RECORD = "player string, tier string, kills bigint"
 UPDATE = f"seq bigint, {RECORD}"
@@ -43,7 +44,6 @@ def test_upserts_commute_and_rank_above_loaded_rows(spark, tmp_path, kind, expec
         store.upsert(frame(spark, UPDATE, batch), f"batch.{number}", F.col("seq"))
     store.load(frame(spark, RECORD, [("a", "Gold", 5), ("b", "Gold", 2)]))
     assert_same_rows(store.read(), expected)
-    assert_same_rows(store.read_touched(frame(spark, "player string", [("b",), ("b",), ("z",)])), expected[1:2])
     store.compact()
     assert_same_rows(kind(spark, tmp_path, RECORD, ["player"]).read(), expected)
     assert len(store.superseded()) == 5
@@ -156,6 +156,48 @@ def test_folder_topic_keeps_a_key_in_order_across_publications(spark, tmp_path):
         assert [row.log_offset for row in own] == list(range(len(own)))
 
 
+def test_publishing_reads_no_earlier_message_and_a_crash_repeats_no_offset(spark, tmp_path, monkeypatch):
+    topic = FolderTopic(spark, tmp_path, partitions=2)
+
+    def publish(count: int) -> None:
+        topic.publish(spark.range(count).withColumn("player", F.expr("string(id)")), "player", F.lit(b"{}"), ["id"])
+
+    def write_and_crash(writer, path: str, write=DataFrameWriter.parquet) -> None:
+        write(writer, path)
+        if path == topic.path:
+            raise OSError("power cut")
+
+    publish(20_000)
+    assert rows_read_by(spark, lambda: publish(1)) < 100
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(DataFrameWriter, "parquet", write_and_crash)
+        publish(10)
+    publish(10)
+    assert topic.read().select("partition_no", "log_offset").distinct().count() == 20_021
+
+
+def test_the_batches_of_a_table_cost_the_same_however_many_they_are(spark, tmp_path):
+    rows = tables.write_table(spark.range(30_000).repartition(4), f"{tmp_path}/log")
+
+    def read_all(pieces: int) -> None:
+        assert sum(batch.count() for batch in Replay(rows, "id", f"{tmp_path}/{pieces}", pieces).batches()) == 30_000
+
+    assert rows_read_by(spark, lambda: read_all(3)) == rows_read_by(spark, lambda: read_all(30))
+
+
+@pytest.mark.parametrize("asked", [0, 1, 150, 4_000])
+def test_a_lookup_finds_exactly_the_touched_keys(spark, tmp_path, asked):
+    store = LookupStore(spark, tmp_path, "id bigint, version int", ["id"])
+    batch = spark.range(-asked, asked * 3, 2)
+    assert store.read_touched(batch).isEmpty()
+    for version in range(3):
+        store.put(spark.range(version * 100, 9_000).withColumn("version", F.lit(version)), f"batch.{version}")
+        if version == 1:
+            store.compact()
+    expected = [(key, min(key // 100, 2)) for key in range(-asked, asked * 3, 2) if 0 <= key < 9_000]
+    assert_same_rows(store.read_touched(batch.union(batch)), expected)
+
+
 def test_kafka_rows_map_to_messages_and_back(spark, tmp_path):
     assert isinstance(open_topic(spark, "kafka://broker.invalid:9092/totals"), KafkaTopic)
     records = frame(spark, "seq bigint, player string", [(2, "a"), (1, "a")])

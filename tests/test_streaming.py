@@ -1,10 +1,8 @@
 """Streaming jobs under what a live feed does to them: redelivery, disorder, restarts and failed writes."""
 
 import itertools
-import json
 import math
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +11,6 @@ from pyspark.sql import functions as F
 from ladderworks.plans import files_sql, live_sql, topic_sql
 from ladderworks.schema import TABLE_SCHEMAS
 from ladderworks.sources.files import Folder
-from ladderworks.sources.replay import cut_in_pieces
 from ladderworks.sources.tables import read_table, table_stream
 from ladderworks.sources.topics import FolderTopic
 from ladderworks.streaming.alerts import PersonalBests, RollbackWatch, SilenceWatch
@@ -25,7 +22,18 @@ from ladderworks.streaming.sessions import PlaySessions
 from ladderworks.streaming.stale_reads import StaleReadWatch, lookups_and_updates
 from ladderworks.streaming.topic_care import MessageScreen, TopicArchiver, TrafficLedger
 from ladderworks.streaming.traffic import FloodWatch, HourlyTraffic, OffTimeUpdates
-from tests.support import assert_same_rows, at, data_files, frame, run_sql, settings_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    cut_in_pieces,
+    data_files,
+    deliver,
+    frame,
+    message,
+    rows_read_by,
+    run_sql,
+    settings_of,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -35,25 +43,11 @@ def few_partitions(spark):
         yield
 
 
-def deliver(job, folder, *batches) -> dict[int, int]:
-    """Land each batch and run the job on it from its checkpoint. Returns the batch sizes of the last run."""
-    for batch in batches:
-        batch.write.mode("append").parquet(f"{folder}/landing")
-        stream = table_stream(batch.sparkSession, f"{folder}/landing", batch.schema.toDDL())
-        sizes = job.catch_up(stream, f"{folder}/checkpoint")
-    return sizes
-
-
 def scrambled(rows, *columns: str) -> list:
     """Three batches that each take rows from all over the table."""
     return [rows.where(F.pmod(F.xxhash64(*columns), F.lit(3)) == number) for number in range(3)]
 
 
-def message(offset: int, broker_time: datetime, **fields) -> dict:
-    payload = json.dumps(fields).encode()
-    return {"topic": "t", "partition_no": 0, "log_offset": offset, "broker_time": broker_time, "payload": payload}
-
-
 @pytest.mark.parametrize(
     ("job_type", "table", "identity", "sql"),
     [
@@ -65,7 +59,7 @@ def message(offset: int, broker_time: datetime, **fields) -> dict:
         (EventTimeSnapshot, "stat_updates", "seq", live_sql.STREAM_EVENT_TIME_SNAPSHOT),
         (PlaySessions, "stat_updates", "seq", live_sql.STREAM_PLAYER_SESSIONS),
         (FloodWatch, "stat_updates", "seq", live_sql.STREAM_FLOODING_PLAYERS),
-        (partial(HourlyTraffic, disorder=None), "stat_updates", "seq", live_sql.STREAM_HOURLY_TIER_TRAFFIC),
+        (HourlyTraffic, "stat_updates", "seq", live_sql.STREAM_HOURLY_TIER_TRAFFIC),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -169,17 +163,20 @@ def test_a_backfill_keeps_running_only_where_pieces_land_at_once(
     assert running_at_landings == expected
 
 
-def test_hourly_traffic_combines_copies_before_the_shuffle_and_forgets_old_hours(spark, tmp_path):
-    job, schema = HourlyTraffic(spark, tmp_path), TABLE_SCHEMAS["stat_updates"]
-    for seq, hour in enumerate([0, 0, 24, 48]):
-        update = {"seq": seq, "player": "a", "sent_at": at(hours=hour), "received_at": at(hours=hour)}
-        frame(spark, schema, [update] * 50).write.mode("append").parquet(f"{tmp_path}/landing")
-        query = job.start(table_stream(spark, f"{tmp_path}/landing", schema), f"{tmp_path}/checkpoint", interval=None)
-        query.awaitTermination()
-    assert_same_rows(job.result().drop("tier"), [(at(), 2, 1), (at(hours=24), 1, 1), (at(hours=48), 1, 1)])
-    (state,) = query.lastProgress.stateOperators
-    # What is left is the last hour's update and its player.
-    assert (state.operatorName, state.numRowsTotal) == ("stateStoreSave", 2)
+def test_hourly_traffic_counts_an_update_that_is_read_weeks_late(spark, tmp_path):
+    job = HourlyTraffic(spark, tmp_path)
+    for seq, player, hour in [(0, "a", 0), (1, "a", 600), (2, "a", 0), (3, "b", 0), (0, "a", 0)]:
+        update = {"seq": seq, "player": player, "sent_at": at(hours=hour), "received_at": at(hours=hour)}
+        deliver(job, tmp_path, frame(spark, "stat_updates", [update] * 50))
+    assert_same_rows(job.result(), [(at(), None, 3, 2), (at(hours=600), None, 1, 1)])
+
+
+def test_catching_up_reports_more_batches_than_spark_remembers(spark, tmp_path):
+    updates = frame(spark, "stat_updates", [{"seq": seq, "player": "a"} for seq in range(6)])
+    updates.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/landing")
+    stream = table_stream(spark, f"{tmp_path}/landing", TABLE_SCHEMAS["stat_updates"], files_per_batch=1)
+    with settings_of(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        assert OffTimeUpdates(spark, tmp_path).catch_up(stream, f"{tmp_path}/checkpoint") == dict.fromkeys(range(6), 1)
 
 
 def test_a_board_is_emptied_when_its_last_player_drops_out(spark, tmp_path):
@@ -295,3 +292,25 @@ def test_a_silence_is_raised_as_the_clock_passes_and_closed_on_return(spark, tmp
     assert_same_rows(alerts_after(2, "busy", at(hours=72)), [])
     assert_same_rows(alerts_after(3, "busy", at(hours=72, microseconds=1)), [(1, "quiet", at(), None)])
     assert_same_rows(alerts_after(4, "quiet", at(hours=80)), [(1, "quiet", at(), at(hours=80))])
+
+
+@pytest.mark.parametrize("job_type", [LiveLeaderboard, LiveTierKpis, PersonalBests, RollbackWatch, SilenceWatch])
+def test_a_small_batch_reads_no_more_with_ten_times_the_players(spark, tmp_path, job_type):
+    def updates(count: int, first_seq: int):
+        number = F.col("id")
+        return spark.range(count, numPartitions=2).select(
+            (number + first_seq).alias("seq"),
+            number.cast("string").alias("player"),
+            F.lit("Gold").alias("tier"),
+            (number % 50 + 10_000 / (number + 1)).alias("kills"),
+            *(F.lit(10.0).alias(name) for name in ("deaths", "matches")),
+            *(F.lit(at(milliseconds=first_seq)).alias(name) for name in ("sent_at", "received_at")),
+        )
+
+    def cost(players: int) -> int:
+        job = job_type(spark, folder := f"{tmp_path}/{players}")
+        deliver(job, folder, updates(players, 0))
+        return rows_read_by(spark, lambda: deliver(job, folder, updates(3, players)))
+
+    few, many = cost(10_000), cost(100_000)
+    assert 0 < many < min(2.5 * few, 5_000)
