@@ -1,23 +1,24 @@
-"""k-means that starts from many trial runs and finishes on all the data.
+"""k-means over all rows, from several starts.
 
 One run of k-means can settle far from the best clustering, above all when a few extreme players deserve a cluster
-of their own, and repeating it costs passes over the data. So the trial runs use a *lightweight coreset* (Bachem,
-Lucic and Krause, KDD 2018): a weighted sample of fixed size that favours far-out points. The best of them is then
-refined by Lloyd's steps, each a single aggregation over every row.
+of their own. So MLlib's k-means|| runs side by side from several seeds, and the cheapest result is carried on by
+Lloyd's steps until no row changes its cluster and no cluster that could be used is empty.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CORESET_SIZE = 3_000
-_TRIALS = 16
-_TRIAL_STEPS = 40
+from ladderworks.session import run_together
 
-# Refinement ends once at most this share of rows has a nearer centre than that of its own cluster.
-SETTLED_SHARE = 0.01
+_STARTS = 6
+_SEEDING_PASSES = 3
+_STEPS_PER_START = 300
 
 
 def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
@@ -31,45 +32,30 @@ def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _coreset(points: DataFrame, axes: Sequence[str]) -> np.ndarray:
-    """Sampled points, each followed by its weight."""
-    far = _squared_distances(axes, np.zeros((1, len(axes))))[0]
-    count, total = points.agg(F.count("*"), F.sum(far)).first()
-    chance = F.least(_CORESET_SIZE * (0.5 / max(count, 1) + 0.5 * far / (total or 1.0)), F.lit(1.0))
-    sample = points.where(F.rand(seed=0) < chance).select(*axes, 1 / chance).collect()
-    return np.array(sorted(sample)).reshape(-1, len(axes) + 1)
-
-
-def _trial(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ run on the coreset."""
-    centres, odds = [], weights
-    nearest = np.full(len(points), np.inf)
-    while len(centres) < k and odds.sum() > 0:
-        centres.append(points[random.choice(len(points), p=odds / odds.sum())])
-        nearest = np.minimum(nearest, ((points - centres[-1]) ** 2).sum(axis=1))
-        odds = weights * nearest
-    centres, labels = np.array(centres), None
-    for _ in range(_TRIAL_STEPS):
-        before, labels = labels, ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        if np.array_equal(before, labels):
-            break
-        shares = (labels == np.arange(len(centres))[:, None]) * weights
-        is_used = shares.any(axis=1)
-        centres[is_used] = (shares @ points)[is_used] / shares.sum(axis=1)[is_used, None]
-    return float(weights @ ((points - centres[labels]) ** 2).sum(axis=1)), centres
+def _best_start(points: DataFrame, axes: Sequence[str], k: int) -> np.ndarray:
+    """The centres of the cheapest run."""
+    vectors = points.select(array_to_vector(F.array(*axes)).alias("features"))
+
+    def run(seed: int) -> tuple[float, np.ndarray]:
+        search = KMeans(k=max(k, 2), initSteps=_SEEDING_PASSES, maxIter=_STEPS_PER_START, tol=1e-9, seed=seed)
+        model = search.fit(vectors)
+        return model.summary.trainingCost, np.array(model.clusterCenters()[:k])
+
+    runs = run_together(points.sparkSession, *(partial(run, seed) for seed in range(_STARTS)))
+    return min(runs, key=lambda result: result[0])[1]
 
 
 def _lloyd_step(
     points: DataFrame, axes: Sequence[str], centres: np.ndarray, earlier: np.ndarray | None
 ) -> list[np.ndarray]:
-    """Of the clusters with members: number, size, newcomers since ``earlier``, whether all coincide, and mean."""
+    """Of the clusters with members: number, newcomers since ``earlier``, whether all coincide, and mean."""
     cluster = F.col("cluster")
     has_moved = F.lit(True) if earlier is None else _nearest(axes, earlier) != cluster
     assigned = points.withColumn("cluster", _nearest(axes, centres)).withColumn("has_moved", has_moved)
     is_one_spot = F.min(F.xxhash64(*axes)) == F.max(F.xxhash64(*axes))
     # The mean of coinciding points is taken from one of them, which spares it any rounding.
     mean = F.array(*(F.when(is_one_spot, F.min(axis)).otherwise(F.avg(axis)) for axis in axes))
-    clusters = assigned.groupBy(cluster).agg(F.count("*"), F.count_if("has_moved"), is_one_spot, mean).collect()
+    clusters = assigned.groupBy(cluster).agg(F.count_if("has_moved"), is_one_spot, mean).collect()
     return [np.array(column) for column in zip(*sorted(clusters))]
 
 
@@ -78,19 +64,16 @@ def _farthest_point(points: DataFrame, axes: Sequence[str], centres: np.ndarray)
 
 
 def with_clusters(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """Add ``cluster``, from 1 to ``k``, and the ``distance`` to the mean of that cluster. Axes are centred on 0."""
-    coreset = _coreset(points, axes)
-    if not len(coreset):
+    """Add ``cluster``, from 1 to ``k``, and the ``distance`` to the mean of that cluster."""
+    if points.isEmpty():
         return points.withColumns({"cluster": F.lit(1), "distance": F.lit(0.0)})
-    random = np.random.default_rng(0)
-    trials = [_trial(coreset[:, :-1], coreset[:, -1], k, random) for _ in range(_TRIALS)]
-    centres = min(trials, key=lambda trial: trial[0])[1]
+    centres = _best_start(points, axes, k)
     # Once set, ``centres`` are the means of the clusters around ``assigning``.
     assigning = None
     while True:
-        numbers, sizes, moved, one_spots, means = _lloyd_step(points, axes, centres, assigning)
+        numbers, moved, one_spots, means = _lloyd_step(points, axes, centres, assigning)
         can_split = len(numbers) < k and not one_spots.all()
-        if moved.sum() <= SETTLED_SHARE * sizes.sum() and not can_split:
+        if not moved.any() and not can_split:
             break
         assigning, centres = centres[numbers - 1], means
         if can_split:

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ladderworks.operators import _regions
@@ -25,15 +25,16 @@ POINTS_PER_REGION = 50_000
 _HIT = ("distance", "found_id", "found")
 
 
-def _divide_space(points: DataFrame, axes: list[str], points_per_region: int) -> tuple[Regions, int]:
+def _divide_space(points: DataFrame, axes: list[str], points_per_region: int) -> tuple[Regions, int, int]:
+    """The regions, their number, and into how many layers each is dealt because there cannot be enough of them."""
     total = points.count()
     count = min(max(total // points_per_region, task_count(points.sparkSession)), MAX_SHARES)
     sample = np.array(draw_sample(points.select(*axes), count * SAMPLES_PER_SHARE, total)).reshape(-1, len(axes))
     count = max(min(count, len(sample) // (SAMPLES_PER_SHARE // 2)), 1)
-    return Regions.dividing(sample, count), count
+    return Regions.dividing(sample, count), count, max(total // (count * points_per_region), 1)
 
 
-def _with_region(points: DataFrame, axes: list[str], regions: Regions) -> DataFrame:
+def _with_region(points: DataFrame, axes: list[str], regions: Regions, layers: int) -> DataFrame:
     @F.pandas_udf("int")
     def home_of(coordinates: pd.DataFrame) -> pd.Series:
         numbers = np.zeros(len(coordinates), dtype=np.int32)
@@ -41,7 +42,7 @@ def _with_region(points: DataFrame, axes: list[str], regions: Regions) -> DataFr
             numbers[rows] = number
         return pd.Series(numbers)
 
-    return points.withColumn("region", home_of(F.struct(*axes)))
+    return points.withColumn("region", home_of(F.struct(*axes)) * layers + F.pmod(F.hash("id"), F.lit(layers)))
 
 
 def _search_home(placed: DataFrame, axes: list[str], tasks: int, k: int) -> DataFrame:
@@ -57,12 +58,18 @@ def _search_home(placed: DataFrame, axes: list[str], tasks: int, k: int) -> Data
     return placed.repartitionById(tasks, "region").groupBy("region").applyInPandas(search, schema)
 
 
-def _search_abroad(searched: DataFrame, axes: list[str], regions: Regions, tasks: int, k: int) -> DataFrame:
-    """By ``id``, the hits of the first point on each spot in the other regions within its reach."""
+def _search_abroad(
+    searched: DataFrame, axes: list[str], regions: Regions, layers: int, guests_per_shift: int, k: int
+) -> DataFrame:
+    """By ``id``, the hits of the first point on each spot in the other regions within its reach.
+
+    A region with many guests receives them in shifts, each in a task of its own.
+    """
 
     def travel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            trips = list(regions.reached(batch[axes].to_numpy(), batch["radius"].to_numpy()))
+            reached = regions.reached(batch[axes].to_numpy(), batch["radius"].to_numpy())
+            trips = [(number * layers + layer, rows) for number, rows in reached for layer in range(layers)]
             rows = np.concatenate([rows for _, rows in trips])
             targets = np.concatenate([np.full(len(rows), number, dtype=np.int32) for number, rows in trips])
             is_abroad = targets != batch["region"].to_numpy()[rows]
@@ -78,11 +85,17 @@ def _search_abroad(searched: DataFrame, axes: list[str], regions: Regions, tasks
 
     radius = F.array_max("distance").alias("radius")
     travellers = searched.where(F.col("copy_no") == 1).select("id", "region", *axes, radius)
-    visits = travellers.mapInPandas(travel, travellers.schema)
-    homes, guests = (
-        rows.repartitionById(tasks, "region").groupBy("region")
-        for rows in (searched.select("id", "name", "region", *axes), visits)
-    )
+    visits = materialize(travellers.mapInPandas(travel, travellers.schema))
+    # One row for each region, and so for tens of thousands of points.
+    shifts = visits.groupBy("region").agg(F.ceil(F.count("*") / guests_per_shift).cast("int").alias("shifts"))
+
+    def in_shifts(rows: DataFrame, shift: Column) -> GroupedData:
+        placed = rows.join(shifts, "region").withColumn("shift", shift).drop("shifts")
+        return placed.repartition(task_count(rows.sparkSession), "region", "shift").groupBy("region", "shift")
+
+    every_shift = F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))
+    homes = in_shifts(searched.select("id", "name", "region", *axes), every_shift)
+    guests = in_shifts(visits, F.pmod(F.xxhash64("id"), F.col("shifts")).cast("int"))
     return homes.cogroup(guests).applyInPandas(search, "id bigint, distance double, found_id bigint, found string")
 
 
@@ -97,9 +110,10 @@ def nearest_neighbours(
     axes, with_self = list(axes), k + 1
     points = points.select("id", "name", *axes)
     eligible = materialize(top_rows(points, ["id"], with_self, axes, place="copy_no"))
-    regions, tasks = _divide_space(eligible, axes, points_per_region)
-    searched = materialize(_search_home(_with_region(eligible, axes, regions), axes, tasks, with_self))
-    abroad = top_rows(_search_abroad(searched, axes, regions, tasks, with_self), _HIT, with_self, ["id"])
+    regions, count, layers = _divide_space(eligible, axes, points_per_region)
+    searched = materialize(_search_home(_with_region(eligible, axes, regions, layers), axes, count * layers, with_self))
+    abroad = _search_abroad(searched, axes, regions, layers, points_per_region, with_self)
+    abroad = top_rows(abroad, _HIT, with_self, ["id"])
     # At most k + 1 entries.
     more = abroad.groupBy("id").agg(F.collect_list(F.struct(*_HIT)).alias("more"))
     best = F.slice(F.sort_array(F.concat(F.arrays_zip(*_HIT), F.coalesce("more", F.array()))), 1, with_self)

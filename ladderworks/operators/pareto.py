@@ -1,8 +1,8 @@
 """The first Pareto fronts of points in three dimensions, where higher is better.
 
 A point outside the first fronts of its own partition cannot be in the first fronts overall, so each partition
-discards what it can without a shuffle. Usually few points remain and one task ranks them. If many do, as when
-the three measures trade off against each other, the fronts are peeled off a grid instead.
+discards what it can without a shuffle. The fronts are then peeled off a grid over the rest, which stays spread
+over the cluster even when the three measures trade off against each other and nearly all points remain.
 """
 
 from collections.abc import Iterator, Sequence
@@ -90,6 +90,5 @@ def _peel(points: DataFrame, fronts: int, slabs: int) -> DataFrame:
 def top_fronts(rows: DataFrame, axes: Sequence[str], fronts: int, points_per_task: int = POINTS_PER_TASK) -> DataFrame:
     """The distinct points in the first ``fronts`` fronts, with their ``front_no``. Axes hold no null or NaN."""
     candidates = materialize(_fronts_of_partitions(rows.select(*axes).toDF(*_AXES), fronts))
-    slabs = -(-candidates.count() // points_per_task)
-    ranked = _peel(candidates, fronts, slabs) if slabs > 1 else _fronts_of_partitions(candidates.repartition(1), fronts)
-    return ranked.toDF(*axes, "front_no")
+    slabs = max(-(-candidates.count() // points_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    return _peel(candidates, fronts, slabs).toDF(*axes, "front_no")

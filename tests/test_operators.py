@@ -154,12 +154,14 @@ def test_positions_and_medians_are_exact(spark):
     assert_same_rows(positions.groupBy("key").agg(median("value")), medians)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("edges_per_chunk", [100, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, edges_per_chunk):
     chain = list(itertools.pairwise(f"chain{no:04}" for no in range(600)))
     star = [("star", f"star{no}") for no in range(400)]
     ring = [(f"ring\0{first}", f"ring\0{second}") for first, second in ("ab", "bc", "ca", "ba")]
+    edges = frame(spark, "a string, b string", [*chain, *star, *ring, ("loop", "loop")])
     with settings_of(spark, AS_IF_LARGE):
-        found = connected_components(frame(spark, "a string, b string", [*chain, *star, *ring, ("loop", "loop")]))
+        found = connected_components(edges, edges_per_chunk)
     members = defaultdict(list)
     for node, leader in found.collect():
         members[leader].append(node)
@@ -187,7 +189,9 @@ def test_pareto_fronts(spark, points_per_task, trade_off):
 
 
 @pytest.mark.parametrize("shape", ["cloud with a crowd", "lattice with ties", "three points", "one spot"])
-def test_nearest_neighbours_are_exact(spark, shape):
+def test_nearest_neighbours_are_exact(spark, monkeypatch, shape):
+    # Too few regions for the larger shapes, so that they are dealt into layers.
+    monkeypatch.setattr("ladderworks.operators.neighbours.MAX_SHARES", 6)
     draw = np.random.default_rng(4)
     points = {
         "cloud with a crowd": np.vstack([draw.standard_t(2, (6_000, 3)), np.ones((3_000, 3))]),
@@ -202,7 +206,7 @@ def test_nearest_neighbours_are_exact(spark, shape):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1))
         others = [other for other in np.argsort(distances, kind="stable")[:6].tolist() if other != no][:5]
         expected += [(str(no), place, str(other), float(distances[other])) for place, other in enumerate(others, 1)]
-    found = nearest_neighbours(rows.withColumn("name", F.col("id").cast("string")), ["x", "y", "z"], 5)
+    found = nearest_neighbours(rows.withColumn("name", F.col("id").cast("string")), ["x", "y", "z"], 5, 400)
     assert_same_rows(found, expected, tolerance=1e-12)
 
 
