@@ -34,9 +34,11 @@ def doubles(names: Iterable[str]) -> str:
 
 
 RECORD_DDL = f"tier string, {doubles(COUNTERS)}"
+_UPDATE_DDL = f"seq bigint, player string, {RECORD_DDL}, sent_at timestamp, received_at timestamp"
 
 TABLE_SCHEMAS = {
-    "stat_updates": f"seq bigint, player string, {RECORD_DDL}, sent_at timestamp, received_at timestamp",
+    "stat_updates": _UPDATE_DDL,
+    "finals_updates": _UPDATE_DDL,
     "stat_messages": (
         "topic string, partition_no bigint, log_offset bigint, broker_time timestamp, "
         "message_key binary, payload binary"

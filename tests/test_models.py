@@ -279,9 +279,32 @@ def test_planted_cheats_get_the_highest_risk(spark):
     stored = [*honest, jumper, record("aimbot", headshots=3), record("boosted", deaths=0.3), {"player": "blank"}]
     updates = [played_on(jumper, -1, extra_kills=120), *(played_on(row, seq) for seq, row in enumerate(honest))]
     updates += [honest[0] | {"seq": 900, "kills": 0, "received_at": at(days=-1)}, {"seq": 901, "received_at": at()}]
+    gaps = {"immortal": {"deaths": 0}, "no trades": {"traded": 0}, "no assists": {"assists": None}}
+    stored += [record(name, headshots=3) | gap for name, gap in (gaps | {"no matches": {"matches": None}}).items()]
+    first_day = {"player": "novice", "received_at": at()}
+    updates += [first_day | {"seq": 902, "kills": 9, "matches": 1}]
+    updates += [first_day | {"seq": 903, "kills": 509, "matches": 2}]
     scores = cheating.risk_scores(frame(spark, "player_stats", stored), frame(spark, "stat_updates", updates * 2))
     found = scores.toArrow().to_pandas().set_index("player").sort_values("risk_score", ascending=False)
-    assert len(found) == len(stored) and found["risk_score"].between(0, 1).all()
-    assert dict(found["main_signal"][:3]) == {"aimbot": "aim", "boosted": "dominance", "jumper": "surge"}
-    assert (found["risk_score"][3:] >= 0.5).mean() < 0.01
-    assert found.loc["blank", "risk_score"] == 0
+    cheats = {"aimbot": "aim", "boosted": "dominance", "jumper": "surge", "immortal": "dominance", "novice": "surge"}
+    cheats |= {"no assists": "aim", "no trades": "aim", "no matches": "aim"}
+    assert len(found) == len(stored) + 1 and found["risk_score"].dropna().between(0, 1).all()
+    assert dict(found["main_signal"][: len(cheats)]) == cheats
+    assert (found["risk_score"][len(cheats) :] >= 0.5).mean() < 0.01
+    assert list(found.index[~found["assessed"]]) == list(found.index[found["risk_score"].isna()]) == ["blank"]
+
+
+def test_only_leaps_without_the_matches_for_them_are_listed(spark):
+    totals = {
+        "marathon": [(1_000, 100), (1_520, 150)],
+        "leaper": [(1_000, 100), (None, 101), (1_520, 102), (1_530, 103)],
+        "misread": [(1_000, 100), (0, 101), (1_020, 102), (1_030, 0), (1_040, 104)],
+        "reset": [(1_000, 100), (0, 0), (11, 1)],
+    }
+    readings = [(player, *reading) for player, own in totals.items() for reading in own]
+    updates = [
+        {"seq": seq, "player": player, "kills": kills, "matches": matches, "received_at": at(minutes=seq)}
+        for seq, (player, kills, matches) in enumerate(readings)
+    ]
+    leaps = cheating.unexplained_leaps(frame(spark, "stat_updates", updates * 2)).drop("surge").collect()
+    assert [tuple(leap) for leap in leaps] == [(4, "leaper", "kills", 2, 520.0, 2.0)]
