@@ -2,18 +2,19 @@
 
 The functions take *players*: rows with metrics and whichever other columns are at hand. ``keys`` names columns
 that separate independent dashboards, so that thousands of uploaded reports are served by the same few Spark
-jobs. Missing, NaN and infinite metrics are skipped everywhere.
+jobs. Missing and NaN metrics are skipped everywhere, and infinite ones everywhere but on a leaderboard.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.functions.display import shown
+from ladderworks.functions.display import fixed_decimals, shown
 from ladderworks.functions.metrics import guarded, reportable, with_metrics
-from ladderworks.functions.numbers import all_of, any_of, finite_or_null, is_finite
+from ladderworks.functions.numbers import all_of, any_of, finite_or_null, is_finite, read_number
 from ladderworks.functions.rounding import hundredths, rounded_mean
 from ladderworks.ingest.updates import named
 from ladderworks.operators.columns import available, stacked
@@ -43,6 +44,23 @@ BOARDS = {
 }
 
 
+class Card(NamedTuple):
+    """How a headline figure is shown."""
+
+    label: str
+    decimals: int
+    suffix: str = ""
+
+
+CARDS = {
+    "total_players": Card("TOTAL PLAYERS", 0),
+    "avg_kd": Card("AVG K/D RATIO", 2),
+    "avg_headshot": Card("AVG HEADSHOT %", 1, "%"),
+    "top_kd": Card("TOP K/D RATIO", 2),
+    "positive_kd": Card("POSITIVE K/D", 0),
+}
+
+
 def with_panel_metrics(records: DataFrame) -> DataFrame:
     """Derive those of the dashboard's metrics that the records do not carry."""
     return with_metrics(records, reportable, *(name for name in PANEL_METRICS if name not in records.columns))
@@ -114,6 +132,21 @@ def report_kpis(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def kpi_cards(figures: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The five cards of each row of headline figures, from left to right, with their label and display text.
+
+    Means are first rounded to eight decimals, so that the order in which they were added up cannot change the text.
+    """
+    steady = figures.withColumns({name: F.round(name, 8) for name in ("avg_kd", "avg_headshot")})
+
+    def columns(number: int, name: str) -> dict[str, Column]:
+        card, figure = CARDS[name], F.col(name).cast("double")
+        text = F.concat(fixed_decimals(F.coalesce(figure, F.lit(math.nan)), card.decimals), F.lit(card.suffix))
+        return {"card_no": F.lit(number), "label": F.lit(card.label), "figure": figure, "shown": text}
+
+    return steady.select(*keys, stacked(columns(number, name) for number, name in enumerate(CARDS, start=1)))
+
+
 def positive_kd(players: DataFrame, threshold: float = POSITIVE_KD) -> DataFrame:
     """The players whose K/D is strictly above the threshold."""
     return players.where(is_finite("kd_ratio") & (F.col("kd_ratio") > threshold))
@@ -149,6 +182,8 @@ def kd_histogram(players: DataFrame, keys: Sequence[str] = (), bins: int = HISTO
 
 def scatter_points(players: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The points of the scatter charts, with ``tier`` for their colour and ``kills`` for their size."""
+    if dict(players.dtypes).get("kills") == "string":
+        players = players.withColumn("kills", finite_or_null(read_number(F.col("kills"))))
     charts = stacked(
         {"chart": F.lit(chart), "x": F.col(axis), "y": F.col("kd_ratio")}
         for chart, axis in CHARTS.items()
@@ -185,7 +220,7 @@ def leaderboard(
     players: DataFrame, metric: str, position: str, keys: Sequence[str] = (), size: int = BOARD_SIZE
 ) -> DataFrame:
     """The best players by a metric. Ties go to the lower ``position``; players without a value only fill up."""
-    scored = players.withColumn(metric, finite_or_null(F.col(metric)))
+    scored = players.withColumn(metric, F.nanvl(metric, F.lit(None)))
     return top_rows(scored, [F.desc_nulls_last(metric), position], size, keys).select(
         *keys,
         "place",
@@ -215,7 +250,7 @@ def _having(players: DataFrame, *names: str) -> DataFrame:
 def leaderboards(players: DataFrame, position: str, keys: Sequence[str] = (), size: int = BOARD_SIZE) -> DataFrame:
     """The ``place``, ``player`` and ``score`` of every ``board`` that a dashboard's columns allow, in one pass."""
     metrics = available(players, BOARDS)
-    boards = stacked({"board": F.lit(metric), "score": finite_or_null(F.col(metric))} for metric in metrics)
+    boards = stacked({"board": F.lit(metric), "score": F.nanvl(metric, F.lit(None))} for metric in metrics)
     is_shown = any_of((F.col("board") == metric) & has_columns(players, metric) for metric in metrics)
     entries = players.select("*", boards).where(is_shown)
     top = top_rows(entries, [F.desc_nulls_last("score"), position], size, [*keys, "board"])

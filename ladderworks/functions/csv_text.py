@@ -7,6 +7,8 @@ A cell that starts with a quote is quoted, and a doubled quote inside it stands
 to the end of the line. A backslash is ordinary text.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,13 @@ def without_byte_order_mark(header: Column) -> Column:
 def cell_at(cells: Column, index: Column | int) -> Column:
     """The cell at a zero-based index; null if it is empty or the line has no such cell."""
     return F.nullif(F.get(cells, index), F.lit(""))
+
+
+def join_cells(values: Iterable[Column]) -> Column:
+    """Values as one record. Unlike Spark's writer, this also quotes a cell for a lone carriage return in it."""
+
+    def cell(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]|^\s|\s$'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    return F.concat_ws(",", *(cell(value.cast("string")) for value in values))

@@ -4,12 +4,15 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladderworks.analytics import dashboard
+from ladderworks.functions.numbers import finite_or_null
 from ladderworks.ingest import reports
 from ladderworks.operators.columns import available
 from ladderworks.operators.latest import FIRST_ORDER
 from ladderworks.session import cached
+from ladderworks.sources.csv_export import CsvExport
 from ladderworks.sources.stores import KeyedStore, SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -27,7 +30,9 @@ def refresh_from_records(records: DataFrame, output: str, position: str = "doc_i
     """Write the KPI row and all panels for player records. Metrics that the records lack are derived."""
     players = dashboard.with_panel_metrics(records)
     with cached(players.select(position, *available(players, reports.KNOWN_COLUMNS))) as players:
-        return _publish(players, {"kpis": dashboard.kpis(players), **dashboard.panels(players, position)}, output)
+        kpis = dashboard.kpis(players)
+        tables = {"kpis": kpis, "kpi_cards": dashboard.kpi_cards(kpis)}
+        return _publish(players, tables | dashboard.panels(players, position), output)
 
 
 def refresh_from_store(players: KeyedStore, output: str) -> SnapshotStore:
@@ -41,7 +46,20 @@ def refresh_from_reports(lines: DataFrame, output: str, listed: DataFrame | None
     ``listed`` can say which file each ``report_id`` stands for; it is written beside the panels as ``reports``.
     """
     with cached(reports.read_rows(lines)) as rows:
-        tables = {"kpis": dashboard.report_kpis(reports.layouts(lines), rows)}
+        kpis = dashboard.report_kpis(reports.layouts(lines), rows)
+        tables = {"kpis": kpis, "kpi_cards": dashboard.kpi_cards(kpis, ["report_id"])}
         if listed is not None:
             tables["reports"] = listed
         return _publish(rows, tables | dashboard.panels(rows, "line_no", ["report_id"]), output)
+
+
+def export_report(records: DataFrame, output: str, position: str = "doc_id") -> CsvExport:
+    """Write all player records, by ``position``, as the CSV report that a dashboard loads, replacing any earlier one.
+
+    Metrics that the records lack are derived. A number that is not finite becomes an empty cell.
+    """
+    players = dashboard.with_panel_metrics(records).orderBy(position).select(*reports.KNOWN_COLUMNS)
+    numbers = {name: finite_or_null(F.col(name)) for name, data_type in players.dtypes if data_type == "double"}
+    report = CsvExport(records.sparkSession, output, players.schema)
+    report.replace(players.withColumns(numbers), uuid.uuid4().hex)
+    return report

@@ -1,10 +1,14 @@
 """Top-k lists, exact ranks and exact medians, none of which sorts a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderworks.operators.skew import constant
+from ladderworks.session import materialize
+
 
 def top_rows(
     rows: DataFrame, order: Sequence[Column | str], k: int, keys: Sequence[str] = (), place: str = "place"
@@ -19,6 +23,20 @@ def top_rows(
     return rows.orderBy(*order).limit(k).withColumn(place, numbered)
 
 
+def place_in_partition() -> Column:
+    """A row's position in its partition, from 0."""
+    return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+
+
+def with_places(rows: DataFrame, order: Sequence[Column | str], place: str = "place") -> DataFrame:
+    """Number all rows from 1 without gaps. Each range of the order is numbered by its own task and then moved up."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(ranges.withColumns({"_range": F.spark_partition_id(), place: place_in_partition() + 1}))
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    return ranges.withColumn(place, F.col(place) + F.get(constant(before, "array<bigint>"), "_range")).drop("_range")
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """How often (``n``) each value occurs in each group."""
     return rows.groupBy(*keys, value).agg(F.count("*").alias("n"))

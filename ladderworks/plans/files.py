@@ -85,8 +85,19 @@ def dashboard_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of every uploaded report, read by header name."""
-    return _report_rows(spark, data_dir).drop("layout")
+    """Every row of every uploaded report: the dashboard's columns by header name, and all its other cells."""
+    return reports.read_whole_rows(read_table(spark, data_dir, "report_lines"))
+
+
+def report_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of every uploaded report, converted to the type that all values of its column call for."""
+    return reports.typed_cells(read_table(spark, data_dir, "report_lines"))
+
+
+def report_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard of every uploaded report and return their KPI cards with label and display text."""
+    lines = read_table(spark, data_dir, "report_lines")
+    return refresh_from_reports(lines, work_folder(spark, "report-dashboards")).read("kpi_cards")
 
 
 def report_kd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

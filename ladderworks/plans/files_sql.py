@@ -143,7 +143,50 @@ DASHBOARD_CSV_JOB = f"""
            concat_ws(',', {each("if('@' IN names, '@', NULL)", _DISPLAYED)}) AS display_columns
     FROM headers LEFT JOIN report_rows USING (report_id) GROUP BY report_id, names"""
 
-CSV_REPORT_SCAN = f"WITH {REPORT_ROWS} SELECT * EXCLUDE (cells) FROM report_rows"
+CSV_REPORT_SCAN = f"""
+    WITH {REPORT_ROWS},
+    numbered AS (SELECT *, generate_subscripts(cells, 1)::INT AS column_no, unnest(cells) AS text FROM report_rows),
+    others AS (
+        SELECT report_id, line_no,
+               list(struct_pack(column_no, column_name := names[column_no], text) ORDER BY column_no) AS other_cells
+        FROM numbered JOIN headers USING (report_id)
+        WHERE text <> ''
+          AND {each("(@ IS NULL OR column_no IS DISTINCT FROM list_position(names, '@'))", _KNOWN, " AND ")}
+        GROUP BY report_id, line_no)
+    SELECT * EXCLUDE (cells) REPLACE (coalesce(other_cells, []) AS other_cells)
+    FROM report_rows LEFT JOIN others USING (report_id, line_no)"""
+
+REPORT_TYPED_LOAD = rf"""
+    WITH {REPORT_ROWS},
+    named AS (
+        SELECT report_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name
+        FROM headers WHERE body <> ''),
+    filled AS (
+        SELECT named.*, line_no, cells[column_no] AS text, nullif(nullif(trim(text, ' '), ''), 'NaN') AS cell
+        FROM named JOIN report_rows USING (report_id)),
+    typed AS (
+        SELECT *, CASE WHEN count(cell) OVER own = 0 THEN 'empty'
+                       WHEN bool_and(regexp_full_match(cell, '[+-]?\d+')) OVER own
+                            AND count(try_cast(cell AS BIGINT)) OVER own = count(cell) OVER own THEN 'integer'
+                       WHEN bool_and(regexp_full_match(cell, '{_DECIMAL}')) OVER own THEN 'double'
+                       ELSE 'string' END AS column_type
+        FROM filled WINDOW own AS (PARTITION BY report_id, column_no))
+    SELECT report_id, line_no, column_no, column_name, column_type,
+           if(column_type = 'integer', try_cast(cell AS BIGINT), NULL) AS integer_value,
+           if(column_type = 'double', try_cast(cell AS DOUBLE), NULL) AS double_value,
+           if(column_type = 'string' AND cell IS NOT NULL, text, NULL) AS text_value
+    FROM typed"""
+
+REPORT_KPI_CARDS = f"""
+    WITH figures AS ({DASHBOARD_CSV_JOB}),
+    cards AS (
+        SELECT report_id, unnest([1, 2, 3, 4, 5]) AS card_no,
+               unnest(['TOTAL PLAYERS', 'AVG K/D RATIO', 'AVG HEADSHOT %', 'TOP K/D RATIO', 'POSITIVE K/D']) AS label,
+               unnest([total_players, round(avg_kd, 8), round(avg_headshot, 8), top_kd, positive_kd]) AS figure
+        FROM figures)
+    SELECT *, coalesce(printf(['%.0f', '%.2f', '%.1f', '%.2f', '%.0f'][card_no], figure), 'nan')
+              || if(card_no = 3, '%', '') AS shown
+    FROM cards"""
 
 REPORT_KD_HISTOGRAM = f"""
     WITH {REPORT_ROWS},
@@ -158,7 +201,8 @@ REPORT_KD_HISTOGRAM = f"""
 
 REPORT_SCATTER_POINTS = f"""
     WITH {REPORT_ROWS}
-    SELECT report_id, line_no, chart, player, x, kd_ratio, tier, kills
+    SELECT report_id, line_no, chart, player, x, kd_ratio, tier,
+           if(isfinite({read_number("kills")}), {read_number("kills")}, NULL) AS kills
     FROM (SELECT *, 'accuracy' AS chart, headshot_percentage AS x FROM report_rows
           UNION ALL
           SELECT *, 'damage', damage_per_kill FROM report_rows)

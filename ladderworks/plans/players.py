@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.analytics import charts, dashboard, estimates, identity, lookups, standings
 from ladderworks.functions.metrics import having_metrics
-from ladderworks.jobs.dashboards import refresh_from_records
+from ladderworks.jobs.dashboards import export_report, refresh_from_records
 from ladderworks.session import work_folder
 from ladderworks.sources.tables import read_table
 
@@ -24,6 +24,11 @@ def dashboard_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_from_records(_stored(spark, data_dir), work_folder(spark, "dashboard")).read("kpis")
 
 
+def store_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored players as the CSV report that a dashboard loads, and read it back."""
+    return export_report(_stored(spark, data_dir), work_folder(spark, "report")).read()
+
+
 def positive_kd_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whose K/D is above one."""
     players = having_metrics(_stored(spark, data_dir), "kd_ratio")

@@ -172,3 +172,10 @@ CLIPPED_TIER_BASELINES = f"""
     SELECT tier, count(*) AS kept, max(at_first) - count(*) AS removed, rounds, avg(value) AS mean_value,
            min(value) AS low_value, max(value) AS high_value
     FROM remaining GROUP BY tier, rounds QUALIFY rounds = max(rounds) OVER (PARTITION BY tier)"""
+
+STORE_TO_REPORT_JOB = f"""
+    WITH {PLAYERS}
+    SELECT row_number() OVER (ORDER BY doc_id) AS row_no, nullif(player, '') AS player,
+           {each("if(isfinite(@), @, NULL) AS @", (*_COMPARED, "impact_score"))}, nullif(tier, '') AS tier,
+           {each("if(isfinite(@), @, NULL) AS @", ("kills", "deaths", "headshots", "assists"))}
+    FROM players"""

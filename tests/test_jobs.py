@@ -94,7 +94,8 @@ def test_written_panels_match_their_sql_and_replace_earlier_ones(spark, awkward_
         "top_headshot_percentage": players_sql.TOP_HEADSHOT,
         "top_impact_score": players_sql.TOP_IMPACT,
     }
-    assert set(panels.names()) == {*expected, "tier_comparison"}
+    assert set(panels.names()) == {*expected, "tier_comparison", "kpi_cards"}
+    assert panels.read("kpi_cards").where("label = 'TOTAL PLAYERS'").first().shown == str(stored.count())
     for name, sql in expected.items():
         assert_same_rows(panels.read(name), run_sql(sql, awkward_dir), tolerance=1e-12)
 
