@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -9,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.analytics.lookups import find_player
-from ladderworks.ingest import feeds, messages
-from ladderworks.jobs.dashboards import refresh_from_records, refresh_from_reports, refresh_from_store
+from ladderworks.ingest import feeds, messages, reports
+from ladderworks.jobs.dashboards import export_report, refresh_from_records, refresh_from_reports, refresh_from_store
 from ladderworks.jobs.end_to_end import files_to_tiers
 from ladderworks.jobs.publishing import publish_files
+from ladderworks.operators.latest import FIRST_ORDER
 from ladderworks.plans.catalog import QUERIES
 from ladderworks.schema import TABLE_SCHEMAS
 from ladderworks.session import build_session
 from ladderworks.sources.csv_files import read_csv_files, stream_text
 from ladderworks.sources.files import Folder
-from ladderworks.sources.mongo import upsert_documents
-from ladderworks.sources.stores import GrowingStore
+from ladderworks.sources.stores import GrowingStore, SnapshotStore
 from ladderworks.sources.tables import small_table, table_stream
 from ladderworks.sources.topics import open_topic
 from ladderworks.streaming.alerts import PersonalBests, RollbackWatch, SilenceWatch
@@ -27,13 +28,20 @@ from ladderworks.streaming.consumers import GuardedConsumer, ZeroSafeConsumer
 from ladderworks.streaming.csv_folder import CsvFolderLoader
 from ladderworks.streaming.job import DEFAULT_INTERVAL, StreamJob
 from ladderworks.streaming.live_boards import EventTimeSnapshot, LiveLeaderboard, LiveTierKpis
+from ladderworks.streaming.serving import RecordServer
 from ladderworks.streaming.sessions import PlaySessions
 from ladderworks.streaming.stale_reads import StaleReadWatch, lookups_and_updates
 from ladderworks.streaming.topic_care import MessageScreen, TopicArchiver, TrafficLedger
 from ladderworks.streaming.traffic import FloodWatch, HourlyTraffic, OffTimeUpdates
 
 CONSUMERS = {"guarded": GuardedConsumer, "zero-safe": ZeroSafeConsumer}
-TOPIC_JOBS = {**CONSUMERS, "archive": TopicArchiver, "screen": MessageScreen, "ledger": TrafficLedger}
+TOPIC_JOBS = {
+    **CONSUMERS,
+    "serve": RecordServer,
+    "archive": TopicArchiver,
+    "screen": MessageScreen,
+    "ledger": TrafficLedger,
+}
 UPDATE_JOBS = {
     "tier-kpis": LiveTierKpis,
     "leaderboard": LiveLeaderboard,
@@ -51,6 +59,7 @@ JOBS = {**TOPIC_JOBS, **UPDATE_JOBS, "load-folder": CsvFolderLoader}
 
 _PATH_HELP = {
     "files": "folder of CSV files",
+    "report": "CSV file with a header",
     "topic": "topic folder, or kafka://<servers>/<name>[?<connector options>]",
     "store": "folder of the job's tables",
     "checkpoint": "folder in which the job records its position, to resume from",
@@ -116,14 +125,43 @@ def report_dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_from_reports(lines, args.output, listed)
 
 
+def write_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the dashboard's CSV report from a Parquet table of player records, or from a consumer's store."""
+    if args.consumer:
+        records = _existing_job(spark, args.consumer, args.store).players.read_with_orders()
+        report = export_report(records, args.output, position=FIRST_ORDER)
+    else:
+        report = export_report(spark.read.parquet(args.store), args.output)
+    print(report.folder())
+
+
+def load_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one CSV report as a Parquet table with all its columns, each of the type that its values call for."""
+    files, lines = read_csv_files(spark, args.report)
+    found = files.take(2)
+    if len(found) != 1:
+        raise SystemExit(f"{args.report} must be a single file that is not empty")
+    reports.typed_table(lines.withColumnRenamed("file_id", "report_id"), found[0].file_id).write.parquet(args.output)
+
+
+def newest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the guarded consumer's records numbered from the newest send time, or show the first."""
+    _deliver(_existing_job(spark, "guarded", args.store).newest_first(), args.output)
+
+
 def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run every stage from stats files to the comparison of tiers, keeping topic and store in the output folder."""
-    files_to_tiers(*read_csv_files(spark, args.files, args.manifest), args.output).orderBy("tier").show(100)
+    """Run every stage from stats files to the comparison of tiers, keeping all that they make in the output folder."""
+    tiers = files_to_tiers(*read_csv_files(spark, args.files, args.manifest), args.output)
+    panels = SnapshotStore(spark, f"{args.output}/panels")
+    panels.replace({"tier_comparison": tiers}, uuid.uuid4().hex)
+    written = panels.read("tier_comparison")
+    written.orderBy("tier").show(written.count())
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a consumer's records into MongoDB, at the address in spark.mongodb.write.connection.uri."""
-    upsert_documents(_existing_job(spark, args.consumer, args.store).result(), args.database, args.collection)
+    for upsert in _existing_job(spark, args.consumer, args.store).upserts():
+        upsert.write(args.database, args.collection)
 
 
 def result(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -204,6 +242,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--lookups", help="for stale-reads: folder in which Parquet files of lookups land")
     add(dashboard, "store", "output").add_argument("--consumer", choices=CONSUMERS, help="which one wrote the store")
     add(report_dashboards, "files", "output")
+    add(write_report, "store", "output").add_argument("--consumer", choices=CONSUMERS, help="which one wrote the store")
+    add(load_report, "report", "output")
+    add(newest, "store").add_argument("--output", help=_PATH_HELP["output"])
     add(run_all, "files", "output")
     command = add(export, "store")
     command.add_argument("consumer", choices=CONSUMERS)

@@ -119,9 +119,13 @@ def kind_of(token: Column) -> Column:
     )
 
 
+def encode_value(value: Column) -> Column:
+    """The JSON text of a string, a number or a null. NaN and the infinities are written in quotes."""
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+
+
 def as_json(token: Column) -> Column:
     """JSON text that parses to the token's value."""
-    listed = F.to_json(F.array(as_string(token)))
-    quoted = F.substr(listed, F.lit(2), F.length(listed) - 2)
+    quoted = encode_value(as_string(token))
     unmarked = F.regexp_replace(token, _TO_UNMARK, "$1$2$3")
     return F.when(token.startswith(_MARK), quoted).when(token.contains('"'), unmarked).otherwise(token)

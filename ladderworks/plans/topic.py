@@ -14,6 +14,7 @@ from ladderworks.session import work_folder
 from ladderworks.sources.tables import read_table
 from ladderworks.streaming.backfill import backfill_topic
 from ladderworks.streaming.consumers import GuardedConsumer, ZeroSafeConsumer
+from ladderworks.streaming.serving import RecordServer
 from ladderworks.streaming.topic_care import MessageScreen, TopicArchiver, TrafficLedger
 
 SUBSCRIBED_AT = datetime(2025, 3, 5, tzinfo=UTC)
@@ -32,7 +33,7 @@ def messages_parse_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_json_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level key of every readable message with its kind and value, without assuming a schema."""
     entries = messages.entries(messages.decode(messages.each_once(_topic(spark, data_dir))), *POSITION)
-    return messages.with_values(entries).drop("value_json")
+    return messages.with_values(entries)
 
 
 def message_counters_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,20 @@ def guarded_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_topic(GuardedConsumer(spark, folder), _topic(spark, data_dir), folder)
 
 
+def consumer_store_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic through the guarded consumer and list its whole store by the send time in each record."""
+    folder = work_folder(spark, "newest-first")
+    consumer = GuardedConsumer(spark, folder)
+    backfill_topic(consumer, _topic(spark, data_dir), folder)
+    return consumer.newest_first().select("place", "player", "tier", "sent_epoch")
+
+
+def live_record_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a document collection and return each player's whole live record."""
+    folder = work_folder(spark, "served-records")
+    return backfill_topic(RecordServer(spark, folder), _topic(spark, data_dir), folder)
+
+
 def topic_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the guarded consumer, write every panel from its store and return the KPI row."""
     folder = work_folder(spark, "live-dashboard")

@@ -54,7 +54,8 @@ MESSAGES_PARSE_TYPED = f"WITH {MESSAGES} SELECT * EXCLUDE (position, broker_time
 
 PARSE_JSON_DYNAMIC = f"""
     WITH {MESSAGES}
-    SELECT partition_no, log_offset, field_name, kind, text_value, number_value
+    SELECT partition_no, log_offset, field_name, kind, text_value, number_value,
+           coalesce(value::VARCHAR, 'null') AS value_json
     FROM decoded JOIN entries USING (position)"""
 
 MESSAGE_COUNTERS_CLEAN = f"""
@@ -132,3 +133,12 @@ MICRO_BATCH_COUNTS = f"""
            count(DISTINCT position) AS messages, count(DISTINCT position) FILTER (player IS NOT NULL) AS accepted,
            count(DISTINCT player) AS players
     FROM stat_messages JOIN messages USING (partition_no, log_offset) GROUP BY 1"""
+
+CONSUMER_STORE_NEWEST_FIRST = f"""
+    WITH {MESSAGES},
+    records AS (
+        SELECT player, arg_max_null(text_value, position) FILTER (field_name = 'tier') AS tier,
+               arg_max_null(if(isfinite(number_value), number_value, NULL), position)
+                   FILTER (field_name = 'timestamp') AS sent_epoch
+        FROM accepted JOIN entries USING (position) GROUP BY player)
+    SELECT row_number() OVER (ORDER BY sent_epoch DESC NULLS LAST, player) AS place, * FROM records"""

@@ -1,13 +1,30 @@
 """Copying player records to a MongoDB collection, for applications that read them there."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 
-def upsert_documents(records: DataFrame, database: str, collection: str) -> None:
-    """Set each record's fields in the document of its player, inserting new players. The executors do the writing.
+class Upsert(NamedTuple):
+    """Fields to set in the documents of some players. Unless it ``sets_nulls``, a null leaves its field alone."""
+
+    records: DataFrame
+    sets_nulls: bool
+
+    def writer_options(self, database: str, collection: str) -> dict[str, str]:
+        """What the connector is told."""
+        return {
+            "database": database,
+            "collection": collection,
+            "idFieldList": "player",
+            "operationType": "update",
+            "upsertDocument": "true",
+            "ignoreNullValues": str(not self.sets_nulls).lower(),
+        }
+
+    def write(self, database: str, collection: str) -> None:
+        """Update the documents, inserting new players. The executors do the writing.
 
-    Needs the MongoDB Spark connector on the class path, and the server in ``spark.mongodb.write.connection.uri``.
-    """
-    records.write.format("mongodb").mode("append").save(
-        database=database, collection=collection, idFieldList="player", operationType="update", upsertDocument="true"
-    )
+        Needs the MongoDB Spark connector on the class path, and the server in ``spark.mongodb.write.connection.uri``.
+        """
+        self.records.write.format("mongodb").mode("append").save(**self.writer_options(database, collection))

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions import json_text
 from ladderworks.functions.metrics import ZERO_SAFE_METRICS, guarded, with_metrics, zero_safe
+from ladderworks.functions.numbers import finite_or_null
 from ladderworks.functions.times import iso_text
 from ladderworks.ingest import messages
 from ladderworks.ingest.messages import ARRIVAL, ARRIVAL_TYPE, POSITION, token
+from ladderworks.operators.latest import FIELD_ORDERS
+from ladderworks.operators.ranks import with_places
 from ladderworks.schema import METRICS, RECORD, RECORD_DDL, doubles
 from ladderworks.session import run_together
+from ladderworks.sources.mongo import Upsert
 from ladderworks.sources.stores import MergeStore, ReplaceStore
 from ladderworks.streaming.job import TopicJob
 
@@ -35,7 +39,8 @@ class Quarantine(ReplaceStore):
         self.put(messages.rejected(decoded).select(*self.columns).distinct(), batch)
 
 
-def _payload_if_rejected() -> Column:
+def payload_if_rejected() -> Column:
+    """The bytes that the quarantine needs, and no others."""
     return F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
 
 
@@ -46,6 +51,8 @@ def _as_sent() -> dict[str, Column]:
         # A tier that is sent but is no string clears the stored one.
         "has_tier": token("tier").isNotNull(),
         "timestamp": json_text.as_json(token("timestamp")),
+        "sent_epoch": finite_or_null(json_text.as_number(token("timestamp"))),
+        "has_sent_epoch": token("timestamp").isNotNull(),
         "members": messages.extra_members(),
         **{name: F.coalesce(name, json_text.as_number(token(name))) for name in METRICS},
     }
@@ -62,12 +69,13 @@ def guarded_records(decoded: DataFrame) -> DataFrame:
 class GuardedConsumer(TopicJob):
     """Cleans each message, derives the five guarded metrics and merges it into the player's record field by field.
 
-    A record keeps ``timestamp`` as the JSON text that was sent. Its unknown keys are kept in ``extras``, a row per
-    key, so that no record can grow without limit.
+    A record keeps ``timestamp`` as the JSON text that was sent and, if that is a finite number, also as ``sent_epoch``,
+    which sorts as time. Its unknown keys are kept in ``extras``, a row per key, so that no record can grow without
+    limit.
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        record = f"player string, {RECORD_DDL}, {doubles(METRICS)}, timestamp string"
+        record = f"player string, {RECORD_DDL}, {doubles(METRICS)}, timestamp string, sent_epoch double"
         extra = f"player string, field_name string, {messages.VALUES_DDL}"
         self.players = MergeStore(spark, f"{store}/players", record, ["player"], ARRIVAL_TYPE)
         self.extras = ReplaceStore(spark, f"{store}/extras", extra, ["player", "field_name"], ARRIVAL_TYPE)
@@ -75,7 +83,8 @@ class GuardedConsumer(TopicJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         records = guarded_records(messages.decode(stream))
-        return records.select(*ARRIVAL, *self.players.columns, "has_tier", "members", "reason", _payload_if_rejected())
+        fields = [*self.players.columns, "has_tier", "has_sent_epoch"]
+        return records.select(*ARRIVAL, *fields, "members", "reason", payload_if_rejected())
 
     def write(self, rows: DataFrame, batch: str) -> None:
         arrival = F.struct(*ARRIVAL)
@@ -89,6 +98,30 @@ class GuardedConsumer(TopicJob):
     def result(self) -> DataFrame:
         return self.players.read().select("player", *RECORD, *METRICS)
 
+    def newest_first(self) -> DataFrame:
+        """Every record with its ``place`` by send time; those without one come last, and ties go by name."""
+        return with_places(self.players.read(), [F.desc_nulls_last("sent_epoch"), "player"])
+
+    def upserts(self) -> list[Upsert]:
+        """What brings a document collection up to date: the fields that are set, and then those that were cleared.
+
+        A connector needs fixed columns, so ``timestamp`` is the send time as a number. Unknown keys, and a send time
+        that is no number, are JSON text in the sub-document ``extras``.
+        """
+        players = self.players.read_with_orders()
+        odd_times = players.where(F.isnotnull("timestamp") & F.isnull("sent_epoch"))
+        members = self.extras.read().select("player", "field_name", "value_json")
+        members = members.union(odd_times.select("player", F.lit("timestamp"), "timestamp"))
+        as_map = F.map_from_entries(F.collect_list(F.struct("field_name", "value_json")))
+        whole = players.join(members.groupBy("player").agg(as_map.alias("extras")), "player", "left")
+        cleared = players.where(F.isnull("tier") & F.isnotnull(f"{FIELD_ORDERS}.tier"))
+        sent = F.col("sent_epoch").alias("timestamp")
+        return [
+            Upsert(whole.select("player", *RECORD, *METRICS, sent, "extras"), sets_nulls=False),
+            Upsert(cleared.select("player", "tier"), sets_nulls=True),
+            Upsert(odd_times.select("player", sent), sets_nulls=True),
+        ]
+
 
 def zero_safe_records(decoded: DataFrame, clock: Column) -> DataFrame:
     """Add the typed fields, the zero-safe metrics and the time of processing to decoded messages."""
@@ -111,7 +144,7 @@ class ZeroSafeConsumer(TopicJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         records = zero_safe_records(messages.decode(stream), self._clock)
-        return records.select(*ARRIVAL, *self.players.columns, "reason", _payload_if_rejected())
+        return records.select(*ARRIVAL, *self.players.columns, "reason", payload_if_rejected())
 
     def write(self, rows: DataFrame, batch: str) -> None:
         run_together(
@@ -122,3 +155,7 @@ class ZeroSafeConsumer(TopicJob):
 
     def result(self) -> DataFrame:
         return self.players.read()
+
+    def upserts(self) -> list[Upsert]:
+        """What brings a document collection up to date: whole rows, whose nulls overwrite."""
+        return [Upsert(self.result(), sets_nulls=True)]
