@@ -71,11 +71,13 @@ def correlations(stored: DataFrame, ladder: DataFrame) -> DataFrame:
     )
     values = points.select("group", "n", stacked({"axis": F.lit(axis), "value": F.col(axis)} for axis in "xy"))
     counts = values.groupBy("group", "axis", "value").agg(F.sum("n").alias("n"))
-    positions = with_positions(counts, ["group", "axis"], "value", value_sum=F.col("value") * F.col("n"))
-    # Tied values share their mean rank. Values and ranks are both taken relative to the group's mean.
+    weighted = F.col("value") * F.col("n")
+    positions = with_positions(counts, ["group", "axis"], "value", value_sum=weighted, size_sum=F.abs(weighted))
+    # Tied values share their mean rank. Values and ranks are both taken relative to the group's mean, and values are
+    # scaled so that their squares cannot overflow.
     centred = positions.select(
         F.struct("group", "axis", "value").alias("at"),
-        (F.col("value") - F.col("value_sum") / F.col("total")).alias("deviation"),
+        F.try_divide(F.col("value") - F.col("value_sum") / F.col("total"), "size_sum").alias("deviation"),
         (F.col("below") + (F.col("n") - F.col("total")) / 2).alias("rank"),
     )
     for axis in "xy":

@@ -5,6 +5,7 @@ side does even for the busiest player; windows then see a row per period. Questi
 a ``Timeline``.
 """
 
+import math
 from datetime import timedelta
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderworks.analytics.dashboard import BOARD_SIZE, POSITIVE_KD
-from ladderworks.functions.metrics import guarded, with_metrics
+from ladderworks.functions.metrics import guarded, inputs_of, with_metrics
 from ladderworks.functions.numbers import divide_floor_one, finite_or_null, is_finite
 from ladderworks.functions.times import shifted, utc_day, utc_week
 from ladderworks.ingest.ladder import on_ladder, tiers_by_rank
@@ -103,6 +104,9 @@ def recent_form(updates: DataFrame, period: timedelta = FORM_PERIOD) -> DataFram
 def _standing_values(updates: DataFrame, metric: str) -> DataFrame:
     """Per player and ``day`` with news, the merged metric at the day's end and ``until`` which day it holds."""
     log = with_metrics(named(updates), guarded, metric).withColumn("day", utc_day("received_at"))
+    # A metric from counters that are not finite is no value, but as NaN it still replaces the one before it.
+    is_spoilt = F.isnotnull(metric) & ~is_finite(*inputs_of(metric))
+    log = log.withColumn(metric, F.when(is_spoilt, math.nan).otherwise(F.col(metric)))
     closing = merge_latest(log, ["player", "day"], arrival_order(), [metric])
     by_day = Window.partitionBy("player").orderBy("day")
     standing = closing.select(

@@ -1,6 +1,6 @@
 """What the exact queries in ``history`` return, in DuckDB SQL."""
 
-from ladderworks.plans.shared_sql import COUNTERS, RECORD, UPDATES, day, each, finite, guarded
+from ladderworks.plans.shared_sql import COUNTERS, RECORD, UPDATES, day, each, finite, guarded, reportable
 
 _PROGRESS = ("matches", "kills", "deaths")
 _AS_OF = ("tier", "kills", "deaths", "matches")
@@ -8,12 +8,14 @@ _AS_OF = ("tier", "kills", "deaths", "matches")
 
 def _standing(metric: str) -> str:
     return f"""{UPDATES},
-    dated AS (SELECT *, {day("received_at")} AS own_day, {guarded(metric)} AS value FROM updates),
-    merged AS (
+    dated AS (
+        SELECT *, {day("received_at")} AS own_day,
+               {guarded(metric)} IS NOT NULL AS counts, {reportable(metric)} AS value
+        FROM updates),
+    standing AS (
         SELECT received_day, player, min(own_day) AS first_day,
-               last(value ORDER BY received_at, seq) FILTER (value IS NOT NULL) AS value
-        FROM (SELECT DISTINCT own_day AS received_day FROM dated) JOIN dated ON own_day <= received_day GROUP BY ALL),
-    standing AS (SELECT * REPLACE (if(isfinite(value), value, NULL) AS value) FROM merged)"""
+               last(value ORDER BY received_at, seq) FILTER (counts) AS value
+        FROM (SELECT DISTINCT own_day AS received_day FROM dated) JOIN dated ON own_day <= received_day GROUP BY ALL)"""
 
 
 RECENTLY_UPDATED = f"""

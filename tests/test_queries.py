@@ -2,11 +2,14 @@
 
 import importlib
 import json
+from collections import defaultdict
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ladderworks.plans.catalog import QUERIES
 from tests.support import assert_same_rows, column_types, physical_plan, run_sql
@@ -27,6 +30,7 @@ SUMMING = {
     "headshot_outliers",
     "impact_weights_fit",
     "league_rollup",
+    "report_kpi_cards",
     "scatter_density_grid",
     "stream_live_tier_kpis",
     "tier_population_forecast",
@@ -38,20 +42,34 @@ FOLDERS = ("awkward_dir", "sample_dir", "empty_dir")
 
 class Outcome(NamedTuple):
     rows: pa.Table
-    plan: str
+    # Those of the result and of everything that was written or checkpointed on the way to it.
+    plans: str
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The outcome of each selected query and folder. Small queries leave most cores idle, so several run at once."""
+    plans, context = defaultdict(list), spark.sparkContext
+
+    def noting_plan(method: Callable, rows_of: Callable) -> Callable:
+        def noted(target, *args, **options):
+            plans[context.getLocalProperty("test.query")].append(physical_plan(rows_of(target)))
+            return method(target, *args, **options)
+
+        return noted
 
     def run(name: str, data_dir: str) -> Outcome:
+        # Streams and side-by-side writes inherit this from the thread that starts them.
+        context.setLocalProperty("test.query", key := f"{name} {data_dir}")
         result = QUERIES[name](spark, data_dir)
-        return Outcome(result.toArrow(), physical_plan(result))
+        return Outcome(result.toArrow(), "".join([physical_plan(result), *plans.pop(key, [])]))
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     running: dict[tuple[str, str], Future] = {}
-    with ThreadPoolExecutor(4) as pool:
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", noting_plan(DataFrameWriter.parquet, lambda writer: writer._df))
+        patch.setattr(frame_type, "checkpoint", noting_plan(frame_type.checkpoint, lambda rows: rows))
         for name, folder in dict.fromkeys((params["name"], params["folder"]) for params in selected):
             running[name, folder] = pool.submit(run, name, request.getfixturevalue(folder))
         yield running
@@ -84,8 +102,9 @@ def test_query_without_sql_gives_no_rows_for_empty_tables(outcomes, name, folder
 @pytest.mark.parametrize("folder", ["awkward_dir"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_has_no_cross_join_and_no_needless_python(outcomes, name, folder):
-    plan = outcomes[name, folder].result().plan
+    plan = outcomes[name, folder].result().plans
     banned = ["CartesianProduct", "NestedLoopJoin", "BatchEvalPython"]
     if name not in USING_PYTHON:
         banned += ["ArrowEvalPython", "InPandas"]
     assert [node for node in banned if node in plan] == []
+    assert "InMemoryTableScan" in plan or not name.startswith("stream_"), "the plans of the batches were not seen"
