@@ -2,9 +2,12 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderworks.llm.tables import CORPUS_SCHEMAS
 from tests.support import frame
 
 # Invented languages. Each builds its words from its own syllables.
@@ -39,9 +42,18 @@ def prose(chance: random.Random, words: int, language: str = "aa") -> str:
 
 def documents(spark: SparkSession, texts: list[str | None] | dict[int, str | None]) -> DataFrame:
     """Texts as ``doc_id, text``, by default numbered from 0."""
-    return frame(spark, "doc_id bigint, text string", [*(texts.items() if isinstance(texts, dict) else enumerate(texts))])
+    numbered = texts.items() if isinstance(texts, dict) else enumerate(texts)
+    return frame(spark, "doc_id bigint, text string", list(numbered))
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add text columns under names that an operator uses itself."""
     return rows.withColumns({name: F.lit("in the way") for name in names})
+
+
+def corpus_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of DuckDB SQL over the corpus tables in a folder."""
+    with duckdb.connect() as connection:
+        for name in CORPUS_SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(sql).to_arrow_table()
