@@ -1,6 +1,7 @@
 """Texts as runs of word-sized pieces, so that costly work is done once for each distinct piece."""
 
 from collections.abc import Callable
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ from ladderworks.llm._batches import as_binary, as_lists, from_binary, offsets_f
 
 # The first bytes of the UTF-8 forms of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), [*ascii_letters.encode()])
 _CACHED_PIECES = 1_500_000
 
 
@@ -24,14 +26,16 @@ class Pieces(NamedTuple):
 
 
 def split_pieces(texts: pa.Array) -> Pieces:
-    """Cut texts before each space or line feed that ends a run of white space. Nothing is lost.
+    """Cut before each space or line feed that ends a run of white space, and between ASCII letters and punctuation.
 
-    No word spans such a cut, and neither does a match of the usual split patterns of byte-level tokenizers.
+    Nothing is lost. No word spans such a cut, and neither does a match of the usual split patterns of tokenizers.
     """
     data, offsets = from_binary(texts)
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[~_MAY_START_SPACE[data[blanks + 1]]]] = True
+    before_marks = np.flatnonzero((data[1:] >= ord("!")) & (data[1:] <= ord("/")))
+    is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = as_binary(data, cuts).dictionary_encode()
@@ -56,21 +60,21 @@ def by_text(pieces: Pieces, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray
 
 
 class PieceCache:
-    """Token ids of texts, from a function that encodes a list of pieces. It starts afresh when it is full."""
+    """Token ids of texts, from a function that encodes an array of pieces.
 
-    def __init__(self, encode_pieces: Callable[[list[str]], pa.ListArray], capacity: int = _CACHED_PIECES):
+    When it is full it keeps its older half, where the common pieces are because they came first.
+    """
+
+    def __init__(self, encode_pieces: Callable[[pa.Array], pa.ListArray], capacity: int = _CACHED_PIECES):
         self._encode_pieces = encode_pieces
         self._capacity = capacity
-        self._clear()
-
-    def _clear(self) -> None:
         self._known = pa.array([], pa.string())
         self._ids = as_lists(np.empty(0, np.int32), np.zeros(1, np.int32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as a ragged array."""
         if len(self._known) > self._capacity:
-            self._clear()
+            self._known, self._ids = self._known[: self._capacity // 2], self._ids[: self._capacity // 2]
         pieces = split_pieces(texts)
         places = pc.index_in(self._known, value_set=pieces.distinct)
         slots = np.full(len(pieces.distinct), -1)
@@ -79,6 +83,6 @@ class PieceCache:
         if len(new):
             slots[new] = len(self._known) + np.arange(len(new))
             fresh = pieces.distinct.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._encode_pieces(fresh.to_pylist())])
+            self._ids = pa.concat_arrays([self._ids, self._encode_pieces(fresh)])
             self._known = pa.concat_arrays([self._known, fresh])
         return by_text(pieces, self._ids.take(slots))

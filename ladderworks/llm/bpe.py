@@ -135,9 +135,9 @@ class Codec:
         self._unknown = max(by_id) + 1
         self._tokens = pa.array([by_id.get(rank, "�".encode()) for rank in range(self._unknown + 1)])
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         ids, offsets = [], [0]
-        for piece in pieces:
+        for piece in pieces.to_pylist():
             for match in self._split(piece):
                 self._transducer.encode(match.encode(), ids)
             offsets.append(len(ids))

@@ -1,12 +1,13 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -14,6 +15,7 @@ from ladderworks.llm._batches import as_binary, as_lists, from_lists, map_texts,
 from ladderworks.llm._pieces import PieceCache
 
 _PIECES_PER_CALL = 500
+_BYTE_LEVEL_SPACE = "Ġ"
 _PROBE = "It's one of the  words,\n\nin a line. \n 12 345\t(and) ...\nÉté à Paris\r\n  end "
 
 
@@ -30,17 +32,37 @@ class LibraryEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = PieceCache(self._encode_each)
+        # A vocabulary marks either the last token of each word, by a suffix, or the first, by the space before it.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        marked = [number for token, number in vocabulary.items() if self._is_marked(token)]
+        self._marks_word = np.isin(np.arange(max(vocabulary.values()) + 1), marked)
+        self._cache = PieceCache(self._encode_pieces)
         by_words, _ = self._cache.encode(pa.array([_PROBE]))
         self.splits_at_spaces = by_words.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
-    def _encode_each(self, strings: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for group in batched(strings, _PIECES_PER_CALL):
-            encoded = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(group)))
-        return as_lists(np.concatenate(ids), offsets_from(np.concatenate(lengths)))
+    def _is_marked(self, token: str) -> bool:
+        return token.endswith(self._suffix) if self._suffix else token.startswith(_BYTE_LEVEL_SPACE)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        is_word = pc.match_substring_regex(pieces, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        words, others = (batched(pieces.filter(kept).to_pylist(), _PIECES_PER_CALL) for kept in (is_word, ~is_word))
+        encoded = pa.concat_arrays([*map(self._encode_words, words), *map(self._encode_each, others)])
+        return encoded.take(np.where(is_word, is_word.cumsum(), is_word.sum() + (~is_word).cumsum()) - 1)
+
+    def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
+        """The library is twice as fast when it keeps no offsets. One mark for each word shows where they part."""
+        (encoded,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.int32)
+        marks = np.flatnonzero(self._marks_word[ids])
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        return as_lists(ids, np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids)))
+
+    def _encode_each(self, strings: Sequence[str]) -> pa.ListArray:
+        encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(strings))
+        return as_lists(np.array(encoded.ids, np.int32), offsets_from(lengths))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by ``end_id``, as a ragged array."""
