@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderworks.llm._batches import (
@@ -32,7 +32,10 @@ from ladderworks.session import materialize
 THRESHOLD = 0.3
 _FAMILY_SHINGLE_WORDS = 5
 _MIN_ODDS_RATIO = 4.0
-_MIN_TESTABLE_TEXTS = 3
+# A term that a text repeats says more than one that it uses once, but no single text can make a term telling.
+_REPEATS_COUNTED = 4
+# A bound on how many terms are expected to pass the test by chance.
+_FALSE_TERMS = 0.5
 # A vote weighs the cosine to this power. Every text also gets one vote for "clean", as if from a cosine of one half.
 _VOTE_POWER = 4
 _BENEFIT_OF_DOUBT = 0.5**_VOTE_POWER
@@ -120,8 +123,8 @@ def _family(texts: pa.Array) -> pa.Array:
     return pa.array(np.append(hashes.view(np.int64), 0)[offsets[:-1]] * (np.diff(offsets) > 0))
 
 
-def _choose_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, int, int]:
-    """``doc_id, text, toxic`` of the examples, and how many of how many are toxic.
+def _choose_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """``doc_id, text, toxic`` of the examples.
 
     Near copies are not independent evidence, and one of each family stands for them.
     """
@@ -130,17 +133,17 @@ def _choose_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     labelled = texts.join(F.broadcast(drawn.limit(max_examples)), "doc_id")
     families = labelled.withColumn("family", map_texts(texts.sparkSession, "text", _family, "bigint"))
     chosen = materialize(families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family"))
-    toxic, total = chosen.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    return texts.join(F.broadcast(chosen), "doc_id"), toxic, total
+    return texts.join(F.broadcast(chosen), "doc_id")
 
 
-def _document_counts(texts: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
-    """From ``text, toxic``, partial counts ``n`` of the texts with each ``term`` and value of ``toxic``."""
+def _term_counts(texts: DataFrame, per_text: int, vocabulary: np.ndarray | None = None) -> DataFrame:
+    """From ``text, toxic``, partial counts ``n`` of each ``term`` by ``toxic``. A text adds at most ``per_text``."""
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for chunk in chunks(batches):
             found = count_terms(chunk["text"], vocabulary)
-            counts = np.bincount(2 * found.terms + chunk["toxic"].to_numpy()[row_numbers(found.offsets)])
+            cells = 2 * found.terms + chunk["toxic"].to_numpy()[row_numbers(found.offsets)]
+            counts = np.bincount(cells, np.minimum(found.counts, per_text)).astype(np.int64)
             seen = np.flatnonzero(counts)
             yield pa.table({"term": found.vocabulary[seen // 2], "toxic": seen % 2, "n": counts[seen]})
 
@@ -148,27 +151,27 @@ def _document_counts(texts: DataFrame, vocabulary: np.ndarray | None = None) ->
     return texts.select("text", "toxic").mapInArrow(lambda rows: partial_sums(tables(rows), ["term", "toxic"]), schema)
 
 
-def _telling_terms(examples: DataFrame, toxic: int, total: int, max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that shift the odds of the label strongly and beyond chance, by a likelihood-ratio test; sorted."""
-
-    def likelihood(hits: Column, trials: Column) -> Column:
-        return sum(F.coalesce(n * F.log(F.try_divide(n, trials)), F.lit(0.0)) for n in (hits, trials - hits))
-
-    terms = _document_counts(examples).groupBy("term")
-    terms = materialize(terms.agg(F.sum(F.col("n") * F.col("toxic")).alias("hits"), F.sum("n").alias("having")))
-    hits, having = F.col("hits"), F.col("having")
-    gain = likelihood(hits, having) + likelihood(toxic - hits, total - having) - likelihood(F.lit(toxic), F.lit(total))
-    rate = (toxic + 1) / (total + 2)
-    shift = F.log((hits + rate) / (having - hits + 1 - rate)) - np.log(rate / (1 - rate))
-    # The more terms are tested, the more gain the luckiest has. The rarest cannot have much and do not count.
-    tested = terms.select(F.count_if(having >= _MIN_TESTABLE_TEXTS)).scalar()
-    telling = terms.where((gain > F.log(tested + total + 1)) & (F.abs(shift) >= np.log(_MIN_ODDS_RATIO)))
-    return np.sort(telling.orderBy(gain.desc(), "term").limit(max_terms).select("term").toArrow()["term"].to_numpy())
+    terms = _term_counts(examples, _REPEATS_COUNTED).groupBy("term")
+    terms = materialize(terms.agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum("n").alias("total")))
+    toxic, total = F.col("toxic"), F.col("total")
+    is_tested = total > _REPEATS_COUNTED
+    all_toxic, all_total, tested = terms.agg(F.sum(toxic), F.sum(total), F.count_if(is_tested)).first()
+    if not tested or not 0 < all_toxic < all_total:
+        return np.empty(0, np.int64)
+    rate = all_toxic / all_total
+    outcomes = (toxic, total * rate), (total - toxic, total * (1 - rate))
+    gain = sum(F.coalesce(seen * F.log(seen / expected), F.lit(0.0)) for seen, expected in outcomes)
+    shift = F.log((toxic + rate) / (total - toxic + 1 - rate)) - np.log(rate / (1 - rate))
+    # The more terms are tested, the more gain the luckiest of them has.
+    telling = is_tested & (gain > np.log(tested / _FALSE_TERMS)) & (F.abs(shift) >= np.log(_MIN_ODDS_RATIO))
+    return np.sort(terms.where(telling).orderBy(gain.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """The smoothed inverse document frequency of each term, over all texts."""
-    counts = _document_counts(texts.withColumn("toxic", F.lit(0)), vocabulary)
+    counts = _term_counts(texts.withColumn("toxic", F.lit(0)), 1, vocabulary)
     counts = counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(len(vocabulary))
     frequencies[np.searchsorted(vocabulary, counts["term"].to_numpy())] = counts["n"].to_numpy()
@@ -233,8 +236,8 @@ def fit_toxicity(
     columns are ignored. Without examples of both kinds no term is telling, and the model scores everything 0.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
-    examples, toxic, total = _choose_examples(texts, labels, max_examples)
-    vocabulary = _telling_terms(examples, toxic, total, max_terms)
+    examples = _choose_examples(texts, labels, max_examples)
+    vocabulary = _telling_terms(examples, max_terms)
     idf = _inverse_frequencies(texts, vocabulary)
     model = ToxicityModel(_distinct_vectors(examples, vocabulary), vocabulary, idf, neighbours)
     return _calibrated(model, docs) if len(vocabulary) else model
