@@ -56,8 +56,9 @@ def _choose_pivots(distinct: DataFrame, threshold: float, max_pivots: int) -> np
     sample = _unit_rows(as_matrix(drawn["vector"]))
     too_near = 2 * threshold**2 - 1
     apart = np.ones(len(sample), bool)
-    for strip in _strips(len(sample), len(sample)):
-        apart[strip] = ~np.tril(sample[strip] @ sample.T > too_near, strip.start - 1).any(axis=1)
+    for place, vector in enumerate(sample):
+        if apart[place]:
+            apart[place + 1 :] &= sample[place + 1 :] @ vector <= too_near
     return sample[apart]
 
 
