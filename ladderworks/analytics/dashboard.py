@@ -21,6 +21,7 @@ from ladderworks.operators.columns import available, stacked
 from ladderworks.operators.latest import merge_latest
 from ladderworks.operators.ranks import top_rows, value_counts
 from ladderworks.operators.skew import with_group_totals
+from ladderworks.session import materialize
 
 POSITIVE_KD = 1.0
 HISTOGRAM_BINS = 30
@@ -159,7 +160,7 @@ def kd_histogram(players: DataFrame, keys: Sequence[str] = (), bins: int = HISTO
     on an edge from slipping to the wrong side.
     """
     counts = value_counts(players, keys, "kd_ratio").where(is_finite("kd_ratio"))
-    scaled = counts.select(*keys, "n", hundredths(F.col("kd_ratio")).alias("value"))
+    scaled = materialize(counts.select(*keys, "n", hundredths(F.col("kd_ratio")).alias("value")))
     ranged = with_group_totals(scaled, keys, ["value"], low=F.min("value"), span=F.max("value") - F.min("value"))
     low, span = F.col("low"), F.col("span")
     bin_no = F.when(span > 0, F.least(F.floor((F.col("value") - low) * bins / span) + 1, F.lit(bins))).otherwise(1)

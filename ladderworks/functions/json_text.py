@@ -21,7 +21,7 @@ _MARK = " "
 _REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"?'
 # Within a token, strings are marked and non-finite numbers have been put in quotes.
 _TO_UNMARK = rf'(?s)("){_MARK}({_REST_OF_STRING})|"(NaN|-?Infinity)"'
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
@@ -53,7 +53,8 @@ def _sole_object(values: Column) -> Column:
 def parse_object(payload: Column) -> Column:
     """The members of a binary payload; null unless it is valid UTF-8 and exactly one JSON object.
 
-    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers. Of a repeated key the last value counts.
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers. Of a repeated key the last value counts. Spark cannot
+    be told to take a key of 50,000 characters or more, or values nested over 1,000 deep; those give null too.
     """
     marked = F.when(~_has_foreign_infinity(payload.cast("string")), _marked(decode_utf8(payload)))
     listed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))

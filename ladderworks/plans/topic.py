@@ -26,8 +26,8 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_parse_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as flat columns under the fixed schema. Bad fields and bad messages give nulls."""
-    decoded = messages.decode(messages.each_once(_topic(spark, data_dir)))
-    return messages.with_typed_fields(decoded).select(*POSITION, "player", *messages.TYPED_FIELDS)
+    decoded = messages.decode(_topic(spark, data_dir))
+    return messages.with_typed_fields(decoded).select(*POSITION, "player", *messages.TYPED_FIELDS).distinct()
 
 
 def parse_json_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def parse_json_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_counters_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned counters of every accepted message: null if absent, 0 if unreadable."""
-    accepted = messages.accepted(messages.decode(messages.each_once(_topic(spark, data_dir))))
-    return messages.with_clean_counters(accepted).select(*POSITION, "player", *COUNTERS, "unreadable")
+    accepted = messages.accepted(messages.decode(_topic(spark, data_dir)))
+    return messages.with_clean_counters(accepted).select(*POSITION, "player", *COUNTERS, "unreadable").distinct()
 
 
 def extra_fields_merge(spark: SparkSession, data_dir: str) -> DataFrame:

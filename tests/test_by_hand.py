@@ -120,3 +120,9 @@ def test_a_vast_value_does_not_overflow_a_correlation(run):
     players = stored("player kills deaths damage", ("a", 1, 1, 1), ("b", 2, 1, 4), ("c", 3, 1, 3e199))
     found = run("metric_correlations", player_stats=players).select("chart", "pearson", "spearman")
     assert_same_rows(found, [("damage", round(3**0.5 / 2, 8), 1.0)])
+
+
+def test_a_number_of_any_length_is_accepted(run):
+    payload = b'{"player": "a", "kills": 1.%s, "deaths": %s}' % (b"0" * 2_000, b"9" * 2_000)
+    cleaned = run("message_counters_clean", stat_messages=[message(1, at()) | {"payload": payload}])
+    assert_same_rows(cleaned.select("kills", "deaths"), [(1.0, inf)])

@@ -1,7 +1,6 @@
 """Jobs whose executors lose every cached block and all shuffle output while they run."""
 
 import pytest
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.plans import history, history_sql, live_sql, players, players_sql, topic_sql
@@ -11,16 +10,7 @@ from ladderworks.streaming.backfill import backfill
 from ladderworks.streaming.consumers import GuardedConsumer
 from ladderworks.streaming.live_boards import EventTimeSnapshot
 from ladderworks.streaming.traffic import HourlyTraffic
-from tests.support import assert_same_rows, run_sql
-
-
-def lose_executor(spark: SparkSession) -> None:
-    """Take from a local session what the loss of its only executor would."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(context.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support import assert_same_rows, lose_executor, run_sql
 
 
 def test_a_loss_makes_spark_compute_cached_and_shuffled_rows_again(spark):
