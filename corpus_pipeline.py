@@ -4,16 +4,19 @@ Each stage takes a session, what the stage before it kept, and the folder of the
 as Parquet and read back, so that no stage is computed twice and none depends on what an executor remembers.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.llm.jaccard import drop_similar
 from ladderworks.llm.language import fit_languages
-from ladderworks.llm.packing import pack
+from ladderworks.llm.packing import pack, sequences
 from ladderworks.llm.sanitise import sanitise
 from ladderworks.llm.tables import read_corpus, vocabulary_file
 from ladderworks.llm.toxicity import fit_toxicity
-from ladderworks.session import work_folder
+from ladderworks.session import build_session, work_folder
 from ladderworks.sources.tables import write_table
 
 
@@ -72,3 +75,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder of corpus tables into padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0)
+    args = parser.parse_args(argv)
+    pieces = run(SparkSession.getActiveSession() or build_session(), args.tables)
+    sequences(pieces, args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
