@@ -14,6 +14,7 @@ from ladderworks.llm._kneser_ney import estimate, ngrams_of, surprisal
 from ladderworks.llm._terms import count_terms
 from ladderworks.llm.language import fit_languages
 from ladderworks.llm.toxicity import fit_toxicity, platt_curve
+from ladderworks.sources.tables import table_stream, write_table
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes
 from tests.support import frame, physical_plan, tuples
 
@@ -154,3 +155,11 @@ def test_without_both_labels_everything_scores_zero(spark, marks):
     docs = documents(spark, ["zorbly quexx", None])
     model = fit_toxicity(docs, frame(spark, "doc_id bigint, toxic int", marks))
     assert tuples(model.score(docs).select("score", "predicted")) == [(0.0, 0), (0.0, 0)]
+
+
+def test_both_classifiers_run_on_a_stream(spark, tmp_path, identifier, toxicity):
+    docs = write_table(documents(spark, ["kami tano", "kami tano zorbly quexx vloop"]), f"{tmp_path}/landing")
+    scored = toxicity[0].score(identifier.identify(table_stream(spark, f"{tmp_path}/landing", docs.schema.toDDL())))
+    writer = scored.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.start(f"{tmp_path}/scored").awaitTermination()
+    assert tuples(spark.read.parquet(f"{tmp_path}/scored").orderBy("doc_id").select("predicted")) == [(0,), (1,)]

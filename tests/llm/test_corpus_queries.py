@@ -15,8 +15,7 @@ from ladderworks.llm.tables import CORPUS_SCHEMAS, read_corpus
 from ladderworks.sources.tables import write_table
 from tests.llm import brute_force
 from tests.llm.corpus import corpus_sql, with_clashes
-from tests.support import assert_same_rows, column_types, frame, tuples
-from tests.test_lost_executors import lose_executor
+from tests.support import assert_same_rows, column_types, frame, lose_executor, tuples
 
 
 def column_by_id(data_dir: str, table: str, column: str) -> dict:
@@ -135,4 +134,5 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, sample_dir, tmp_path,
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for name, schema in CORPUS_SCHEMAS.items():
         frame(spark, schema, []).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main(["--tables", str(tmp_path), "--output", f"{tmp_path}/sequences"])
+    assert spark.read.parquet(f"{tmp_path}/sequences").isEmpty()
