@@ -1,4 +1,4 @@
-"""Joins that several corpus operators share."""
+"""Joins, samples and blocks of ids that several corpus operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_few(ids), ids.columns, "left_anti")
 
 
+def drawn_by_id(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows with distinct ids. Only about twice as many leave their tasks."""
+    lot = F.shiftrightunsigned(F.xxhash64(key), 1)
+    return rows.where(lot / 2.0**63 <= 2 * size / max(rows.count(), 1)).orderBy(lot, key).limit(size)
+
+
 def each_of(count: Column | int) -> Column:
     """Repeat a row for each block number below ``count``."""
     return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))

@@ -25,6 +25,7 @@ from ladderworks.llm._batches import (
     whole_text,
 )
 from ladderworks.llm._block_max import BlockMaxIndex
+from ladderworks.llm._joins import drawn_by_id
 from ladderworks.llm._shingles import shingle_sets
 from ladderworks.llm._terms import count_terms
 from ladderworks.session import materialize
@@ -129,8 +130,8 @@ def _choose_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     Near copies are not independent evidence, and one of each family stands for them.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    drawn = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    labelled = texts.join(F.broadcast(drawn.limit(max_examples)), "doc_id")
+    drawn = drawn_by_id(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", max_examples)
+    labelled = texts.join(F.broadcast(drawn), "doc_id")
     families = labelled.withColumn("family", map_texts(texts.sparkSession, "text", _family, "bigint"))
     chosen = materialize(families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family"))
     return texts.join(F.broadcast(chosen), "doc_id")
