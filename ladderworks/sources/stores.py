@@ -28,7 +28,7 @@ _COMPLETE = "_COMPLETE"
 _SMALL_PAGES = {"parquet.page.row.count.limit": 256}
 _KEY_HASH = "_key_hash"
 _MAX_HASH_RANGES = 128
-_HASH_BUCKET_BITS = 10
+_HASH_BUCKET_BITS = 54
 _PART_NAME = re.compile(r"(\d{10})-(\d{10})-([\w.-]+)")
 
 
@@ -300,22 +300,20 @@ class LookupStore(ReplaceStore):
         return rows.repartitionByRange(F.xxhash64(*self.keys))
 
     def read_touched(self, batch: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in a batch.
+        """The current rows of the keys that occur in a batch, and of any whose 64-bit hash equals one of theirs.
 
         For a hundred keys or so, only the pages that hold them are read, however large the table. A larger batch scans
-        more of it, but only the touched rows are shuffled unless the keys are too many to broadcast.
+        more of it, but only the touched rows are shuffled unless the batch is too large to broadcast.
         """
-        keys = batch.select(*self.keys).distinct().withColumn(_KEY_HASH, F.xxhash64(*self.keys))
-        buckets = keys.groupBy(F.shiftright(_KEY_HASH, 64 - _HASH_BUCKET_BITS))
-        spans = buckets.agg(F.min(_KEY_HASH).alias("low"), F.max(_KEY_HASH).alias("high"), F.count("*").alias("n"))
-        spans = spans.collect()
-        ranges = join_up([(span.low, span.high) for span in spans], _MAX_HASH_RANGES, 2 ** (64 - _HASH_BUCKET_BITS))
+        hashes = batch.select(F.xxhash64(*self.keys).alias(_KEY_HASH))
 
         def narrow(versions: DataFrame) -> DataFrame:
+            buckets = hashes.groupBy(F.shiftright(_KEY_HASH, _HASH_BUCKET_BITS))
+            spans = buckets.agg(F.min(_KEY_HASH), F.max(_KEY_HASH), F.count("*")).collect()
+            ranges = join_up([(low, high) for _, low, high, _ in spans], _MAX_HASH_RANGES, 2**_HASH_BUCKET_BITS)
+            is_small = sum(count for *_, count in spans) <= MAX_BROADCAST_IDS
             near = versions.where(_in_ranges(ranges))
-            if sum(span.n for span in spans) <= MAX_BROADCAST_IDS:
-                near = near.join(F.broadcast(keys.select(_KEY_HASH)), _KEY_HASH, "left_semi")
-            return near.join(keys, self.keys, "left_semi")
+            return near.join(F.broadcast(hashes) if is_small else hashes.distinct(), _KEY_HASH, "left_semi")
 
         return self.read(narrow)
 

@@ -7,7 +7,7 @@ there to move up.
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.analytics.dashboard import BOARD_SIZE, POSITIVE_KD
@@ -22,20 +22,28 @@ from ladderworks.streaming.job import StreamJob
 
 
 class _LiveBoard(StreamJob):
-    """Figures over all players that are kept current from the players of each batch alone.
-
-    ``condense`` folds rows into one per player, and must accept its own output.
-    """
+    """Figures over all players that are kept current from the players of each batch alone."""
 
     def __init__(self, spark: SparkSession, store: str, player_row: str):
         self._players = LookupStore(spark, f"{store}/players", player_row, ["player"])
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("player").agg(*self._latest())
+
     def write(self, rows: DataFrame, batch: str) -> None:
-        with cached(self._players.before(batch).read_touched(rows)) as before:
-            after = self.condense(rows.unionByName(before))
-            with cached(after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))) as changes:
-                self._players.put(changes.where("n = 1"), batch)
-                self._refresh(changes, batch)
+        # A stored row both goes into its player's new row and is withdrawn.
+        stored = self._players.before(batch).read_touched(rows).withColumn("n", F.explode(F.lit([1, -1])))
+        changes = rows.withColumn("n", F.lit(1)).unionByName(stored).groupBy("player", "n").agg(*self._latest())
+        with cached(changes):
+            run_together(
+                rows.sparkSession,
+                lambda: self._players.put(changes.where("n = 1"), batch),
+                lambda: self._refresh(changes, batch),
+            )
+
+    @abstractmethod
+    def _latest(self) -> list[Column]:
+        """The aggregates that fold a player's rows into one with the same columns."""
 
     @abstractmethod
     def _refresh(self, changes: DataFrame, batch: str) -> None:
@@ -59,9 +67,8 @@ class LiveTierKpis(_LiveBoard):
         kd_ratio = F.when(is_finite("kills", "deaths"), zero_safe("kd_ratio"))
         return named(stream).select("player", "seq", "tier", kd_ratio.alias("kd_ratio"))
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        last = F.max(F.struct("seq", "tier", "kd_ratio"))
-        return rows.groupBy("player").agg(last.alias("last")).select("player", "last.*")
+    def _latest(self) -> list[Column]:
+        return [F.max_by(name, "seq").alias(name) for name in ("seq", "tier", "kd_ratio")]
 
     def _refresh(self, changes: DataFrame, batch: str) -> None:
         self._counts.add(changes.where(F.isnotnull("tier")), batch)
@@ -100,12 +107,12 @@ class LiveLeaderboard(_LiveBoard):
         scored = with_metrics(named(stream), reportable, "kd_ratio")
         return scored.select("player", "kd_ratio", F.col("seq").alias("first_seq"), score_seq.alias("score_seq"))
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("player").agg(
+    def _latest(self) -> list[Column]:
+        return [
             F.max_by("kd_ratio", "score_seq").alias("kd_ratio"),
             F.min("first_seq").alias("first_seq"),
             F.max("score_seq").alias("score_seq"),
-        )
+        ]
 
     def _refresh(self, changes: DataFrame, batch: str) -> None:
         scored = changes.where(F.isnotnull("kd_ratio"))
