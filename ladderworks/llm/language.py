@@ -29,6 +29,8 @@ _ONE_IN_FOR_CALIBRATION = 8
 # Addresses, keys and hashes say next to nothing about the language around them.
 _CODE = r"^\s*[!-~]*[0-9@_][!-~]*\s*$"
 _WEIGHT_OF_CODE = 0.01
+# The cost of a single character varies by about two bits, so a short text's mean is uncertain.
+_TWO_DEVIATIONS_IN_BITS = 4.0
 _SHARPNESS_CHOICES = (0.125, 0.25, 0.5, 1.0, 2.0)
 # With a single language there is no foreign text to measure, and it is taken to cost this many times the bits.
 _FOREIGN_COST_IF_UNKNOWN = 3.0
@@ -129,6 +131,7 @@ class LanguageIdentifier:
         lowest = F.array_min(measured["bits"])
         best = F.array_position(measured["bits"], lowest).cast("int") - 1
         known = (measured["symbols"] > 0) & lowest.isNotNull()
+        doubt = _TWO_DEVIATIONS_IN_BITS / F.sqrt(measured["symbols"])
         names = F.lit([*self.models, UNDETERMINED])
         limits = F.lit([self.limits.get(name, np.inf) for name in (*self.models, UNDETERMINED)])
         return docs.withColumn("score", _entropies(docs.sparkSession, self.models, self.order)).withColumns(
@@ -136,7 +139,7 @@ class LanguageIdentifier:
                 "lang_pred": F.when(known, names[best]).otherwise(UNDETERMINED),
                 "score": F.when(known, _confidence(measured, lowest, self.sharpness)).otherwise(0.0),
                 "cross_entropy": F.when(known, lowest),
-                "rejected": F.when(known, lowest > limits[best]).otherwise(measured["symbols"] == 0),
+                "rejected": F.when(known, lowest - doubt > limits[best]).otherwise(measured["symbols"] == 0),
             }
         )
 
