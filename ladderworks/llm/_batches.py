@@ -79,7 +79,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def _chunk_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
     starts = offsets_from(pc.binary_length(texts).to_numpy())[:-1]
-    return pairwise(run_offsets(starts // CHUNK_BYTES).tolist())
+    yield from pairwise(run_offsets(starts // CHUNK_BYTES).tolist())
+    # Arrow would keep what it has freed for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

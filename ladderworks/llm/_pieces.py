@@ -14,7 +14,7 @@ from ladderworks.llm._batches import as_binary, as_lists, from_binary, offsets_f
 # The first bytes of the UTF-8 forms of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), [*ascii_letters.encode()])
-_CACHED_PIECES = 1_500_000
+_CACHE_BYTES = 64 * 2**20
 
 
 class Pieces(NamedTuple):
@@ -60,21 +60,20 @@ def by_text(pieces: Pieces, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray
 
 
 class PieceCache:
-    """Token ids of texts, from a function that encodes an array of pieces.
+    """The token ids of the pieces seen so far.
 
     When it is full it keeps its older half, where the common pieces are because they came first.
     """
 
-    def __init__(self, encode_pieces: Callable[[pa.Array], pa.ListArray], capacity: int = _CACHED_PIECES):
-        self._encode_pieces = encode_pieces
-        self._capacity = capacity
+    def __init__(self, max_bytes: int = _CACHE_BYTES):
+        self._max_bytes = max_bytes
         self._known = pa.array([], pa.string())
         self._ids = as_lists(np.empty(0, np.int32), np.zeros(1, np.int32))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each text, as a ragged array."""
-        if len(self._known) > self._capacity:
-            self._known, self._ids = self._known[: self._capacity // 2], self._ids[: self._capacity // 2]
+    def encode(self, texts: pa.Array, encode_new: Callable[[pa.Array], pa.ListArray]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each text, as a ragged array. ``encode_new`` gives those of the pieces that are not known yet."""
+        while len(self._known) and self._known.nbytes + self._ids.nbytes > self._max_bytes:
+            self._known, self._ids = (held[: len(held) // 2] for held in (self._known, self._ids))
         pieces = split_pieces(texts)
         places = pc.index_in(self._known, value_set=pieces.distinct)
         slots = np.full(len(pieces.distinct), -1)
@@ -83,6 +82,6 @@ class PieceCache:
         if len(new):
             slots[new] = len(self._known) + np.arange(len(new))
             fresh = pieces.distinct.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._encode_pieces(fresh)])
+            self._ids = pa.concat_arrays([self._ids, encode_new(fresh)])
             self._known = pa.concat_arrays([self._known, fresh])
         return by_text(pieces, self._ids.take(slots))

@@ -130,7 +130,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self._transducer = Transducer(ranks)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._cache = PieceCache(self._encode_pieces)
+        self._cache = PieceCache()
         by_id = {rank: token for token, rank in ranks.items()}
         self._unknown = max(by_id) + 1
         self._tokens = pa.array([by_id.get(rank, "�".encode()) for rank in range(self._unknown + 1)])
@@ -145,7 +145,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as a ragged array."""
-        return self._cache.encode(texts)
+        return self._cache.encode(texts, self._encode_pieces)
 
     def stream(self, ids: np.ndarray, ids_per_feed: int = _IDS_PER_FEED) -> Iterator[str]:
         """The text of some ids as it becomes known, ``ids_per_feed`` at a time. An unknown id is U+FFFD."""

@@ -37,8 +37,8 @@ class LibraryEncoder:
         vocabulary = self._tokenizer.get_vocab()
         marked = [number for token, number in vocabulary.items() if self._is_marked(token)]
         self._marks_word = np.isin(np.arange(max(vocabulary.values()) + 1), marked)
-        self._cache = PieceCache(self._encode_pieces)
-        by_words, _ = self._cache.encode(pa.array([_PROBE]))
+        self._cache = PieceCache()
+        by_words, _ = self._cache.encode(pa.array([_PROBE]), self._encode_pieces)
         self.splits_at_spaces = by_words.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
     def _is_marked(self, token: str) -> bool:
@@ -67,7 +67,7 @@ class LibraryEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by ``end_id``, as a ragged array."""
         if self.splits_at_spaces:
-            ids, offsets = self._cache.encode(texts)
+            ids, offsets = self._cache.encode(texts, self._encode_pieces)
         else:
             ids, offsets = from_lists(self._encode_each(texts.to_pylist()))
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

@@ -65,9 +65,12 @@ def test_a_tokenizer_that_reaches_across_words_is_given_whole_texts():
 
 
 def test_a_full_cache_forgets_without_harm():
-    cache = PieceCache(lambda pieces: as_lists(pc.utf8_length(pieces), np.arange(len(pieces) + 1)), capacity=2)
+    def lengths(pieces: pa.Array) -> pa.ListArray:
+        return as_lists(pc.utf8_length(pieces), np.arange(len(pieces) + 1))
+
+    cache, texts = PieceCache(max_bytes=40), pa.array(["a bb ccc bb", "", "dddd"])
     for _ in range(3):
-        assert as_lists(*cache.encode(pa.array(["a bb ccc bb", "", "dddd"]))).to_pylist() == [[1, 3, 4, 3], [], [4]]
+        assert as_lists(*cache.encode(texts, lengths)).to_pylist() == [[1, 3, 4, 3], [], [4]]
 
 
 @given(texts=TEXTS)
@@ -170,7 +173,7 @@ def test_token_files_hold_one_ordered_stream(spark, tmp_path, encoding, stored_a
     files = TokenFiles(spark, str(tmp_path)).write(docs, vocabulary_file(BYTES), 0, layout, shards=3)
     ids = brute_force.library_ids(BYTES, texts, 0)
     starts = accumulate(map(len, ids), initial=0)
-    assert sorted(tuples(files.read())) == [(n, start, len(own), own) for n, (own, start) in enumerate(zip(ids, starts))]
+    assert sorted(tuples(files.read())) == list(zip(range(len(ids)), starts, map(len, ids), ids))
 
     paths = sorted((tmp_path / "tokens").glob("*.parquet"))
     assert [own for path in paths for own in pq.read_table(path)["ids"].to_pylist()] == ids
