@@ -7,9 +7,10 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderworks.functions.binding import let
 from ladderworks.llm.tokenizer import token_bytes
 
 WINDOW = 4096
@@ -88,17 +89,20 @@ def lay_out(sizes: Sequence[int], window: int, max_slack: int) -> Iterator[tuple
 
 def _window_sized(tokens: DataFrame, window: int) -> DataFrame:
     """Each document as full windows and a remainder."""
-    count = (F.length("ids") / _ID_BYTES).cast("bigint")
-    pieces = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), count - 1, F.lit(window).cast("bigint")),
-        lambda start: F.struct(
-            start.alias("start"),
-            count.alias("doc_tokens"),
-            F.substring("ids", start * _ID_BYTES + 1, window * _ID_BYTES).alias("ids"),
-        ),
-    )
+
+    def cut(ids: Column) -> Column:
+        count = (F.length(ids) / _ID_BYTES).cast("bigint")
+        return F.transform(
+            F.sequence(F.lit(0).cast("bigint"), count - 1, F.lit(window).cast("bigint")),
+            lambda start: F.struct(
+                start.alias("start"),
+                count.alias("doc_tokens"),
+                F.substring(ids, start * _ID_BYTES + 1, window * _ID_BYTES).alias("ids"),
+            ),
+        )
+
     # An outer generator keeps Spark from cutting every document twice, once just to see that it has a piece.
-    return tokens.select("doc_id", F.inline_outer(pieces))
+    return tokens.select("doc_id", F.inline_outer(let(F.col("ids"), cut)))
 
 
 def pack(
@@ -145,8 +149,8 @@ def pack(
 
     ids = token_bytes(docs.sparkSession, "text", vocabulary, end_id)
     pieces = _window_sized(docs.select(F.col("doc_id").cast("bigint"), ids.alias("ids")), window)
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards)).cast("int"))
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
