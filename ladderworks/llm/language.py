@@ -20,12 +20,14 @@ from ladderworks.llm._batches import (
     use_small_batches,
     whole_text,
 )
+from ladderworks.llm._joins import block_of
 from ladderworks.llm._kneser_ney import Level, estimate, ngrams_of, surprisal
 from ladderworks.llm._pieces import split_pieces
 from ladderworks.operators.ranks import top_rows
 
 UNDETERMINED = "und"
 _ONE_IN_FOR_CALIBRATION = 8
+_NGRAMS_PER_LOT = 1000
 # Addresses, keys and hashes say next to nothing about the language around them.
 _CODE = r"^\s*[!-~]*[0-9@_][!-~]*\s*$"
 _WEIGHT_OF_CODE = 0.01
@@ -60,6 +62,13 @@ def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), in_calibration.alias("n_calibration"))
 
 
+def _commonest(counts: DataFrame, max_ngrams: int) -> DataFrame:
+    """The commonest n-grams of each language, taken evenly from random lots so that no task ranks a whole language."""
+    lots = -(-max_ngrams // _NGRAMS_PER_LOT)
+    dealt = counts.withColumn("lot", block_of("gram", lots))
+    return top_rows(dealt, [F.desc("n"), "gram"], max_ngrams // lots, ["lang", "lot"])
+
+
 def _estimate_each(counts: pa.Table, weights: np.ndarray, order: int) -> dict[str, list[Level]]:
     """A model for each language that has an n-gram of positive weight, in the order of their names."""
     models = {}
@@ -179,7 +188,7 @@ def fit_languages(
 ) -> LanguageIdentifier:
     """Learn the languages of all rows of ``text, lang``.
 
-    Spark counts the character n-grams of every example. Each language keeps its ``max_ngrams`` commonest, which bounds
+    Spark counts the character n-grams of every example. Each language keeps at most ``max_ngrams``, which bounds
     what is collected and broadcast. One text in eight, chosen by its hash so that copies stay together, is first held
     out to calibrate. A language's limit is the cross-entropy that all but the share ``false_rejection`` of its held-out
     texts stay under, and at least halfway from their mean to that of foreign texts. The final models use all examples.
@@ -190,7 +199,7 @@ def fit_languages(
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_ONE_IN_FOR_CALIBRATION)) == 0
     labelled = examples.select(whole_text("text").alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull()).withColumn("calibrates", calibrates)
-    counts = top_rows(_count_ngrams(labelled, order), [F.desc("n"), "gram"], max_ngrams, ["lang"]).toArrow()
+    counts = _commonest(_count_ngrams(labelled, order), max_ngrams).toArrow()
     total, held_out = counts["n"].to_numpy(), counts["n_calibration"].to_numpy()
     limits, sharpness = {}, 1.0
     if trial := _estimate_each(counts, total - held_out, order):
