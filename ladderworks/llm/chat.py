@@ -15,49 +15,76 @@ from pyspark.sql import functions as F
 
 from ladderworks.llm._batches import whole_text
 from ladderworks.llm._spans import Cut, running, with_slices
-from ladderworks.operators.skew import with_group_totals
+from ladderworks.operators.skew import hot_shares, sample_shares
 
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TURNS_PER_PART = 1024
+_MESSAGE = ("conv_id", "turn", "message_id")
 _FIRST, _LAST = -(2**63), 2**63 - 1
 
 
+def _last_turn_if_null() -> Column:
+    return F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST))
+
+
+def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    return rows.withColumn("part", F.call_function("div", _last_turn_if_null(), F.lit(turns_per_part).cast("bigint")))
+
+
+def _last_role() -> Column:
+    return F.max(F.when(F.isnotnull("role"), F.struct("seq", "role")))["role"]
+
+
+def _thinned(log: DataFrame) -> DataFrame:
+    """The log without the void and repeated events of those messages that have a large share of it."""
+    message = F.struct(*_MESSAGE)
+    hot = hot_shares(sample_shares(log.select(F.xxhash64(message))))
+    if not hot:
+        return log
+    is_hot = F.xxhash64(message).isin(list(hot))
+    crowd = log.where(is_hot).withColumn("message", message)
+    restart = F.coalesce(F.max(F.when(F.col("kind") != "delta", F.col("seq"))), F.lit(_FIRST))
+    # One row for each hot message, of which the sample can show only a bounded number.
+    known = F.broadcast(crowd.groupBy("message").agg(restart.alias("restart"), _last_role().alias("role")))
+    standing = crowd.drop("role").join(known, "message").where("seq >= restart")
+    return log.where(~is_hot).union(standing.select(log.columns).distinct())
+
+
+def _fold(events: DataFrame, turns_per_part: int) -> DataFrame:
+    seq = F.coalesce(F.col("seq").cast("bigint"), F.lit(_FIRST)).alias("seq")
+    known = events.where(F.col("kind").isin(*KINDS))
+    log = _thinned(known.select(*_MESSAGE, seq, "kind", "role", whole_text("text").alias("text")))
+    event = F.struct("seq", (F.col("kind") == "delta").alias("is_delta"), "kind", "text")
+    histories = (
+        _with_part(log, turns_per_part)
+        .repartition("conv_id", "part")
+        .groupBy(*_MESSAGE, "part")
+        .agg(
+            F.sort_array(F.collect_set(event)).alias("history"),
+            whole_text(_last_role()).alias("role"),
+        )
+    )
+    restarts = F.transform("history", lambda past, place: F.when(past["is_delta"], 1).otherwise(place + 1))
+    standing = histories.withColumn("history", F.slice("history", F.array_max(restarts), F.size("history")))
+    text = F.array_join("history.text", "").alias("text")
+    return standing.where(F.col("history")[0]["kind"] != "delete").select(*_MESSAGE, "role", text, "part")
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages of a log: ``conv_id, turn, message_id, role, text``.
 
-    The log is partitioned by message, so that one endless conversation is spread like any other. Void events are
-    dropped before anything is gathered, and a task never holds more of a message than its final text.
+    The log is partitioned by conversation, an endless one in runs of turns, and each message's events are sorted and
+    folded. A message with a large share of all events first loses its void and repeated ones where they lie.
 
     Events may come in any order, and one that is delivered twice counts once. A null ``seq`` comes first. On equal
     ``seq``, deltas come last, and then ``kind`` and ``text`` decide. The role is the last one given. A null text or
     role is empty, null is a value like any other in the three keys, and events of null or unknown kind are ignored, as
     are other columns. No events give no messages.
     """
-    key = F.struct("conv_id", "turn", "message_id").alias("message")
-    seq = F.coalesce(F.col("seq").cast("bigint"), F.lit(_FIRST)).alias("seq")
-    log = events.where(F.col("kind").isin(*KINDS)).select(key, seq, "kind", "role", whole_text("text").alias("text"))
-    is_delta = F.col("kind") == "delta"
-    log = with_group_totals(
-        log,
-        ["message"],
-        ["seq"],
-        restart=F.coalesce(F.max(F.when(~is_delta, F.col("seq"))), F.lit(_FIRST)),
-        speaker=F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"],
-    )
-    folded = (
-        log.where("seq >= restart")
-        .groupBy("message", "speaker")
-        .agg(
-            F.max(F.when(~is_delta, F.struct("kind", "text"))).alias("head"),
-            F.array_sort(F.collect_set(F.when(is_delta, F.struct("seq", "text")))).alias("deltas"),
-        )
-    )
-    text = F.concat_ws("", "head.text", "deltas.text")
-    standing = folded.where(~F.col("head.kind").eqNullSafe("delete"))
-    return standing.select("message.*", whole_text("speaker").alias("role"), text.alias("text"))
+    return _fold(events, TURNS_PER_PART).drop("part")
 
 
 def escape(text: Column) -> Column:
@@ -70,6 +97,24 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def _render(messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    message = F.struct(
+        _last_turn_if_null().alias("turn"),
+        F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n")).alias("header"),
+        escape(whole_text("text")).alias("body"),
+        whole_text("role").isin(*trained_roles).alias("trained"),
+    )
+    parts = messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(message)).alias("turns"))
+
+    def span(turn: Column, end: Column) -> Column:
+        stop = end - len(TURN_END)
+        return F.when(turn["trained"], F.struct((stop - F.length(turn["body"])).alias("start"), stop.alias("end")))
+
+    written = F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit(TURN_END)))
+    spans = F.array_compact(F.zip_with("turns", running(F.transform(written, F.length)), span))
+    return parts.select("conv_id", "part", F.array_join(written, "").alias("formatted"), spans.alias("loss_spans"))
+
+
 def render(
     messages: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
@@ -81,27 +126,17 @@ def render(
     A conversation has one row for each run of ``turns_per_part`` turn numbers, which is one row for all but the
     longest. Its parts in ascending order join up to the whole, and no task has to hold that.
 
-    Messages are ordered by turn, null last, and then by id, role and text. Each row is a turn, repeated or not. A null
+    Messages are ordered by turn, null last, and then by role and text. Each row is a turn, repeated or not. A null
     text or role is empty, and a null ``conv_id`` is one conversation. Other columns are ignored; no rows give no rows.
     """
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST))
-    message = F.struct(
-        turn.alias("turn"),
-        "message_id",
-        F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n")).alias("header"),
-        escape(whole_text("text")).alias("body"),
-        whole_text("role").isin(*trained_roles).alias("trained"),
-    )
-    part = F.call_function("div", turn, F.lit(turns_per_part).cast("bigint"))
-    parts = messages.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(message)).alias("turns"))
+    return _render(_with_part(messages, turns_per_part), trained_roles)
 
-    def span(turn: Column, end: Column) -> Column:
-        stop = end - len(TURN_END)
-        return F.when(turn["trained"], F.struct((stop - F.length(turn["body"])).alias("start"), stop.alias("end")))
 
-    written = F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit(TURN_END)))
-    spans = F.array_compact(F.zip_with("turns", running(F.transform(written, F.length)), span))
-    return parts.select("conv_id", "part", F.array_join(written, "").alias("formatted"), spans.alias("loss_spans"))
+def format_conversations(
+    events: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """``render(fold_events(events))`` with a single shuffle."""
+    return _render(_fold(events, turns_per_part), trained_roles)
 
 
 def read_turns(formatted: Column) -> Column:

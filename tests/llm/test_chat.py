@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from ladderworks.llm.chat import EVENTS, KINDS, fold_events, read_turns, render, trained_text
+from ladderworks.llm.chat import EVENTS, KINDS, fold_events, format_conversations, read_turns, render, trained_text
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
@@ -26,6 +26,7 @@ def test_folding_equals_replaying_the_events_in_order(spark):
     delivered = chance.sample(log + log[::7], len(log) + len(log[::7]))
     messages = fold_events(with_clashes(frame(spark, EVENTS, delivered), "message", "restart", "head"))
     assert_same_rows(messages, [(*key, "user", text) for key, text in state.items() if text is not None])
+    assert sorted(format_conversations(frame(spark, EVENTS, delivered)).collect()) == sorted(render(messages).collect())
 
 
 def test_nulls_and_ties_in_a_log(spark):
@@ -41,7 +42,8 @@ def test_nulls_and_ties_in_a_log(spark):
     ]
     expected = [(None, None, None, "", ""), (1, 0, 0, "user", "edited ab"), (1, 1, 0, "assistant", "no start")]
     assert_same_rows(fold_events(frame(spark, EVENTS, log)), expected)
-    assert render(fold_events(frame(spark, EVENTS, []))).isEmpty()
+    assert physical_plan(format_conversations(frame(spark, EVENTS, log))).count("Exchange") == 1
+    assert format_conversations(frame(spark, EVENTS, [])).isEmpty()
 
 
 def test_a_rendered_conversation(spark):
