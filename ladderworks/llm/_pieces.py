@@ -34,6 +34,8 @@ def split_pieces(texts: pa.Array) -> Pieces:
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[~_MAY_START_SPACE[data[blanks + 1]]]] = True
+    # What follows a text's last byte belongs to the next text.
+    is_cut[offsets - 1] = False
     before_marks = np.flatnonzero((data[1:] >= ord("!")) & (data[1:] <= ord("/")))
     is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
     is_cut[offsets] = True

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -49,6 +49,7 @@ def tokenizers(request) -> tuple[Tokenizer, LibraryEncoder]:
 
 
 @given(texts=TEXTS)
+@example(texts=["ends in blanks\n\n", "and  ", "next"])
 @settings(deadline=None, max_examples=300)
 def test_word_by_word_gives_the_ids_of_whole_texts(tokenizers, texts):
     tokenizer, encoder = tokenizers
@@ -74,6 +75,7 @@ def test_a_full_cache_forgets_without_harm():
 
 
 @given(texts=TEXTS)
+@example(texts=["ends in blanks\n\n", "and  ", "next"])
 @settings(deadline=None, max_examples=500)
 def test_transducer_agrees_with_the_library_and_decodes(codec, by_library, texts):
     ids = codec.encode(pa.array(texts))
