@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderworks.llm._batches import as_lists
-from ladderworks.llm._joins import block_of, each_of, smallest_reachable
+from ladderworks.llm._joins import block_of, drawn_by_id, each_of, smallest_reachable
 from ladderworks.llm._vectors import as_matrix, is_finite, one_per_id
 from ladderworks.operators.skew import salted_join
 from ladderworks.session import materialize
@@ -52,7 +52,7 @@ def _choose_pivots(distinct: DataFrame, threshold: float, max_pivots: int) -> np
     Pivots inside one group of near copies would be ordered by noise, and would scatter the group over their lists.
     """
     size = min(int(_PIVOTS_PER_ROOT * sqrt(distinct.count())), max_pivots)
-    drawn = distinct.withColumn("lot", F.xxhash64("vec_id")).orderBy("lot").limit(size).toArrow().sort_by("lot")
+    drawn = drawn_by_id(distinct, "vec_id", size).toArrow().sort_by("vec_id")
     sample = _unit_rows(as_matrix(drawn["vector"]))
     too_near = 2 * threshold**2 - 1
     apart = np.ones(len(sample), bool)
