@@ -5,8 +5,8 @@ The join narrows the corpus in steps, none of which can lose a link:
 1. Equal texts are folded into one.
 2. A text with too many shingles that no other text has cannot reach the threshold. Most of a corpus ends here.
 3. Two similar texts share one of their shortest inverted lists. Those lists lead each text to a few *neighbourhoods*.
-4. DivideSkip searches each neighbourhood. A large one is searched in blocks, and then only the texts outside its
-   largest component are searched for in the other blocks.
+4. DivideSkip searches each neighbourhood. A large one is searched in blocks, and then only the texts that may
+   still lack a link are searched for in the other blocks.
 """
 
 from collections.abc import Iterator
@@ -136,7 +136,7 @@ def _sets_of(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
-    """``hood, doc_id, block, blocks``, such that any two similar texts are in some neighbourhood together.
+    """The members of each neighbourhood (``hood``) and their blocks. Any two similar texts share a neighbourhood.
 
     Order all inverted lists by length. The first list that two similar texts share is followed, in each of them, by
     enough lists for the whole overlap. Each such list brings its text into the neighbourhood named after its first id.
@@ -158,8 +158,8 @@ def _neighbourhoods(sets: DataFrame, percent: int, block_texts: int) -> DataFram
         has_pairs=F.bool_or("can_be_smaller") & (F.count("*") > 1),
         blocks=F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / _BLOCK_SHINGLES)),
     )
-    block = block_of("doc_id", F.col("blocks"))
-    return materialize(members.where("has_pairs").select("hood", "doc_id", block.alias("block"), "blocks"))
+    block = block_of("doc_id", F.col("blocks")).alias("block")
+    return materialize(members.where("has_pairs").select("hood", "doc_id", "can_be_smaller", block, "blocks"))
 
 
 def _search(tiles: DataFrame, sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
@@ -174,17 +174,23 @@ def _search(tiles: DataFrame, sets: DataFrame, keys: list[str], percent: int) ->
 
 
 def _across_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which each block of a divided neighbourhood meets each batch of the texts outside its main component."""
+    """Tiles in which each block of a divided neighbourhood meets each batch of the texts that must still ask.
+
+    Every missing link has a text outside the largest component, and a text that can be the smaller one. So it is
+    enough that either kind asks, whichever is rarer.
+    """
     divided = members.where("blocks > 1").join(components, "doc_id", "left")
     divided = materialize(divided.withColumn("component", F.coalesce("component", "doc_id")))
-    sizes = divided.groupBy("hood", "blocks", "component").agg(F.count("*").alias("n"))
+    sizes = divided.groupBy("hood", "blocks", "component")
+    sizes = sizes.agg(F.count("*").alias("n"), F.count_if("can_be_smaller").alias("smaller"))
+    outside, smaller = F.sum("n") - F.max("n"), F.sum("smaller")
     hoods = sizes.groupBy("hood").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"),
-        F.ceil(F.max("blocks") * (F.sum("n") - F.max("n")) / F.sum("n")).alias("batches"),
+        F.when(outside <= smaller, F.max_by("component", F.struct("n", "component"))).alias("largest"),
+        F.ceil(F.max("blocks") * F.least(outside, smaller) / F.sum("n")).alias("batches"),
     )
     placed = salted_join(divided, hoods.where("batches > 0"), ["hood"], spread_by=["doc_id"])
     indexed = placed.withColumns({"batch": each_of(F.col("batches")), "asks": F.lit(False)})
-    asking = placed.where("component != main").withColumns(
+    asking = placed.where(F.coalesce(F.col("component") != F.col("largest"), "can_be_smaller")).withColumns(
         {"block": each_of(F.col("blocks")), "batch": block_of("doc_id", F.col("batches")), "asks": F.lit(True)}
     )
     return indexed.unionByName(asking).select("hood", "block", "batch", "doc_id", "component", "asks")

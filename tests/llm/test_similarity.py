@@ -81,6 +81,15 @@ def test_groups_equal_those_of_all_pairs(spark, related_texts, percent, width, b
     assert_same_rows(similar_groups(docs, percent, width, block_texts), expected)
 
 
+def test_a_crowd_that_links_only_through_one_text_is_joined_up(spark):
+    chance = random.Random(1)
+    passage = prose(chance, 60)
+    texts = dict(enumerate([*(f"{passage} {prose(chance, 9 + number % 9)}" for number in range(200)), passage]))
+    expected = brute_force.similar_groups(texts)
+    assert 50 < len({component for *_, component in expected}) < 100
+    assert_same_rows(similar_groups(documents(spark, texts), block_texts=10), expected)
+
+
 def test_a_tie_with_the_threshold_links_and_repeated_ids_count_once(spark):
     eight, nine, ten = (" ".join("abcdefghij"[:count]) for count in (8, 9, 10))
     rows = [(1, eight), (1, eight), (2, nine), (3, f"z z {ten}")]
