@@ -8,9 +8,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from ladderworks.llm._batches import as_lists, from_binary, from_lists, map_texts, per_worker, use_small_batches
 from ladderworks.llm._pieces import PieceCache
@@ -129,7 +130,8 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._transducer = Transducer(ranks)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # Engines differ in their Unicode version. This one takes the same characters for letters as tiktoken does.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._cache = PieceCache()
         by_id = {rank: token for token, rank in ranks.items()}
         self._unknown = max(by_id) + 1
@@ -138,7 +140,7 @@ class Codec:
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         ids, offsets = [], [0]
         for piece in pieces.to_pylist():
-            for match in self._split(piece):
+            for match, _ in self._split(piece):
                 self._transducer.encode(match.encode(), ids)
             offsets.append(len(ids))
         return as_lists(np.array(ids, np.int32), np.array(offsets))

@@ -100,6 +100,12 @@ def test_stream_decodes_alike_wherever_it_is_cut(blocks):
     assert "".join([*map(stream.feed, blocks), stream.finish()]) == b"".join(blocks).decode(errors="replace")
 
 
+def test_characters_of_recent_unicode_versions_are_split_as_the_library_splits_them(codec, by_library):
+    codes = [*range(0x500, 0x600), *range(0xA700, 0xA800), *range(0x10000, 0x40000, 23)]
+    texts = [f"a{chr(code)}'s 1{chr(code)}'ll" for code in codes]
+    assert as_lists(*codec.encode(pa.array(texts))).to_pylist() == [*map(by_library.encode_ordinary, texts)]
+
+
 def test_a_character_is_held_back_until_its_last_token(codec, ranks):
     ids = np.array([ranks[bytes([byte])] for byte in "€!".encode()])
     assert list(codec.stream(ids, ids_per_feed=1)) == ["", "", "€", "!", ""]
