@@ -97,6 +97,11 @@ def divide_skip(lists: list[WeightedList], needs: dict[int, int]) -> Iterator[in
             yield row
 
 
+def _needs(sizes: np.ndarray, query: int, percent: int) -> np.ndarray:
+    """The overlap with which each row would be similar to the query."""
+    return -(-percent * (sizes + sizes[query]) // (100 + percent))
+
+
 def spanning_links(
     shingles: np.ndarray, offsets: np.ndarray, components: np.ndarray, asks: np.ndarray, percent: int
 ) -> Iterator[tuple[int, int]]:
@@ -111,7 +116,7 @@ def spanning_links(
     # The most typical rows go first, as they connect the most.
     for query in sorted(np.flatnonzero(asks), key=lambda row: sizes[row] - shared[row]):
         unasked[query] = False
-        needs = -(-percent * (sizes + sizes[query]) // (100 + percent))
+        needs = _needs(sizes, query, percent)
         shares_enough = needs <= np.minimum(shared, shared[query])
         rows = np.flatnonzero(unasked & (components != components[query]) & shares_enough)
         if not len(rows):
@@ -120,3 +125,26 @@ def spanning_links(
             if components[row] != components[query]:
                 yield components[query], components[row]
                 components[components == components[row]] = components[query]
+
+
+def similar_among(shingles: np.ndarray, offsets: np.ndarray, asked: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the pairs of rows that a square matrix has ``asked`` about are similar.
+
+    The *core* is the shingles that most rows have. Two rows share at least what is left of it once the gaps of both
+    are taken away, which settles most pairs of near copies without a search.
+    """
+    lists, sizes = inverted_lists(shingles, offsets), np.diff(offsets)
+    half = max(len(sizes) // 2, 1)
+    core = np.count_nonzero(np.unique(shingles, return_counts=True)[1] > half)
+    in_core = np.array([sum(weight for rows, weight in own if len(rows) > half) for own in lists])
+    outside = np.array([sum(weight for _, weight in own) for own in lists]) - in_core
+    linked = np.zeros_like(asked)
+    for query in np.flatnonzero(asked.any(axis=1)):
+        needs = _needs(sizes, query, percent)
+        at_least = in_core + in_core[query] - core
+        at_most = np.minimum(in_core, in_core[query]) + np.minimum(outside, outside[query])
+        linked[query] = asked[query] & (needs <= at_least)
+        rows = np.flatnonzero(asked[query] & (at_least < needs) & (needs <= at_most))
+        if len(rows):
+            linked[query, [*divide_skip(lists[query], dict(zip(rows.tolist(), needs[rows].tolist())))]] = True
+    return linked

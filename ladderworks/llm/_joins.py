@@ -39,6 +39,12 @@ def block_of(key: str, count: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
 
 
+def in_block_pairs(rows: DataFrame) -> DataFrame:
+    """Repeat a row for each pair (``first, second``) of its ``block`` with one of all its group's ``blocks``."""
+    paired = rows.withColumn("other", each_of(F.col("blocks")))
+    return paired.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+
+
 def smallest_reachable(links: DataFrame, node: str, component: str) -> DataFrame:
     """For each id that has a link in a two-column list of links, the smallest id that it is connected with."""
     led = with_group_totals(connected_components(links), ["leader"], ["node"], smallest=F.min("node"))

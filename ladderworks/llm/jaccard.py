@@ -26,8 +26,8 @@ from ladderworks.llm._batches import (
     use_small_batches,
     whole_text,
 )
-from ladderworks.llm._divide_skip import spanning_links
-from ladderworks.llm._joins import block_of, each_of, having_ids, smallest_reachable, without_ids
+from ladderworks.llm._divide_skip import inverted_lists, similar_among, spanning_links
+from ladderworks.llm._joins import block_of, each_of, having_ids, in_block_pairs, smallest_reachable, without_ids
 from ladderworks.llm._shingles import shingle_sets
 from ladderworks.operators.skew import salted_join, with_group_totals
 from ladderworks.session import materialize
@@ -196,9 +196,8 @@ def _across_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
     return indexed.unionByName(asking).select("hood", "block", "batch", "doc_id", "component", "asks")
 
 
-def _components(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
+def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``doc_id, component`` for the sets that have a link."""
-    members = _neighbourhoods(sets, percent, block_texts)
     blocks = members.select("hood", "block", "doc_id", F.col("doc_id").alias("component"), F.lit(True).alias("asks"))
     components = smallest_reachable(_search(blocks, sets, ["hood", "block"], percent), "doc_id", "component")
     tiles = materialize(_across_blocks(members, components))
@@ -208,7 +207,38 @@ def _components(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
     return components if links.isEmpty() else smallest_reachable(links.union(components), "doc_id", "component")
 
 
-def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+def _link_counts(members: DataFrame, sets: DataFrame, originals: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, n_links`` for each distinct text: its other copies, and all copies of the texts similar to it.
+
+    Pairs never leave a task. One that meets in several neighbourhoods counts in that with the lowest number.
+    """
+
+    def count(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        hood, first, second = (part.as_py() for part in key)
+        ids, copies, blocks = (tile[name].to_numpy() for name in ("doc_id", "copies", "block"))
+        asked = np.outer(blocks == first, blocks == second)
+        if first == second:
+            asked = np.triu(asked, 1)
+        hoods, offsets = from_lists(tile["hoods"])
+        lower = np.flatnonzero(hoods < hood)
+        for row, meetings in enumerate(inverted_lists(hoods[lower], np.searchsorted(lower, offsets))):
+            for met, _ in meetings:
+                asked[row, met] = False
+        linked = similar_among(*from_lists(tile["shingles"]), asked, percent)
+        links = linked @ copies + copies @ linked
+        return pa.table({"doc_id": ids, "links": links}).filter(links > 0)
+
+    copies = originals.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("copies"))
+    hoods = members.groupBy("doc_id").agg(F.collect_list("hood").alias("hoods"))
+    tiles = in_block_pairs(members.join(sets, "doc_id").join(hoods, "doc_id").join(copies, "doc_id"))
+    found = tiles.groupBy("hood", "first", "second").applyInArrow(count, "doc_id bigint, links bigint")
+    with_own_copies = found.union(copies.select("doc_id", F.col("copies") - 1))
+    return with_own_copies.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
+
+
+def similar_groups(
+    docs: DataFrame, percent: int = 80, width: int = 5, block_texts: int = BLOCK_TEXTS, count_links: bool = False
+) -> DataFrame:
     """For each document of ``doc_id, text``: ``doc_id, n_shingles, component_id``.
 
     A document's set is its distinct runs of ``width`` words, or all its words as one if it has fewer. Words are split
@@ -219,6 +249,9 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, block_tex
     Work is linear in the size of a group of copies or near copies. No task searches more than about twice
     ``block_texts`` texts at once, and fewer if they are very long; results do not depend on it.
 
+    ``count_links`` adds ``n_links``, the exact number of other documents that each links with directly. That takes
+    every pair of different near copies, in pairs of blocks, so its cost is quadratic in the size of their group.
+
     A null or blank text has no shingles and links with nothing. Rows without an id are left out. Rows with the same id
     are one document, with the text whose SHA-256 is smallest. Other columns are ignored, and no rows give no rows.
     """
@@ -231,15 +264,18 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, block_tex
     buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET + 1, docs.sparkSession.sparkContext.defaultParallelism)
     tallies = _tally_shingles(distinct, width, buckets)
     may_link = tallies.where(100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles"))
-    components = _components(_sets_of(having_ids(distinct, may_link.select("doc_id")), width), percent, block_texts)
+    sets = _sets_of(having_ids(distinct, may_link.select("doc_id")), width)
+    members = _neighbourhoods(sets, percent, block_texts)
 
-    found = tallies.join(components, "doc_id", "left").select(
-        F.col("doc_id").alias("original"), "n_shingles", F.coalesce("component", "doc_id").alias("component")
-    )
+    found = tallies.join(_components(members, sets, percent), "doc_id", "left")
+    if count_links:
+        found = found.join(_link_counts(members, sets, originals, percent), "doc_id")
+    found = found.withColumn("component", F.coalesce("component", "doc_id")).withColumnRenamed("doc_id", "original")
     return salted_join(originals, found, ["original"], "left", spread_by=["doc_id"]).select(
         "doc_id",
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderworks.llm._batches import as_lists
-from ladderworks.llm._joins import block_of, drawn_by_id, each_of, smallest_reachable
+from ladderworks.llm._joins import block_of, drawn_by_id, in_block_pairs, smallest_reachable
 from ladderworks.llm._vectors import as_matrix, is_finite, one_per_id
 from ladderworks.operators.skew import salted_join
 from ladderworks.session import materialize
@@ -90,8 +90,7 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     postings = described.withColumns({"width": F.size("vector"), "list": F.explode(F.slice("pivots", 1, index.posted))})
     lists = postings.groupBy("width", "list").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
     postings = salted_join(postings, lists, ["width", "list"], spread_by=["vec_id"])
-    paired = postings.withColumns({"block": block_of("vec_id", F.col("blocks")), "other": each_of(F.col("blocks"))})
-    return paired.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    return in_block_pairs(postings.withColumn("block", block_of("vec_id", F.col("blocks"))))
 
 
 def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = np.inf) -> np.ndarray:

@@ -57,6 +57,16 @@ def similar_groups(texts: dict[int, str | None], percent: int = 80, width: int =
     return [(doc_id, len(own), component[doc_id]) for doc_id, own in sets.items()]
 
 
+def link_counts(texts: dict[int, str | None], percent: int = 80, width: int = 5) -> Counter:
+    sets = {doc_id: own for doc_id, text in texts.items() if (own := shingles(text, width))}
+    links = (pair for pair in combinations(sets, 2) if is_similar(*map(sets.get, pair), percent))
+    return Counter(doc_id for pair in links for doc_id in pair)
+
+
+def is_similar(one: set, other: set, percent: int) -> bool:
+    return 100 * len(one & other) >= percent * len(one | other)
+
+
 def _is_finite(vector: list | None) -> bool:
     return vector is not None and None not in vector and bool(np.isfinite(vector).all())
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ladderworks.llm._divide_skip import divide_skip, spanning_links
+from ladderworks.llm._divide_skip import divide_skip, similar_among, spanning_links
 from ladderworks.llm._shingles import shingle_sets
 from ladderworks.llm.jaccard import drop_similar, similar_groups
 from ladderworks.llm.top_k import quantise, top_k
@@ -60,6 +60,15 @@ def test_spanning_links_connect_what_all_pairs_connect(texts, percent):
     assert brute_force.smallest_reachable(rows, links) == {row: component for row, _, component in expected}
 
 
+@given(texts=st.lists(st.text("abcdefgh", min_size=1).map(" ".join), min_size=1), percent=st.integers(1, 100))
+@settings(max_examples=300)
+def test_bounds_and_search_together_settle_every_pair(texts, percent):
+    asked = ~np.eye(len(texts), dtype=bool)
+    sets = [brute_force.shingles(text, 1) for text in texts]
+    expected = asked & [[brute_force.is_similar(one, other, percent) for other in sets] for one in sets]
+    assert np.array_equal(similar_among(*shingle_sets(pa.array(texts), 1), asked, percent), expected)
+
+
 @pytest.fixture(scope="module")
 def related_texts() -> dict[int, str | None]:
     """Copies, a large group on both sides of the threshold, a chain of drifting edits and a common passage."""
@@ -81,6 +90,20 @@ def test_groups_equal_those_of_all_pairs(spark, related_texts, percent, width, b
     assert_same_rows(similar_groups(docs, percent, width, block_texts), expected)
 
 
+@pytest.mark.parametrize("percent, width, block_texts", [(80, 5, 30), (55, 2, 256)])
+def test_link_counts_equal_those_of_all_pairs(spark, related_texts, percent, width, block_texts):
+    docs = with_clashes(documents(spark, related_texts), "n_links", "copies", "hoods")
+    links = brute_force.link_counts(related_texts, percent, width)
+    expected = [(*row, links[row[0]]) for row in brute_force.similar_groups(related_texts, percent, width)]
+    assert_same_rows(similar_groups(docs, percent, width, block_texts, count_links=True), expected)
+
+
+def test_a_repeated_row_adds_no_link_and_no_rows_have_none(spark):
+    docs = frame(spark, "doc_id bigint, text string", [(1, "a b"), (1, "a b"), (2, "A  b"), (None, "a b"), (3, None)])
+    assert_same_rows(similar_groups(docs, count_links=True), [(1, 1, 1, 1), (2, 1, 1, 1), (3, 0, 3, 0)])
+    assert similar_groups(docs.limit(0), count_links=True).isEmpty()
+
+
 def test_a_crowd_that_links_only_through_one_text_is_joined_up(spark):
     chance = random.Random(1)
     passage = prose(chance, 60)
