@@ -63,13 +63,13 @@ class Store:
     def _is_complete(self, part: _Part) -> bool:
         return self._folder.has(f"{part.name}/{_COMPLETE}")
 
-    def _part_of(self, batch: str) -> _Part | None:
-        return next((part for part in self._parts() if part.batch == batch and self._is_complete(part)), None)
+    def _holds(self, batch: str, listed: Sequence[_Part]) -> bool:
+        return any(part.batch == batch and self._is_complete(part) for part in listed)
 
-    def _current(self) -> list[_Part]:
+    def _current(self, listed: Sequence[_Part] | None = None) -> list[_Part]:
         """The complete parts that no later one stands in for, oldest first."""
         current: list[_Part] = []
-        for part in reversed(self._parts()):
+        for part in reversed(self._parts() if listed is None else listed):
             if part.batch == self._hidden_batch:
                 if self._is_complete(part):
                     current.clear()
@@ -79,9 +79,13 @@ class Store:
 
     def _add_part(self, batch: str, write: Callable[[str, int], object], covers_from: int | None = None) -> None:
         """Call ``write(path, number)`` for a new part, unless the batch already has a complete one."""
-        if self._part_of(batch):
-            return
-        number = max((part.number for part in self._parts()), default=-1) + 1
+        if not self._holds(batch, listed := self._parts()):
+            self._write_after(listed, batch, write, covers_from)
+
+    def _write_after(
+        self, listed: Sequence[_Part], batch: str, write: Callable[[str, int], object], covers_from: int | None = None
+    ) -> None:
+        number = listed[-1].number + 1 if listed else 0
         part = _Part(number, number if covers_from is None else covers_from, batch)
         if not _PART_NAME.fullmatch(part.name):
             raise ValueError(f"a batch name may hold only letters, digits, dots, dashes and underscores: {batch!r}")
@@ -96,9 +100,9 @@ class Store:
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open. Keep those of a batch that may still be retried."""
-        current = self._current()
+        current = self._current(listed := self._parts())
         newest = current[-1].number if current else -1
-        return [self._folder / part.name for part in self._parts() if part.number < newest and part not in current]
+        return [self._folder / part.name for part in listed if part.number < newest and part not in current]
 
 
 class SnapshotStore(Store):
@@ -154,12 +158,17 @@ class GrowingStore(Store):
         return rows.sortWithinPartitions(*self._sort_by)
 
     def _add_rows(self, batch: str, rows_of_part: Callable[[int], DataFrame]) -> None:
-        if self._part_of(batch):
+        if self._holds(batch, listed := self._parts()):
             return
         # Compacting first means that the parts which a retry of this batch reads are not yet superseded.
-        while len(pile := self._current()[-self.fan_in :]) == self.fan_in and pile[0].width < 2 * pile[-1].width:
+        while pile := self._full_pile(listed):
             self._compact(pile)
-        self._add_part(batch, lambda path, number: self._save(rows_of_part(number), path))
+            listed = self._parts()
+        self._write_after(listed, batch, lambda path, number: self._save(rows_of_part(number), path))
+
+    def _full_pile(self, listed: Sequence[_Part]) -> list[_Part]:
+        pile = self._current(listed)[-self.fan_in :]
+        return pile if len(pile) == self.fan_in and pile[0].width < 2 * pile[-1].width else []
 
     def _compact(self, parts: Sequence[_Part]) -> None:
         rows = self._in_reading_order(self._fold(self._scan(parts)))

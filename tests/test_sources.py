@@ -71,6 +71,14 @@ def test_parts_stay_few_and_sums_stay_right_over_many_batches(spark, tmp_path):
     assert {Path(path).name for path in store.superseded()} == set(os.listdir(tmp_path)) - parts_read
 
 
+def test_a_write_lists_its_store_once(spark, tmp_path, monkeypatch):
+    store, listings = AppendStore(spark, tmp_path, RECORD, ["player"]), []
+    monkeypatch.setattr(Folder, "names", lambda folder, names=Folder.names: listings.append(folder) or names(folder))
+    for batch in ("first", "second", "second"):
+        store.append(frame(spark, RECORD, [("a", "Gold", 1)]), batch)
+    assert len(listings) == 3 and store.read().count() == 2
+
+
 def test_a_store_can_be_read_as_a_batch_found_it(spark, tmp_path):
     store = ReplaceStore(spark, tmp_path, RECORD, ["player"])
     store.put(frame(spark, RECORD, [("a", "Iron", 1)]), "first")
