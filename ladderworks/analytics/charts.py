@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.analytics.dashboard import scatter_points, with_panel_metrics
+from ladderworks.analytics.dashboard import finite_points
 from ladderworks.functions.metrics import having_metrics
 from ladderworks.functions.rounding import hundredths
 from ladderworks.ingest.ladder import on_ladder
@@ -64,7 +64,7 @@ def correlations(stored: DataFrame, ladder: DataFrame) -> DataFrame:
     """
     leagues = F.explode(F.array_distinct(F.array(F.lit(None).cast("string"), "league")))
     points = (
-        on_ladder(scatter_points(with_panel_metrics(stored)), ladder, "left")
+        on_ladder(finite_points(stored), ladder, "left")
         .select("chart", leagues.alias("league"), "x", F.col("kd_ratio").alias("y"))
         .groupBy(F.struct("chart", "league").alias("group"), "x", "y")
         .agg(F.count("*").alias("n"))

@@ -2,7 +2,8 @@
 
 The functions take *players*: rows with metrics and whichever other columns are at hand. ``keys`` names columns
 that separate independent dashboards, so that thousands of uploaded reports are served by the same few Spark
-jobs. Missing and NaN metrics are skipped everywhere, and infinite ones everywhere but on a leaderboard.
+jobs. Missing and NaN metrics are skipped everywhere. A metric that overflows from finite counters counts as infinite,
+except in the comparison of tiers, which skips it.
 """
 
 import math
@@ -63,8 +64,13 @@ CARDS = {
 
 
 def with_panel_metrics(records: DataFrame) -> DataFrame:
-    """Derive those of the dashboard's metrics that the records do not carry."""
-    return with_metrics(records, reportable, *(name for name in PANEL_METRICS if name not in records.columns))
+    """Derive those of the dashboard's metrics that the records do not carry.
+
+    A carried one is missing unless it is finite, as the counters that it came from can no longer be checked.
+    """
+    carried = {name: finite_or_null(F.col(name)) for name in available(records, PANEL_METRICS)}
+    lacking = (name for name in PANEL_METRICS if name not in carried)
+    return with_metrics(records.withColumns(carried), reportable, *lacking)
 
 
 def merged_players(updates: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def kd_figures(kd_ratio: Column) -> list[Column]:
 
 def _aggregate_kpis(players: DataFrame, keys: Sequence[str]) -> DataFrame:
     metrics = {
-        name: finite_or_null(F.col(name)) if name in players.columns else F.lit(None).cast("double")
+        name: F.nanvl(name, F.lit(None)) if name in players.columns else F.lit(None).cast("double")
         for name in ("kd_ratio", "headshot_percentage")
     }
     return (
@@ -192,7 +198,7 @@ def scatter_points(players: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
     return (
         players.select("*", charts)
-        .where(is_finite("x", "y"))
+        .where(F.isnotnull("x") & ~F.isnan("x") & is_finite("y"))
         .select(
             *keys,
             "chart",
@@ -204,6 +210,11 @@ def scatter_points(players: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def finite_points(records: DataFrame) -> DataFrame:
+    """The records' scatter points through which a line can be fitted: all but those that overflowed."""
+    return scatter_points(with_panel_metrics(records)).where(is_finite("x"))
+
+
 def display_rows(players: DataFrame, *leading: str) -> DataFrame:
     """The display columns at hand, after the ``leading`` ones. Ratios become text; a missing one reads ``nan``."""
     ratios = available(players, TIER_METRICS)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ladderworks.analytics.dashboard import scatter_points, with_panel_metrics
+from ladderworks.analytics.dashboard import finite_points
 from ladderworks.operators.skew import constant
 from ladderworks.session import cached
 from ladderworks.sources.tables import small_table
@@ -96,6 +96,6 @@ def fit_huber_lines(points: DataFrame, width: float = HUBER_WIDTH) -> DataFrame:
 
 def chart_trends(stored: DataFrame, width: float = HUBER_WIDTH) -> DataFrame:
     """The robust trend line of K/D in each scatter chart."""
-    points = scatter_points(with_panel_metrics(stored)).select("chart", "x", F.col("kd_ratio").alias("y"))
+    points = finite_points(stored).select("chart", "x", F.col("kd_ratio").alias("y"))
     with cached(points):
         return fit_huber_lines(points, width)

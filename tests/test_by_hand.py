@@ -1,4 +1,4 @@
-"""History, audit and ranking queries on a few made-up rows each, against results worked out by hand."""
+"""History, audit, file and dashboard queries on a few made-up rows each, against results worked out by hand."""
 
 import json
 from datetime import date
@@ -6,10 +6,11 @@ from math import inf, nan
 
 import pytest
 
+from ladderworks.jobs.dashboards import refresh_from_records
 from ladderworks.plans.catalog import QUERIES
 from ladderworks.schema import COUNTERS
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_rows, at, message, run_sql
+from tests.support import assert_same_rows, at, frame, message, run_sql
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
 
@@ -30,6 +31,15 @@ def stored(fields: str, *rows: tuple) -> list[dict]:
     return [{"doc_id": doc_id, **dict(zip(fields.split(), row))} for doc_id, row in enumerate(rows)]
 
 
+def lines_of(key: str, *files: list[str]) -> list[dict]:
+    """The lines of some files, which are numbered from 1."""
+    return [
+        {key: number, "line_no": line_no, "line_text": text}
+        for number, texts in enumerate(files, start=1)
+        for line_no, text in enumerate(texts)
+    ]
+
+
 def test_a_counter_that_is_not_finite_removes_the_kd_and_a_zero_keeps_it(run):
     monday = [(0, "a", 20, 10), (0, "b", 5, inf), (0, "c", 500, -inf)]
     updates = log("day player kills deaths", *monday, (1, "a", 90, 0), (1, "b", 1, 1), (2, "a", 30, inf))
@@ -122,7 +132,73 @@ def test_a_vast_value_does_not_overflow_a_correlation(run):
     assert_same_rows(found, [("damage", round(3**0.5 / 2, 8), 1.0)])
 
 
+def test_a_point_that_overflowed_takes_no_part_in_a_correlation(run):
+    in_line = ("a", 1, 1, 1), ("b", 2, 1, 4), ("c", 3, 1, 9)
+    players = stored("player kills deaths headshots", *in_line, ("vast", 1, 1, 1e308))
+    found = run("metric_correlations", player_stats=players).select("chart", "pearson", "spearman")
+    assert_same_rows(found, [("accuracy", 1.0, 1.0)])
+
+
 def test_a_number_of_any_length_is_accepted(run):
     payload = b'{"player": "a", "kills": 1.%s, "deaths": %s}' % (b"0" * 2_000, b"9" * 2_000)
     cleaned = run("message_counters_clean", stat_messages=[message(1, at()) | {"payload": payload}])
     assert_same_rows(cleaned.select("kills", "deaths"), [(1.0, inf)])
+
+
+def test_a_percentage_that_overflows_stays_in_its_chart_and_its_mean(run):
+    players = stored("player headshots kills deaths", ("none", inf, 3, 1), ("plain", 1, 2, 1), ("vast", 1e308, 1, 1))
+    points = run("scatter_points", player_stats=players).select("player", "x", "kd_ratio")
+    assert_same_rows(points, [("plain", 50.0, 2.0), ("vast", inf, 1.0)])
+    assert_same_rows(run("dashboard_store_job", player_stats=players), [(3, 2.0, inf, 3.0, 2)])
+
+
+def test_the_board_starts_with_the_top_kd_even_if_a_consumer_stored_an_infinite_one(spark, tmp_path):
+    columns = "doc_id bigint, player string, kd_ratio double, headshot_percentage double"
+    rows = [(1, "a", inf, inf, 1.0, 1.0), (2, "b", 2.0, 10.0, 1.0, 1.0), (3, "c", nan, nan, 1.0, 1.0)]
+    records = frame(spark, f"{columns}, damage_per_kill double, impact_score double", rows)
+    panels = refresh_from_records(records, str(tmp_path))
+    assert_same_rows(panels.read("kpis"), [(3, 2.0, 10.0, 2.0, 1)])
+    board = panels.read("top_kd_ratio").select("place", "player", "kd_ratio")
+    assert_same_rows(board, [(1, "b", 2.0), (2, "a", None), (3, "c", None)])
+
+
+def test_every_row_of_a_stats_file_is_either_cleaned_or_rejected(run):
+    mixed, too_long = 'ann,"1,200",,junk,Flint 1,-1,inf,2.5,0,7', "cy" + ",1" * 10
+    lines = lines_of("file_id", ["a,b,c,d,e,f,g,h,i,j", mixed, "bob,3", "", '"cut,1', too_long], ["a,b", "dee,1"])
+    files = [{"file_id": file_id, "file_path": "stats.csv", "dropped_at": at()} for file_id in (1, 2)]
+    expected = [
+        (1, 1, "ann", "Flint 1", 1200.0, nan, 0.0, -1.0, inf, 2.5, 0.0, 7.0),
+        (1, 2, "bob", None, 3.0, *[nan] * 7),
+    ]
+    assert_same_rows(run("feed_counters_clean", feed_files=files, feed_lines=lines), expected)
+    rejected = [(1, 4, "unclosed_quote", '"cut,1'), (1, 5, "too_many_cells", too_long)]
+    assert_same_rows(run("feed_rejected_rows", feed_lines=lines), rejected)
+
+
+def test_each_report_has_its_own_bins_and_a_value_on_an_edge_goes_up(run):
+    lines = lines_of("report_id", ["kd_ratio", "0", "0.3", "0.3", "0.29", "3", "NaN", "inf"], ["kd_ratio", "7", "7"])
+    filled = run("report_kd_histogram", report_lines=lines).where("players > 0")
+    first = [(1, 1, 0.0, 0.1, 1), (1, 3, 0.2, 0.3, 1), (1, 4, 0.3, 0.4, 2), (1, 30, 2.9, 3.0, 1)]
+    assert_same_rows(filled, [*first, (2, 1, 7.0, 7.0, 2)])
+
+
+def test_a_report_gets_only_the_panels_that_its_columns_allow(run):
+    rows = ["a,Flint,1,9", "b,Flint,NaN,9", "c,Flint,1.25,", "d,,1.25,inf", "e,flint,,"]
+    lines = lines_of("report_id", ["player,tier,kd_ratio,damage_per_kill", *rows], ["player,tier", "z,Flint"])
+    places = [(1, "c", 1.25), (2, "d", 1.25), (3, "a", 1.0), (4, "b", None), (5, "e", None)]
+    assert_same_rows(run("report_leaderboards", report_lines=lines), [(1, "kd_ratio", *place) for place in places])
+    tiers = [(1, "Flint", 3, 1.12, None, 9.0), (1, "flint", 1, None, None, None)]
+    assert_same_rows(run("report_tier_comparison", report_lines=lines), tiers)
+    points = [(1, 1, "damage", "a", 9.0, 1.0, "Flint", None)]
+    assert_same_rows(run("report_scatter_points", report_lines=lines), points)
+
+
+def test_stored_players_are_shown_and_compared_without_their_missing_metrics(run):
+    records = [("a", "Flint", 1, 8, 1, 2.5), ("b", "Flint", inf, 1, 1, 1), ("c", "Flint", 3, 0, nan, 10.5)]
+    players = stored("player tier kills deaths headshots damage", *records, ("d", None, 107, 40, None, None))
+    shown = [("0.12", "100.0%", "2"), ("nan", "nan%", "nan"), ("nan", "nan%", "4"), ("2.67", "nan%", "nan")]
+    metrics = "kd_ratio", "headshot_percentage", "damage_per_kill"
+    for name, position, first in (("format_metrics", "doc_id", 0), ("player_table", "row_no", 1)):
+        table = run(name, player_stats=players).select(position, *metrics)
+        assert_same_rows(table, [(number, *texts) for number, texts in enumerate(shown, start=first)])
+    assert_same_rows(run("store_tier_comparison", player_stats=players), [("Flint", 3, 0.12, 100.0, 3.0)])
