@@ -17,7 +17,7 @@ from ladderworks.llm.sanitise import sanitise
 from ladderworks.llm.tables import read_corpus, vocabulary_file
 from ladderworks.llm.toxicity import fit_toxicity
 from ladderworks.session import build_session, work_folder
-from ladderworks.sources.tables import write_table
+from ladderworks.sources.stores import SnapshotStore
 
 
 def _sealed(docs: DataFrame) -> DataFrame:
@@ -68,23 +68,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a folder. Their results stay in the session's shared folder."""
-    folder = work_folder(spark, "corpus")
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Apply the stages that have no complete result in the shared folder ``work`` yet, and keep theirs there.
+
+    What a stage that broke off has left is passed over. The folder must serve one corpus only.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        result = SnapshotStore(spark, f"{work}/{name}")
+        if not result.names():
+            result.replace({"rows": stage(spark, docs, sf_dir)}, name)
+        docs = result.read("rows")
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a folder. Their results stay in the session's shared folder."""
+    return resume(spark, sf_dir, work_folder(spark, "corpus"))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Turn a folder of corpus tables into padded training sequences."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--tables", required=True, help="folder of documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--work", help="shared folder for the stages' results; name it again to resume a run")
     parser.add_argument("--pad-id", type=int, default=0)
     args = parser.parse_args(argv)
-    pieces = run(SparkSession.getActiveSession() or build_session(), args.tables)
+    spark = SparkSession.getActiveSession() or build_session()
+    pieces = resume(spark, args.tables, args.work) if args.work else run(spark, args.tables)
     sequences(pieces, args.pad_id).write.parquet(args.output)
 
 

@@ -8,6 +8,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ladderworks.llm import queries, queries_sql
@@ -136,3 +137,22 @@ def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
         frame(spark, schema, []).write.parquet(f"{tmp_path}/{name}.parquet")
     corpus_pipeline.main(["--tables", str(tmp_path), "--output", f"{tmp_path}/sequences"])
     assert spark.read.parquet(f"{tmp_path}/sequences").isEmpty()
+
+
+def test_a_run_that_broke_off_resumes_at_the_failed_stage(spark, sample_dir, tmp_path, monkeypatch, texts):
+    calls = []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fragile")
+        return docs if calls.count("fragile") > 1 else docs.where(F.raise_error(F.lit("disk full")).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("fragile", fail_once)])
+    with pytest.raises(Exception, match="disk full"):
+        corpus_pipeline.resume(spark, sample_dir, str(tmp_path))
+    kept = corpus_pipeline.resume(spark, sample_dir, str(tmp_path))
+    assert calls == ["even", "fragile", "fragile"]
+    assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in texts if doc_id % 2 == 0])
