@@ -32,33 +32,30 @@ def _class_of(term: str) -> Column:
     return F.concat(F.left(term, F.lit(_CLASS_LETTERS)), F.lit("*"))
 
 
-def _mentions(holders: DataFrame, reach: int) -> DataFrame:
-    """``row, digest, entity, terms`` for each mention of an entity, with the whole terms within ``reach`` of it."""
+def _recurring_mentions(holders: DataFrame, min_support: int) -> DataFrame:
+    """``row, digest, entity, with_entity`` for the documents of each entity that is in ``min_support`` texts.
 
-    def around(cut: Cut) -> Column:
-        def mention(span: Column) -> Column:
-            first = span["start"] - reach - 1
-            before = F.lpad(cut(F.greatest(first, F.lit(0)), span["start"]), reach + 1, " ")
-            after = F.rpad(cut(span["end"], span["end"] + reach + 1), reach + 1, " ")
-            # A term that touches either extra character is not wholly within reach.
-            within = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}+\z", "")
-            return F.struct(entity_of(span).alias("entity"), _terms(within).alias("terms"))
-
-        return F.transform("found", mention)
-
-    mentions = F.inline_outer(with_slices(F.col("text"), around))
-    return materialize(holders.withColumn("digest", F.xxhash64("text")).select("row", "digest", mentions))
-
-
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, threshold: float, min_support: int) -> DataFrame:
+    Entities in the very same documents are disclosed by the same terms, so one of them stands for all. Two editions
+    of an address book thus cost one pair for each term, and not one for each term and address.
+    """
+    entity = F.explode_outer(F.array_distinct(F.transform("found", entity_of))).alias("entity")
+    mentions = materialize(holders.withColumn("digest", F.xxhash64("text")).select("row", "digest", entity))
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("with_entity"),
+        F.count_distinct("digest").alias("support"),
+        F.bit_xor(F.xxhash64("row")).alias("rows_digest"),
+    )
+    alike = entities.where(F.col("support") >= min_support).groupBy("rows_digest", "with_entity")
+    recurring = alike.agg(F.min("entity").alias("entity")).drop("rows_digest")
+    return materialize(salted_join(mentions, recurring, ["entity"], spread_by=["row"]))
+
+
+def _revealing_terms(
+    texts: DataFrame, holders: DataFrame, mentions: DataFrame, threshold: float, min_support: int
+) -> DataFrame:
     """``entity, term, replacement`` for the terms whose disclosure of an entity reaches the threshold."""
-    nearby = mentions.select("entity", F.explode("terms").alias("term"), "digest", "row").distinct()
-    by_text = nearby.groupBy("entity", "term", "digest").agg(F.count("*").alias("rows"))
-    pairs = by_text.groupBy("entity", "term").agg(F.sum("rows").alias("together"), F.count("*").alias("support"))
-    pairs = materialize(pairs.where(F.col("support") >= min_support))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     terms = texts.select(F.explode_outer(_terms(F.col("text"))).alias("term")).groupBy("term")
-    terms = materialize(terms.agg(F.count("*").alias("with_term")))
+    terms = materialize(terms.agg(F.count("*").alias("with_term")).where(F.col("with_term") >= min_support))
     # A class is in at least as many documents as its commonest term, which can only overstate what it discloses.
     classes = terms.groupBy(_class_of("term").alias("class")).agg(F.max("with_term").alias("with_class"))
     chance = F.col("with_entity") / texts.count()
@@ -66,18 +63,24 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, threshold: float, mi
     def discloses(together: str, alone: str) -> Column:
         return F.try_divide(F.log(F.col(together) / F.col(alone) / chance), -F.log(chance)) >= threshold
 
-    counted = salted_join(pairs, entities, ["entity"], spread_by=["term"])
-    counted = salted_join(counted, terms, ["term"], spread_by=["entity"], sample_from=pairs)
-    risky = counted.where(discloses("together", "with_term")).withColumn("class", _class_of("term"))
+    by_text = mentions.groupBy("digest", "entity", "with_entity")
+    by_text = by_text.agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+    words = materialize(holders.join(by_text, "row", "left_semi").select("row", _terms(F.col("text")).alias("terms")))
+    words = salted_join(words.select("row", F.explode("terms").alias("term")), terms, ["term"], spread_by=["row"])
+    # At best a term is in all of an entity's documents. One that is too common even then needs no pair.
+    pairs = words.join(by_text, "row").where(discloses("with_entity", "with_term"))
+    counted = pairs.groupBy("entity", "term", "with_entity", "with_term")
+    counted = counted.agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
+    risky = counted.where((F.col("support") >= min_support) & discloses("together", "with_term"))
+    risky = risky.withColumn("class", _class_of("term"))
     replacement = F.when(discloses("with_entity", "with_class"), REMOVED).otherwise(F.col("class"))
     return materialize(risky.join(classes, "class").select("entity", "term", replacement.alias("replacement")))
 
 
 def _term_edits(holders: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
     """``row, edits``: every occurrence of a term in a document that mentions an entity which the term reveals."""
-    exposed = mentions.select("row", "entity").distinct()
-    revealed = revealing.select("entity").distinct()
-    exposed = materialize(salted_join(exposed, revealed, ["entity"], spread_by=["row"], sample_from=mentions))
+    exposed, revealed = mentions.select("row", "entity"), revealing.select("entity").distinct()
+    exposed = materialize(salted_join(exposed, revealed, ["entity"], spread_by=["row"]))
     words = holders.join(exposed, "row", "left_semi").select("row", F.inline_outer(matches(F.col("text"), _TERM)))
     words = materialize(words.select("row", "start", "end", F.lower("value").alias("term")))
     hits = salted_join(words, revealing, ["term"], spread_by=["row"]).join(exposed, ["row", "entity"], "left_semi")
@@ -87,6 +90,15 @@ def _term_edits(holders: DataFrame, mentions: DataFrame, revealing: DataFrame) -
     return edits.groupBy("row").agg(F.collect_list(edit).cast(_EDITS).alias("edits"))
 
 
+def _without_masked_terms(spans: Column) -> Column:
+    """From spans in order of their start, drop the terms that are only a part of an entity's own spelling."""
+
+    def visible(covered: Column) -> Column:
+        return F.filter(spans, lambda span, place: (span["kind"] != "term") | (span["end"] > covered[place]))
+
+    return let(running(F.array_prepend(spans["end"], 0), F.greatest), visible)
+
+
 def apply_edits(text: Column, edits: Column) -> Column:
     """Replace spans of a text, given in order of their start. Overlapping spans take the first one's replacement."""
 
@@ -101,7 +113,7 @@ def apply_edits(text: Column, edits: Column) -> Column:
     return with_slices(text, lambda cut: let(covered_before, lambda covered: rewrite(cut, covered)))
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.9, min_support: int = 2, reach: int = 120) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.9, min_support: int = 2) -> DataFrame:
     """Add ``spans``, the personal data in each whole ``text``, and ``sanitised``, the text with the spans replaced.
 
     A span has ``start, end, kind, replacement``. What ``personal_spans`` finds are the protected entities, and each
@@ -109,9 +121,9 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, min_support: int = 2, reac
     ``threshold`` or more is a span of kind ``term`` too. It is generalised to its first two letters, or removed if
     even those would disclose as much. A document without personal data is never changed, and is not shuffled.
 
-    A term and an entity occur together when they are within ``reach`` characters, which keeps the number of pairs
-    linear in the mentions. They must do so in ``min_support`` different texts, so copies of one text prove nothing.
-    Terms are counted over all documents.
+    A term and an entity occur together when one document holds both, however far apart. They must do so in
+    ``min_support`` different texts, so copies of one text prove nothing. Terms are counted over all documents. Where a
+    term lies inside an entity, it is masked with it and is no span of its own.
 
     A null or empty text has no spans and stays as it is. No id is needed: every row stays, repeated or not, and so does
     every column whose name is not one of the two. No rows give no rows.
@@ -121,14 +133,15 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, min_support: int = 2, reac
     texts = docs.select(others.alias("doc"), F.make_valid_utf8("text").alias("text"))
     marked = texts.withColumn("found", personal_spans(F.col("text")))
     holders = materialize(marked.where(F.size("found") > 0).withColumn("row", F.monotonically_increasing_id()))
-    mentions = _mentions(holders, reach)
-    revealing = _revealing_terms(texts, mentions, threshold, min_support)
+    mentions = _recurring_mentions(holders, min_support)
+    revealing = _revealing_terms(texts, holders, mentions, threshold, min_support)
 
     def mask(span: Column) -> Column:
         return F.struct(span["start"], span["end"], span["kind"], F.format_string("[%s]", F.upper(span["kind"])))
 
     none = F.array().cast(_EDITS)
     spans = in_text_order(F.concat(F.transform("found", mask).cast(_EDITS), F.coalesce("edits", none)))
+    spans = let(spans, _without_masked_terms)
     edited = holders.join(_term_edits(holders, mentions, revealing), "row", "left").withColumn("spans", spans)
     edited = edited.withColumn("sanitised", apply_edits(F.col("text"), F.col("spans")))
     clean = marked.where(F.size("found") == 0).withColumns({"spans": none, "sanitised": F.col("text")})

@@ -71,3 +71,26 @@ def test_disclosure_is_measured_against_the_whole_corpus(spark):
 
 def test_copies_of_one_text_prove_nothing(spark):
     assert sanitised(spark, ["zyx 192.0.2.7"] * 9 + ["filler"] * 50)[0] == "zyx [IP]"
+
+
+def test_a_term_discloses_an_entity_however_far_from_it(spark):
+    body = "the " * 500
+    letters = [f"Dear Zyxwood, {body}letter {n}, ann@example.org" for n in range(3)]
+    others = [f"Dear all, {body}letter"] * 40
+    expected = [f"Dear [REDACTED], {body}letter {n}, [EMAIL]" for n in range(3)]
+    assert sanitised(spark, letters + others) == expected + others
+
+
+def test_near_and_far_occurrences_and_their_copies_all_count(spark):
+    # The term has the entity in 4 of its 8 documents, and the entity is in 4 of 64: log(8) / log(16) = 0.75.
+    texts = ["zyx 192.0.2.7"] + [f"zyx {'filler ' * 50}192.0.2.7"] * 3 + ["zyx alone"] * 4 + ["filler"] * 56
+    assert sanitised(spark, texts, threshold=0.74)[0] == "[REDACTED] [IP]"
+    assert sanitised(spark, texts, threshold=0.76)[0] == "zyx [IP]"
+
+
+def test_editions_of_an_address_book_stay_cheap_and_have_no_spans_inside_addresses(spark):
+    book = " ".join(f"member{n}@example.org" for n in range(10_000))
+    docs = documents(spark, [f"zyx first {book}", f"zyx second {book}", *["filler"] * 20])
+    row = sanitise(docs).orderBy("doc_id").first()
+    assert row.sanitised == "[REDACTED] first" + " [EMAIL]" * 10_000
+    assert [span.kind for span in row.spans] == ["term"] + ["email"] * 10_000
