@@ -50,8 +50,22 @@ def ngrams_of(pieces: pa.Array, order: int) -> Ngrams:
     return Ngrams(np.ascontiguousarray(grams[occurrence]), numbers, row_numbers(offsets)[predicted])
 
 
+def level_of(grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, once: int, twice: int) -> Level:
+    """One order of a model, holding the given distinct n-grams, which may be only some of those that were seen.
+
+    ``totals`` is the count of each one's context, and ``once`` and ``twice`` say how many n-grams have these counts,
+    among all that were seen. The probability of an n-gram that is left out goes to its context's spare weight.
+    """
+    keys, first = np.unique(_hashes(grams), return_index=True)
+    grams, counts, totals = grams[first], counts[first], totals[first]
+    discount = np.clip(once / max(once + 2 * twice, 1), *_DISCOUNT_RANGE)
+    contexts, member, context = np.unique(_hashes(grams[:, 1:]), return_index=True, return_inverse=True)
+    left_out = totals[member] - np.bincount(context, counts)
+    return keys, (counts - discount) / totals, contexts, (discount * np.bincount(context) + left_out) / totals[member]
+
+
 def estimate(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """A model from counts of its longest n-grams, which may repeat; lowest order first.
+    """An unpruned model from counts of its longest n-grams, which may repeat; lowest order first.
 
     Lower orders count the distinct characters that an n-gram has been seen after, not its occurrences.
     """
@@ -60,15 +74,15 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
         keys, first, merged = np.unique(_hashes(grams), return_index=True, return_inverse=True)
         grams, counts = grams[first], np.bincount(merged, counts)
         once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = np.clip(once / max(once + 2 * twice, 1), *_DISCOUNT_RANGE)
-        contexts, context = np.unique(_hashes(grams[:, 1:]), return_inverse=True)
-        totals = np.bincount(context, counts)
-        levels.append((keys, (counts - discount) / totals[context], contexts, discount * np.bincount(context) / totals))
+        _, context = np.unique(_hashes(grams[:, 1:]), return_inverse=True)
+        levels.append(level_of(grams, counts, np.bincount(context, counts)[context], once, twice))
         grams, counts = grams[:, :-1], np.ones(len(grams))
     return levels[::-1]
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), missing)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], missing)
 

@@ -21,13 +21,16 @@ from ladderworks.llm._batches import (
     whole_text,
 )
 from ladderworks.llm._joins import block_of
-from ladderworks.llm._kneser_ney import Level, estimate, ngrams_of, surprisal
+from ladderworks.llm._kneser_ney import Level, level_of, ngrams_of, surprisal
 from ladderworks.llm._pieces import split_pieces
 from ladderworks.operators.ranks import top_rows
+from ladderworks.operators.skew import with_group_totals
+from ladderworks.session import materialize
 
 UNDETERMINED = "und"
 _ONE_IN_FOR_CALIBRATION = 8
 _NGRAMS_PER_LOT = 1000
+_CHARACTER_BYTES = 4
 # Addresses, keys and hashes say next to nothing about the language around them.
 _CODE = r"^\s*[!-~]*[0-9@_][!-~]*\s*$"
 _WEIGHT_OF_CODE = 0.01
@@ -39,7 +42,10 @@ _FOREIGN_COST_IF_UNKNOWN = 3.0
 
 
 def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
-    """``lang, gram, n, n_calibration`` over all examples. Tasks add up their own counts before the shuffle."""
+    """``lang, gram`` with their counts in all examples (``final``) and in those that are not held out (``trial``).
+
+    Tasks add up their own counts before the shuffle.
+    """
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for chunk in chunks(batches):
@@ -58,26 +64,51 @@ def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
         lambda batches: partial_sums(tables(batches), ["lang", "calibrates", "gram"]),
         "lang string, calibrates boolean, gram binary, n bigint",
     )
-    in_calibration = F.sum(F.when(F.col("calibrates"), F.col("n")).otherwise(0))
-    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), in_calibration.alias("n_calibration"))
+    in_trial = F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("n")))
+    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("final"), in_trial.alias("trial"))
+
+
+def _with_lower_orders(longest: DataFrame, order: int) -> DataFrame:
+    """The counts of every ``order``. A shorter n-gram counts the distinct characters that it has been seen after."""
+    counts = level = materialize(longest).withColumn("order", F.lit(order))
+    for shorter in range(order - 1, 0, -1):
+        level = level.groupBy("lang", F.substring("gram", 1, shorter * _CHARACTER_BYTES).alias("gram"))
+        level = level.agg(F.count("*").alias("final"), F.count_if(F.col("trial") > 0).alias("trial"))
+        counts = counts.unionByName(level.withColumn("order", F.lit(shorter)))
+    return materialize(counts)
 
 
 def _commonest(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """The commonest n-grams of each language, taken evenly from random lots so that no task ranks a whole language."""
+    """The commonest n-grams of each language and order, taken evenly from random lots so that no task ranks all."""
     lots = -(-max_ngrams // _NGRAMS_PER_LOT)
     dealt = counts.withColumn("lot", block_of("gram", lots))
-    return top_rows(dealt, [F.desc("n"), "gram"], max_ngrams // lots, ["lang", "lot"])
+    return top_rows(dealt, [F.desc("final"), "gram"], max_ngrams // lots, ["lang", "order", "lot"])
+
+
+def _estimate_each(examples: DataFrame, order: int, max_ngrams: int) -> list[dict[str, list[Level]]]:
+    """The trial and the final model of each language that has an n-gram for it, in the order of their names.
+
+    Discounts, context totals and continuation counts come from all n-grams. Only then are the commonest collected.
+    """
+    fits = "trial", "final"
+    counts = _with_lower_orders(_count_ngrams(examples, order), order)
+    rare = (F.array(*(F.count_if(F.col(fit) == n) for n in (1, 2)), F.sum(fit)).alias(fit) for fit in fits)
+    summary = {(row.lang, row.order): row for row in counts.groupBy("lang", "order").agg(*rare).collect()}
+    counts = counts.withColumn("context", F.substring("gram", _CHARACTER_BYTES + 1, order * _CHARACTER_BYTES))
+    counts = with_group_totals(counts, ["lang", "context"], ["gram"], **{f"{fit}_total": F.sum(fit) for fit in fits})
+    kept = _commonest(counts, max_ngrams).drop("context", "lot", "place").toArrow()
+
+    def level(fit: str, language: str, length: int) -> Level:
+        own = kept.filter((pc.field("lang") == language) & (pc.field("order") == length) & (pc.field(fit) > 0))
+        grams = from_binary(own["gram"].combine_chunks())[0].view(np.uint32).reshape(-1, length)
+        once, twice, _ = summary[language, length][fit]
+        return level_of(grams, own[fit].to_numpy(), own[f"{fit}_total"].to_numpy(), once, twice)
 
+    def models(fit: str) -> dict[str, list[Level]]:
+        languages = sorted({row.lang for row in summary.values() if any(row[fit])})
+        return {language: [level(fit, language, length) for length in range(1, order + 1)] for language in languages}
 
-def _estimate_each(counts: pa.Table, weights: np.ndarray, order: int) -> dict[str, list[Level]]:
-    """A model for each language that has an n-gram of positive weight, in the order of their names."""
-    models = {}
-    for language in sorted(pc.unique(counts["lang"]).to_pylist()):
-        own = pc.equal(counts["lang"], language).to_numpy() & (weights > 0)
-        if own.any():
-            codes, _ = from_binary(counts["gram"].filter(own).combine_chunks())
-            models[language] = estimate(codes.view(np.uint32).reshape(-1, order), weights[own])
-    return models
+    return [*map(models, fits)]
 
 
 def _entropies(spark: SparkSession, models: dict[str, list[Level]], order: int) -> Column:
@@ -188,10 +219,12 @@ def fit_languages(
 ) -> LanguageIdentifier:
     """Learn the languages of all rows of ``text, lang``.
 
-    Spark counts the character n-grams of every example. Each language keeps at most ``max_ngrams``, which bounds
-    what is collected and broadcast. One text in eight, chosen by its hash so that copies stay together, is first held
-    out to calibrate. A language's limit is the cross-entropy that all but the share ``false_rejection`` of its held-out
-    texts stay under, and at least halfway from their mean to that of foreign texts. The final models use all examples.
+    Spark counts the character n-grams of every example, and the models are estimated from all of them. A finished
+    model keeps at most ``max_ngrams`` of each order, which bounds what is collected and broadcast; the probability of
+    the others goes to the back-off weights. One text in eight, chosen by its hash so that copies stay together, is
+    first held out to calibrate. A language's limit is the cross-entropy that all but the share ``false_rejection`` of
+    its held-out texts stay under, and at least halfway from their mean to that of foreign texts. The final models use
+    all examples.
 
     Rows without a language or a letter teach nothing, repeated rows count as often as they come, and other columns are
     ignored. A language without held-out texts has no limit. No rows give an identifier that knows no language.
@@ -199,9 +232,8 @@ def fit_languages(
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_ONE_IN_FOR_CALIBRATION)) == 0
     labelled = examples.select(whole_text("text").alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull()).withColumn("calibrates", calibrates)
-    counts = _commonest(_count_ngrams(labelled, order), max_ngrams).toArrow()
-    total, held_out = counts["n"].to_numpy(), counts["n_calibration"].to_numpy()
+    trial, final = _estimate_each(labelled, order, max_ngrams)
     limits, sharpness = {}, 1.0
-    if trial := _estimate_each(counts, total - held_out, order):
+    if trial:
         limits, sharpness = _calibrate(labelled.where("calibrates"), trial, order, false_rejection)
-    return LanguageIdentifier(_estimate_each(counts, total, order), order, limits, sharpness)
+    return LanguageIdentifier(final, order, limits, sharpness)

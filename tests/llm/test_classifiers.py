@@ -90,6 +90,21 @@ def test_tied_languages_go_by_name_and_no_examples_reject_nothing(spark):
     assert tuples(unlearnt.select("lang_pred", "rejected")) == [("und", False), ("und", True)]
 
 
+@pytest.mark.parametrize("max_ngrams", [10, 60, 200_000])
+def test_a_pruned_model_keeps_the_estimates_from_all_ngrams(spark, max_ngrams):
+    chance = random.Random(4)
+    texts = [prose(chance, 10, "bb") for _ in range(40)]
+    examples = frame(spark, "text string, lang string", [(text, "bb") for text in texts])
+    pruned = fit_languages(examples, max_ngrams=max_ngrams).models["bb"]
+    for (keys, own, *_), (all_keys, all_own, *_) in zip(pruned, model_of(" ".join(texts).split(), 4), strict=True):
+        assert len(keys) == min(max_ngrams, len(all_keys))
+        assert own == pytest.approx(all_own[np.isin(all_keys, keys)])
+    letters = set("".join(SYLLABLES["bb"]) + "\0")
+    for context in ("hcs", "e\0\0", "\0\0\0", "zzz"):
+        seen = sum(chance_of(pruned, letter, context) for letter in letters)
+        assert seen + (2**17 - len(letters)) * chance_of(pruned, "q", context) == pytest.approx(1)
+
+
 @given(seed=st.integers(0, 10**6), k=st.integers(1, 12), block_rows=st.integers(1, 9))
 @settings(deadline=None)
 def test_block_max_search_equals_scoring_every_row(seed, k, block_rows):
