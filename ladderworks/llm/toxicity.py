@@ -28,10 +28,12 @@ from ladderworks.llm._block_max import BlockMaxIndex
 from ladderworks.llm._joins import drawn_by_id
 from ladderworks.llm._shingles import shingle_sets
 from ladderworks.llm._terms import count_terms
+from ladderworks.operators.skew import with_group_totals
 from ladderworks.session import materialize
 
 THRESHOLD = 0.3
 _FAMILY_SHINGLE_WORDS = 5
+_NEAR_COPY_PERCENT = 80
 _MIN_ODDS_RATIO = 4.0
 # A term that a text repeats says more than one that it uses once, but no single text can make a term telling.
 _REPEATS_COUNTED = 4
@@ -124,16 +126,53 @@ def _family(texts: pa.Array) -> pa.Array:
     return pa.array(np.append(hashes.view(np.int64), 0)[offsets[:-1]] * (np.diff(offsets) > 0))
 
 
+def _shingle_lists(texts: pa.Array) -> pa.Array:
+    hashes, offsets = shingle_sets(texts, _FAMILY_SHINGLE_WORDS)
+    return as_lists(hashes.view(np.int64), offsets)
+
+
+def _representatives(members: DataFrame) -> DataFrame:
+    """``doc_id, toxic`` of those of ``doc_id, toxic, family, shingles`` that stay. Every other is a near copy of one.
+
+    The first of a family stays, and the others are compared with it. Those that differ too much form new families
+    by their smallest shingle that it lacks, which parts texts that only share a passage, and are compared again.
+    """
+    own, size, first_size = (F.size(name).cast("bigint") for name in ("own", "shingles", "first.shingles"))
+    differs = 100 * (size - own) < _NEAR_COPY_PERCENT * (first_size + own)
+    staying = members.select("doc_id", "toxic").limit(0)
+    while not members.isEmpty():
+        led = with_group_totals(members, ["family", "toxic"], ["doc_id"], first=F.min(F.struct("doc_id", "shingles")))
+        compared = led.withColumn("own", F.array_except("shingles", "first.shingles")).select(
+            "doc_id",
+            "toxic",
+            F.xxhash64("family", F.get("own", 0)).alias("family"),
+            F.when(differs, F.col("shingles")).alias("shingles"),
+            (F.col("doc_id") == F.col("first.doc_id")).alias("stays"),
+        )
+        compared = materialize(compared)
+        staying = staying.union(compared.where("stays").select("doc_id", "toxic"))
+        members = compared.where("shingles IS NOT NULL").drop("stays")
+        members = members.coalesce(members.sparkSession.sparkContext.defaultParallelism)
+    return staying
+
+
 def _choose_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id, text, toxic`` of the examples.
 
-    Near copies are not independent evidence, and one of each family stands for them.
+    Near copies are not independent evidence, and one stands for them. Only texts that share a family are compared.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     drawn = drawn_by_id(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", max_examples)
     labelled = texts.join(F.broadcast(drawn), "doc_id")
-    families = labelled.withColumn("family", map_texts(texts.sparkSession, "text", _family, "bigint"))
-    chosen = materialize(families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family"))
+    family = map_texts(texts.sparkSession, "text", _family, "bigint").alias("family")
+    families = materialize(labelled.select("doc_id", "toxic", family))
+    sizes = families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    alone = materialize(sizes.where("n = 1").select("doc_id", "toxic"))
+    related = families.select("doc_id", "toxic").join(F.broadcast(alone), "doc_id", "left_anti").distinct()
+    shingles = map_texts(texts.sparkSession, "text", _shingle_lists, "array<bigint>").alias("shingles")
+    members = materialize(texts.join(F.broadcast(related), "doc_id").select("doc_id", "toxic", shingles))
+    members = members.withColumn("family", F.coalesce(F.get("shingles", 0), F.lit(0)))
+    chosen = materialize(alone.union(_representatives(members)).distinct())
     return texts.join(F.broadcast(chosen), "doc_id")
 
 
@@ -233,6 +272,9 @@ def fit_toxicity(
     At most ``max_examples`` labels are used, drawn by the hash of their id, and at most ``max_terms`` terms. Together
     they bound what is collected and broadcast. Inverse document frequencies are counted over all documents.
 
+    An example is left out as a near copy only if one that stays has the same label and a Jaccard similarity of 0.8 or
+    more with it, by five-word shingles. Texts that merely share a passage all stay.
+
     Labels that are null, have no id or name no document are ignored, and a document with both labels is toxic. Other
     columns are ignored. Without examples of both kinds no term is telling, and the model scores everything 0.
     """
