Stop reshuffling merged fields in live_record_serving_job

Symptom: Each batch merged the known fields per player, then shuffled and folded them again as one row per field. Reading the documents shuffled all fields twice more.
Evidence: On 500,000 messages the upserts shuffled 1,421,947 field rows (75 MB) to store 1,420,960, and the final read shuffled 62 MB and then 40 MB.
Fix: An upsert now takes rows that are already unique and writes them without a shuffle, so only unknown keys are folded there. Documents are folded and assembled behind one shuffle by player. The stored rows are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1298 -> 1102 s, shuffle 2.32 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.77 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4738 -> 3794 s, shuffle 14.73 -> 4.37 GB, spill 3.99 -> 3.97 GB, read 30.25 -> 28.63 GB, longest task 56 -> 49 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 1293 -> 1167 s, shuffle 2.32 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.77 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -235,9 +235,18 @@ class KeyedStore(GrowingStore, ABC):
     def _unstamp(self, stamped: DataFrame) -> DataFrame:
         return stamped
 
-    def upsert(self, rows: DataFrame, batch: str, order: Column) -> None:
-        """Apply a batch with any number of rows per key. Among all batches, a higher ``order`` wins."""
-        self._add_rows(batch, lambda number: self._fold(self._stamp(rows, order.cast(self._order_type))))
+    def upsert(self, rows: DataFrame, batch: str, order: Column, unique: DataFrame | None = None) -> None:
+        """Apply a batch with any number of rows per key. Among all batches, a higher ``order`` wins.
+
+        ``unique`` holds further rows, each the only one of its key in the whole batch. They need no shuffle.
+        """
+        stamp = partial(self._stamp, order=order.cast(self._order_type))
+
+        def rows_of_part(number: int) -> DataFrame:
+            folded = self._fold(stamp(rows))
+            return folded if unique is None else folded.union(stamp(unique).select(folded.columns))
+
+        self._add_rows(batch, rows_of_part)
 
     def load(self, rows: DataFrame) -> None:
         """Take in existing rows, one per key, which rank below every upsert. Only the first load has an effect."""

@@ -29,11 +29,16 @@ class DocumentCollection(ReplaceStore):
         members = F.collect_list(F.concat(encode_value(F.col("field_name")), F.lit(":"), "value_json"))
         document = F.concat(F.lit("{"), F.array_join(F.sort_array(members), ","), F.lit("}"))
         field_count = F.count("*").cast("int")
-        return self.read().groupBy("player").agg(document.alias("document"), field_count.alias("field_count"))
+        # A part holds each field once and a document ends up in one task anyway, so one shuffle can serve both steps.
+        fields = self.read(lambda versions: versions.repartition("player"))
+        return fields.groupBy("player").agg(document.alias("document"), field_count.alias("field_count"))
 
 
-def _fields_to_set(records: DataFrame) -> DataFrame:
-    """``player, field_name, value_json, order`` for the fields that a batch carries; none for those that it lacks."""
+def _fields_to_set(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``player, field_name, value_json, order`` for the fields that a batch carries; none for those that it lacks.
+
+    First come the known fields, with only the last value of each, and then the unknown keys with every value sent.
+    """
 
     def known_field(name: str) -> dict[str, Column]:
         value = F.col(f"{name}.value")
@@ -44,7 +49,7 @@ def _fields_to_set(records: DataFrame) -> DataFrame:
     merged = fold_fields(stamp_fields(messages.accepted(records), arrival, _KNOWN_FIELDS), ["player"], _KNOWN_FIELDS)
     key = {"field_name": F.lit("player"), "value_json": encode_value(F.col("player")), "order": F.col(LAST_ORDER)}
     known = merged.select("player", stacked([key, *map(known_field, _KNOWN_FIELDS)])).where(F.isnotnull("order"))
-    return known.union(messages.extra_fields(records).select("player", "field_name", "value_json", arrival))
+    return known, messages.extra_fields(records).select("player", "field_name", "value_json", arrival.alias("order"))
 
 
 class RecordServer(TopicJob):
@@ -63,9 +68,10 @@ class RecordServer(TopicJob):
         return records.select(*ARRIVAL, *fields, "reason", payload_if_rejected())
 
     def write(self, rows: DataFrame, batch: str) -> None:
+        known, extra = _fields_to_set(rows)
         run_together(
             rows.sparkSession,
-            lambda: self.collection.upsert(_fields_to_set(rows), batch, F.col("order")),
+            lambda: self.collection.upsert(extra, batch, F.col("order"), unique=known),
             lambda: self.quarantine.add(rows, batch),
         )
 

@@ -73,21 +73,30 @@ def lose_executor(spark: SparkSession) -> None:
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
-def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of an action read from files and caches."""
+def _stage_total(spark: SparkSession, action: Callable[[], object], counter: str) -> int:
     context = spark.sparkContext._jsc.sc()
 
     def by_stage() -> dict[int, int]:
         context.listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(400).toIndexedSeq()
-        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+        return {stage.stageId(): getattr(stage, counter)() for stage in map(stages.apply, range(stages.size()))}
 
     newest = max(by_stage(), default=-1)
     action()
     return sum(rows for stage, rows in by_stage().items() if stage > newest)
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files and caches."""
+    return _stage_total(spark, action, "inputRecords")
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action write to shuffles."""
+    return _stage_total(spark, action, "shuffleWriteRecords")
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints."""
     return rows._jdf.queryExecution().executedPlan().toString()

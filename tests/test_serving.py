@@ -10,7 +10,18 @@ from ladderworks.plans import topic, topic_sql
 from ladderworks.sources.files import Folder
 from ladderworks.streaming.consumers import GuardedConsumer
 from ladderworks.streaming.serving import RecordServer
-from tests.support import assert_same_rows, at, deliver, frame, message, run_sql, same_value, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    deliver,
+    frame,
+    message,
+    physical_plan,
+    rows_shuffled_by,
+    run_sql,
+    same_value,
+    tuples,
+)
 
 # Made-up messages: a full record, partial ones, a cleared tier, and send times of every kind.
 EARLY = [
@@ -49,6 +60,35 @@ def test_documents_keep_absent_fields_across_a_failed_write(spark, tmp_path, mon
     assert served == [(document, len(document)) for document in expected]
 
 
+def test_known_fields_are_merged_once_and_documents_take_one_shuffle(spark, tmp_path):
+    job, players = RecordServer(spark, tmp_path), 200
+    sent = [message(number, at(), player=str(number), tier="Gold", kills=6, deaths=3) for number in range(players)]
+    batch = frame(spark, "stat_messages", sent)
+    deliver(job, tmp_path, batch)
+    assert players <= rows_shuffled_by(spark, lambda: deliver(job, tmp_path, batch)) < 2 * players
+    assert physical_plan(job.result()).count("Exchange") == 1
+    assert_same_rows(job.result().groupBy("field_count").count(), [(5, players)])
+
+
+def test_repeated_and_odd_messages_set_each_field_once(spark, tmp_path):
+    # Made-up messages: keys that are sent again, an empty name and key, and three that cannot be stored.
+    sent = [
+        message(2, at(), player="a", kills=2, Kills=None, tier=None),
+        message(1, at(), player="a", kills=9, Kills=9, tier="Gold"),
+        message(3, at(), player="", **{"": 1}),
+        message(4, at(), player=None, kills=1),
+        message(5, at()),
+        message(6, at()) | {"payload": None},
+    ]
+    expected = [("a", '{"Kills":null,"kills":2.0,"player":"a","tier":null}', 4), ("", '{"":1,"player":""}', 2)]
+    job = RecordServer(spark, tmp_path)
+    assert_same_rows(job.result(), [])
+    for batch in (sent * 2, sent[1:], sent[3:]):
+        deliver(job, tmp_path, frame(spark, "stat_messages", batch))
+        assert_same_rows(job.result(), expected)
+    assert job.quarantine.read().count() == 3
+
+
 def test_documents_hold_the_consumers_record_and_the_unknown_keys(spark, awkward_dir):
     served = {player: json.loads(text) for player, text, _ in tuples(topic.live_record_serving_job(spark, awkward_dir))}
     for extra in run_sql(topic_sql.EXTRA_FIELDS_MERGE, awkward_dir).to_pylist():
