@@ -48,16 +48,31 @@ def _fields_by_position() -> dict[str, Column]:
     }
 
 
-def parse_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def outline_of(lines: DataFrame) -> DataFrame:
+    """Each file in brief: its header, and one row without number or text for all other lines. ``n`` counts lines."""
+    header = (F.when(_is_header(), F.col(name)).alias(name) for name in ("line_no", "line_text"))
+    return lines.groupBy("file_id", *header).agg(F.count("*").alias("n"))
+
+
+def header_lines(outline: DataFrame) -> DataFrame:
+    """The headers in an outline, each as often as it stood among the lines."""
+    copies = F.explode(F.array_repeat("line_no", F.col("n").cast("int")))
+    return outline.where(_is_header()).select("file_id", copies.alias("line_no"), "line_text")
+
+
+def parse_rows(lines: DataFrame, files: DataFrame | None = None, outline: DataFrame | None = None) -> DataFrame:
     """The data lines of files with a ten-cell header, with the ten fields as text and the ``fault`` of a bad row.
 
     Empty cells, and those that a short row lacks, are null. With ``files``, only listed files are read and their
-    rows get ``dropped_at``.
+    rows get ``dropped_at``. A stored ``outline_of`` the lines saves scanning them for headers and for long files.
     """
-    readable = lines.where(_is_header() & (_header_cells() == WIDTH)).select("file_id")
+    headers = lines if outline is None else header_lines(outline)
+    readable = headers.where(_is_header() & (_header_cells() == WIDTH)).select("file_id")
     if files is not None:
         readable = readable.join(files.select("file_id", "dropped_at"), "file_id")
-    data = salted_join(lines.where(_is_data()), readable, ["file_id"], spread_by=["line_no"], sample_from=lines)
+    data = salted_join(
+        lines.where(_is_data()), readable, ["file_id"], spread_by=["line_no"], sample_from=lines, counts=outline
+    )
     split = with_costly_column(data, "cells", csv_text.split_cells(F.col("line_text")))
     return split.withColumns(_fields_by_position()).drop("cells")
 

@@ -12,7 +12,7 @@ from ladderworks.ingest import feeds
 from ladderworks.ingest.updates import each_once, named
 from ladderworks.operators.timeline import Timeline, sum_so_far
 from ladderworks.schema import FIELDS, MESSAGE_FIELDS
-from ladderworks.session import cached, run_together
+from ladderworks.session import cached, materialize, run_together
 from ladderworks.sources.tables import write_table
 from ladderworks.sources.topics import Topic
 
@@ -44,8 +44,9 @@ def publish_files(files: DataFrame, lines: DataFrame, topic: Topic, report: str)
     separators. An empty tier is sent as null and so clears the stored one. Missing and refused files, and bad rows
     with their file and line, are written to the new folder ``report``.
     """
-    refused = feeds.refused_files(files, lines)
-    with cached(feeds.parse_rows(lines, files)) as rows:
+    outline = materialize(feeds.outline_of(lines))
+    refused = feeds.refused_files(files, feeds.header_lines(outline))
+    with cached(feeds.parse_rows(lines, files, outline)) as rows:
         records = feeds.with_clean_counters(with_send_times(feeds.sound(rows)))
         *reported, _ = run_together(
             files.sparkSession,

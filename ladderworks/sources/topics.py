@@ -77,8 +77,9 @@ class FolderTopic:
         partition_no = F.pmod(_route(key, order), F.lit(partitions)).alias("partition_no")
         content = F.col(key).cast("binary").alias("message_key"), payload.alias("payload")
         routed = materialize(records.select(partition_no, *content, *order))
-        first_offset = self._reserve_offsets(routed, partitions)
-        numbered = Timeline(routed, ["partition_no"], order).scan(routed, _position=sum_so_far(F.lit(1)))
+        sizes = Counter(dict(routed.groupBy("partition_no").count().collect()))
+        first_offset = self._reserve_offsets(sizes, partitions)
+        numbered = Timeline(routed, ["partition_no"], order, sizes.total()).scan(routed, _position=sum_so_far(F.lit(1)))
         messages = numbered.select(
             F.lit(self.path.rsplit("/", 1)[-1]).alias("topic"),
             "partition_no",
@@ -90,7 +91,7 @@ class FolderTopic:
         )
         messages.write.mode("append").parquet(self.path)
 
-    def _reserve_offsets(self, routed: DataFrame, partitions: int) -> Column:
+    def _reserve_offsets(self, sizes: Counter[int], partitions: int) -> Column:
         """Move each partition's end past its new messages. Returns the first new offset in a row's partition."""
         ends = SnapshotStore(self._spark, self._folder / "_offsets")
         if ends.names():
@@ -99,7 +100,7 @@ class FolderTopic:
             # Only before the first publication can there be messages that have no record.
             known = self.read().groupBy("partition_no").agg(F.max("log_offset") + 1)
         starts = Counter(dict(known.where(F.col("partition_no").between(0, partitions - 1)).collect()))
-        moved = starts + Counter(dict(routed.groupBy("partition_no").count().collect()))
+        moved = starts + sizes
         ends.replace({"ends": small_table(self._spark, _ENDS, moved.items()).coalesce(1)}, uuid.uuid4().hex)
         by_partition = constant([starts[number] for number in range(partitions)], "array<bigint>")
         return F.get(by_partition, F.col("partition_no").cast("int"))

@@ -17,9 +17,19 @@ from ladderworks.plans import files_sql, players_sql
 from ladderworks.plans.players import players_in_tier, top_kd
 from ladderworks.plans.updates import updates_republish
 from ladderworks.schema import COUNTERS, FIELDS, MESSAGE_FIELDS
-from ladderworks.sources.tables import read_table
+from ladderworks.sources.tables import read_table, write_table
 from ladderworks.sources.topics import FolderTopic
-from tests.support import assert_same_rows, at, frame, physical_plan, run_sql, same_value, settings_of, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    physical_plan,
+    rows_read_by,
+    run_sql,
+    same_value,
+    settings_of,
+    tuples,
+)
 
 HEADER = ",".join(FIELDS)
 
@@ -41,6 +51,28 @@ def test_publishing_reports_what_it_leaves_out(spark, tmp_path):
     assert (second["player"], second["timestamp"]) == (None, at().timestamp() + 0.5)
 
 
+def test_publishing_keeps_repeated_and_odd_lines_as_they_come(spark, tmp_path):
+    # Made-up files with a repeated header, a repeated listing, a null header, no header and no id.
+    odd = [(1, 0, HEADER), (4, 1, "d"), (None, 0, HEADER), (None, 1, "e"), (2, None, "f"), (2, -1, "g")]
+    lines = frame(spark, "feed_lines", numbered({1: [HEADER, "a", None], 2: [HEADER, "b"], 3: [None, "c"]}) + odd)
+    files = frame(spark, "feed_files", [(number, f"{number}.csv", at()) for number in (1, 2, 2, 3, 4, None)])
+    topic = FolderTopic(spark, tmp_path / "topic")
+    assert publish_files(files, lines.limit(0), topic, f"{tmp_path}/empty").files.count() == 6
+    left_out = publish_files(files, lines, topic, f"{tmp_path}/report")
+    assert_same_rows(left_out.files.select("file_id", "fault"), [(3, "missing"), (4, "missing"), (None, "missing")])
+    assert_same_rows(left_out.rows, [])
+    assert_same_rows(topic.read().select("message_key"), [(b"a",), (b"b",)] * 2)
+
+
+def test_publishing_reads_the_lines_only_twice(spark, tmp_path):
+    texts = {number: [HEADER, *["a"] * 200] for number in range(100)}
+    lines = write_table(frame(spark, "feed_lines", numbered(texts)), f"{tmp_path}/lines")
+    files = frame(spark, "feed_files", [(number, f"{number}.csv", at()) for number in texts])
+    topic = FolderTopic(spark, tmp_path / "topic")
+    assert rows_read_by(spark, lambda: publish_files(files, lines, topic, f"{tmp_path}/report")) < 2.1 * lines.count()
+    assert topic.read().count() == 20_000
+
+
 def test_republished_updates_read_back_equal_and_in_order(spark, data_dir):
     sql = "SELECT DISTINCT *, epoch_us(sent_at) / 1e6 AS timestamp FROM stat_updates WHERE player IS NOT NULL"
     updates = sorted(run_sql(sql, data_dir).to_pylist(), key=lambda update: update["seq"])

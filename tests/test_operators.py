@@ -20,7 +20,7 @@ from ladderworks.operators.ranks import median, top_rows, value_counts, with_pos
 from ladderworks.operators.skew import salted_join, with_group_totals
 from ladderworks.operators.time_ranges import MAX_RANGES, TimeRanges
 from ladderworks.operators.timeline import Timeline, following, highest_before, previous, sum_from_here, sum_so_far
-from tests.support import assert_same_rows, at, frame, physical_plan, settings_of
+from tests.support import assert_same_rows, at, frame, physical_plan, rows_read_by, settings_of
 
 # Without these, Spark would put inputs as small as a test's in one task, or broadcast them.
 AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -73,6 +73,18 @@ def test_salted_join_equals_a_plain_join_and_spreads_a_hot_key(spark, how):
         assert largest_share(joined.where(F.coalesce("first", F.lit(0)) >= 0)) < 0.08
 
 
+def test_known_counts_spread_a_hot_key_without_counting_the_rows_again(spark):
+    with settings_of(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
+        rows = skewed(spark, 9_000).withColumn("key", F.when(F.col("id") % 10 > 0, F.col("key")))
+        counts = rows.groupBy("key").agg(F.count("*").alias("n"))
+        joined = salted_join(rows, counts, ["key"], "left", spread_by=["id"], counts=counts)
+        assert_same_rows(joined, rows.join(counts, "key", "left"))
+        assert largest_share(joined.where(F.coalesce("n", F.lit(0)) >= 0)) < 0.08
+        assert rows_read_by(spark, lambda: Timeline(rows, ["key"], ["id"], total=9_000)) == 9_000
+        counted = Timeline(rows, ["key"], ["id"], total=9_000).scan(rows, no=sum_so_far(F.lit(1)))
+        assert largest_share(counted.where(F.col("no") > 0)) < 0.08
+
+
 @pytest.mark.parametrize("size", [300, 300_000])
 def test_hot_keys_are_split_at_every_size(spark, size):
     rows = skewed(spark, size)
