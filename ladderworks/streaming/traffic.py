@@ -9,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.times import duration_text, micros, period_start
+from ladderworks.functions.times import duration_text, micros, period_start, shifted
 from ladderworks.ingest.updates import named
+from ladderworks.operators.columns import stacked
 from ladderworks.operators.time_ranges import TimeRanges
 from ladderworks.schema import COUNTERS, TABLE_SCHEMAS, doubles
 from ladderworks.session import run_together
@@ -22,6 +23,8 @@ FLOOD_WINDOW = timedelta(minutes=10)
 FLOOD_SLIDE = timedelta(minutes=5)
 FLOOD_UPDATES = 6
 _HOUR = timedelta(hours=1)
+# Longer blocks share fewer updates with their neighbours, but make every row wider.
+_WINDOWS_PER_BLOCK = 6
 
 
 def is_on_time(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
@@ -80,6 +83,29 @@ class HourlyTraffic(StreamJob):
         return self.hours.read()
 
 
+def _window_counts(updates: DataFrame) -> DataFrame:
+    """Per ``player`` and ``window_start``, the number of ``updates`` and of ``distinct_totals`` among them.
+
+    Consecutive windows are counted together as a block, with a column for each. An update thus need not be copied for
+    every window that it falls in, but only where two blocks overlap.
+    """
+    counts, windows, offset = [], [], F.col("offset")
+    for number in range(_WINDOWS_PER_BLOCK):
+        name, opens = f"in_window_{number}", number * FLOOD_SLIDE
+        start = shifted("block_start", opens)
+        counts.append(F.count_if((offset >= micros(opens)) & (offset < micros(opens + FLOOD_WINDOW))).alias(name))
+        windows.append({"window_start": start, "updates": F.sum(name), "distinct_totals": F.count_if(F.col(name) > 0)})
+    step = _WINDOWS_PER_BLOCK * FLOOD_SLIDE
+    block = F.window("received_at", duration_text(step + FLOOD_WINDOW - FLOOD_SLIDE), duration_text(step))
+    totals = (
+        updates.withColumn("block_start", block["start"])
+        .withColumn("offset", F.unix_micros("received_at") - F.unix_micros("block_start"))
+        .groupBy("player", "block_start", *COUNTERS)
+        .agg(*counts)
+    )
+    return totals.groupBy("player", "block_start").agg(stacked(windows)).where("updates > 0").drop("block_start")
+
+
 class FloodWatch(StreamJob):
     """Alerts for players with many updates in a sliding window of arrival time, and how many of them differ.
 
@@ -107,16 +133,10 @@ class FloodWatch(StreamJob):
 
     def _floods(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
         touched = TimeRanges.of(rows, "received_at")
-        window = F.window("received_at", duration_text(FLOOD_WINDOW), duration_text(FLOOD_SLIDE))
+        deliveries = rows.unionByName(earlier.where(touched.cover("received_at", FLOOD_WINDOW, FLOOD_WINDOW)))
         return (
-            rows.unionByName(earlier.where(touched.cover("received_at", FLOOD_WINDOW, FLOOD_WINDOW)))
-            .distinct()
-            .withColumn("window_start", window["start"])
+            _window_counts(deliveries.distinct())
             .where(touched.cover("window_start", before=FLOOD_WINDOW))
-            .groupBy("player", "window_start", *COUNTERS)
-            .count()
-            .groupBy("player", "window_start")
-            .agg(F.sum("count").alias("updates"), F.count("*").alias("distinct_totals"))
             .where(F.col("updates") >= self._min_updates)
         )
 

@@ -31,6 +31,7 @@ from tests.support import (
     frame,
     message,
     rows_read_by,
+    rows_shuffled_by,
     run_sql,
     settings_of,
 )
@@ -314,3 +315,33 @@ def test_a_small_batch_reads_no_more_with_ten_times_the_players(spark, tmp_path,
 
     few, many = cost(10_000), cost(100_000)
     assert 0 < many < min(2.5 * few, 5_000)
+
+
+def test_an_update_is_not_shuffled_once_for_each_flood_window(spark, tmp_path):
+    sent = [{"seq": seq, "player": str(seq), "received_at": at(minutes=seq)} for seq in range(600)]
+    job = FloodWatch(spark, tmp_path, min_updates=1)
+    # Spark would otherwise hide generated code that does not compile behind a slower way of counting.
+    with settings_of(spark, {"spark.sql.codegen.fallback": "false"}):
+        shuffled = rows_shuffled_by(spark, lambda: deliver(job, tmp_path, frame(spark, "stat_updates", sent)))
+    assert len(sent) <= shuffled < 3.5 * len(sent)
+    assert job.result().count() == 2 * len(sent)
+
+
+@pytest.mark.parametrize("min_updates", [0, 6])
+def test_floods_are_exact_on_every_window_edge_and_for_odd_updates(spark, tmp_path, min_updates):
+    # Made-up updates on and just before each edge around 1970, with odd names and totals, copies and a reused seq.
+    edges = [datetime.fromtimestamp(300 * step, UTC) for step in range(-10, 10)]
+    times = [edge - timedelta(microseconds=early) for edge in edges[2:] for early in (0, 1)] * 3
+    values = zip(itertools.cycle([*"aaaaa", "", None]), times, itertools.cycle([None, math.nan, 0.0, -0.0, 7.0]))
+    sent = [dict(seq=seq, player=name, received_at=time, kills=kills) for seq, (name, time, kills) in enumerate(values)]
+    sent.append(sent[0] | {"kills": 8.0})
+    expected = []
+    for player, start in itertools.product(["a", ""], edges):
+        end = start + timedelta(minutes=10)
+        totals = [row["kills"] for row in sent if row["player"] == player and start <= row["received_at"] < end]
+        if totals and len(totals) >= min_updates:
+            expected.append((player, start, len(totals), len(set(totals))))
+    job = FloodWatch(spark, tmp_path, min_updates)
+    deliver(job, tmp_path, *(frame(spark, "stat_updates", rows) for rows in ([], sent[::2] * 2, sent[1::2], sent[:3])))
+    assert expected
+    assert_same_rows(job.result(), expected)
